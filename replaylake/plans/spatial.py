@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.functions.grid import MapBounds
-from replaylake.operators import growth, heatmaps, movement, samples
+from replaylake.operators import growth, heatmaps, movement, neighbours, samples
+from replaylake.sources.pictures import write_heatmaps
 from replaylake.sources.reports import Report
 from replaylake.sources.tables import read_map_bounds, read_samples
 
@@ -86,6 +87,24 @@ def heatmap_report(
     return heatmaps.grid_cells(written["grids"])
 
 
+def heatmap_images(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    match_id: int | None = None,
+    player_name: str | None = None,
+    map_image: str | None = None,
+) -> DataFrame:
+    """Draw every player's three heatmaps as titled SVG pictures, over the ``map_image`` at the given URL.
+
+    Writes them to ``pictures``, with a folder per match, and returns the ``index`` of the written files.
+    """
+    bounds, rows = read_map_bounds(spark, data_dir), read_samples(spark, data_dir, match_id, player_name)
+    grids = heatmaps.player_grids(heatmaps.cell_exposure(rows, bounds), heatmaps.player_names(rows))
+    report = Report(spark, "heatmap_images", output_dir)
+    return report.write("index", write_heatmaps(heatmaps.grid_layers(grids), report.path("pictures"), map_image))
+
+
 def top_efficiency_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each player's fifteen most profitable map cells among those with at least 60 samples."""
     return heatmaps.top_efficiency_cells(heatmaps.cell_exposure(*_samples_and_bounds(spark, data_dir)))
@@ -114,3 +133,8 @@ def player_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
 def hero_movement_equilibrium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cells through which each hero's movement flows, as long-run shares of its moves."""
     return movement.movement_equilibrium(movement.cell_moves(*_samples_and_bounds(spark, data_dir)))
+
+
+def similar_movement_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every player's game, find the five games in other matches with the most similar movement."""
+    return neighbours.similar_games(neighbours.movement_vectors(*_samples_and_bounds(spark, data_dir)))

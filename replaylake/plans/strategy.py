@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replaylake.operators import documents, heroes
+from replaylake.operators import documents, heroes, ratings
 from replaylake.operators.parses import latest_parses, roster_entries
 from replaylake.sources.reports import Report
 from replaylake.sources.tables import read_results, read_table
@@ -28,6 +28,11 @@ def team_hero_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return heroes.team_hero_reliance(*read_results(spark, data_dir))
 
 
+def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate teams by their results, allowing for the strength of their opponents; 1 is an average team."""
+    return ratings.team_strengths(read_table(spark, data_dir, "silver_match"))
+
+
 def hero_ability_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five abilities, items and damage sources that each hero uses most."""
     parses = latest_parses(read_table(spark, data_dir, "parsed_matches"), "hero_id", *heroes.USAGE_SOURCES)
