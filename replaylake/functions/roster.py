@@ -12,7 +12,8 @@ def roster(*fields: str) -> Column:
 
     Picking the fields before any lambda sees them lets Parquet skip all other nested columns.
     """
-    return F.coalesce(F.arrays_zip(*[F.col("players")[name].alias(name) for name in fields]), F.array())
+    picked = ", ".join(f"players.{name}" for name in fields)
+    return F.expr(f"coalesce(arrays_zip({picked}), array())")
 
 
 def aligned_length(entry: Column) -> Column:

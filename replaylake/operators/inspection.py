@@ -48,6 +48,7 @@ def find_players(requests: DataFrame, parses: DataFrame) -> DataFrame:
         .otherwise("not_found")
     )
     available = F.when(F.col("status") == "not_found", F.array_join("players.player_name", ", ", ""))
+    summary = [stored_value(PLAYER_RESULT[name]) for name in SUMMARY_FIELDS]
     return (
         requests.join(rosters, "match_id", "left")
         .withColumn("names", names)
@@ -61,8 +62,9 @@ def find_players(requests: DataFrame, parses: DataFrame) -> DataFrame:
             "roster_index",
             "status",
             available.alias("available_players"),
-            *[stored_value(PLAYER_RESULT[name], F.col("player")[name]) for name in SUMMARY_FIELDS],
+            "player.*",
         )
+        .selectExpr("request_id", *ENTRY, "status", "available_players", *summary)
     )
 
 

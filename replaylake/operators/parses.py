@@ -1,6 +1,6 @@
 """From the parser's nested records to the rows of the three Silver tables. No value is ever repaired."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -29,22 +29,23 @@ def roster_entries(parses: DataFrame, *columns: str) -> DataFrame:
     return entries.select(*columns, "roster_index", "entry.*")
 
 
-def stored_value(field: StructField, parsed: Column | None = None) -> Column:
-    """A parsed value as Silver stores it under ``field``: unchanged, except that NaN is null."""
-    parsed = F.col(PARSER_NAMES.get(field.name, field.name)) if parsed is None else parsed
-    return (nan_as_null(parsed) if field.dataType == DOUBLE else parsed).alias(field.name)
+def stored_value(field: StructField) -> str:
+    """SQL for a parsed column as Silver stores it under ``field``: unchanged, except that NaN is null."""
+    parsed = PARSER_NAMES.get(field.name, field.name)
+    return f"nanvl({parsed}, NULL) AS {field.name}" if field.dataType == DOUBLE else f"{parsed} AS {field.name}"
 
 
 def match_rows(parses: DataFrame) -> DataFrame:
     """One match row per parse, behind the id that was requested."""
-    return parses.select("requested_match_id", *map(stored_value, MATCH))
+    return parses.selectExpr("requested_match_id", *map(stored_value, MATCH))
 
 
 def player_rows(parses: DataFrame) -> DataFrame:
     """One result row per roster entry, behind the requested id and the entry's place in the roster."""
     results = parses.withColumn("players", roster(*PLAYER_RESULT.names))
-    entries = roster_entries(results, "requested_match_id", "match_id")
-    return entries.select("requested_match_id", "roster_index", "match_id", *map(stored_value, PLAYER_RESULT))
+    return roster_entries(results, "requested_match_id", "match_id").selectExpr(
+        "requested_match_id", "roster_index", "match_id", *map(stored_value, PLAYER_RESULT)
+    )
 
 
 def sample_rows(parses: DataFrame, ticks_per_second: float = TICKS_PER_SECOND) -> DataFrame:

@@ -2,11 +2,9 @@
 
 The basic step is Newman's fixed-point iteration ("Efficient computation of rankings from pairwise
 comparisons", 2023) on log strengths. Anderson mixing of the last few steps cuts hundreds of passes to a few
-dozen. Ratings and their history stay in a DataFrame; only a dozen sums per pass leave the executors.
+dozen. Ratings and their history stay in a table; only a handful of sums per pass leave the executors.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,23 +12,30 @@ from pyspark.sql import functions as F
 from replaylake.operators.heroes import decided
 from replaylake.sources.workspace import Scratch, checkpoint
 
-HISTORY = 12
-
-# A quarter step always raises the likelihood (Collins, Schapire and Singer, 2002).
-_SAFE_STEP = 0.25
-
-# Relative differences below this are rounding noise.
-_NOISE = 1e-13
+HISTORY = 20
 
+# Far from the solution mixing can overshoot, so a log strength moves at most this far in one pass.
+_MAX_MOVE = 2.0
 
-@dataclass(frozen=True)
-class _Pass:
-    """The teams' recent ``points`` and ``steps``, newest first, and what the newest point achieved."""
+# Steps below this are rounding noise.
+_NOISE = 1e-12
 
-    teams: DataFrame
-    likelihood: float
-    error: float
-    step_products: np.ndarray
+# Unexpected wins pull a rating up and unexpected losses pull it down; at the solution the two balance.
+_PASS = f"""
+    WITH pulls AS (
+        SELECT team_id, own.rating,
+            sum(won / (1 + exp(own.rating - other.rating))) + :prior / (1 + exp(own.rating)) AS up,
+            sum(lost / (1 + exp(other.rating - own.rating))) + :prior / (1 + exp(-own.rating)) AS down
+        FROM {{records}}
+        JOIN {{ratings}} AS other (opponent_id, rating) USING (opponent_id)
+        JOIN {{ratings}} AS own USING (team_id)
+        GROUP BY team_id, own.rating
+    )
+    SELECT team_id, games, wins, ln(up / down) AS step, up - down AS surplus_wins,
+        slice(array_prepend(points, rating), 1, {HISTORY}) AS points,
+        slice(array_prepend(steps, step), 1, {HISTORY}) AS steps
+    FROM pulls JOIN {{teams}} USING (team_id)
+"""
 
 
 def head_to_head(matches: DataFrame) -> DataFrame:
@@ -50,97 +55,48 @@ def head_to_head(matches: DataFrame) -> DataFrame:
 
 
 def team_strengths(
-    matches: DataFrame, prior_games: int = 5, tolerance: float = 1e-8, max_passes: int = 1000
+    matches: DataFrame, prior_games: int = 5, tolerance: float = 1e-8, max_passes: int = 500
 ) -> DataFrame:
     """Each team's games, wins and ``strength``, to a relative error of about ``tolerance``.
 
     Every team also gets ``prior_games`` wins and as many losses against a team of strength 1. That keeps
     unbeaten teams finite and puts leagues that never meet on one scale.
-    """
-    with Scratch(matches.sparkSession) as scratch:
-        fit = _Fit(scratch.keep(head_to_head(matches)), prior_games, scratch)
-        best, rating, safe = fit.start(), F.lit(0.0), True
-        for _ in range(max_passes):
-            trial = fit.evaluate(best, rating)
-            if trial.error <= tolerance:
-                strength = F.exp(F.col("points")[0]).alias("strength")
-                return checkpoint(trial.teams.select("team_id", "games", "wins", strength))
-            if safe or trial.likelihood >= best.likelihood * (1 + _NOISE):
-                best, rating, safe = trial, _mixed_rating(trial.step_products), False
-            else:
-                rating, safe = F.col("points")[0] + _SAFE_STEP * F.col("steps")[0], True
-    raise RuntimeError(f"the ratings did not converge in {max_passes} passes")
-
 
-class _Fit:
-    """Passes over the head-to-head records.
-
-    Each pass ends in a written table. That cuts the lineage, and its real size lets Spark broadcast the
-    ratings while they are small and shuffle them once they are not.
+    Each pass ends in a written table of the teams' recent ``points`` and ``steps``, newest first. That cuts
+    the lineage, and its real size lets Spark broadcast the ratings only while they are small.
     """
-
-    def __init__(self, records: DataFrame, prior_games: int, scratch: Scratch):
-        self._records, self._scratch = records, scratch
-        rating, up, down, step = F.col("rating"), F.col("up"), F.col("down"), F.col("steps")[0]
-        played = _terms(F.col("won"), F.col("lost"), rating - F.col("opposed"))
-        prior = _terms(F.lit(prior_games), F.lit(prior_games), rating)
-        self._sums = [(F.sum(played[name]) + prior[name]).alias(name) for name in played]
-        self._history = {"points": _pushed("points", rating), "steps": _pushed("steps", F.log(up / down))}
-
-        # The gradient over the curvature of the prior alone bounds the distance to the solution.
-        distance = F.abs(up - down) * prior_games / (2 * prior["up"] * prior["down"])
-        weight = F.col("games") + 2 * prior_games
-        self._totals = [
-            F.sum("likelihood").alias("likelihood"),
-            F.max(F.when(F.abs(step) > _NOISE, distance)).alias("error"),
-            F.array(*[F.sum(weight * step * F.get("steps", age)) for age in range(HISTORY)]).alias("products"),
-        ]
-
-    def start(self) -> _Pass:
-        teams = self._records.groupBy("team_id").agg(
+    spark = matches.sparkSession
+    error = F.expr(f"max(greatest(abs(step), abs(surplus_wins) / {prior_games}) * int(abs(step) > {_NOISE}))")
+    weighted_step = f"(games + {2 * prior_games}) * step"
+    products = F.array(*[F.expr(f"sum({weighted_step} * get(steps, {age}))") for age in range(HISTORY)])
+    with Scratch(spark) as scratch:
+        records = scratch.keep(head_to_head(matches))
+        teams = records.groupBy("team_id").agg(
             F.sum(F.col("won") + F.col("lost")).alias("games"),
             F.sum("won").alias("wins"),
-            *[F.array().cast("array<double>").alias(name) for name in self._history],
+            *[F.array().cast("array<double>").alias(history) for history in ("points", "steps")],
         )
-        return _Pass(teams, -np.inf, np.inf, np.empty((0, 0)))
-
-    def evaluate(self, last: _Pass, rating: Column) -> _Pass:
-        """One pass at the given log strengths, which become the newest point."""
-        ratings, totals = last.teams.select("team_id", rating.alias("rating")), Observation()
-        teams = self._scratch.keep(
-            self._records.join(ratings.toDF("opponent_id", "opposed"), "opponent_id")
-            .join(ratings, "team_id")
-            .groupBy("team_id", "rating")
-            .agg(*self._sums)
-            .join(last.teams, "team_id")
-            .withColumns(self._history)
-            .observe(totals, *self._totals)
-            .select(*last.teams.columns)
-        )
-        likelihood, error, newest_products = (totals.get[name] for name in ("likelihood", "error", "products"))
-        products = np.pad(last.step_products, (1, 0))[:HISTORY, :HISTORY]
-        products[0, :] = products[:, 0] = newest_products[: len(products)]
-        return _Pass(teams, likelihood, error or 0.0, products)
-
-
-def _terms(won: Column, lost: Column, margin: Column) -> dict[str, Column]:
-    """How far unexpected wins pull a rating ``up`` and unexpected losses ``down``; they balance at the fit."""
-    return {
-        "up": won / (1 + F.exp(margin)),
-        "down": lost / (1 + F.exp(-margin)),
-        "likelihood": -won * F.log1p(F.exp(-margin)),
-    }
-
-
-def _pushed(history: str, newest: Column) -> Column:
-    return F.slice(F.array_prepend(history, newest), 1, HISTORY)
+        rating, step_products = F.lit(0.0), np.empty((0, 0))
+        for _ in range(max_passes):
+            ratings, totals = teams.select("team_id", rating.alias("rating")), Observation()
+            advanced = spark.sql(_PASS, {"prior": prior_games}, records=records, ratings=ratings, teams=teams)
+            observed = advanced.observe(totals, error.alias("error"), products.alias("products"))
+            teams = scratch.keep(observed.drop("step", "surplus_wins"))
+            progress = totals.get
+            if (progress["error"] or 0) <= tolerance:
+                return checkpoint(teams.selectExpr("team_id", "games", "wins", "exp(points[0]) AS strength"))
+            step_products = np.pad(step_products, (1, 0))[:HISTORY, :HISTORY]
+            step_products[0, :] = step_products[:, 0] = progress["products"][: len(step_products)]
+            rating = _mixed_rating(step_products)
+    raise RuntimeError(f"the ratings did not converge in {max_passes} passes")
 
 
 def _mixed_rating(step_products: np.ndarray) -> Column:
-    """The average of the recent fixed-point results whose steps cancel best."""
+    """The next log strengths: that average of the recent fixed-point results whose steps cancel best."""
     lengths = np.sqrt(np.diag(step_products))
-    cosines = step_products / np.outer(lengths, lengths) + 1e-10 * np.eye(len(lengths))
+    cosines = step_products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
     shares = np.linalg.solve(cosines, 1 / lengths) / lengths
-    results = F.zip_with("points", "steps", lambda point, step: point + step)
-    mixed = F.zip_with(results, F.lit((shares / shares.sum()).tolist()), lambda result, share: result * share)
-    return F.aggregate(mixed, F.lit(0.0), lambda total, part: total + part)
+    weights = ", ".join(f"{share:.17e}" for share in shares / shares.sum())
+    moves = f"transform(array({weights}), (share, age) -> share * (points[age] - points[0] + steps[age]))"
+    move = f"aggregate({moves}, 0d, (total, part) -> total + part)"
+    return F.expr(f"points[0] + greatest(least({move}, {_MAX_MOVE}), -{_MAX_MOVE})")

@@ -99,7 +99,8 @@ def requested_samples(samples: DataFrame, requests: DataFrame) -> DataFrame:
     Deltas are taken once per player, however many requests ask for the same one.
     """
     measures = ("game_time_seconds", "x", "y", "net_worth")
-    selected = gameplay(samples, "player_name", *measures).join(requests, _REQUEST_KEY, "left_semi")
+    questions = requests.select(*_REQUEST_KEY).distinct()
+    selected = gameplay(samples, "player_name", *measures).join(questions, _REQUEST_KEY, "left_semi")
     series = Series.checked(samples, [*_REQUEST_KEY, "player_id"], "sample_index")
     return (
         series.with_previous(selected, "net_worth")

@@ -5,6 +5,11 @@ def rounded(value: str, places: int = 2) -> str:
     return f"round(({value})::DOUBLE * {10**places}) / {10**places}"
 
 
+def number(value: str) -> str:
+    """NaN as null."""
+    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+
+
 def json_kind(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN json_type({text}) ELSE 'INVALID' END"
 

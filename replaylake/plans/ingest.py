@@ -34,7 +34,7 @@ def match_ingest(
     outcome and its rows in the three tables afterwards.
     """
     lake = Lake(spark, lake_dir)
-    silver = lake.silver().start_from(data_dir)
+    silver = lake.silver(data_dir)
     wanted = read_table(spark, data_dir, "match_documents") if match_ids is None else id_table(spark, match_ids)
     with Scratch(spark) as scratch:
         progress = _start(scratch.keep(silver.presence(wanted)))
@@ -56,7 +56,7 @@ def league_day_ingest(
     number of samples afterwards.
     """
     lake = Lake(spark, lake_dir)
-    silver = lake.silver().start_from(data_dir)
+    silver = lake.silver(data_dir)
     with Scratch(spark) as scratch:
         listed = scratch.keep(listed_matches(spark, data_dir, league_id, day).select("match_id"))
         progress = _settle(_start(scratch.keep(silver.presence(listed))), "skipped", F.col("complete"))
@@ -71,7 +71,7 @@ def _run_stages(lake: Lake, data_dir: str, progress: DataFrame, scratch: Scratch
     progress = _archive_documents(lake, progress, read_table(spark, data_dir, "match_documents", missing_ok=True))
     progress = scratch.keep(_find_downloads(progress, files))
     progress = _settle(_stage_downloads(lake, progress, files, scratch), "skipped", F.col("complete"))
-    return _publish(lake, progress, read_table(spark, data_dir, "parsed_matches", missing_ok=True), scratch)
+    return _publish(lake, data_dir, progress, scratch)
 
 
 def _archive_documents(lake: Lake, progress: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -102,8 +102,9 @@ def _stage_downloads(lake: Lake, progress: DataFrame, files: DataFrame, scratch:
     return _settle(progress.join(errors, "match_id", "left"), "bad_replay", F.isnotnull("error"), F.col("error"))
 
 
-def _publish(lake: Lake, progress: DataFrame, parses: DataFrame, scratch: Scratch) -> DataFrame:
-    verdicts = publish_latest(lake, parses_of(parses, _unsettled(progress)), scratch)
+def _publish(lake: Lake, data_dir: str, progress: DataFrame, scratch: Scratch) -> DataFrame:
+    parses = read_table(lake.spark, data_dir, "parsed_matches", missing_ok=True)
+    verdicts = publish_latest(lake, lake.silver(data_dir), parses_of(parses, _unsettled(progress)), scratch)
     progress = progress.join(verdicts.withColumn("parsed", F.lit(True)), "match_id", "left")
     progress = _settle(progress, "unparsed", F.isnull("parsed"), "the parser has delivered no record")
     return _settle(_settle(progress, "rejected", F.isnotnull("reason"), F.col("reason")), "published")

@@ -1,6 +1,6 @@
 """The results of the inspection jobs in DuckDB SQL."""
 
-from replaylake.plans.common_sql import PARSES, rounded
+from replaylake.plans.common_sql import PARSES, number, rounded
 
 PLAYER_INSPECTION_REPORT = f"""
 WITH {PARSES},
@@ -18,9 +18,9 @@ SELECT request_id,
         THEN coalesce(array_to_string([coalesce(e.player_name, '') FOR e IN players], ', '), '')
     END AS available_players,
     player_id, h.player_name, account_id, steam_id, hero_name, team, is_radiant, win, kills, deaths, assists,
-    nullif(kda, 'NaN') AS kda, last_hits, denies, net_worth, level, hero_damage, hero_healing, tower_damage,
-    nullif(teamfight_participation, 'NaN') AS teamfight_participation, lane_role,
-    nullif(lane_efficiency_pct, 'NaN') AS lane_efficiency_pct, buyback_count, rune_pickups, obs_placed,
+    {number("kda")} AS kda, last_hits, denies, net_worth, level, hero_damage, hero_healing, tower_damage,
+    {number("teamfight_participation")} AS teamfight_participation, lane_role,
+    {number("lane_efficiency_pct")} AS lane_efficiency_pct, buyback_count, rune_pickups, obs_placed,
     sen_placed
 FROM player_requests r
 LEFT JOIN parses p ON p.is_latest AND p.requested_match_id = r.match_id
@@ -48,17 +48,17 @@ points AS (
 )
 SELECT requested_match_id, roster_index, step AS checkpoint, player_id, i - 1 AS sample_index,
     position_log[i].tick AS tick, position_log[i].tick - game_start_tick AS relative_tick,
-    {rounded("nullif(position_log[i].x, 'NaN')")} AS x, {rounded("nullif(position_log[i].y, 'NaN')")} AS y,
+    {rounded(number("position_log[i].x"))} AS x, {rounded(number("position_log[i].y"))} AS y,
     net_worth_t[i] AS net_worth, xp_t[i] AS xp
 FROM points
 """
 
 MATCH_CONTEXT_TICK_RATE = f"""
 WITH {PARSES}
-SELECT requested_match_id, {rounded("nullif(duration_minutes, 'NaN')")} AS match_minutes, radiant_team_name,
+SELECT requested_match_id, {rounded(number("duration_minutes"))} AS match_minutes, radiant_team_name,
     dire_team_name, radiant_score || ' - ' || dire_score AS score, radiant_win,
     game_end_tick - game_start_tick AS tick_span,
-    CASE WHEN nullif(duration_seconds, 'NaN') > 0 THEN {rounded("tick_span / duration_seconds", 4)} END
+    CASE WHEN {number("duration_seconds")} > 0 THEN {rounded("tick_span / duration_seconds", 4)} END
         AS estimated_ticks_per_second
 FROM parses WHERE is_latest
 """

@@ -55,7 +55,7 @@ def record_quality(lake: Lake, checked: DataFrame) -> None:
     lake.findings().insert_missing(on_match.union(on_samples))
 
 
-def publish_latest(lake: Lake, parses: DataFrame, scratch: Scratch) -> DataFrame:
+def publish_latest(lake: Lake, silver: Silver, parses: DataFrame, scratch: Scratch) -> DataFrame:
     """Validate each match's newest parse and publish the valid ones.
 
     All verdicts are written down before any table is touched. Returns ``match_id`` and the ``reason`` for
@@ -65,7 +65,7 @@ def publish_latest(lake: Lake, parses: DataFrame, scratch: Scratch) -> DataFrame
     checked = scratch.keep(validation.with_verdict(latest))
     run_together(
         lake.spark,
-        [lambda: write_matches(lake.silver(), accepted(checked)), lambda: record_quality(lake, checked)],
+        [lambda: write_matches(silver, accepted(checked)), lambda: record_quality(lake, checked)],
     )
     return checked.select(F.col("requested_match_id").alias("match_id"), "reason")
 
@@ -78,7 +78,8 @@ def parses_of(parses: DataFrame, matches: DataFrame) -> DataFrame:
 
 def with_contents(outcomes: DataFrame, silver: Silver) -> DataFrame:
     """Add each match's row counts and control totals, read back from the written tables."""
-    return outcomes.join(match_contents(*silver.read(outcomes)), "match_id", "left").fillna(0, ROW_COUNTS)
+    contents = match_contents(*silver.read(around=outcomes))
+    return outcomes.join(contents, "match_id", "left").fillna(0, ROW_COUNTS)
 
 
 def silver_incremental_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -88,7 +89,7 @@ def silver_incremental_ingest(spark: SparkSession, data_dir: str, lake_dir: str
     or ``repaired`` by rewriting all three tables if some already held them. A second run changes nothing.
     """
     lake, parses = Lake(spark, lake_dir), read_table(spark, data_dir, "parsed_matches")
-    silver = lake.silver().start_from(data_dir)
+    silver = lake.silver(data_dir)
     outcome = (
         F.when(F.col("complete"), "skipped")
         .when(F.col("reason").isNotNull(), "rejected")
@@ -97,7 +98,7 @@ def silver_incremental_ingest(spark: SparkSession, data_dir: str, lake_dir: str
     )
     with Scratch(spark) as scratch:
         before = scratch.keep(silver.presence(parses.select(F.col("requested_match_id").alias("match_id"))))
-        verdicts = publish_latest(lake, parses_of(parses, before.where(~F.col("complete"))), scratch)
+        verdicts = publish_latest(lake, silver, parses_of(parses, before.where(~F.col("complete"))), scratch)
         outcomes = before.join(verdicts, "match_id", "left").select("match_id", outcome.alias("outcome"), "reason")
         outcomes = lake.report("silver_incremental_ingest").write("outcomes", outcomes)
     return with_contents(outcomes, silver).select("match_id", "outcome", *ROW_COUNTS, "tower_damage")
@@ -112,10 +113,10 @@ def silver_rebuild(
     the counts and control totals of all stored matches, read back from the tables.
     """
     lake = Lake(spark, lake_dir)
-    silver = lake.silver().start_from(data_dir)
+    silver = lake.silver(data_dir)
     parses = only_matches(read_table(spark, data_dir, "parsed_matches"), match_ids, "requested_match_id")
     with Scratch(spark) as scratch:
-        verdicts = publish_latest(lake, parses, scratch).withColumn("rebuilt", F.col("reason").isNull())
+        verdicts = publish_latest(lake, silver, parses, scratch).withColumn("rebuilt", F.col("reason").isNull())
         verdicts = lake.report("silver_rebuild").write("outcomes", verdicts)
     totals = ("game_end_tick", "player_rows", "sample_rows", "tower_damage", "sample_net_worth")
     return (

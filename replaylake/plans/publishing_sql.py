@@ -1,11 +1,11 @@
 """The results of the publishing jobs in DuckDB SQL."""
 
-from replaylake.plans.common_sql import PARSES, STORED
+from replaylake.plans.common_sql import PARSES, STORED, number
 
 BUILD_MATCH = f"""
 WITH {PARSES}
 SELECT requested_match_id, match_id, leagueid AS league_id,
-    nullif(duration_seconds, 'NaN') AS duration_seconds, nullif(duration_minutes, 'NaN') AS duration_minutes,
+    {number("duration_seconds")} AS duration_seconds, {number("duration_minutes")} AS duration_minutes,
     pre_game_duration, radiant_team_id, radiant_team_name, radiant_team_tag, dire_team_id, dire_team_name,
     dire_team_tag, radiant_score, dire_score, radiant_win, first_blood_time, game_mode, game_start_tick,
     game_end_tick, tower_status_radiant, tower_status_dire, barracks_status_radiant, barracks_status_dire
@@ -15,10 +15,10 @@ FROM parses WHERE is_latest
 BUILD_PLAYER_MATCH = f"""
 WITH {PARSES}
 SELECT requested_match_id, roster_index, match_id, player_id, account_id, steam_id, player_name, team,
-    is_radiant, hero_id, hero_name, win, kills, deaths, assists, nullif(kda, 'NaN') AS kda, last_hits, denies,
+    is_radiant, hero_id, hero_name, win, kills, deaths, assists, {number("kda")} AS kda, last_hits, denies,
     net_worth, level, hero_damage, hero_healing, tower_damage, buyback_count, rune_pickups, obs_placed,
-    sen_placed, lane_role, nullif(lane_efficiency_pct, 'NaN') AS lane_efficiency_pct,
-    nullif(teamfight_participation, 'NaN') AS teamfight_participation
+    sen_placed, lane_role, {number("lane_efficiency_pct")} AS lane_efficiency_pct,
+    {number("teamfight_participation")} AS teamfight_participation
 FROM entries WHERE is_latest
 """
 
@@ -26,7 +26,7 @@ BUILD_PLAYER_TIMESERIES = f"""
 WITH {PARSES}
 SELECT match_id, player_id, account_id, player_name, hero_id, hero_name, is_radiant, sample_index, place.tick,
     (place.tick - game_start_tick) / 30 AS game_time_seconds, game_time_seconds / 60 AS game_time_minutes,
-    nullif(place.x, 'NaN') AS x, nullif(place.y, 'NaN') AS y, net_worth, xp
+    {number("place.x")} AS x, {number("place.y")} AS y, net_worth, xp
 FROM parsed_samples SEMI JOIN valid_parses USING (parse_id)
 WHERE is_latest
 """

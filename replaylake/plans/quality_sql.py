@@ -1,6 +1,6 @@
 """The results of the data-quality jobs in DuckDB SQL."""
 
-from replaylake.plans.common_sql import DOCUMENTS, PARSES, STORED
+from replaylake.plans.common_sql import DOCUMENTS, PARSES, STORED, number
 
 MATCH_VALIDATION_FINDINGS = f"""
 WITH {PARSES},
@@ -12,10 +12,10 @@ offences (parse_id, rule, severity, n) AS (
     UNION ALL SELECT parse_id, 'null_hero_id', 'error', 1 FROM entries WHERE hero_id ISNULL
     UNION ALL SELECT parse_id, 'null_radiant_win', 'warning', 1 FROM parses WHERE radiant_win ISNULL
     UNION ALL SELECT parse_id, 'null_duration_seconds', 'warning', 1
-        FROM parses WHERE nullif(duration_seconds, 'NaN') ISNULL
+        FROM parses WHERE {number("duration_seconds")} ISNULL
     UNION ALL SELECT parse_id, 'null_account_id', 'warning', 1 FROM entries WHERE account_id ISNULL
     UNION ALL SELECT parse_id, 'lane_efficiency_range', 'note', 1
-        FROM entries WHERE nullif(lane_efficiency_pct, 'NaN') NOT BETWEEN 0 AND 100
+        FROM entries WHERE {number("lane_efficiency_pct")} NOT BETWEEN 0 AND 100
 )
 SELECT parse_id, rule, requested_match_id, severity, sum(n)::BIGINT AS n
 FROM offences JOIN parses USING (parse_id) GROUP BY ALL
@@ -71,9 +71,9 @@ SELECT parse_id, requested_match_id, reason ISNULL AS accepted, reason, players_
 FROM verdicts
 """
 
-LANE_EFFICIENCY_OUTLIERS = """
+LANE_EFFICIENCY_OUTLIERS = f"""
 SELECT match_id, player_id, player_name, hero_name, lane_efficiency_pct
-FROM player_match WHERE nullif(lane_efficiency_pct, 'NaN') NOT BETWEEN 0 AND 100
+FROM player_match WHERE {number("lane_efficiency_pct")} NOT BETWEEN 0 AND 100
 """
 
 SILVER_INTEGRITY_AUDIT = f"""

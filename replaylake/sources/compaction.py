@@ -26,7 +26,7 @@ def compact_samples(spark: SparkSession, table_dir: str, file_bytes: int = DEFAU
     """
     table_dir = table_dir.rstrip("/")
     candidate_dir, retired_dir = f"{table_dir}.compacted", f"{table_dir}.retired-{uuid.uuid4().hex}"
-    if not folders.exists(spark, table_dir) and folders.exists(spark, f"{candidate_dir}/_VERIFIED"):
+    if not folders.exists(spark, table_dir) and folders.is_ready(spark, candidate_dir):
         folders.rename(spark, candidate_dir, table_dir)
 
     files_before, stored_bytes = _file_totals(spark, table_dir)
@@ -37,7 +37,7 @@ def compact_samples(spark: SparkSession, table_dir: str, file_bytes: int = DEFAU
     if rewritten != original or _file_totals(spark, table_dir) != (files_before, stored_bytes):
         raise RuntimeError(f"the compacted copy differs from {table_dir}, which is left as it is")
 
-    folders.touch(spark, f"{candidate_dir}/_VERIFIED")
+    folders.mark_ready(spark, candidate_dir)
     folders.rename(spark, table_dir, retired_dir)
     folders.rename(spark, candidate_dir, table_dir)
     files_after, _ = _file_totals(spark, table_dir)

@@ -1,6 +1,7 @@
 """Folder operations through Spark's Hadoop file systems, so that any URI Spark can read works."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,14 +34,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    system, location = _resolve(spark, path)
-    system.create(location).close()
+def mark_ready(spark: SparkSession, folder: str) -> None:
+    """Note that a folder which was written aside is complete, and must take effect even after a stop."""
+    system, marker = _resolve(spark, f"{folder}/_READY")
+    system.create(marker).close()
+
+
+def is_ready(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/_READY")
+
+
+def mark_applied(spark: SparkSession, folder: str) -> None:
+    """Note that a ready folder has taken effect."""
+    rename(spark, f"{folder}/_READY", f"{folder}/_APPLIED-{uuid.uuid4().hex}")
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a name that is still free."""
+    """Rename a file or folder to a name that is still free."""
     system, location = _resolve(spark, source)
     if exists(spark, target) or not system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"cannot rename {source} to {target}")

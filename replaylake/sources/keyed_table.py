@@ -1,10 +1,9 @@
 """Upserts on a partitioned Parquet folder, from Spark's append and dynamic partition overwrite."""
 
 import secrets
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,8 +41,12 @@ class KeyedTable:
         hash_blocks: int | None = None,
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
-        self._sort_by, self._hash_blocks = [*key, *sort_by], hash_blocks
-        self._redo = f"{path}/_redo"
+        self._sort_by, self._redo = [*key, *sort_by], f"{path}/_redo"
+        if hash_blocks:
+            self._stripe = f"pmod(xxhash64({', '.join(key)}), {hash_blocks * STRIPES_PER_BLOCK})"
+        else:
+            self._stripe = f"{key[0]} DIV {IDS_PER_STRIPE}"
+        self._block = f"int(pmod({self._stripe} DIV {STRIPES_PER_BLOCK}, {MAX_BLOCKS})) AS {BLOCK}"
         if folders.holds_files(spark, path, "*.parquet"):
             raise ValueError(f"{path} is not partitioned by {BLOCK}; start a lake in another folder from it")
         self._finish_replacement()
@@ -51,9 +54,16 @@ class KeyedTable:
     def exists(self) -> bool:
         return folders.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """All rows; none if nothing was ever written."""
-        return self._read_blocks(None)
+    def blocks_of(self, keys: DataFrame) -> list[int]:
+        """The blocks in which the given keys belong."""
+        return [block for (block,) in keys.selectExpr(self._block).distinct().collect()]
+
+    def read(self, blocks: list[int] | None = None) -> DataFrame:
+        """The rows of the given blocks, or all rows; none if nothing was ever written."""
+        if not self.exists():
+            return folders.empty_table(self.spark, self.schema)
+        rows = self._scan(self.path)
+        return (rows if blocks is None else rows.where(F.col(BLOCK).isin(blocks))).drop(BLOCK)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows with the given keys. Other blocks are not read."""
@@ -63,12 +73,6 @@ class KeyedTable:
         """Those of the given rows whose key is not stored."""
         return self._matching(rows, self._blocks_around(rows), "left_anti") if self.exists() else rows
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the table's first content, which appears completely or not at all."""
-        unfinished = f"{self.path}.{uuid.uuid4().hex}.part"
-        self._writer(rows).parquet(unfinished)
-        folders.rename(self.spark, unfinished, self.path)
-
     def append(self, rows: DataFrame) -> None:
         """Add rows with new keys. No stored file is touched."""
         # With an attempt id of its own, this write cannot commit task output left behind by a killed one.
@@ -86,11 +90,9 @@ class KeyedTable:
         being swapped, whoever opens the table next swaps them again, so no neighbouring row is lost.
         """
         keys = rows if keys is None else keys
-        if blocks := self._blocks_of(keys):
-            kept = self._matching(self._read_blocks(blocks), keys, "left_anti")
-            writer = self._writer(kept.unionByName(rows.select(*self.schema.names)))
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._redo)
-            folders.touch(self.spark, f"{self._redo}/_READY")
+        if blocks := self.blocks_of(keys):
+            self.write_merged(self.read(blocks), rows, keys, self._redo)
+            folders.mark_ready(self.spark, self._redo)
             self._finish_replacement()
 
     def upsert(self, rows: DataFrame) -> None:
@@ -100,44 +102,32 @@ class KeyedTable:
         else:
             self.append(rows)
 
+    def write_merged(self, old_rows: DataFrame, new_rows: DataFrame, keys: DataFrame, side_dir: str) -> None:
+        """Write the new rows, and the old ones with other keys, to a working folder in this table's layout."""
+        merged = self._matching(old_rows, keys, "left_anti").unionByName(new_rows.selectExpr(*self.schema.names))
+        self._writer(merged).mode("overwrite").option("partitionOverwriteMode", "static").parquet(side_dir)
+
     def _finish_replacement(self) -> None:
-        if folders.exists(self.spark, f"{self._redo}/_READY"):
+        if folders.is_ready(self.spark, self._redo):
             blocks = self._scan(self._redo).sortWithinPartitions(BLOCK, *self._sort_by)
             writer = blocks.write.partitionBy(BLOCK).option("partitionOverwriteMode", "dynamic")
             writer.mode("overwrite").parquet(self.path)
-            folders.rename(self.spark, f"{self._redo}/_READY", f"{self._redo}/_APPLIED")
-
-    def _stripe(self) -> Column:
-        if self._hash_blocks:
-            return F.pmod(F.xxhash64(*self.key), F.lit(self._hash_blocks * STRIPES_PER_BLOCK))
-        return F.floor(F.col(self.key[0]) / IDS_PER_STRIPE)
-
-    def _block(self) -> Column:
-        return F.pmod(F.floor(self._stripe() / STRIPES_PER_BLOCK), F.lit(MAX_BLOCKS)).cast("int")
-
-    def _blocks_of(self, keys: DataFrame) -> list[int]:
-        return [block for (block,) in keys.select(self._block()).distinct().collect()]
+            folders.mark_applied(self.spark, self._redo)
 
     def _blocks_around(self, keys: DataFrame) -> DataFrame:
-        return self._read_blocks(self._blocks_of(keys) if self.exists() else [])
+        return self.read(self.blocks_of(keys) if self.exists() else [])
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(record(**fields_of(self.schema), **{BLOCK: INT})).parquet(path)
 
-    def _read_blocks(self, blocks: list[int] | None) -> DataFrame:
-        if not self.exists():
-            return folders.empty_table(self.spark, self.schema)
-        rows = self._scan(self.path)
-        return (rows if blocks is None else rows.where(F.col(BLOCK).isin(blocks))).drop(BLOCK)
-
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.select(*[F.col(name).alias(f"_{name}") for name in self.key]).distinct()
-        return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key], how)
+        wanted = keys.selectExpr(*[f"{name} AS _{name}" for name in self.key]).distinct()
+        return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _{name}" for name in self.key)), how)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing merges small stripes into one task and splits a hot stripe over many."""
         return (
-            rows.select(*self.schema.names, self._block().alias(BLOCK), self._stripe().alias("_stripe"))
+            rows.selectExpr(*self.schema.names, self._block, f"{self._stripe} AS _stripe")
             .hint("rebalance", "_stripe")
             .drop("_stripe")
             .sortWithinPartitions(BLOCK, *self._sort_by)

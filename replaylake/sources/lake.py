@@ -31,8 +31,8 @@ class Lake:
         self.folder = str(lake_dir or new_folder(spark, "lake"))
         self.staging_dir = f"{self.folder}/staging/replays"
 
-    def silver(self) -> Silver:
-        return Silver(self.spark, self.folder)
+    def silver(self, origin_dir: str | None = None) -> Silver:
+        return Silver(self.spark, self.folder, origin_dir)
 
     def archive(self) -> DocumentArchive:
         return DocumentArchive(self.spark, self.folder)

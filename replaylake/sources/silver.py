@@ -1,4 +1,4 @@
-"""The three Silver tables of a lake folder, and how a match is published to them."""
+"""The three Silver tables of a lake folder, and how matches are published to them."""
 
 from functools import partial, reduce
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from replaylake.schemas import TABLES
 from replaylake.session import run_together
+from replaylake.sources import folders
 from replaylake.sources.keyed_table import KeyedTable
-from replaylake.sources.tables import read_table, table_path
+from replaylake.sources.tables import read_silver, table_path
 from replaylake.sources.workspace import Scratch
 
 # Each Silver table with the order of one match's rows inside a file.
@@ -20,42 +21,40 @@ ROW_ORDER = {
 
 
 class Silver:
-    """The tables carry their input names, so a lake folder serves as ``data_dir`` for all analytics."""
+    """The tables carry their input names, so a lake folder serves as ``data_dir`` for all analytics.
 
-    def __init__(self, spark: SparkSession, lake_dir: str):
-        self.spark = spark
+    A lake without tables starts as a copy of those in ``origin_dir``, which are never changed. The copy is
+    made by the first :meth:`publish`, in the same write as the new rows.
+    """
+
+    def __init__(self, spark: SparkSession, lake_dir: str, origin_dir: str | None = None):
+        self.spark, self._origin_dir, self._first_dir = spark, origin_dir, f"{lake_dir}/_first_tables"
         self.tables = {
             name: KeyedTable(spark, table_path(lake_dir, name), TABLES[name], ["match_id"], sort_by=order)
             for name, order in ROW_ORDER.items()
         }
+        self._install_first_tables()
 
-    def start_from(self, data_dir: str) -> "Silver":
-        """Copy each table that the lake does not have yet from ``data_dir``, which is never changed."""
-
-        def copy(name: str) -> None:
-            self.tables[name].create(read_table(self.spark, data_dir, name, missing_ok=True))
-
-        absent = [name for name, table in self.tables.items() if not table.exists()]
-        run_together(self.spark, [partial(copy, name) for name in absent])
-        return self
+    def read(self, around: DataFrame | None = None) -> list[DataFrame]:
+        """The match, player and sample rows: all, or only the blocks that hold the matches in ``around``."""
+        if self._origin_dir and not self._started():
+            return read_silver(self.spark, self._origin_dir)
+        blocks = None if around is None else self.tables["silver_match"].blocks_of(around)
+        return [table.read(blocks) for table in self.tables.values()]
 
-    def read(self, match_ids: DataFrame | None = None) -> list[DataFrame]:
-        """The match, player and sample rows: all of them, or those of the given matches."""
-        if match_ids is None:
-            return [table.read() for table in self.tables.values()]
-        return run_together(self.spark, [partial(table.lookup, match_ids) for table in self.tables.values()])
-
-    def presence(self, match_ids: DataFrame) -> DataFrame:
+    def presence(self, matches: DataFrame) -> DataFrame:
         """Per distinct match id: a flag named after each table that holds it, and whether all three do."""
+        sources = {"wanted": matches, **dict(zip(self.tables, self.read(around=matches)))}
         sightings = [
-            rows.select("match_id", F.lit(name).alias("table"))
-            for name, rows in [("", match_ids), *zip(self.tables, self.read(match_ids))]
+            rows.selectExpr("match_id", *[f"{flag == name} AS {flag}" for flag in sources])
+            for name, rows in sources.items()
         ]
         return (
             reduce(DataFrame.union, sightings)
             .groupBy("match_id")
-            .agg(*[F.bool_or(F.col("table") == name).alias(name) for name in self.tables])
-            .withColumn("complete", F.least(*self.tables))
+            .agg(*[F.bool_or(flag).alias(flag) for flag in sources])
+            .where("wanted")
+            .select("match_id", *self.tables, F.least(*self.tables).alias("complete"))
         )
 
     def publish(self, matches: DataFrame, players: DataFrame, samples: DataFrame) -> None:
@@ -65,21 +64,44 @@ class Silver:
         rows are replaced first and missing rows appended last. Wherever a run stops, a pending match
         either still lacks a table, and is taken up again, or has its new rows in all three.
         """
+        new_rows = dict(zip(self.tables, (matches, players, samples)))
+        if not self._started():
+            self._start(new_rows, matches)
+            return
         with Scratch(self.spark) as scratch:
             held = scratch.keep(self.presence(matches))
-            replacements, additions = [], []
-            for (name, table), rows in zip(self.tables.items(), (matches, players, samples)):
-                stale, new = (held.where(F.col(name) == stored).select("match_id") for stored in (True, False))
-                replacements.append(partial(_replace, table, rows, stale))
-                additions.append(partial(_append, table, rows, new))
-            run_together(self.spark, replacements)
-            run_together(self.spark, additions)
+            for write, stored in ((_replace, True), (_append, False)):
+                writes = [
+                    partial(write, table, new_rows[name], held.where(F.col(name) == stored))
+                    for name, table in self.tables.items()
+                ]
+                run_together(self.spark, writes)
+
+    def _started(self) -> bool:
+        return any(table.exists() for table in self.tables.values())
+
+    def _start(self, new_rows: dict[str, DataFrame], matches: DataFrame) -> None:
+        """Write all three tables aside, so that a stop leaves the lake with either none or all of them."""
+        writes = [
+            partial(table.write_merged, old_rows, new_rows[name], matches, f"{self._first_dir}/{name}")
+            for (name, table), old_rows in zip(self.tables.items(), self.read())
+        ]
+        run_together(self.spark, writes)
+        folders.mark_ready(self.spark, self._first_dir)
+        self._install_first_tables()
+
+    def _install_first_tables(self) -> None:
+        if folders.is_ready(self.spark, self._first_dir):
+            for name, table in self.tables.items():
+                if not table.exists():
+                    folders.rename(self.spark, f"{self._first_dir}/{name}", table.path)
+            folders.mark_applied(self.spark, self._first_dir)
 
 
-def _replace(table: KeyedTable, rows: DataFrame, match_ids: DataFrame) -> None:
-    table.replace(rows.join(match_ids, "match_id", "left_semi"), match_ids)
+def _replace(table: KeyedTable, rows: DataFrame, matches: DataFrame) -> None:
+    table.replace(rows.join(matches, "match_id", "left_semi"), matches)
 
 
-def _append(table: KeyedTable, rows: DataFrame, match_ids: DataFrame) -> None:
-    if not match_ids.isEmpty():
-        table.append(rows.join(match_ids, "match_id", "left_semi"))
+def _append(table: KeyedTable, rows: DataFrame, matches: DataFrame) -> None:
+    if not matches.isEmpty():
+        table.append(rows.join(matches, "match_id", "left_semi"))

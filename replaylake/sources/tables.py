@@ -48,7 +48,7 @@ def read_table(
     """
     schema, path = schema or TABLES[name], table_path(data_dir, name)
     if folders.exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
     if loose_files.available(spark, data_dir, name):
         return loose_files.read(spark, data_dir, name).select(*schema.names)
     if missing_ok:

@@ -47,4 +47,6 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir) -> None:
         expected = connection.sql(statement)
         types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types)), (actual.dtypes, expected.columns, types)
-        assert_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows, "an empty result would prove nothing"
+    assert_rows(actual, rows)

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from replaylake.session import build_session
+from tests.made_up import land
+from tests.odd_tables import OddTables
 
 
 @pytest.fixture(scope="session")
@@ -10,6 +12,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Hundreds of tiny queries spend their time compiling, so the quick compiler alone is faster.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -23,3 +27,13 @@ def spark():
 def test_data():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    return OddTables(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd_rows, tmp_path_factory):
+    return land(tmp_path_factory.mktemp("odd"), **odd_rows)

@@ -2,6 +2,8 @@
 
 import pytest
 
+from replaylake import streaming
+from replaylake.operators import series
 from replaylake.plans import (
     camps,
     camps_sql,
@@ -24,7 +26,6 @@ from replaylake.plans import (
     strategy,
     strategy_sql,
 )
-from replaylake import streaming
 from replaylake.streaming import final_tables_sql
 from tests.compare import assert_matches_sql
 
@@ -49,8 +50,34 @@ JOBS = [
     if name.isupper() and callable(getattr(jobs, name.lower(), None))
 ]
 
+ORDERED_JOBS = {
+    "best_economy_minutes",
+    "camp_routes",
+    "camp_visits",
+    "comeback_matches",
+    "delta_stats",
+    "economy_against_hero_norm",
+    "movement_profile",
+    "player_form",
+    "player_proximity",
+    "requested_player_samples",
+    "spatial_growth",
+    "team_advantage_timeline",
+}
+
 
 @pytest.mark.parametrize("job, statement", JOBS)
 def test_on_the_shared_tables(spark, test_data, job, statement):
     data_dir = f"{test_data}/sf0.01"
     assert_matches_sql(job(spark, data_dir), statement, data_dir)
+
+
+@pytest.mark.parametrize("job, statement", JOBS)
+def test_on_odd_rows(spark, odd_dir, job, statement):
+    assert_matches_sql(job(spark, odd_dir), statement, odd_dir)
+
+
+@pytest.mark.parametrize("job, statement", [job for job in JOBS if job.id in ORDERED_JOBS])
+def test_with_every_series_too_long_for_one_window(spark, odd_dir, monkeypatch, job, statement):
+    monkeypatch.setattr(series, "MAX_WINDOW_ROWS", 4)
+    assert_matches_sql(job(spark, odd_dir), statement, odd_dir)
