@@ -35,7 +35,8 @@ def _standardized(averages: DataFrame) -> DataFrame:
 def assign_styles(averages: DataFrame, styles: int = 5, restarts: int = 4) -> DataFrame:
     """Add each account's ``profile`` and ``cluster``, from the tightest of several k-means runs."""
     accounts = _standardized(averages)
-    if accounts.isEmpty():
+    if accounts.where(F.exists("profile", lambda score: score != 0)).isEmpty():
+        # MLlib's k-means needs at least two different points.
         return accounts.withColumn("cluster", F.lit(0))
     points = accounts.withColumn("features", array_to_vector(F.col("profile")))
     runs = [KMeans(k=styles, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster") for seed in range(restarts)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from replaylake.schemas import PLAYER, PLAYER_TIMESERIES
 from replaylake.session import run_together
 from replaylake.sources import folders
+from replaylake.sources.keyed_table import REDO_FOLDER
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
@@ -21,13 +22,14 @@ def compact_samples(spark: SparkSession, table_dir: str, file_bytes: int = DEFAU
 
     The new files are written beside the table, sorted by match, player and sample. They take over by two
     renames, and only if their row count and checksum equal the table's. The old files are never deleted:
-    they stay in the returned ``retired_dir`` for readers that are still at work on them. After a stop,
-    running the compaction again finishes or repeats it. Nothing else may write to the table meanwhile.
+    they stay in the returned ``retired_dir`` until someone clears it. After a stop between the renames,
+    readers use the new files and the next writer installs them. Nothing else may write to the table meanwhile.
     """
     table_dir = table_dir.rstrip("/")
-    candidate_dir, retired_dir = f"{table_dir}.compacted", f"{table_dir}.retired-{uuid.uuid4().hex}"
-    if not folders.exists(spark, table_dir) and folders.is_ready(spark, candidate_dir):
-        folders.rename(spark, candidate_dir, table_dir)
+    candidate_dir, retired_dir = folders.successor_of(table_dir), f"{table_dir}.retired-{uuid.uuid4().hex}"
+    folders.install_successor(spark, table_dir)
+    if folders.is_ready(spark, f"{table_dir}/{REDO_FOLDER}"):
+        raise RuntimeError(f"a write to {table_dir} was stopped; run that job again before compacting")
 
     files_before, stored_bytes = _file_totals(spark, table_dir)
     samples = spark.read.schema(PLAYER_TIMESERIES).parquet(table_dir)
@@ -39,7 +41,7 @@ def compact_samples(spark: SparkSession, table_dir: str, file_bytes: int = DEFAU
 
     folders.mark_ready(spark, candidate_dir)
     folders.rename(spark, table_dir, retired_dir)
-    folders.rename(spark, candidate_dir, table_dir)
+    folders.install_successor(spark, table_dir)
     files_after, _ = _file_totals(spark, table_dir)
     return Row(rows=original.rows, files_before=files_before, files_after=files_after, retired_dir=retired_dir)
 

@@ -56,6 +56,24 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def successor_of(table_dir: str) -> str:
+    """Where the rewritten copy of a table waits until it takes the table's place."""
+    return f"{table_dir}.successor"
+
+
+def current_location(spark: SparkSession, table_dir: str) -> str | None:
+    """The table's folder; its ready successor if a takeover stopped halfway; ``None`` if it has neither."""
+    if exists(spark, table_dir):
+        return table_dir
+    return successor_of(table_dir) if is_ready(spark, successor_of(table_dir)) else None
+
+
+def install_successor(spark: SparkSession, table_dir: str) -> None:
+    """Move a ready successor into the place that its table has left, if there is one."""
+    if current_location(spark, table_dir) == successor_of(table_dir):
+        rename(spark, successor_of(table_dir), table_dir)
+
+
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -11,6 +11,7 @@ from replaylake.schemas import INT, fields_of, record
 from replaylake.sources import folders
 
 BLOCK = "block"
+REDO_FOLDER = "_redo"
 
 # A block folder holds a million consecutive ids, about a day of matches, and is written in stripes.
 IDS_PER_STRIPE = 125_000
@@ -41,12 +42,13 @@ class KeyedTable:
         hash_blocks: int | None = None,
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
-        self._sort_by, self._redo = [*key, *sort_by], f"{path}/_redo"
+        self._sort_by, self._redo = [*key, *sort_by], f"{path}/{REDO_FOLDER}"
         if hash_blocks:
             self._stripe = f"pmod(xxhash64({', '.join(key)}), {hash_blocks * STRIPES_PER_BLOCK})"
         else:
             self._stripe = f"{key[0]} DIV {IDS_PER_STRIPE}"
         self._block = f"int(pmod({self._stripe} DIV {STRIPES_PER_BLOCK}, {MAX_BLOCKS})) AS {BLOCK}"
+        folders.install_successor(spark, path)
         if folders.holds_files(spark, path, "*.parquet"):
             raise ValueError(f"{path} is not partitioned by {BLOCK}; start a lake in another folder from it")
         self._finish_replacement()

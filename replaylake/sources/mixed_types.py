@@ -6,6 +6,7 @@ column of nothing but nulls without any type. Spark cannot scan such files toget
 """
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -31,9 +32,11 @@ def read_mixed_parquet(
 ) -> DataFrame:
     """All Parquet files under a folder as one table of the wanted schema.
 
-    Absent columns and NaN become null; a fraction in a column that should hold integers is an error. Up
-    to ``max_listed_files``, the files are grouped by their stored types and each group gets a native scan
-    with pushdown. Beyond that the file list stays distributed and tasks read the files through Arrow.
+    A column that a file lacks is taken from a ``column=<number>`` folder in its path, or else is null. NaN
+    becomes null, and a fraction in a column that should hold integers is an error.
+
+    Up to ``max_listed_files``, the files are grouped by their stored types and each group gets a native
+    scan with pushdown. Beyond that the file list stays distributed and tasks read the files through Arrow.
     """
     files = list_files(spark, folder, "*.parquet").select("uri")
     if files.count() > max_listed_files:
@@ -45,6 +48,10 @@ def read_mixed_parquet(
     return reduce(DataFrame.union, scans, empty_table(spark, schema))
 
 
+def _partition_pattern(column: str) -> str:
+    return f"/{re.escape(column)}=([0-9]+)/"
+
+
 def _open(uri: str) -> pq.ParquetFile:
     system, path = resolve(uri)
     return pq.ParquetFile(path, filesystem=system)
@@ -63,7 +70,8 @@ def _footer_reader(schema: StructType):
 def _scan(spark: SparkSession, uris: list[str], stored: StructType, schema: StructType) -> DataFrame:
     def converted(field: StructField) -> Column:
         if field.name not in stored.names:
-            return F.lit(None)
+            in_path = F.regexp_extract("_metadata.file_path", _partition_pattern(field.name), 1)
+            return F.nullif(in_path, F.lit(""))
         if not isinstance(stored[field.name].dataType, (DoubleType, FloatType)):
             return F.col(field.name)
         value = nan_as_null(field.name)
@@ -78,9 +86,10 @@ def _scan(spark: SparkSession, uris: list[str], stored: StructType, schema: Stru
 def _read_in_tasks(files: DataFrame, schema: StructType) -> DataFrame:
     wanted = to_arrow_schema(schema)
 
-    def converted(batch: pa.RecordBatch, field: pa.Field) -> pa.Array:
+    def converted(uri: str, batch: pa.RecordBatch, field: pa.Field) -> pa.Array:
         if field.name not in batch.schema.names:
-            return pa.nulls(len(batch), field.type)
+            in_path = re.search(_partition_pattern(field.name), uri)
+            return pa.repeat(in_path and in_path[1], len(batch)).cast(field.type)
         values = batch[field.name]
         if pa.types.is_floating(values.type):
             values = pc.if_else(pc.is_nan(values), None, values)
@@ -90,6 +99,6 @@ def _read_in_tasks(files: DataFrame, schema: StructType) -> DataFrame:
         for uri in (uri for listing in listings for uri in listing["uri"].to_pylist()):
             with _open(uri) as file:
                 for batch in file.iter_batches(columns=wanted.names):
-                    yield pa.record_batch([converted(batch, field) for field in wanted], schema=wanted)
+                    yield pa.record_batch([converted(uri, batch, field) for field in wanted], schema=wanted)
 
     return files.mapInArrow(read_files, schema)

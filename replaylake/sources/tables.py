@@ -46,8 +46,8 @@ def read_table(
     If the folder has no such Parquet table, the same rows are read from its loose files, laid out as
     :mod:`replaylake.sources.loose_files` describes. With ``missing_ok`` an absent table is an empty one.
     """
-    schema, path = schema or TABLES[name], table_path(data_dir, name)
-    if folders.exists(spark, path):
+    schema = schema or TABLES[name]
+    if path := folders.current_location(spark, table_path(data_dir, name)):
         return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
     if loose_files.available(spark, data_dir, name):
         return loose_files.read(spark, data_dir, name).select(*schema.names)
