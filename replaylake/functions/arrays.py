@@ -1,4 +1,4 @@
-"""Counts and sums over the elements of an array column."""
+"""Counts and sums over the elements of an array column, and dense arrays from sparse ones."""
 
 from collections.abc import Callable
 
@@ -23,3 +23,17 @@ def sum_of(values: Column, amount: Callable[[Column], Column] = lambda value: va
     """The integer sum of an amount over the elements, skipping null amounts."""
     zero = F.lit(0).cast("long")
     return F.aggregate(values, zero, lambda total, value: total + F.coalesce(amount(value), zero))
+
+
+def densify(places: Column, values: Column, size: int, filler: Column) -> Column:
+    """An array of ``size`` elements with the values at their ascending places and the filler elsewhere.
+
+    Lambdas are interpreted, so this runs one per value, for it and the gap before it, not one per element.
+    """
+
+    def with_gap(place: Column, index: Column) -> Column:
+        gap = place - F.coalesce(F.get(places, index - 1), F.lit(-1)) - 1
+        return F.concat(F.array_repeat(filler, gap), F.array(F.get(values, index)))
+
+    rest = size - 1 - F.coalesce(F.array_max(places), F.lit(-1))
+    return F.concat(F.flatten(F.transform(places, with_gap)), F.array_repeat(filler, rest))

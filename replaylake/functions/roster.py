@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three lists of a roster entry that run in step, one element per sample.
-ALIGNED_SERIES = ("position_log", "net_worth_t", "xp_t")
+from replaylake.schemas import ALIGNED_SERIES
 
 
 def roster(*fields: str) -> Column:

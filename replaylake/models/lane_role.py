@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from replaylake.functions.arrays import densify
 from replaylake.functions.slots import Slots
 from replaylake.models.training import fit_and_reload, held_out
 from replaylake.operators.samples import in_game
@@ -39,7 +40,7 @@ def early_movement(samples: DataFrame, players: DataFrame) -> DataFrame:
         .groupBy(*PLAYER)
         .agg(
             F.sum("samples").alias("samples"),
-            F.map_from_entries(F.collect_list(F.struct("area", "samples"))).alias("areas"),
+            F.sort_array(F.collect_list(F.struct("area", "samples"))).alias("areas"),
         )
         .join(labels, list(PLAYER), "left")
         .select("*", held_out())
@@ -47,9 +48,8 @@ def early_movement(samples: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def _area_shares() -> Column:
-    areas = F.sequence(F.lit(0), F.lit(_SIDES * _AREAS.count**2 - 1))
-    shares = F.transform(areas, lambda area: F.zeroifnull(F.try_element_at("areas", area)) / F.col("samples"))
-    return array_to_vector(shares)
+    shares = F.transform("areas.samples", lambda samples: samples / F.col("samples"))
+    return array_to_vector(densify(F.col("areas.area"), shares, _SIDES * _AREAS.count**2, F.lit(0.0)))
 
 
 def predict(movement: DataFrame, model_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructField
 
 from replaylake.functions.numbers import nan_as_null, rounded
-from replaylake.functions.roster import ALIGNED_SERIES, aligned_length
+from replaylake.functions.roster import aligned_length
 from replaylake.operators.parses import stored_value
-from replaylake.schemas import MATCH_LOGS, PLAYER_LOGS, PLAYER_RESULT
+from replaylake.schemas import ALIGNED_SERIES, MATCH_LOGS, PLAYER_LOGS, PLAYER_RESULT
 
 ENTRY = ("requested_match_id", "roster_index")
 

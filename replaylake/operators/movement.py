@@ -1,8 +1,11 @@
 """How players move: distance and speed, company on the map, and the cells their paths flow through."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.grid import CELL, GRID_SIZE, MapBounds, cell_coordinates, cell_number
@@ -12,22 +15,13 @@ from replaylake.operators.samples import gameplay, recordings
 from replaylake.schemas import PLAYER, TICKS_PER_SECOND
 
 
-def _distance_to(x: Column, y: Column) -> Column:
-    dx, dy = F.col("x") - x, F.col("y") - y
-    return F.sqrt(dx * dx + dy * dy)
-
-
 def movement_profile(samples: DataFrame, jump_speed: float = 1000.0) -> DataFrame:
     """Each player's steps between consecutive samples. One faster than ``jump_speed`` is a teleport."""
-    elapsed = F.col("tick") - F.col("previous_tick")
+    elapsed, dx, dy = (F.col(name) - F.col(f"previous_{name}") for name in ("tick", "x", "y"))
     steps = (
         recordings(samples)
         .with_previous(gameplay(samples, "tick", "x", "y"), "tick", "x", "y")
-        .select(
-            *PLAYER,
-            elapsed.alias("ticks"),
-            F.when(elapsed > 0, _distance_to(F.col("previous_x"), F.col("previous_y"))).alias("length"),
-        )
+        .withColumns({"ticks": elapsed, "length": F.when(elapsed > 0, F.sqrt(dx * dx + dy * dy))})
     )
     length, ticks = F.col("length"), F.col("ticks")
     jumped = length > jump_speed * (ticks / TICKS_PER_SECOND)
@@ -44,28 +38,28 @@ def movement_profile(samples: DataFrame, jump_speed: float = 1000.0) -> DataFram
 def player_proximity(samples: DataFrame, near_distance: float = 1200.0) -> DataFrame:
     """On how many ticks each player was near an ally, near an enemy or alone.
 
-    Repeated ticks are dropped first, which leaves one row per seat in a moment. Every row then scans
-    that short list for its nearest ally and enemy, so no pairs of samples are ever produced.
+    Repeated ticks are dropped first, which leaves one row per seat in a moment. A sweep along the x axis
+    then finds everyone's nearest ally and enemy, so no pairs of samples are ever produced.
     """
-    moment = ["match_id", "tick"]
-    placed = gameplay(samples, "tick", "is_radiant", "x", "y").dropna()
-    if recordings(samples).is_whole:
-        # Short recordings cannot pile up on one tick, so both windows can share this one shuffle.
-        placed = placed.repartition(*moment)
-    seats = F.collect_list(F.struct("player_id", "is_radiant", "x", "y")).over(Window.partitionBy(*moment))
-
-    def nearest(is_radiant: Column) -> Column:
-        def distance(seat: Column) -> Column:
-            counts = (seat["is_radiant"] == is_radiant) & (seat["player_id"] != F.col("player_id"))
-            return F.when(counts, _distance_to(seat["x"], seat["y"]))
 
-        return F.array_min(F.transform("seats", distance))
+    def measure(moments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in moments:
+            moment = batch["seats"].value_parent_indices().to_numpy()
+            x, y, side, seat = (field.to_numpy(zero_copy_only=False) for field in batch["seats"].flatten().flatten())
+            nearest = [pa.array(found, mask=np.isinf(found)) for found in _sweep(moment, x, y, side, near_distance)]
+            yield pa.record_batch([batch["match_id"].take(moment), seat, *nearest], [*PLAYER, "ally", "enemy"])
 
+    moment_key = ["match_id", "tick"]
+    placed = gameplay(samples, "tick", "is_radiant", "x", "y").dropna()
+    if recordings(samples).is_whole:
+        # Short recordings cannot pile up on one tick, so both groupings can share this one shuffle.
+        placed = placed.repartition(*moment_key)
     ally, enemy = F.col("ally"), F.col("enemy")
     return (
-        first_per_group(placed, [*moment, "player_id"], F.desc("sample_index"))
-        .withColumn("seats", seats)
-        .withColumns({"ally": nearest(F.col("is_radiant")), "enemy": nearest(~F.col("is_radiant"))})
+        first_per_group(placed, [*moment_key, "player_id"], F.desc("sample_index"))
+        .groupBy(*moment_key)
+        .agg(F.sort_array(F.collect_list(F.struct("x", "y", "is_radiant", "player_id"))).alias("seats"))
+        .mapInArrow(measure, "match_id bigint, player_id bigint, ally double, enemy double")
         .groupBy(*PLAYER)
         .agg(
             F.count("*").alias("ticks"),
@@ -77,6 +71,26 @@ def player_proximity(samples: DataFrame, near_distance: float = 1200.0) -> DataF
     )
 
 
+def _sweep(moment: np.ndarray, x: np.ndarray, y: np.ndarray, side: np.ndarray, reach: float) -> np.ndarray:
+    """Each point's distance to its nearest ally, and to its nearest enemy if that one is within ``reach``.
+
+    Points are sorted by moment and x. All look one place further per turn, and each stops at the end of its
+    moment or once the gap in x alone rules out anyone nearer.
+    """
+    nearest = np.full((2, len(x)), np.inf)
+    for direction in (1, -1):
+        own = other = np.arange(len(x))
+        while len(own):
+            other = other + direction
+            present = (other >= 0) & (other < len(x)) & (moment.take(other, mode="clip") == moment[own])
+            own, other = own[present], other[present]
+            dx, dy, hostile = x[own] - x[other], y[own] - y[other], (side[own] != side[other]).astype(int)
+            nearest[hostile, own] = np.fmin(nearest[hostile, own], np.sqrt(dx * dx + dy * dy))
+            undecided = (np.abs(dx) < nearest[0, own]) | ((np.abs(dx) <= reach) & (nearest[1, own] > reach))
+            own, other = own[undecided], other[undecided]
+    return nearest
+
+
 def cell_moves(samples: DataFrame, bounds: MapBounds, grid_size: int = GRID_SIZE) -> DataFrame:
     """How often each hero went from one map cell to another between consecutive samples."""
     located = (

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from replaylake.functions.numbers import nan_as_null
-from replaylake.functions.roster import ALIGNED_SERIES, roster
+from replaylake.functions.roster import roster
 from replaylake.operators.ranking import first_per_group
-from replaylake.schemas import DOUBLE, MATCH, PARSER_NAMES, PLAYER_RESULT, TICKS_PER_SECOND
+from replaylake.schemas import ALIGNED_SERIES, DOUBLE, MATCH, PARSER_NAMES, PLAYER_RESULT, TICKS_PER_SECOND
 
 # The roster fields that every sample repeats.
 SAMPLE_OWNER = ("player_id", "account_id", "player_name", "hero_id", "hero_name", "is_radiant")

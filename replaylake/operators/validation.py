@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from replaylake.functions.arrays import count_distinct, count_nulls, count_where, sum_of
 from replaylake.functions.json_text import evaluated_once
 from replaylake.functions.numbers import nan_as_null
-from replaylake.functions.roster import ALIGNED_SERIES, aligned_length, roster
-from replaylake.schemas import PLAYERS_PER_MATCH
+from replaylake.functions.roster import aligned_length, roster
+from replaylake.schemas import ALIGNED_SERIES, PLAYERS_PER_MATCH
 
 
 class Rule(NamedTuple):

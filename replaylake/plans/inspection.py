@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.functions.roster import ALIGNED_SERIES
 from replaylake.operators import inspection
 from replaylake.operators.parses import latest_parses, roster_entries
-from replaylake.schemas import PLAYER_LOGS
+from replaylake.schemas import ALIGNED_SERIES, PLAYER_LOGS
 from replaylake.sources.reports import Report
 from replaylake.sources.tables import id_table, only_matches, read_table
 from replaylake.sources.workspace import Scratch

@@ -3,20 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.functions.roster import ALIGNED_SERIES
 from replaylake.operators import parses as flatten
 from replaylake.operators import validation
 from replaylake.operators.audit import match_contents
-from replaylake.schemas import MATCH_LOGS, PLAYER_RESULT
+from replaylake.schemas import ALIGNED_SERIES, MATCH_LOGS, PLAYER_RESULT, STORED_ENTRY
 from replaylake.session import run_together
 from replaylake.sources.lake import Lake
 from replaylake.sources.silver import Silver
 from replaylake.sources.tables import MatchIds, only_matches, read_table
 from replaylake.sources.workspace import Scratch
 
-# The roster fields that end up in Silver.
-STORED_FIELDS = (*PLAYER_RESULT.names, *ALIGNED_SERIES)
-
 ROW_COUNTS = ["match_rows", "player_rows", "sample_rows"]
 
 
@@ -61,7 +57,7 @@ def publish_latest(lake: Lake, silver: Silver, parses: DataFrame, scratch: Scrat
     All verdicts are written down before any table is touched. Returns ``match_id`` and the ``reason`` for
     withholding it, null if it was published.
     """
-    latest = flatten.latest_parses(parses.drop(*MATCH_LOGS.names), *STORED_FIELDS)
+    latest = flatten.latest_parses(parses.drop(*MATCH_LOGS.names), *STORED_ENTRY.names)
     checked = scratch.keep(validation.with_verdict(latest))
     run_together(
         lake.spark,

@@ -29,14 +29,14 @@ def raw_match_archive(
     archive, fetches = Lake(spark, lake_dir).archive(), _fetches(spark, data_dir, match_ids)
     archive.add(archive.screen(fetches))
 
-    stored = archive.documents.lookup(fetches).select(
+    stored = archive.documents.around(fetches).select(
         "match_id", F.col("fetch_id").alias("stored_fetch_id"), F.sha2("payload", 256).alias("payload_sha256")
     )
     failed = F.zeroifnull("failed")
     ignored = F.col("fetches") - failed - F.col("stored_fetch_id").isNotNull().cast("int")
     return (
         _fetch_counts(fetches, "fetches")
-        .join(_fetch_counts(archive.quarantine.lookup(fetches), "failed"), "match_id", "left")
+        .join(_fetch_counts(archive.quarantine.around(fetches), "failed"), "match_id", "left")
         .join(stored, "match_id", "left")
         .select(*stored.columns, ignored.alias("ignored_fetches"), failed.alias("failed_fetches"))
     )
@@ -59,7 +59,7 @@ def raw_match_refresh(
         return rows.select("match_id", "fetch_id", checksum.alias("checksum"), url.alias("replay_url"))
 
     first = first_per_group(digests(usable), ["match_id"], "fetch_id").alias("first")
-    held = digests(archive.documents.lookup(usable)).alias("held")
+    held = digests(archive.documents.around(fetches)).alias("held")
     action = (
         F.when(F.col("held.fetch_id") == F.col("first.fetch_id"), "kept")
         .when(F.col("held.checksum") == F.col("first.checksum"), "unchanged")

@@ -146,9 +146,23 @@ PARSED_MATCHES = record(
     parse_id=LONG, requested_match_id=LONG, parsed_at=UTC_TIME, **fields_of(REPLAY_RECORD)
 )
 
+# The three lists of a roster entry that run in step, one element per sample.
+ALIGNED_SERIES = ("position_log", "net_worth_t", "xp_t")
+
+
+def _narrower_parses(**entry_fields: T.DataType) -> T.StructType:
+    kept = {name: kind for name, kind in fields_of(PARSED_MATCHES).items() if name not in MATCH_LOGS.names}
+    return record(**{**kept, "players": T.ArrayType(record(**entry_fields))})
+
+
+# The part of a parse that ends up in Silver.
+STORED_ENTRY = record(**fields_of(PLAYER_RESULT), **fields_of(PLAYER_LOGS, *ALIGNED_SERIES))
+STORED_PARSES = _narrower_parses(**fields_of(STORED_ENTRY))
+
 # Validation needs every tick but no coordinate, and Spark cannot prune a list inside a list by itself.
-_TICKS_ONLY = record(**{**fields_of(ROSTER_ENTRY), "position_log": T.ArrayType(record(tick=LONG))})
-PARSES_WITHOUT_POSITIONS = record(**{**fields_of(PARSED_MATCHES), "players": T.ArrayType(_TICKS_ONLY)})
+PARSES_WITHOUT_POSITIONS = _narrower_parses(
+    **{**fields_of(STORED_ENTRY), "position_log": T.ArrayType(record(tick=LONG))}
+)
 
 LEAGUE_RESPONSES = record(response_id=LONG, league_id=LONG, fetched_at=UTC_TIME, body=TEXT)
 

@@ -33,7 +33,7 @@ class DocumentArchive:
 
     def refresh(self, usable: DataFrame) -> None:
         """Store each match's latest fetch, unless the archive already holds that one or a later one."""
-        held = self.documents.lookup(usable).select("match_id", F.col("fetch_id").alias("held_fetch_id"))
+        held = self.documents.around(usable).select("match_id", F.col("fetch_id").alias("held_fetch_id"))
         newer = usable.join(held, "match_id", "left").where(
             F.col("held_fetch_id").isNull() | (F.col("fetch_id") > F.col("held_fetch_id"))
         )

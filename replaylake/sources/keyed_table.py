@@ -67,13 +67,17 @@ class KeyedTable:
         rows = self._scan(self.path)
         return (rows if blocks is None else rows.where(F.col(BLOCK).isin(blocks))).drop(BLOCK)
 
+    def around(self, keys: DataFrame) -> DataFrame:
+        """All rows of the blocks in which the given keys belong: the side to join those keys to."""
+        return self.read(self.blocks_of(keys) if self.exists() else [])
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows with the given keys. Other blocks are not read."""
-        return self._matching(self._blocks_around(keys), keys, "left_semi")
+        return self._matching(self.around(keys), keys, "left_semi")
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of the given rows whose key is not stored."""
-        return self._matching(rows, self._blocks_around(rows), "left_anti") if self.exists() else rows
+        return self._matching(rows, self.around(rows), "left_anti") if self.exists() else rows
 
     def append(self, rows: DataFrame) -> None:
         """Add rows with new keys. No stored file is touched."""
@@ -116,9 +120,6 @@ class KeyedTable:
             writer.mode("overwrite").parquet(self.path)
             folders.mark_applied(self.spark, self._redo)
 
-    def _blocks_around(self, keys: DataFrame) -> DataFrame:
-        return self.read(self.blocks_of(keys) if self.exists() else [])
-
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(record(**fields_of(self.schema), **{BLOCK: INT})).parquet(path)
 

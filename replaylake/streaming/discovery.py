@@ -59,7 +59,7 @@ def stream_match_discovery(
 
     def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         decoded = scratch.keep(listings.decode_responses(batch))
-        counted = seen.lookup(decoded).where(F.col("batch_id") < batch_id)
+        counted = seen.around(decoded).where(F.col("batch_id") < batch_id)
         additions = _register_of(decoded.join(counted, "response_id", "left_anti"))
         arrivals = decoded.select("response_id", F.lit(batch_id).cast("long").alias("batch_id")).distinct()
         writes = [

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.functions.roster import roster
 from replaylake.operators.ranking import first_per_group
 from replaylake.operators.validation import with_verdict
-from replaylake.plans.publishing import STORED_FIELDS, accepted, record_quality, with_contents, write_matches
-from replaylake.schemas import LONG, MATCH_LOGS, record
+from replaylake.plans.publishing import accepted, record_quality, with_contents, write_matches
+from replaylake.schemas import LONG, STORED_PARSES, record
 from replaylake.session import run_together
 from replaylake.sources.lake import Lake
 from replaylake.sources.workspace import Scratch
@@ -32,7 +31,7 @@ def stream_silver_ingest(
         """A parse is noted as published only after all three tables have it, so a stop repeats the write."""
         newest = valid.groupBy("match_id").agg(F.max("parse_id").alias("parse_id"))
         newer = scratch.keep(
-            newest.join(published.lookup(valid), "match_id", "left").where(
+            newest.join(published.around(valid), "match_id", "left").where(
                 F.isnull("stored_parse_id") | (F.col("parse_id") > F.col("stored_parse_id"))
             )
         )
@@ -40,11 +39,10 @@ def stream_silver_ingest(
         published.upsert(newer.withColumn("stored_parse_id", F.col("parse_id")))
 
     def handle(batch: DataFrame, _: int, scratch: Scratch) -> None:
-        slim = batch.drop(*MATCH_LOGS.names).withColumn("players", roster(*STORED_FIELDS))
-        checked = scratch.keep(with_verdict(first_per_group(slim, ["parse_id"], "parsed_at")))
+        checked = scratch.keep(with_verdict(first_per_group(batch, ["parse_id"], "parsed_at")))
         run_together(spark, [lambda: publish(accepted(checked), scratch), lambda: record_quality(lake, checked)])
 
-    run_stream(read_stream(spark, data_dir, "parsed_matches", pace), lake, "silver_ingest", handle, pace)
+    run_stream(read_stream(spark, data_dir, "parsed_matches", pace, STORED_PARSES), lake, "silver_ingest", handle, pace)
 
     rejections = lake.rejected_parses().read().select(F.col("requested_match_id").alias("match_id"), "parse_id")
     outcomes = (

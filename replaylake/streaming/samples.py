@@ -45,14 +45,14 @@ def stream_minute_snapshots(
 
     def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         partials = (
-            gameplay(batch, "game_time_seconds", *_STATE)
-            .withColumns({"samples": F.lit(1), "game_second": F.col("game_time_seconds")})
+            batch.withColumns({"samples": F.lit(1), "game_second": F.col("game_time_seconds")})
             .groupBy(*PLAYER, game_minute().alias("minute"))
             .agg(*_minute_merges())
         )
         fold_into(minutes, partials, _minute_merges(), batch_id, scratch)
 
-    run_stream(read_stream(spark, data_dir, "player_timeseries", pace), lake, "minute_snapshots", handle, pace)
+    samples = gameplay(read_stream(spark, data_dir, "player_timeseries", pace), "game_time_seconds", *_STATE)
+    run_stream(samples, lake, "minute_snapshots", handle, pace)
     return minutes.read().drop("sample_index", "batch_id")
 
 
@@ -70,9 +70,9 @@ def stream_spatial_growth(
     cells = lake.table("live/growth_cells", CELLS, *PLAYER)
 
     def handle(batch: DataFrame, _: int, scratch: Scratch) -> None:
-        arrived = scratch.keep(gameplay(batch, *_TRACK))
-        tracks.append(arrived.join(tracks.lookup(arrived), [*PLAYER, "sample_index"], "left_anti"))
-        recomputed = cell_deltas(tracks.lookup(arrived), bounds).select(
+        players = scratch.keep(batch.select(*PLAYER).distinct())
+        tracks.append(batch.join(tracks.lookup(players), [*PLAYER, "sample_index"], "left_anti"))
+        recomputed = cell_deltas(tracks.lookup(players), bounds).select(
             *PLAYER,
             *CELL,
             F.col("positive_snapshots").alias("growth_events"),
@@ -80,5 +80,6 @@ def stream_spatial_growth(
         )
         cells.upsert(scratch.keep(recomputed))
 
-    run_stream(read_stream(spark, data_dir, "player_timeseries", pace), lake, "spatial_growth", handle, pace)
+    samples = gameplay(read_stream(spark, data_dir, "player_timeseries", pace), *_TRACK)
+    run_stream(samples, lake, "spatial_growth", handle, pace)
     return cells.read().where(F.col("grid_x").isNotNull() & (F.col("growth_events") > 0))
