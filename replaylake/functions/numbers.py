@@ -1,4 +1,6 @@
-"""Rounding and null handling for numeric columns."""
+"""Rounding, null handling and checksums."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +34,10 @@ def nan_as_null(value: Column | str) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0 rather than null without values."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def content_checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that depends on every value of every row, but not on the order of the rows."""
+    # The hash skips nulls, so without the flags a value could move to an empty neighbouring column unseen.
+    values = ", ".join(f"isnull({name}), {name}" for name in columns)
+    return F.expr(f"sum(CAST(xxhash64({values}) AS DECIMAL(20)))")

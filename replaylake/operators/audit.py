@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replaylake.functions.numbers import sum_or_zero
+from replaylake.functions.numbers import content_checksum, sum_or_zero
+from replaylake.operators.samples import recordings
 from replaylake.operators.validation import unusual_lane_efficiency
-from replaylake.schemas import PLAYER
+from replaylake.schemas import PLAYER, TICKS_PER_SECOND
 
 
 def lane_efficiency_outliers(players: DataFrame) -> DataFrame:
@@ -73,6 +74,49 @@ def integrity_findings(matches: DataFrame, players: DataFrame, samples: DataFram
     )
 
 
+def recording_health(samples: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per sampled player: how regular the recording is, what it lacks, and how early it ends."""
+    elapsed = F.col("tick") - F.col("previous_tick")
+    interval = F.when(elapsed > 0, elapsed)
+    flagged = samples.select(
+        *(*PLAYER, "sample_index", "tick", "game_time_seconds"),
+        (F.isnull("x") | F.isnull("y")).alias("unplaced"),
+        F.isnull("net_worth").alias("unvalued"),
+    )
+    health = (
+        recordings(samples)
+        .with_previous(flagged, "tick")
+        .groupBy(*PLAYER)
+        .agg(
+            F.count("*").alias("samples"),
+            (F.avg(interval) / TICKS_PER_SECOND).alias("seconds_per_sample"),
+            (F.max(interval) / TICKS_PER_SECOND).alias("longest_gap_seconds"),
+            F.count_if(elapsed == 0).alias("repeated_ticks"),
+            F.count_if(elapsed < 0).alias("backward_ticks"),
+            F.count_if("unplaced").alias("missing_positions"),
+            F.count_if("unvalued").alias("missing_net_worths"),
+            F.max("game_time_seconds").alias("last_second"),
+        )
+    )
+    shortfall = (F.col("duration_seconds") - F.col("last_second")).alias("seconds_before_match_end")
+    return health.join(matches, "match_id", "left").select(*health.columns, shortfall)
+
+
+def differing_matches(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The matches of ``rebuilt`` whose rows are not those in ``stored``. Only checksums are shuffled."""
+
+    def fingerprints(rows: DataFrame, side: str) -> DataFrame:
+        checksum = content_checksum(stored.columns)
+        return rows.groupBy("match_id").agg(F.count("*").alias(f"{side}_rows"), checksum.alias(side))
+
+    return (
+        fingerprints(rebuilt, "rebuilt")
+        .join(fingerprints(stored, "stored"), "match_id", "left")
+        .where(~F.col("stored").eqNullSafe(F.col("rebuilt")))
+        .select("match_id", F.zeroifnull("stored_rows").alias("stored_rows"), "rebuilt_rows")
+    )
+
+
 def sample_file_layout(samples: DataFrame) -> DataFrame:
     """Per match of a sample table read from files: its control totals and the number of files it is in."""
     per_file = samples.groupBy(*PLAYER, F.col("_metadata.file_path").alias("file")).agg(

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.numbers import rounded, sum_or_zero
+from replaylake.functions.sides import radiant_lead
 from replaylake.functions.slots import Slots
 from replaylake.operators.ranking import best_first, first_per_group, top_per_group
 from replaylake.operators.samples import gameplay, in_game
 from replaylake.operators.series import Series
-from replaylake.schemas import PLAYER, PLAYERS_PER_SIDE
+from replaylake.schemas import PLAYER
 
 _FIGHT_SLOTS = Slots(width=60.0, count=128)
 
@@ -60,13 +61,6 @@ def best_minutes(economy: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
-def _radiant_lead(measure: str) -> Column:
-    """Radiant's total minus dire's. A side with a missing or extra value would distort it: then null."""
-    radiant, dire = F.when(F.col("is_radiant"), F.col(measure)), F.when(~F.col("is_radiant"), F.col(measure))
-    full_teams = (F.count(radiant) == PLAYERS_PER_SIDE) & (F.count(dire) == PLAYERS_PER_SIDE)
-    return F.when(full_teams, F.sum(radiant) - F.sum(dire))
-
-
 def team_leads(samples: DataFrame) -> DataFrame:
     """Radiant's lead in net worth and experience in every sampled minute of every match."""
     return (
@@ -75,8 +69,8 @@ def team_leads(samples: DataFrame) -> DataFrame:
         .agg(
             F.count_if(F.col("is_radiant")).alias("radiant_players"),
             F.count_if(~F.col("is_radiant")).alias("dire_players"),
-            _radiant_lead("net_worth").alias("net_worth_lead"),
-            _radiant_lead("xp").alias("xp_lead"),
+            radiant_lead("net_worth").alias("net_worth_lead"),
+            radiant_lead("xp").alias("xp_lead"),
         )
     )
 

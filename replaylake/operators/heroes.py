@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylake.functions.display import hero_label
+from replaylake.functions.sides import has_two_teams, radiant_lead
+from replaylake.operators.documents import DIRE, RADIANT
 from replaylake.operators.ranking import best_first, top_per_group
+from replaylake.operators.series import with_predecessor
 
 USAGE_SOURCES = ("ability_uses", "item_uses", "damage_inflictor")
 
@@ -135,6 +138,60 @@ def team_hero_reliance(players: DataFrame, matches: DataFrame, size: int = 5) ->
     )
 
 
+def rematch_responses(drafts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per hero that won a game: what the beaten team did about it in its next draft against the same winner."""
+    radiant, dire = F.col("radiant_team_id"), F.col("dire_team_id")
+    rivals = ["low_team_id", "high_team_id"]
+    games = (
+        matches.where(has_two_teams())
+        .join(drafts.select("match_id").distinct(), "match_id", "left_semi")
+        .select("match_id", "radiant_win", radiant, dire)
+    )
+    meetings = games.select("match_id", F.least(radiant, dire), F.greatest(radiant, dire)).toDF("match_id", *rivals)
+    rematches = with_predecessor(meetings, rivals, "match_id")
+
+    by_radiant = F.col("team") == RADIANT
+    choices = drafts.drop("radiant_win").where(F.col("team").isin(RADIANT, DIRE)).join(games, "match_id")
+    threats = choices.where(F.col("is_pick") & (by_radiant == F.col("radiant_win"))).select(
+        F.col("match_id").alias("previous_match_id"),
+        "hero_id",
+        F.when(by_radiant, dire).otherwise(radiant).alias("team_id"),
+    )
+    answers = choices.groupBy("match_id", "hero_id", F.when(by_radiant, radiant).otherwise(dire).alias("team_id")).agg(
+        F.bool_and("is_pick").alias("taken")
+    )
+    taken = F.col("taken")
+    return (
+        threats.distinct()
+        .join(rematches, "previous_match_id")
+        .join(answers, ["match_id", "hero_id", "team_id"], "left")
+        .groupBy("hero_id")
+        .agg(
+            F.count("*").alias("rematches"),
+            F.count_if(~taken).alias("banned"),
+            F.count_if(taken).alias("taken"),
+            F.count_if(taken.isNull()).alias("ignored"),
+            (F.count(taken) / F.count("*")).alias("response_rate"),
+        )
+    )
+
+
+def ward_advantage(players: DataFrame, matches: DataFrame, band_width: int = 5) -> DataFrame:
+    """How often the side that placed more wards won, by kind of ward and size of its lead."""
+    kinds = {"observer": "obs_placed", "sentry": "sen_placed"}
+    lead = F.col("lead")
+    games, wins = F.count("*"), F.count_if((lead > 0) == F.col("radiant_win"))
+    return (
+        players.groupBy("match_id")
+        .agg(*[radiant_lead(column).alias(kind) for kind, column in kinds.items()])
+        .join(decided(matches), "match_id")
+        .unpivot("radiant_win", list(kinds), "ward", "lead")
+        .where(lead != 0)
+        .groupBy("ward", (F.floor((F.abs(lead) - 1) / band_width) * band_width + 1).alias("least_lead"))
+        .agg(games.alias("games"), wins.alias("leader_wins"), (wins / games).alias("leader_win_rate"))
+    )
+
+
 def hero_usage(entries: DataFrame, size: int = 5) -> DataFrame:
     """Each hero's most used abilities, items and damage sources, from parsed roster entries."""
     picked = entries.where(F.col("hero_id").isNotNull())

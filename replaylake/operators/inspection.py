@@ -1,12 +1,14 @@
 """A close look at parsed matches: finding a player, and judging whether the parser's output is plausible."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructField
 
 from replaylake.functions.numbers import nan_as_null, rounded
-from replaylake.functions.roster import aligned_length
-from replaylake.operators.parses import stored_value
+from replaylake.functions.roster import aligned_length, roster
+from replaylake.operators.parses import latest_parses, stored_value
 from replaylake.schemas import ALIGNED_SERIES, MATCH_LOGS, PLAYER_LOGS, PLAYER_RESULT
 
 ENTRY = ("requested_match_id", "roster_index")
@@ -68,54 +70,77 @@ def find_players(requests: DataFrame, parses: DataFrame) -> DataFrame:
     )
 
 
-def series_profiles(entries: DataFrame) -> DataFrame:
+def _row(**fields: Column | str | int) -> Column:
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
+def _per_entry(fields: Sequence[str], rows_of: Callable[[Column, Column], Column]) -> Column:
+    """One array of all rows that ``rows_of`` makes of each roster entry and its index."""
+    return F.flatten(F.transform(roster(*fields), rows_of))
+
+
+def _of_newest(parses: DataFrame, rows: Column) -> DataFrame:
+    """The ``rows`` that describe each match's newest parse. Only they are shuffled, never the logs."""
+    described = parses.select("requested_match_id", "parse_id", rows.alias("rows"))
+    return latest_parses(described).select("requested_match_id", F.inline("rows"))
+
+
+def series_profiles(parses: DataFrame) -> DataFrame:
     """Per roster entry and series: its length, its extremes and its first, middle and last element."""
-    series = [F.struct(F.lit(name).alias("series"), F.col(name).alias("values")) for name in PROFILED_SERIES]
-    length = F.array_size("values")
-    return entries.select(*ENTRY, "player_id", F.inline(F.array(*series))).select(
-        *ENTRY,
-        "series",
-        "player_id",
-        length.alias("entries"),
-        F.array_min("values").alias("min_value"),
-        F.array_max("values").alias("max_value"),
-        F.get("values", 0).alias("first_value"),
-        F.get("values", F.floor(length / 2).cast("int")).alias("middle_value"),
-        F.get("values", length - 1).alias("last_value"),
-    )
 
+    def profile(entry: Column, index: Column, series: str) -> Column:
+        values, length = entry[series], F.array_size(entry[series])
+        return _row(
+            roster_index=index,
+            series=series,
+            player_id=entry["player_id"],
+            entries=length,
+            min_value=F.array_min(values),
+            max_value=F.array_max(values),
+            first_value=F.get(values, 0),
+            middle_value=F.get(values, (length / 2).cast("int")),
+            last_value=F.get(values, length - 1),
+        )
+
+    def profiles(entry: Column, index: Column) -> Column:
+        return F.array(*[profile(entry, index, series) for series in PROFILED_SERIES])
 
-def series_checkpoints(entries: DataFrame) -> DataFrame:
+    return _of_newest(parses, _per_entry(["player_id", *PROFILED_SERIES], profiles))
+
+
+def series_checkpoints(parses: DataFrame) -> DataFrame:
     """Five samples of each aligned roster entry: the first, those at the quarters and the last."""
-    length, checkpoint = F.col("length"), F.col("checkpoint")
-    index = F.least(F.floor(checkpoint.cast("long") * length / 4), length - 1).cast("int")
-    position = F.get("position_log", "index")
-    return (
-        entries.withColumn("length", aligned_length(F.struct(*ALIGNED_SERIES)))
-        .where(length > 0)
-        .withColumn("checkpoint", F.explode(F.sequence(F.lit(0), F.lit(4))))
-        .withColumn("index", index)
-        .select(
-            *ENTRY,
-            checkpoint,
-            "player_id",
-            F.col("index").cast("long").alias("sample_index"),
-            position["tick"].alias("tick"),
-            (position["tick"] - F.col("game_start_tick")).alias("relative_tick"),
-            rounded(nan_as_null(position["x"])).alias("x"),
-            rounded(nan_as_null(position["y"])).alias("y"),
-            F.get("net_worth_t", "index").alias("net_worth"),
-            F.get("xp_t", "index").alias("xp"),
-        )
-    )
+
+    def checkpoints(entry: Column, index: Column) -> Column:
+        length = aligned_length(entry)
+
+        def sample_at(quarter: Column) -> Column:
+            place = F.least((quarter / 4 * length).cast("int"), length - 1)
+            position = F.get(entry["position_log"], place)
+            return _row(
+                roster_index=index,
+                checkpoint=quarter,
+                player_id=entry["player_id"],
+                sample_index=place.cast("long"),
+                tick=position["tick"],
+                relative_tick=position["tick"] - F.col("game_start_tick"),
+                x=rounded(nan_as_null(position["x"])),
+                y=rounded(nan_as_null(position["y"])),
+                net_worth=F.get(entry["net_worth_t"], place),
+                xp=F.get(entry["xp_t"], place),
+            )
+
+        return F.when(length > 0, F.transform(F.sequence(F.lit(0), F.lit(4)), sample_at)).otherwise(F.array())
+
+    return _of_newest(parses, _per_entry(["player_id", *ALIGNED_SERIES], checkpoints))
 
 
 def match_context(parses: DataFrame) -> DataFrame:
-    """Each parse's teams and result, and the tick rate that its tick span and duration imply."""
+    """Each newest parse's teams and result, and the tick rate that its tick span and duration imply."""
     seconds = nan_as_null("duration_seconds")
     tick_span = F.col("game_end_tick") - F.col("game_start_tick")
     radiant_score, dire_score = (F.col(f"{side}_score").cast("string") for side in ("radiant", "dire"))
-    return parses.select(
+    return latest_parses(parses).select(
         "requested_match_id",
         rounded(nan_as_null("duration_minutes")).alias("match_minutes"),
         "radiant_team_name",
@@ -127,26 +152,21 @@ def match_context(parses: DataFrame) -> DataFrame:
     )
 
 
-def _described(field: StructField, preview_entries: int) -> Column:
-    value, is_map = F.col(field.name), isinstance(field.dataType, MapType)
-    if is_map:
-        head = F.map_from_entries(F.slice(F.map_entries(value), 1, preview_entries))
+def _described(owner: str, index: str, log: StructField, shown: int) -> str:
+    """SQL for one row on a log, whose column is ``owner`` followed by the log's name."""
+    value = f"{owner}{log.name}"
+    if isinstance(log.dataType, MapType):
+        kind, head = "map", f"map_from_entries(slice(map_entries({value}), 1, {shown}))"
     else:
-        head = F.slice(value, 1, preview_entries)
-    return F.struct(
-        F.lit(field.name).alias("field"),
-        F.when(value.isNull(), "null").otherwise("map" if is_map else "list").alias("kind"),
-        F.when(value.isNotNull(), F.size(value)).alias("entries"),
-        F.to_json(head, {"ignoreNullFields": "false"}).alias("preview"),
-    )
-
-
-def log_profiles(parses: DataFrame, entries: DataFrame, preview_entries: int = 3) -> DataFrame:
-    """The kind, size and first entries, as JSON, of the parses' match logs and the entries' player logs."""
-    match_logs, player_logs = (
-        F.inline(F.array(*[_described(field, preview_entries) for field in logs]))
-        for logs in (MATCH_LOGS, PLAYER_LOGS)
-    )
-    return entries.select(*ENTRY, player_logs).unionByName(
-        parses.select("requested_match_id", match_logs), allowMissingColumns=True
-    )
+        kind, head = "list", f"slice({value}, 1, {shown})"
+    return f"""struct(
+        {index} AS roster_index, '{log.name}' AS field, nvl2({value}, '{kind}', 'null') AS kind,
+        nvl2({value}, size({value}), NULL) AS entries, to_json({head}, map('ignoreNullFields', 'false')) AS preview)"""
+
+
+def log_profiles(parses: DataFrame, preview_entries: int = 3) -> DataFrame:
+    """The kind, size and first entries, as JSON, of every match log and of every roster entry's logs."""
+    of_match = ", ".join(_described("", "int(NULL)", log, preview_entries) for log in MATCH_LOGS)
+    of_entry = ", ".join(_described("entry.", "place", log, preview_entries) for log in PLAYER_LOGS)
+    rows = F.expr(f"concat(array({of_match}), flatten(transform(players, (entry, place) -> array({of_entry}))))")
+    return _of_newest(parses.withColumn("players", roster(*PLAYER_LOGS.names)), rows)

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType
 from replaylake.functions.display import team_label, utc_date, utc_time_label
 from replaylake.functions.json_text import evaluated_once, strict_json
 from replaylake.operators.ranking import first_per_group
+from replaylake.operators.series import with_predecessor
 from replaylake.schemas import LISTING_RECORD, TEXT
 
 
@@ -122,3 +123,33 @@ def field_profile(responses: DataFrame) -> DataFrame:
         .groupBy("league_id", "field", F.col("size").alias("records"))
         .agg(F.count("*").alias("records_with_field"), F.count("value").alias("records_with_value"))
     )
+
+
+def listing_changes(decoded: DataFrame) -> DataFrame:
+    """The matches that a readable poll added, withdrew or rescheduled, against its league's previous one.
+
+    Every record is sent to its own poll and to the next, so one grouping compares all pairs of polls.
+    """
+    readable = decoded.where(F.col("records").isNotNull())
+    polls = readable.select("league_id", "response_id").distinct()
+    pairs = with_predecessor(polls, ["league_id"], "response_id")
+    compared = pairs.dropna().select(
+        F.col("response_id").alias("poll_id"),
+        F.explode(F.array("previous_response_id", "response_id")).alias("response_id"),
+    )
+    is_later, start_time = F.col("response_id") == F.col("poll_id"), F.nullifzero("start_time")
+    before, after = (F.min(F.when(side, start_time)) for side in (~is_later, is_later))
+    change = (
+        F.when(F.bool_and(is_later), "added")
+        .when(~F.bool_or(is_later), "withdrawn")
+        .when(~before.eqNullSafe(after), "rescheduled")
+    )
+    return (
+        listing_records(distinct_responses(readable))
+        .where(F.col("match_id").isNotNull())
+        .join(compared, "response_id")
+        .groupBy("league_id", "poll_id", "match_id")
+        .agg(change.alias("change"), before.alias("previous_start_time"), after.alias("start_time"))
+        .where(F.col("change").isNotNull())
+        .withColumnRenamed("poll_id", "response_id")
+    )

@@ -65,3 +65,8 @@ def sample_rows(parses: DataFrame, ticks_per_second: float = TICKS_PER_SECOND) -
         F.col("sample.net_worth_t").alias("net_worth"),
         F.col("sample.xp_t").alias("xp"),
     )
+
+
+def silver_rows(valid: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The match, player and sample rows of valid parses."""
+    return match_rows(valid), player_rows(valid), sample_rows(valid)

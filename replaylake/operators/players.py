@@ -61,20 +61,20 @@ def unusual_performances(
     )
 
 
-def estimated_head_counts(players: DataFrame, matches: DataFrame, precision: int = 13) -> DataFrame:
-    """Distinct accounts overall, per hero and per league, from HyperLogLog sketches.
+def estimated_head_counts(players: DataFrame, matches: DataFrame, precision: int = 14) -> DataFrame:
+    """Distinct accounts overall, per hero and per league, from theta sketches.
 
-    A sketch has ``2 ** precision`` buckets, which at 13 gives an error near 1%. Only sketches are
-    shuffled, and the overall one is the union of the heroes'.
+    A sketch keeps the ``2 ** precision`` smallest hashes. It is exact up to that many accounts, within about
+    1% beyond, and blind to the order of rows. Only sketches are shuffled; the heroes' add up to the overall one.
     """
 
     def sketched(rows: DataFrame, key: str) -> DataFrame:
         return rows.groupBy(F.col(key).alias("scope_id")).agg(
-            F.count("*").alias("player_rows"), F.hll_sketch_agg("account_id", precision).alias("accounts")
+            F.count("*").alias("player_rows"), F.theta_sketch_agg("account_id", precision).alias("accounts")
         )
 
     def estimated(scope: str, sketches: DataFrame) -> DataFrame:
-        estimate = F.zeroifnull(F.hll_sketch_estimate("accounts")).alias("unique_players")
+        estimate = F.zeroifnull(F.theta_sketch_estimate("accounts")).alias("unique_players")
         return sketches.select(F.lit(scope).alias("scope"), "scope_id", "player_rows", estimate)
 
     heroes = sketched(players, "hero_id")
@@ -82,6 +82,6 @@ def estimated_head_counts(players: DataFrame, matches: DataFrame, precision: int
     overall = heroes.agg(
         F.lit(None).cast("long").alias("scope_id"),
         sum_or_zero("player_rows").alias("player_rows"),
-        F.hll_union_agg("accounts").alias("accounts"),
+        F.theta_union_agg("accounts", precision).alias("accounts"),
     )
     return estimated("all", overall).union(estimated("hero", heroes)).union(estimated("league", leagues))

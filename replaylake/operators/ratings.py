@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from replaylake.functions.sides import has_two_teams
 from replaylake.operators.heroes import decided
 from replaylake.sources.workspace import Scratch, checkpoint
 
@@ -47,7 +48,7 @@ def head_to_head(matches: DataFrame) -> DataFrame:
     ]
     return (
         decided(matches)
-        .where((radiant != dire) & (radiant != 0) & (dire != 0))
+        .where(has_two_teams())
         .select(F.inline(F.array(*results)))
         .groupBy("team_id", "opponent_id")
         .agg(F.count_if("won").alias("won"), F.count_if(~F.col("won")).alias("lost"))

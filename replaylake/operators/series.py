@@ -126,14 +126,15 @@ def by_length(
     keys: Sequence[str],
     order: str,
     compute: Callable[[DataFrame, Series], DataFrame],
-    counted_in: DataFrame,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``compute`` on whole series where they are short, and on chunks for the few long ones.
 
     This suits a sparse ordering column such as the match id, whose range says nothing about length.
-    Lengths are counted in ``counted_in``, which must have at least as many rows per key as ``rows``.
+    ``counted_in`` may name a table that is cheaper to count and has at least as many rows per key.
     """
-    long_keys = counted_in.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS).select(*keys)
+    lengths = (rows if counted_in is None else counted_in).groupBy(*keys).count()
+    long_keys = lengths.where(F.col("count") > MAX_WINDOW_ROWS).select(*keys)
     if long_keys.isEmpty():
         return compute(rows, Series(keys, order))
     flagged = checkpoint(rows.join(long_keys.withColumn("_long", F.lit(True)), list(keys), "left"))
@@ -141,3 +142,8 @@ def by_length(
     short_part = compute(flagged.where(~is_long).drop("_long"), Series(keys, order))
     long_part = compute(flagged.where(is_long).drop("_long"), Series(keys, order, MAX_WINDOW_ROWS))
     return short_part.unionByName(long_part)
+
+
+def with_predecessor(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``previous_<order>``: the id that comes before each row's own in its group."""
+    return by_length(rows, keys, order, lambda part, series: series.with_previous(part, order))

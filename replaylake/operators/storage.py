@@ -11,6 +11,8 @@ from replaylake.sources.compression import MAGIC_BYTES
 
 SILVER_FOLDERS = ("match", "player_match", "player_timeseries")
 
+MAX_BROADCAST_IDS = 5_000_000
+
 
 def silver_completeness(listing: DataFrame) -> DataFrame:
     """Which tables of a folder-per-match Silver layout hold each match. Only finished data files count."""
@@ -43,6 +45,15 @@ def finished_replays(files: DataFrame, layer: str | None = None) -> DataFrame:
     ).where(F.col("match_id").isNotNull() & (F.col("size_bytes") > 0))
 
 
+def replays_of(replays: DataFrame, matches: DataFrame) -> DataFrame:
+    """The :func:`finished_replays` of the given matches.
+
+    A list of ids that is counted and found short is broadcast, which spares the replays' bytes a shuffle.
+    """
+    ids = matches.select("match_id")
+    return replays.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "match_id", "left_semi")
+
+
 def replay_inventory(files: DataFrame) -> DataFrame:
     """:func:`finished_replays` with their size and the format that their first bytes reveal."""
     head = F.lower(F.hex(F.substring("content", 1, 4)))
@@ -84,3 +95,18 @@ def resume_plan(wanted: DataFrame, documented: DataFrame, replays: DataFrame, in
         .where("wanted")
         .drop("wanted")
     )
+
+
+def staged_copy_status(digests: DataFrame) -> DataFrame:
+    """Per staged copy, from the digests of both layers: ``intact``, ``differs``, ``unverifiable`` or ``orphaned``."""
+    is_raw = F.col("layer") == "raw"
+    download, staged = (F.max(F.when(side, F.col("sha256"))) for side in (is_raw, ~is_raw))
+    status = (
+        F.when(~F.bool_or(is_raw), "orphaned")
+        .when(download.isNull(), "unverifiable")
+        .when(download == staged, "intact")
+        .otherwise("differs")
+    )
+    return digests.groupBy("match_id").agg(
+        status.alias("status"), staged.alias("staged_sha256"), download.alias("download_sha256")
+    )

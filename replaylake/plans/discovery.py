@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from replaylake.operators import listings, storage
 from replaylake.operators.documents import is_usable
 from replaylake.sources.reports import Report
-from replaylake.sources.tables import has_table, read_replay_files, read_silver, read_table
+from replaylake.sources.tables import is_parquet_table, read_replay_files, read_silver, read_table
 from replaylake.sources.workspace import Scratch
 
 # The day that the daily jobs work on unless they are given another: the opening day of the playoffs.
@@ -32,11 +32,11 @@ def listed_matches(
 def ingested_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the matches that all three Silver tables hold.
 
-    A storage listing answers this without opening a file. Without one the tables' ids are intersected,
-    and a Silver folder that does not exist yet holds nothing.
+    With a folder per match the storage listing answers this, and a Silver folder that does not exist yet holds
+    nothing. In a lake, where matches share files, the tables' ids are intersected.
     """
-    if has_table(spark, data_dir, "silver_files"):
-        return storage.ingested_match_ids(read_table(spark, data_dir, "silver_files"))
+    if is_parquet_table(spark, data_dir, "silver_files") or not is_parquet_table(spark, data_dir, "silver_match"):
+        return storage.ingested_match_ids(read_table(spark, data_dir, "silver_files", missing_ok=True))
     stored_ids = [table.select("match_id").distinct() for table in read_silver(spark, data_dir)]
     return reduce(DataFrame.intersect, stored_ids)
 
@@ -74,6 +74,18 @@ def league_listing_scan(spark: SparkSession, data_dir: str, output_dir: str | No
         )["records"]
 
 
+def listing_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, league_id: int | None = None
+) -> DataFrame:
+    """Find the matches that each poll added, withdrew or rescheduled, and write them as ``changes``.
+
+    Discovery only looks at the newest listing, so this is where a stored match that was since withdrawn shows.
+    """
+    with Scratch(spark) as scratch:
+        decoded = scratch.keep(listings.decode_responses(league_responses(spark, data_dir, league_id)))
+        return Report(spark, "listing_changes", output_dir).write("changes", listings.listing_changes(decoded))
+
+
 def league_field_profile(spark: SparkSession, data_dir: str, league_id: int | None = None) -> DataFrame:
     """Count the fields in each league's listing, to notice when the source changes its schema."""
     return listings.field_profile(league_responses(spark, data_dir, league_id))

@@ -75,3 +75,22 @@ SELECT DISTINCT match_id,
     match_id NOT IN ({INGESTED_MATCH_IDS}) AS need_silver
 FROM listed WHERE match_id NOTNULL
 """
+
+LISTING_CHANGES = f"""
+WITH {RESPONSES},
+polls AS (
+    SELECT league_id, response_id, lag(response_id) OVER (PARTITION BY league_id ORDER BY response_id) AS previous
+    FROM responses WHERE body NOTNULL QUALIFY previous NOTNULL
+),
+schedules AS (
+    SELECT response_id AS listing, match_id, min(nullif(start_time, 0)) AS start_time
+    FROM records WHERE match_id NOTNULL GROUP BY 1, 2
+)
+SELECT league_id, response_id, match_id,
+    CASE WHEN earlier.listing ISNULL THEN 'added' WHEN later.listing ISNULL THEN 'withdrawn'
+        WHEN earlier.start_time IS DISTINCT FROM later.start_time THEN 'rescheduled' END AS change,
+    earlier.start_time AS previous_start_time, later.start_time
+FROM (FROM polls JOIN schedules ON listing = previous) earlier
+FULL JOIN (FROM polls JOIN schedules ON listing = response_id) later USING (league_id, response_id, match_id)
+WHERE change NOTNULL
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators.documents import replay_url
-from replaylake.operators.storage import finished_replays
+from replaylake.operators.storage import finished_replays, replays_of
 from replaylake.plans.discovery import DEFAULT_DAY, listed_matches
 from replaylake.plans.publishing import ROW_COUNTS, parses_of, publish_latest, with_contents
 from replaylake.sources.lake import Lake
@@ -21,9 +21,6 @@ from replaylake.sources.workspace import Scratch
 
 FAILURES = ("no_url", "no_replay", "bad_replay", "unparsed", "rejected")
 
-# Up to this many match ids are sent to every executor, to spare the replays' bytes a shuffle.
-MAX_BROADCAST_IDS = 5_000_000
-
 
 def match_ingest(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, match_ids: MatchIds = None
@@ -94,10 +91,7 @@ def _find_downloads(progress: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _stage_downloads(lake: Lake, progress: DataFrame, files: DataFrame, scratch: Scratch) -> DataFrame:
-    unstaged = _unsettled(progress.where(~F.col("staged")))
-    if unstaged.count() <= MAX_BROADCAST_IDS:
-        unstaged = F.broadcast(unstaged)
-    downloads = finished_replays(files, "raw").join(unstaged, "match_id", "left_semi")
+    downloads = replays_of(finished_replays(files, "raw"), _unsettled(progress.where(~F.col("staged"))))
     errors = scratch.keep(stage_replays(downloads, lake.staging_dir, reuse=True)).select("match_id", "error")
     return _settle(progress.join(errors, "match_id", "left"), "bad_replay", F.isnotnull("error"), F.col("error"))
 

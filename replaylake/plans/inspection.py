@@ -4,19 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators import inspection
-from replaylake.operators.parses import latest_parses, roster_entries
-from replaylake.schemas import ALIGNED_SERIES, PLAYER_LOGS
+from replaylake.operators.parses import latest_parses
 from replaylake.sources.reports import Report
-from replaylake.sources.tables import id_table, only_matches, read_table
-from replaylake.sources.workspace import Scratch
-
-
-def _latest(spark: SparkSession, data_dir: str, *roster_fields: str) -> DataFrame:
-    return latest_parses(read_table(spark, data_dir, "parsed_matches"), *roster_fields)
-
-
-def _entries(parses: DataFrame) -> DataFrame:
-    return roster_entries(parses, "requested_match_id", "game_start_tick")
+from replaylake.sources.tables import id_table, read_table
 
 
 def _requests(spark: SparkSession, data_dir: str, match_id: int | None, player_name: str | None) -> DataFrame:
@@ -41,42 +31,42 @@ def player_inspection_report(
     it also writes ``series_profiles``, ``series_checkpoints``, ``match_context`` and ``log_profiles``.
     """
     requests = _requests(spark, data_dir, match_id, player_name)
-    parses = only_matches(read_table(spark, data_dir, "parsed_matches"), match_id, "requested_match_id")
+    parses = read_table(spark, data_dir, "parsed_matches", match_id)
     report = Report(spark, "player_inspection_report", output_dir)
     summaries = latest_parses(parses, *inspection.SUMMARY_FIELDS)
     answers = report.write("answers", inspection.find_players(requests, summaries))
 
     found = answers.select(*inspection.ENTRY).dropna().distinct()
-    with Scratch(spark) as scratch:
-        wanted = parses.join(found, "requested_match_id", "left_semi")
-        matches = scratch.keep(latest_parses(wanted, "player_id", *PLAYER_LOGS.names))
-        players = _entries(matches).join(found, list(inspection.ENTRY), "left_semi")
-        report.write_all(
-            series_profiles=inspection.series_profiles(players),
-            series_checkpoints=inspection.series_checkpoints(players),
-            match_context=inspection.match_context(matches),
-            log_profiles=inspection.log_profiles(matches, players),
-        )
+    inspected = parses.join(found.select("requested_match_id").distinct(), "requested_match_id", "left_semi")
+
+    def on_found_players(details: DataFrame) -> DataFrame:
+        marked = details.join(found.withColumn("found", F.lit(True)), list(inspection.ENTRY), "left")
+        return marked.where(F.col("found") | F.isnull("roster_index")).drop("found")
+
+    report.write_all(
+        series_profiles=on_found_players(inspection.series_profiles(inspected)),
+        series_checkpoints=on_found_players(inspection.series_checkpoints(inspected)),
+        match_context=inspection.match_context(inspected),
+        log_profiles=on_found_players(inspection.log_profiles(inspected)),
+    )
     return answers.drop(*inspection.ENTRY)
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every parsed player's gold, experience and net-worth series."""
-    parses = _latest(spark, data_dir, "player_id", *inspection.PROFILED_SERIES)
-    return inspection.series_profiles(_entries(parses))
+    return inspection.series_profiles(read_table(spark, data_dir, "parsed_matches"))
 
 
 def series_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show five checkpoints per parsed player, to see that position, net worth and experience run in step."""
-    return inspection.series_checkpoints(_entries(_latest(spark, data_dir, "player_id", *ALIGNED_SERIES)))
+    return inspection.series_checkpoints(read_table(spark, data_dir, "parsed_matches"))
 
 
 def match_context_tick_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each parsed match and estimate its tick rate, to test the assumed 30 ticks a second."""
-    return inspection.match_context(_latest(spark, data_dir))
+    return inspection.match_context(read_table(spark, data_dir, "parsed_matches"))
 
 
 def nested_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the kind, size and first three entries of every log in the parsed matches."""
-    parses = _latest(spark, data_dir, *PLAYER_LOGS.names)
-    return inspection.log_profiles(parses, _entries(parses))
+    return inspection.log_profiles(read_table(spark, data_dir, "parsed_matches"))

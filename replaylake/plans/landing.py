@@ -14,7 +14,7 @@ from replaylake.operators.storage import finished_replays
 from replaylake.plans.discovery import pending_matches
 from replaylake.plans.ingest import league_day_ingest, match_ingest
 from replaylake.schemas import TABLES, UTC_TIME
-from replaylake.sources import loose_files, remote
+from replaylake.sources import folders, loose_files, remote
 from replaylake.sources.lake import Lake
 from replaylake.sources.parser import Parser, parse_replays
 from replaylake.sources.remote import HttpClient
@@ -44,7 +44,7 @@ def download_replays(
     spark: SparkSession, data_dir: str, match_ids: MatchIds = None, client: HttpClient = HttpClient()
 ) -> DataFrame:
     """Download to ``raw/replays`` each replay that has an address and no finished file yet."""
-    fetched = only_matches(read_table(spark, data_dir, "match_documents"), match_ids)
+    fetched = read_table(spark, data_dir, "match_documents", match_ids)
     return _download(Lake(spark, data_dir), fetched, client)
 
 
@@ -125,10 +125,10 @@ def _land_answers(lake: Lake, table: str, answers: DataFrame) -> DataFrame:
 def _append(lake: Lake, table: str, rows: DataFrame) -> None:
     """Add rows to an input table, under new ids that are higher than all it has."""
     columns = TABLES[table].names
-    highest = _input(lake, table).agg(F.zeroifnull(F.max(columns[0]))).first()[0]
+    highest = _input(lake, table).agg(F.greatest(F.max(columns[0]), F.lit(0))).first()[0]
     place_in_task = F.monotonically_increasing_id() % 2**33
     numbered = rows.withColumn(columns[0], highest + 1 + place_in_task * _ID_STRIDE + F.spark_partition_id())
-    numbered.select(*columns).write.mode("append").parquet(table_path(lake.folder, table))
+    folders.append_parquet(numbered.select(*columns).write, table_path(lake.folder, table))
 
 
 def _input(lake: Lake, table: str) -> DataFrame:

@@ -10,7 +10,7 @@ from replaylake.sources.compaction import DEFAULT_FILE_BYTES, compact_samples
 from replaylake.sources.loose_files import write_match_folders
 from replaylake.sources.mixed_types import read_mixed_parquet
 from replaylake.sources.reports import Report
-from replaylake.sources.tables import SILVER_VIEWS, MatchIds, only_matches, read_silver, table_path
+from replaylake.sources.tables import SILVER_VIEWS, MatchIds, read_silver, table_path
 
 
 def compact_silver(
@@ -39,7 +39,7 @@ def export_matches(spark: SparkSession, data_dir: str, output_dir: str, match_id
 
     Returns the row counts and control totals of the exported matches.
     """
-    tables = [only_matches(table, match_ids) for table in read_silver(spark, data_dir)]
+    tables = read_silver(spark, data_dir, match_ids)
     for name, rows in zip(SILVER_VIEWS, tables):
         write_match_folders(rows, output_dir, name)
     return match_contents(*tables)

@@ -1,16 +1,18 @@
 """Publishing parsed matches to Silver: flattening, incremental ingestion and rebuilds."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators import parses as flatten
 from replaylake.operators import validation
-from replaylake.operators.audit import match_contents
+from replaylake.operators.audit import differing_matches, match_contents
 from replaylake.schemas import ALIGNED_SERIES, MATCH_LOGS, PLAYER_RESULT, STORED_ENTRY
 from replaylake.session import run_together
 from replaylake.sources.lake import Lake
 from replaylake.sources.silver import Silver
-from replaylake.sources.tables import MatchIds, only_matches, read_table
+from replaylake.sources.tables import SILVER_VIEWS, MatchIds, read_silver, read_table
 from replaylake.sources.workspace import Scratch
 
 ROW_COUNTS = ["match_rows", "player_rows", "sample_rows"]
@@ -38,11 +40,6 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull())
 
 
-def write_matches(silver: Silver, valid: DataFrame) -> None:
-    """Write valid parses, at most one per match, to the three tables."""
-    silver.publish(flatten.match_rows(valid), flatten.player_rows(valid), flatten.sample_rows(valid))
-
-
 def record_quality(lake: Lake, checked: DataFrame) -> None:
     """Quarantine the rejected parses and log the findings on all of them, warnings included."""
     on_match = validation.match_findings(checked).withColumn("scope", F.lit("match"))
@@ -59,10 +56,8 @@ def publish_latest(lake: Lake, silver: Silver, parses: DataFrame, scratch: Scrat
     """
     latest = flatten.latest_parses(parses.drop(*MATCH_LOGS.names), *STORED_ENTRY.names)
     checked = scratch.keep(validation.with_verdict(latest))
-    run_together(
-        lake.spark,
-        [lambda: write_matches(silver, accepted(checked)), lambda: record_quality(lake, checked)],
-    )
+    new_rows = flatten.silver_rows(accepted(checked))
+    run_together(lake.spark, [lambda: silver.publish(*new_rows), lambda: record_quality(lake, checked)])
     return checked.select(F.col("requested_match_id").alias("match_id"), "reason")
 
 
@@ -110,7 +105,7 @@ def silver_rebuild(
     """
     lake = Lake(spark, lake_dir)
     silver = lake.silver(data_dir)
-    parses = only_matches(read_table(spark, data_dir, "parsed_matches"), match_ids, "requested_match_id")
+    parses = read_table(spark, data_dir, "parsed_matches", match_ids)
     with Scratch(spark) as scratch:
         verdicts = publish_latest(lake, silver, parses, scratch).withColumn("rebuilt", F.col("reason").isNull())
         verdicts = lake.report("silver_rebuild").write("outcomes", verdicts)
@@ -121,3 +116,15 @@ def silver_rebuild(
         .fillna({"rebuilt": False})
         .select("match_id", "rebuilt", *totals)
     )
+
+
+def rebuild_preview(spark: SparkSession, data_dir: str, match_ids: MatchIds = None) -> DataFrame:
+    """Tell, without writing anything, which tables a rebuild would change for which matches."""
+    parses = read_table(spark, data_dir, "parsed_matches", match_ids)
+    valid = accepted(validation.with_verdict(flatten.latest_parses(parses, *STORED_ENTRY.names)))
+    tables = zip(SILVER_VIEWS, read_silver(spark, data_dir, match_ids), flatten.silver_rows(valid))
+    changes = [
+        differing_matches(stored, rebuilt).select(F.lit(name).alias("table_name"), "*")
+        for name, stored, rebuilt in tables
+    ]
+    return reduce(DataFrame.union, changes)

@@ -2,6 +2,22 @@
 
 from replaylake.plans.common_sql import PARSES, STORED, number
 
+
+def _changes(table: str, built: str) -> str:
+    return f"""(
+    WITH {PARSES},
+    published AS (SELECT match_id FROM valid_parses WHERE is_latest),
+    built AS (
+        SELECT COLUMNS(lambda name: name NOT IN ('requested_match_id', 'roster_index'))
+        FROM ({built}) SEMI JOIN published USING (match_id)
+    ),
+    held AS (FROM {table} SEMI JOIN published USING (match_id))
+    SELECT DISTINCT '{table}' AS table_name, match_id,
+        (SELECT count(*) FROM held WHERE held.match_id = changed.match_id) AS stored_rows,
+        (SELECT count(*) FROM built WHERE built.match_id = changed.match_id) AS rebuilt_rows
+    FROM ((FROM built EXCEPT ALL FROM held) UNION ALL (FROM held EXCEPT ALL FROM built)) changed)"""
+
+
 BUILD_MATCH = f"""
 WITH {PARSES}
 SELECT requested_match_id, match_id, leagueid AS league_id,
@@ -58,3 +74,11 @@ UNION ALL
 SELECT match_id, false, game_end_tick, player_rows, sample_rows, tower_damage, sample_net_worth
 FROM stored ANTI JOIN written USING (match_id)
 """
+
+REBUILD_PREVIEW = "\nUNION ALL\n".join(
+    [
+        _changes("silver_match", f"{BUILD_MATCH} AND match_id = requested_match_id"),
+        _changes("player_match", f"{BUILD_PLAYER_MATCH} AND match_id = requested_match_id"),
+        _changes("player_timeseries", BUILD_PLAYER_TIMESERIES),
+    ]
+)

@@ -58,6 +58,15 @@ def document_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return documents.disagreements(fetches, read_table(spark, data_dir, "silver_match"))
 
 
+def recording_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each recording's sampling interval, gaps and missing values.
+
+    Heatmaps and camp reports take one sample for one second; this shows for whom that does not hold.
+    """
+    matches, _, recorded = read_silver(spark, data_dir)
+    return audit.recording_health(recorded, matches)
+
+
 def timeseries_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten samples of every stored match."""
     return samples.preview(read_table(spark, data_dir, "player_timeseries"))

@@ -119,3 +119,16 @@ SELECT match_id, row_number() OVER (PARTITION BY match_id ORDER BY player_id, sa
     player_id, player_name, hero_name, sample_index, tick, game_time_seconds, x, y, net_worth, xp
 FROM player_timeseries QUALIFY position <= 10
 """
+
+RECORDING_HEALTH = """
+WITH steps AS (
+    SELECT *, (tick - lag(tick) OVER (PARTITION BY match_id, player_id ORDER BY sample_index)) / 30 AS seconds
+    FROM player_timeseries
+)
+SELECT match_id, player_id, count(*) AS samples, avg(seconds) FILTER (seconds > 0) AS seconds_per_sample,
+    max(seconds) FILTER (seconds > 0) AS longest_gap_seconds, count(*) FILTER (seconds = 0) AS repeated_ticks,
+    count(*) FILTER (seconds < 0) AS backward_ticks, count(*) - count(x + y) AS missing_positions,
+    count(*) - count(net_worth) AS missing_net_worths, max(game_time_seconds) AS last_second,
+    min(duration_seconds - game_time_seconds) AS seconds_before_match_end
+FROM steps LEFT JOIN silver_match USING (match_id) GROUP BY 1, 2
+"""

@@ -6,14 +6,10 @@ from pyspark.sql import functions as F
 from replaylake.operators import documents, storage
 from replaylake.operators.ranking import first_per_group
 from replaylake.sources.lake import Lake
-from replaylake.sources.staging import stage_replays
+from replaylake.sources.staging import replay_digests, stage_replays
 from replaylake.sources.tables import MatchIds, only_matches, read_replay_files, read_table
 
 
-def _fetches(spark: SparkSession, data_dir: str, match_ids: MatchIds) -> DataFrame:
-    return only_matches(read_table(spark, data_dir, "match_documents"), match_ids)
-
-
 def _fetch_counts(fetches: DataFrame, name: str) -> DataFrame:
     return fetches.groupBy("match_id").agg(F.count_distinct("fetch_id").alias(name))
 
@@ -26,7 +22,8 @@ def raw_match_archive(
     Unusable fetches go to the lake's quarantine. Returns per match what the archive holds, as a checksum
     of the text read back, and how many fetches were ignored or failed.
     """
-    archive, fetches = Lake(spark, lake_dir).archive(), _fetches(spark, data_dir, match_ids)
+    archive = Lake(spark, lake_dir).archive()
+    fetches = read_table(spark, data_dir, "match_documents", match_ids)
     archive.add(archive.screen(fetches))
 
     stored = archive.documents.around(fetches).select(
@@ -49,7 +46,8 @@ def raw_match_refresh(
 
     Returns each fetched match's document as read back, compared with its first usable fetch.
     """
-    archive, fetches = Lake(spark, lake_dir).archive(), _fetches(spark, data_dir, match_ids)
+    archive = Lake(spark, lake_dir).archive()
+    fetches = read_table(spark, data_dir, "match_documents", match_ids)
     usable = archive.screen(fetches)
     archive.add(usable)
     archive.refresh(usable)
@@ -76,7 +74,7 @@ def raw_match_refresh(
 
 def replay_urls(spark: SparkSession, data_dir: str, match_ids: MatchIds = None) -> DataFrame:
     """List each match's replay address for the downloader, or the reason why it has none."""
-    return documents.replay_urls(_fetches(spark, data_dir, match_ids))
+    return documents.replay_urls(read_table(spark, data_dir, "match_documents", match_ids))
 
 
 def replay_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +92,13 @@ def replay_staging(
     lake = Lake(spark, lake_dir)
     downloads = only_matches(storage.finished_replays(read_replay_files(spark, data_dir), "raw"), match_ids)
     return lake.report("replay_staging").write("files", stage_replays(downloads, lake.staging_dir)).drop("error")
+
+
+def staged_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every staged replay against its download, since ingestion reuses staged files unseen.
+
+    A copy is ``intact`` or ``differs``; ``unverifiable`` if its download is damaged; ``orphaned`` without one.
+    """
+    files = read_replay_files(spark, data_dir)
+    both_layers = storage.replays_of(storage.finished_replays(files), storage.finished_replays(files, "staging"))
+    return storage.staged_copy_status(replay_digests(both_layers))

@@ -50,3 +50,15 @@ def objective_control(spark: SparkSession, data_dir: str, output_dir: str | None
     entries = documents.objective_entries(read_table(spark, data_dir, "match_documents"))
     report = Report(spark, "objective_control", output_dir)
     return documents.objective_control(report.write("objectives", entries))
+
+
+def rematch_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count how often a beaten team bans, takes or ignores each winning hero when the two teams next meet."""
+    entries = documents.draft_entries(read_table(spark, data_dir, "match_documents"))
+    drafts = Report(spark, "rematch_responses", output_dir).write("drafts", entries)
+    return heroes.rematch_responses(drafts, read_table(spark, data_dir, "silver_match"))
+
+
+def ward_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often the side that places more observer or sentry wards wins, in bands of five wards."""
+    return heroes.ward_advantage(*read_results(spark, data_dir))

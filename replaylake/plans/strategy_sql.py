@@ -9,6 +9,15 @@ picks AS (
     FROM player_match JOIN silver_match USING (match_id) WHERE won NOTNULL
 )"""
 
+_DRAFTS = f"""{DOCUMENTS},
+drafts AS (
+    SELECT DISTINCT match_id, (payload ->> 'radiant_win')::BOOLEAN AS radiant_win,
+        (entry ->> 'is_pick')::BOOLEAN AS is_pick, (entry ->> 'hero_id')::BIGINT AS hero_id,
+        (entry ->> 'team')::BIGINT AS team, (entry ->> 'order')::BIGINT AS turn
+    FROM (SELECT *, unnest(json_extract(payload, '$.picks_bans[*]')) AS entry FROM first_documents)
+    WHERE is_pick NOTNULL AND hero_id NOTNULL AND team NOTNULL AND turn NOTNULL
+)"""
+
 SIDE_ADVANTAGE = """
 SELECT scope, league_id, count(*) AS games, count(*) FILTER (radiant_win) AS radiant_wins,
     radiant_wins / games AS radiant_win_rate, (2 * radiant_wins - games) / sqrt(games) AS z_score
@@ -68,14 +77,7 @@ FROM amounts WHERE amount NOTNULL GROUP BY hero_id, games, source, name QUALIFY
 """
 
 DRAFT_PATTERNS = f"""
-WITH {DOCUMENTS},
-drafts AS (
-    SELECT DISTINCT match_id, (payload ->> 'radiant_win')::BOOLEAN AS radiant_win,
-        (entry ->> 'is_pick')::BOOLEAN AS is_pick, (entry ->> 'hero_id')::BIGINT AS hero_id,
-        (entry ->> 'team')::BIGINT AS team, (entry ->> 'order')::BIGINT AS turn
-    FROM (SELECT *, unnest(json_extract(payload, '$.picks_bans[*]')) AS entry FROM first_documents)
-    WHERE is_pick NOTNULL AND hero_id NOTNULL AND team NOTNULL AND turn NOTNULL
-)
+WITH {_DRAFTS}
 SELECT hero_id, count(*) FILTER (is_pick) AS picks, count(*) FILTER (NOT is_pick) AS bans,
     count(*) FILTER (is_pick AND turn = first_turn) AS first_picks,
     count(*) FILTER (is_pick AND team = 1 - radiant_win::INT) AS wins,
@@ -103,3 +105,43 @@ SELECT objective_type, count(*) FILTER (is_first) AS games, count(*) AS taken,
     first_taker_wins / games AS first_taker_win_rate, avg(second) FILTER (is_first) AS avg_first_second
 FROM ordered GROUP BY 1
 """
+
+REMATCH_RESPONSES = f"""
+WITH {_DRAFTS},
+games AS (
+    SELECT match_id, [radiant_team_id, dire_team_id] AS teams, 1 - radiant_win::INT AS winner,
+        lead(match_id) OVER (PARTITION BY list_sort(teams) ORDER BY match_id) AS rematch_id
+    FROM silver_match SEMI JOIN drafts USING (match_id)
+    WHERE radiant_team_id <> dire_team_id AND radiant_team_id <> 0 AND dire_team_id <> 0
+),
+choices AS (
+    SELECT match_id, hero_id, is_pick, team = winner AS won, teams[team + 1] AS chooser, teams[2 - team] AS rival,
+        rematch_id
+    FROM drafts JOIN games USING (match_id) WHERE team IN (0, 1)
+),
+outcomes AS (
+    SELECT threat.match_id, threat.hero_id, bool_and(answer.is_pick) AS picked
+    FROM choices threat LEFT JOIN choices answer
+        ON answer.match_id = threat.rematch_id AND answer.hero_id = threat.hero_id AND answer.chooser = threat.rival
+    WHERE threat.is_pick AND threat.won AND threat.rematch_id NOTNULL GROUP BY 1, 2
+)
+SELECT hero_id, count(*) AS rematches, count(*) FILTER (NOT picked) AS banned, count(*) FILTER (picked) AS taken,
+    count(*) - count(picked) AS ignored, count(picked) / count(*) AS response_rate
+FROM outcomes GROUP BY 1
+"""
+
+WARD_ADVANTAGE = """
+WITH sides AS (
+    SELECT match_id, is_radiant, ward, sum(placed)::BIGINT AS placed
+    FROM (
+        SELECT *, unnest(['observer', 'sentry']) AS ward, unnest([obs_placed, sen_placed]) AS placed
+        FROM player_match
+    )
+    GROUP BY 1, 2, 3 HAVING count(placed) = 5
+)
+SELECT ward, (leader.placed - other.placed - 1) // 5 * 5 + 1 AS least_lead, count(*) AS games,
+    count(*) FILTER (leader.is_radiant = radiant_win) AS leader_wins, leader_wins / games AS leader_win_rate
+FROM sides leader JOIN sides other USING (match_id, ward) JOIN silver_match USING (match_id)
+WHERE leader.is_radiant <> other.is_radiant AND leader.placed > other.placed AND radiant_win NOTNULL
+GROUP BY 1, 2
+"""

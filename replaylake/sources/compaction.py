@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from replaylake.functions.numbers import content_checksum
 from replaylake.schemas import PLAYER, PLAYER_TIMESERIES
 from replaylake.session import run_together
 from replaylake.sources import folders
@@ -60,8 +61,7 @@ def _rewrite(samples: DataFrame, files: int, target_dir: str) -> None:
 
 
 def _fingerprint(samples: DataFrame) -> Row:
-    """The row count and a checksum of all values that does not depend on the rows' order."""
-    checksum = F.bit_xor(F.xxhash64(*PLAYER_TIMESERIES.names))
+    checksum = content_checksum(PLAYER_TIMESERIES.names)
     return samples.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()
 
 

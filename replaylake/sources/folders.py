@@ -1,9 +1,10 @@
 """Folder operations through Spark's Hadoop file systems, so that any URI Spark can read works."""
 
 import re
+import secrets
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +35,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def append_parquet(writer: DataFrameWriter, folder: str) -> None:
+    """Add files to a folder. An attempt id of its own keeps the write from committing a killed one's leftovers."""
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31)).mode("append").parquet(folder)
+
+
 def mark_ready(spark: SparkSession, folder: str) -> None:
     """Note that a folder which was written aside is complete, and must take effect even after a stop."""
     system, marker = _resolve(spark, f"{folder}/_READY")

@@ -1,7 +1,6 @@
 """Upserts on a partitioned Parquet folder, from Spark's append and dynamic partition overwrite."""
 
-import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +13,20 @@ BLOCK = "block"
 REDO_FOLDER = "_redo"
 
 # A block folder holds a million consecutive ids, about a day of matches, and is written in stripes.
-IDS_PER_STRIPE = 125_000
+IDS_PER_BLOCK = 1_000_000
 STRIPES_PER_BLOCK = 8
 
 # Block numbers wrap around here, which bounds both the folder count and any list of blocks.
 MAX_BLOCKS = 2**16
 
 
+def in_blocks_of(rows: DataFrame, ids: Iterable[int]) -> DataFrame:
+    """If a scan is of a table in blocks of ids, skip all folders but those of the given ids."""
+    if BLOCK not in rows.columns:
+        return rows
+    return rows.where(F.col(BLOCK).isin({abs(one) // IDS_PER_BLOCK % MAX_BLOCKS for one in ids}))
+
+
 class KeyedTable:
     """A Parquet table whose rows are looked up and replaced by key. It expects one writer at a time.
 
@@ -46,8 +52,8 @@ class KeyedTable:
         if hash_blocks:
             self._stripe = f"pmod(xxhash64({', '.join(key)}), {hash_blocks * STRIPES_PER_BLOCK})"
         else:
-            self._stripe = f"{key[0]} DIV {IDS_PER_STRIPE}"
-        self._block = f"int(pmod({self._stripe} DIV {STRIPES_PER_BLOCK}, {MAX_BLOCKS})) AS {BLOCK}"
+            self._stripe = f"abs({key[0]} DIV {IDS_PER_BLOCK // STRIPES_PER_BLOCK})"
+        self._block = f"int({self._stripe} DIV {STRIPES_PER_BLOCK} % {MAX_BLOCKS}) AS {BLOCK}"
         folders.install_successor(spark, path)
         if folders.holds_files(spark, path, "*.parquet"):
             raise ValueError(f"{path} is not partitioned by {BLOCK}; start a lake in another folder from it")
@@ -81,9 +87,7 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows with new keys. No stored file is touched."""
-        # With an attempt id of its own, this write cannot commit task output left behind by a killed one.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
+        folders.append_parquet(self._writer(rows), self.path)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that a repeated run adds nothing."""

@@ -6,7 +6,7 @@
     silver/<table>/match_id=<id>/*.parquet       the Silver tables and silver_files
     map_constants.json, camp_catalog.json        the two map tables
 
-There is one answer per league or match, so the id in its name also serves as its response or fetch id.
+The negated id in a file's name serves as its response or fetch id, so it counts as older than any landed row.
 """
 
 from functools import partial
@@ -20,12 +20,15 @@ from replaylake.functions.paths import ID_PATTERN, match_id_in
 from replaylake.sources import folders
 from replaylake.sources.mixed_types import read_mixed_parquet
 
+# Loose answers stay part of these tables when rows are landed. For the others a Parquet table supersedes the files.
+ANSWER_TABLES = ("league_responses", "match_documents")
+
 
 def _read_answers(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Whole ``<id>.json`` files as rows of (answer id, id asked for, time, text)."""
     asked_for = match_id_in(rf"{ID_PATTERN}\.json")
     files = folders.list_files(spark, folder, "*.json").where(asked_for.isNotNull())
-    return files.select(asked_for, asked_for, "modified_at", F.col("content").cast("string")).toDF(*schema.names)
+    return files.select(-asked_for, asked_for, "modified_at", F.col("content").cast("string")).toDF(*schema.names)
 
 
 def _read_catalog(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -43,7 +43,8 @@ class HttpClient:
             try:
                 if urlsplit(url).scheme not in self.schemes:
                     raise ValueError(f"unsupported address {url!r}")
-                with urlopen(Request(url, headers={"User-Agent": "replaylake"}), timeout=self.timeout_seconds) as response:
+                request = Request(url, headers={"User-Agent": "replaylake"})
+                with urlopen(request, timeout=self.timeout_seconds) as response:
                     return consume(response)
             except (OSError, HTTPException, ValueError) as error:
                 failure = error

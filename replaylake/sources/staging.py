@@ -19,10 +19,6 @@ class EmptyReplay(ValueError):
     """A download decompressed to nothing."""
 
 
-def staged_name(match_id: int) -> str:
-    return f"{match_id}.dem"
-
-
 def stage_replays(downloads: DataFrame, staging_dir: str, *, reuse: bool = False) -> DataFrame:
     """Decompress each download to ``<staging_dir>/<match_id>.dem`` and report on it in one row.
 
@@ -33,17 +29,49 @@ def stage_replays(downloads: DataFrame, staging_dir: str, *, reuse: bool = False
     """
     staging = OutputFolder(folders.qualified(downloads.sparkSession, staging_dir))
 
-    def stage(path: str, match_id: int, size_bytes: int, uri: str | None = None, content: bytes = b"") -> dict:
-        download, name = {"path": path, "match_id": match_id, "bytes_in": size_bytes}, staged_name(match_id)
+    def stage(path: str, match_id: int, size_bytes: int, source: str | bytes) -> dict:
+        download, name = {"path": path, "match_id": match_id, "bytes_in": size_bytes}, f"{match_id}.dem"
         if reuse and (staged_bytes := staging.size_of(name)):
             return {**download, "status": "reused", "bytes_out": staged_bytes}
-        with open_input(uri) if uri else io.BufferedReader(io.BytesIO(content)) as source:
-            return {**download, **_decompress(source, staging, name)}
+        with _open(source) as compressed:
+            return {**download, **_decompress(compressed, staging, name)}
+
+    return for_each_file(_with_source(downloads, "path", "match_id", "size_bytes"), stage, STAGING_RESULT)
+
+
+def replay_digests(replays: DataFrame) -> DataFrame:
+    """The SHA-256 of the replay in each download or staged copy, null if it is unreadable. Writes nothing."""
+
+    def digest(match_id: int, layer: str, source: str | bytes) -> dict:
+        with _open(source) as file:
+            sha256 = _replay_sha256(file) if layer == "raw" else hashlib.file_digest(file, "sha256").hexdigest()
+        return {"match_id": match_id, "layer": layer, "sha256": sha256}
+
+    work = _with_source(replays, "match_id", "layer")
+    return for_each_file(work, digest, record(match_id=LONG, layer=TEXT, sha256=TEXT))
 
-    described = ("path", "match_id", "size_bytes")
-    if "uri" in downloads.columns:
-        return for_each_file(spread(downloads.select(*described, "uri")), stage, STAGING_RESULT)
-    return for_each_file(downloads.select(*described, "content"), stage, STAGING_RESULT)
+
+def _with_source(files: DataFrame, *columns: str) -> DataFrame:
+    """Addresses are dealt out evenly, whereas file contents stay in the task that read them."""
+    if "uri" in files.columns:
+        return spread(files.selectExpr(*columns, "uri AS source"))
+    return files.selectExpr(*columns, "content AS source")
+
+
+def _open(source: str | bytes) -> io.BufferedReader:
+    return open_input(source) if isinstance(source, str) else io.BufferedReader(io.BytesIO(source))
+
+
+def _replay_sha256(source: io.BufferedReader) -> str | None:
+    digest, codec = hashlib.sha256(), detect_codec(source.peek(4))
+    if codec is None:
+        return None
+    try:
+        for chunk in decompressed_chunks(source, codec):
+            digest.update(chunk)
+    except DamagedStream:
+        return None
+    return digest.hexdigest()
 
 
 def _decompress(source: io.BufferedReader, staging: OutputFolder, name: str) -> dict:

@@ -1,6 +1,6 @@
 """The input tables of a data folder: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from replaylake.functions.grid import MapBounds
 from replaylake.schemas import TABLES
 from replaylake.sources import folders, loose_files
+from replaylake.sources.keyed_table import in_blocks_of
 
 # Names under which the Silver tables are exposed to ad-hoc SQL.
 SILVER_VIEWS = {
@@ -18,7 +19,7 @@ SILVER_VIEWS = {
     "player_timeseries": "player_timeseries",
 }
 
-MatchIds = int | Iterable[int] | None
+MatchIds = int | Collection[int] | None
 
 
 class PlayerNotFound(LookupError):
@@ -29,36 +30,44 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return folders.exists(spark, table_path(data_dir, name)) or loose_files.available(spark, data_dir, name)
+def is_parquet_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return folders.current_location(spark, table_path(data_dir, name)) is not None
 
 
 def read_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
+    match_ids: MatchIds = None,
     *,
     schema: StructType | None = None,
     missing_ok: bool = False,
 ) -> DataFrame:
-    """Read a table under its declared schema, or under a narrower ``schema``.
+    """Read a table, or some matches of it, under its declared schema or a narrower ``schema``.
 
     If the folder has no such Parquet table, the same rows are read from its loose files, laid out as
     :mod:`replaylake.sources.loose_files` describes. With ``missing_ok`` an absent table is an empty one.
     """
     schema = schema or TABLES[name]
     if path := folders.current_location(spark, table_path(data_dir, name)):
-        return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
-    if loose_files.available(spark, data_dir, name):
-        return loose_files.read(spark, data_dir, name).select(*schema.names)
-    if missing_ok:
-        return folders.empty_table(spark, schema)
-    raise FileNotFoundError(f"{data_dir} holds no table {name}")
-
-
-def read_silver(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+        rows = spark.read.schema(schema).parquet(path)
+        if name in loose_files.ANSWER_TABLES and loose_files.available(spark, data_dir, name):
+            rows = rows.unionByName(loose_files.read(spark, data_dir, name))
+    elif loose_files.available(spark, data_dir, name):
+        rows = loose_files.read(spark, data_dir, name)
+    elif missing_ok:
+        rows = folders.empty_table(spark, schema)
+    else:
+        raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    if match_ids is not None:
+        key = "requested_match_id" if "requested_match_id" in schema.names else "match_id"
+        rows = only_matches(in_blocks_of(rows, id_list(match_ids)), match_ids, key)
+    return rows.selectExpr(*schema.names)
+
+
+def read_silver(spark: SparkSession, data_dir: str, match_ids: MatchIds = None) -> list[DataFrame]:
     """The match, player and sample tables; one that was never written is empty."""
-    return [read_table(spark, data_dir, name, missing_ok=True) for name in SILVER_VIEWS]
+    return [read_table(spark, data_dir, name, match_ids, missing_ok=True) for name in SILVER_VIEWS]
 
 
 def read_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -68,18 +77,18 @@ def read_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def read_replay_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replay files with their ``size_bytes``. Loose files also get a ``uri`` to stream them from."""
-    if not folders.exists(spark, table_path(data_dir, "replay_files")):
+    if not is_parquet_table(spark, data_dir, "replay_files"):
         return loose_files.read_replay_files(spark, data_dir)
     files = read_table(spark, data_dir, "replay_files")
     return files.withColumn("size_bytes", F.octet_length("content").cast("long"))
 
 
-def id_list(match_ids: int | Iterable[int]) -> list[int]:
+def id_list(match_ids: int | Collection[int]) -> list[int]:
     """One match id or many, as a sorted list without repeats."""
     return [match_ids] if isinstance(match_ids, int) else sorted(set(match_ids))
 
 
-def id_table(spark: SparkSession, ids: int | Iterable[int], column: str = "match_id") -> DataFrame:
+def id_table(spark: SparkSession, ids: int | Collection[int], column: str = "match_id") -> DataFrame:
     """Ids that a caller named, as a table of one column."""
     return spark.createDataFrame(pa.table({column: pa.array(id_list(ids), pa.int64())}))
 
@@ -96,7 +105,7 @@ def read_samples(
 
     Raises :class:`PlayerNotFound` if a match or a name is given and selects nothing.
     """
-    samples = only_matches(read_table(spark, data_dir, "player_timeseries"), match_id)
+    samples = read_table(spark, data_dir, "player_timeseries", match_id)
     if player_name is not None:
         samples = samples.where(F.col("player_name") == player_name)
     if (match_id is not None or player_name is not None) and samples.isEmpty():

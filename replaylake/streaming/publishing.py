@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replaylake.operators.parses import silver_rows
 from replaylake.operators.ranking import first_per_group
 from replaylake.operators.validation import with_verdict
-from replaylake.plans.publishing import accepted, record_quality, with_contents, write_matches
+from replaylake.plans.publishing import accepted, record_quality, with_contents
 from replaylake.schemas import LONG, STORED_PARSES, record
 from replaylake.session import run_together
 from replaylake.sources.lake import Lake
@@ -35,7 +36,7 @@ def stream_silver_ingest(
                 F.isnull("stored_parse_id") | (F.col("parse_id") > F.col("stored_parse_id"))
             )
         )
-        write_matches(silver, valid.join(newer, "parse_id", "left_semi"))
+        silver.publish(*silver_rows(valid.join(newer, "parse_id", "left_semi")))
         published.upsert(newer.withColumn("stored_parse_id", F.col("parse_id")))
 
     def handle(batch: DataFrame, _: int, scratch: Scratch) -> None:

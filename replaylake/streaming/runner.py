@@ -31,14 +31,18 @@ class Pace:
     poll_seconds: int | None = None
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace, schema: StructType | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, pace: Pace, schema: StructType | None = None
+) -> DataFrame:
     """An input table, under its declared or a narrower schema, as a stream of the files that land in it.
 
     A file is never too old to be read: one that was copied in keeps its original modification time.
     """
-    options = {"maxFilesPerTrigger": pace.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(schema or TABLES[name]).options(
+        maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
+    )
     # As a glob, the path may name a single file as well as a folder.
-    return spark.readStream.schema(schema or TABLES[name]).options(**options).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
 def run_stream(

@@ -80,12 +80,15 @@ class OddTables:
         return self.with_repeats([*rows, made_up.response(99, 1, '{"error": "slow down"}')])
 
     def match_documents(self) -> list[dict]:
+        choice = schemas.DOCUMENT["picks_bans"].dataType.elementType
+
         def document() -> dict:
             seconds = (None, -(2**62), -30, 0, 59, 60, 61, 200, 8000, 2**62)
             fights = [{"start": self.one_of(*seconds), "end": self.one_of(*seconds)} for _ in range(9)]
             url = self.one_of(None, "", " ", "http://replays.invalid/é.dem.bz2")
             known = {"teamfights": fights, "replay_url": url, "mirror": {"replay_url": "http://mirror.invalid"}}
-            return self.thinned({**self.row(schemas.DOCUMENT), **known})
+            draft = [self.value(choice) for _ in range(self.one_of(0, 3, 16, 16))]
+            return self.thinned({**self.row(schemas.DOCUMENT), **known, "picks_bans": self.with_repeats(draft)})
 
         rows = [made_up.fetch(number, self.random.choice(MATCH_IDS), self.as_json(document())) for number in range(50)]
         refetches = [{**row, "fetch_id": row["fetch_id"] + 100} for row in rows[:6]]
@@ -141,7 +144,11 @@ class OddTables:
         return self.with_repeats(rows)
 
     def silver_match(self) -> list[dict]:
-        return [{**self.row(schemas.MATCH, nan=False), "match_id": match_id} for match_id in MATCH_IDS[2:]]
+        rivals = [{}, {"radiant_team_id": 1, "dire_team_id": 2}, {"radiant_team_id": 2, "dire_team_id": 1}, {}]
+        return [
+            {**self.row(schemas.MATCH, nan=False), "match_id": match_id, **self.random.choice(rivals)}
+            for match_id in MATCH_IDS[2:]
+        ]
 
     def player_match(self) -> list[dict]:
         return self.with_repeats(
@@ -161,8 +168,7 @@ class OddTables:
     def player_timeseries(self) -> list[dict]:
         places = (-0.125, 0.0, 10.0, 15.0, 18.0, 20.0, 25.0, 30.0, 60.0, 70.0, 99.875, 100.0, 1215.0, 40_000.0)
         rows = []
-        for match_id in MATCH_IDS[:10]:
-            dirt = self.one_of(0.0, 0.0, 0.02, 0.15)
+        for match_id, dirt in zip(MATCH_IDS, (0.0, 0.15, 0.0, 0.02, 0.0) * 2):
             clock = [-40.0]
             while len(clock) < 45:
                 clock.append(clock[-1] + self.one_of(-50, 0, 0.5, 1, 20, 20, 20, 60, 130))

@@ -40,7 +40,8 @@ def assert_ratings_balance(ratings: list, results: Counter) -> None:
 
 def test_ratings_solve_their_equations(spark, odd_dir, odd_rows):
     decided = [match for match in odd_rows["silver_match"] if match["radiant_win"] is not None]
-    pairs = [(match["radiant_team_id"], match["dire_team_id"])[:: 1 if match["radiant_win"] else -1] for match in decided]
+    winner_first = {True: ("radiant_team_id", "dire_team_id"), False: ("dire_team_id", "radiant_team_id")}
+    pairs = [tuple(match[team] for team in winner_first[match["radiant_win"]]) for match in decided]
     results = Counter(pair for pair in pairs if all(pair) and pair[0] != pair[1])
     assert results
     assert_ratings_balance(strategy.team_strength_ratings(spark, odd_dir).collect(), results)
@@ -83,7 +84,8 @@ def test_movement_shares_are_those_of_a_long_random_walk(spark, data_dir):
 def test_head_counts_are_within_five_percent(spark, data_dir):
     statement = """
         SELECT scope, scope_id, count(*), count(DISTINCT account_id) FROM (
-            SELECT unnest(['all', 'hero', 'league']) AS scope, unnest([NULL, hero_id, league_id]) AS scope_id, account_id
+            SELECT unnest(['all', 'hero', 'league']) AS scope, unnest([NULL, hero_id, league_id]) AS scope_id,
+                account_id
             FROM player_match LEFT JOIN silver_match USING (match_id)
         ) GROUP BY ALL"""
     exact = {row[:3]: row[3] for row in query(data_dir, statement)}

@@ -8,7 +8,12 @@ import pytest
 from replaylake.plans.discovery import pending_matches
 from replaylake.plans.ingest import league_day_ingest, match_ingest
 from replaylake.plans.players import dataset_summary
-from replaylake.plans.publishing import build_player_timeseries, silver_incremental_ingest, silver_rebuild
+from replaylake.plans.publishing import (
+    build_player_timeseries,
+    rebuild_preview,
+    silver_incremental_ingest,
+    silver_rebuild,
+)
 from replaylake.sources import folders
 from replaylake.sources.keyed_table import KeyedTable
 from replaylake.sources.lake import Lake
@@ -144,6 +149,8 @@ def test_a_rebuild_replaces_complete_matches_too_and_survives_a_stop(spark, part
         silver_rebuild(spark, partial_lake, partial_lake, 7)
     result = silver_rebuild(spark, partial_lake, partial_lake, 7).where("match_id >= 6")
     assert_rows(result, [(6, False, None, 1, 1, 777, None), (7, True, 2700, 10, 30, 10, 18_300)])
+    changes = [("silver_match", 6, 0, 1), ("player_match", 6, 1, 10), ("player_timeseries", 6, 1, 30)]
+    assert_rows(rebuild_preview(spark, partial_lake, [6, 7]), changes)
 
 
 def test_a_stop_while_a_lake_gets_its_first_tables_loses_none(spark, tmp_path):

@@ -57,6 +57,7 @@ ORDERED_JOBS = {
     "comeback_matches",
     "delta_stats",
     "economy_against_hero_norm",
+    "listing_changes",
     "movement_profile",
     "player_form",
     "player_proximity",

@@ -59,6 +59,15 @@ def test_a_league_goes_from_the_api_to_silver_and_only_gaps_are_asked_for_again(
     assert read_table(spark, data_dir, "parsed_matches").count() == 1
 
 
+def test_single_stages_report_each_failure(spark, api_url, tmp_path):
+    data_dir = f"{tmp_path}/data"
+    fetched = landing.fetch_documents(spark, data_dir, api_url, [1, 2, 4, 5], FILE_CLIENT)
+    assert_rows(fetched.selectExpr("match_id", "error IS NULL"), [(1, True), (2, True), (4, True), (5, False)])
+    downloads = landing.download_replays(spark, data_dir, client=FILE_CLIENT).select("match_id", "error")
+    errors = [(2, "ValueError: the download is empty"), (4, "ValueError: unsupported address 'data:,replay'")]
+    assert_rows(downloads, [(1, None), *errors])
+
+
 def test_any_object_tree_becomes_a_record_and_a_bad_one_only_fails_its_own_file(spark, tmp_path):
     def read_replay(path: str):
         if path.endswith("2.dem"):
@@ -78,7 +87,9 @@ def test_any_object_tree_becomes_a_record_and_a_bad_one_only_fails_its_own_file(
     assert (stored.players[0].item_uses, stored.roshans, stored.leagueid) == ({"ward": 2}, ["{'tick': 9}"], None)
 
 
-@pytest.mark.parametrize("statuses, succeeds, unused", [([429, 503, 200], True, 0), ([404, 200], False, 1), ([500] * 4, False, 1)])
+@pytest.mark.parametrize(
+    "statuses, succeeds, unused", [([429, 503, 200], True, 0), ([404, 200], False, 1), ([500] * 4, False, 1)]
+)
 def test_only_rate_limits_and_outages_are_retried(monkeypatch, statuses, succeeds, unused):
     def answer(request, timeout):
         if (status := statuses.pop(0)) != 200:

@@ -6,6 +6,7 @@ import pytest
 
 from replaylake.plans import camps, economy, inspection, players, publishing, quality, spatial, strategy
 from replaylake.sources.tables import read_samples
+from tests import made_up
 from tests.odd_tables import MATCH_IDS
 
 
@@ -23,7 +24,8 @@ def columns_read(plan: str) -> set[str]:
 
 
 @pytest.mark.parametrize(
-    "job", [spatial.spatial_growth, spatial.spatial_concentration, spatial.top_efficiency_cells, spatial.movement_profile]
+    "job",
+    [spatial.spatial_growth, spatial.spatial_concentration, spatial.top_efficiency_cells, spatial.movement_profile],
 )
 def test_per_player_analyses_shuffle_once_and_push_the_gameplay_filter_down(spark, odd_dir, plan_of, job):
     plan = plan_of(job(spark, odd_dir))
@@ -72,3 +74,10 @@ def test_groups_are_cut_down_before_the_shuffle(spark, odd_dir, plan_of, job):
 def test_one_players_filter_reaches_the_scan(spark, odd_dir, plan_of):
     plan = plan_of(read_samples(spark, odd_dir, MATCH_IDS[0], "ann"))
     assert f"EqualTo(match_id,{MATCH_IDS[0]})" in plan and "EqualTo(player_name,ann)" in plan
+
+
+def test_one_match_of_a_lake_is_read_from_its_block_alone(spark, tmp_path, plan_of):
+    lake_dir = made_up.land(tmp_path, parsed_matches=[made_up.parse(1, 7_999_999), made_up.parse(2, 8_000_000)])
+    publishing.silver_incremental_ingest(spark, lake_dir, lake_dir)
+    samples = read_samples(spark, lake_dir, 7_999_999)
+    assert samples.count() == 30 and re.search(r"PartitionFilters: .*\(block#\d+ = 7\)", plan_of(samples))

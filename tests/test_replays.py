@@ -9,7 +9,7 @@ import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from replaylake.plans.raw import replay_file_inventory, replay_staging
+from replaylake.plans.raw import replay_file_inventory, replay_staging, staged_replay_audit
 from replaylake.sources.compression import DamagedStream, decompressed_chunks, detect_codec
 from tests import made_up
 from tests.compare import assert_rows
@@ -99,3 +99,12 @@ def test_only_intact_downloads_leave_a_file(spark, data_dir, tmp_path):
 def test_staging_can_be_limited_to_some_matches(spark, data_dir, tmp_path):
     assert_rows(replay_staging(spark, data_dir, f"{tmp_path}/lake", [2, 99]).select("match_id"), [(2,)])
     assert [path.name for path in (tmp_path / "lake/staging/replays").iterdir()] == ["2.dem"]
+
+
+def test_staged_copies_are_checked_against_their_downloads(spark, tmp_path):
+    copies = {1: BODY, 2: BODY[:-1], 7: BODY, 12: BODY, 30: BODY, 3: b""}
+    files = [made_up.replay_file(f"staging/replays/{match_id}.dem", content) for match_id, content in copies.items()]
+    files += [made_up.download(match_id, case[0]) for match_id, case in DOWNLOADS.items()]
+    audit = staged_replay_audit(spark, made_up.land(tmp_path, replay_files=files))
+    expected = [(1, "intact"), (2, "differs"), (7, "unverifiable"), (12, "unverifiable"), (30, "orphaned")]
+    assert_rows(audit.select("match_id", "status"), expected)

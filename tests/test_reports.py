@@ -10,8 +10,20 @@ import pytest
 
 from replaylake import cli
 from replaylake.operators import heatmaps
-from replaylake.plans import camps, camps_sql, discovery, economy, economy_sql, inspection, inspection_sql
-from replaylake.plans import players, players_sql, quality, spatial, spatial_sql
+from replaylake.plans import (
+    camps,
+    camps_sql,
+    discovery,
+    economy,
+    economy_sql,
+    inspection,
+    inspection_sql,
+    players,
+    players_sql,
+    quality,
+    spatial,
+    spatial_sql,
+)
 from replaylake.schemas import MATCH_LOGS, PARSED_MATCHES, PLAYER_LOGS
 from replaylake.sources.tables import PlayerNotFound
 from tests import made_up
@@ -54,8 +66,9 @@ def test_side_tables_hold_what_their_own_jobs_return(spark, odd_dir, tmp_path, j
 def test_a_report_on_one_name_keeps_namesakes_apart_and_replaces_the_previous_one(spark, odd_dir, tmp_path):
     samples = [made_up.sample(1, seat, step, step * 60, net_worth=seat * step) for seat in (1, 2, 3) for step in (0, 1)]
     named = [{**row, "player_name": "Ann" if row["player_id"] < 3 else "ann"} for row in samples]
-    economy.player_economy_report(spark, odd_dir, str(tmp_path))
-    result = economy.player_economy_report(spark, made_up.land(tmp_path, player_timeseries=named), str(tmp_path), 1, "Ann")
+    folder = made_up.land(tmp_path, player_timeseries=named)
+    economy.player_economy_report(spark, odd_dir, output_dir=folder)
+    result = economy.player_economy_report(spark, folder, output_dir=folder, match_id=1, player_name="Ann")
     assert_rows(result.select("player_id", "net_worth_gained"), [(1, None), (1, 1), (2, None), (2, 2)])
 
 
@@ -138,7 +151,8 @@ def test_inspecting_one_player_writes_details_on_that_player_only(spark, tmp_pat
 
 
 def test_log_profiles_describe_every_log_of_the_newest_parses(spark, odd_dir, odd_rows):
-    newest = {row["requested_match_id"]: row for row in sorted(odd_rows["parsed_matches"], key=lambda row: row["parse_id"])}
+    oldest_first = sorted(odd_rows["parsed_matches"], key=lambda row: row["parse_id"])
+    newest = {row["requested_match_id"]: row for row in oldest_first}
     logs = {(match_id, None, name): row[name] for match_id, row in newest.items() for name in MATCH_LOGS.names}
     for match_id, row in newest.items():
         for index, entry in enumerate(row["players"] or []):

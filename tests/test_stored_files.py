@@ -58,12 +58,13 @@ def test_a_mixed_folder_can_be_queried_in_sql(spark, tmp_path):
     assert_rows(spark.sql("SELECT sum(account_id), count(*) FROM mixed"), [(3, 3)])
 
 
-def test_jobs_run_on_a_folder_of_loose_files(spark, tmp_path):
+def test_jobs_run_on_a_folder_of_loose_files_and_turn_it_into_a_lake(spark, tmp_path):
     texts = {"raw/api/leagues/70.json": [{"match_id": 1}, {"match_id": 2}], "raw/api/matches/notes.json": {}}
     for name, value in {**texts, "raw/api/matches/2.json": {"replay_url": "http://replays.invalid/é"}}.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(json.dumps(value, indent=2, ensure_ascii=False))
-    for table, match_id, account in [("match", 1, 0), ("player_timeseries", 1, 5), ("player_match", 1, 5), ("player_match", 2, None)]:
+    files = [("match", 1, 0), ("player_timeseries", 1, 5), ("player_match", 1, 5), ("player_match", 2, None)]
+    for table, match_id, account in files:
         folder = tmp_path / f"silver/{table}/match_id={match_id}"
         folder.mkdir(parents=True)
         pd.DataFrame({"match_id": match_id, "account_id": [6, account]}).to_parquet(folder / "part-00000.parquet")
@@ -74,6 +75,10 @@ def test_jobs_run_on_a_folder_of_loose_files(spark, tmp_path):
     accounts = read_table(spark, data_dir, "player_match").select("match_id", "account_id")
     assert_rows(accounts, [(1, 6), (1, 5), (2, 6), (2, None)])
 
+    made_up.land(data_dir, parsed_matches=[made_up.parse(1, 2)], match_documents=[made_up.fetch(1, 1, {})])
+    silver_incremental_ingest(spark, data_dir, data_dir)
+    assert_rows(discovery.resume_plan(spark, data_dir), [(1, False, True, True, False), (2, False, True, True, False)])
+
 
 def test_exported_matches_and_json_catalogs_give_the_same_answers(spark, odd_dir, odd_rows, tmp_path):
     export_matches(spark, odd_dir, str(tmp_path))
