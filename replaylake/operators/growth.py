@@ -93,7 +93,7 @@ def farming_regions(samples: DataFrame, bounds: MapBounds, grid_size: int = 40)
         .groupBy("hero_id", cell_number(grid_size).alias("cell"))
         .agg(F.sum("gain").alias("nw_growth"))
         .withColumns({"hero_growth": F.sum("nw_growth").over(hero), "hero_cells": F.count("*").over(hero)})
-        .where(F.col("nw_growth") * F.col("hero_cells") >= F.col("hero_growth"))
+        .where(F.col("nw_growth").cast("decimal(20)") * F.col("hero_cells") >= F.col("hero_growth"))
     )
     return (
         rich.groupBy("hero_id")

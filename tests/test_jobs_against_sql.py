@@ -1,5 +1,7 @@
 """Every job that has a DuckDB statement must return exactly what that statement does."""
 
+from functools import partial
+
 import pytest
 
 from replaylake import streaming
@@ -26,6 +28,7 @@ from replaylake.plans import (
     strategy,
     strategy_sql,
 )
+from replaylake.session import run_together
 from replaylake.streaming import final_tables_sql
 from tests.compare import assert_matches_sql
 
@@ -68,14 +71,12 @@ ORDERED_JOBS = {
 
 
 @pytest.mark.parametrize("job, statement", JOBS)
-def test_on_the_shared_tables(spark, test_data, job, statement):
-    data_dir = f"{test_data}/sf0.01"
-    assert_matches_sql(job(spark, data_dir), statement, data_dir)
-
+def test_on_the_shared_tables_and_on_odd_rows(spark, test_data, odd_dir, job, statement):
+    def check(data_dir: str) -> None:
+        # A session of its own keeps the SQL views of the two folders apart.
+        assert_matches_sql(job(spark.newSession(), data_dir), statement, data_dir)
 
-@pytest.mark.parametrize("job, statement", JOBS)
-def test_on_odd_rows(spark, odd_dir, job, statement):
-    assert_matches_sql(job(spark, odd_dir), statement, odd_dir)
+    run_together(spark, [partial(check, f"{test_data}/sf0.01"), partial(check, odd_dir)])
 
 
 @pytest.mark.parametrize("job, statement", [job for job in JOBS if job.id in ORDERED_JOBS])
