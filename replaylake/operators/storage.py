@@ -54,11 +54,11 @@ def replays_of(replays: DataFrame, matches: DataFrame) -> DataFrame:
     return replays.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "match_id", "left_semi")
 
 
-def replay_inventory(files: DataFrame) -> DataFrame:
-    """:func:`finished_replays` with their size and the format that their first bytes reveal."""
-    head = F.lower(F.hex(F.substring("content", 1, 4)))
+def replay_inventory(replays: DataFrame) -> DataFrame:
+    """:func:`finished_replays` with their size and the format that their first bytes, in ``head``, reveal."""
+    head = F.lower(F.hex("head"))
     known = [F.when(head.startswith(magic.hex()), codec) for codec, magic in MAGIC_BYTES.items()]
-    return finished_replays(files).select(
+    return replays.select(
         "path",
         "layer",
         "match_id",

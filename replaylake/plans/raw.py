@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from replaylake.operators import documents, storage
 from replaylake.operators.ranking import first_per_group
 from replaylake.sources.lake import Lake
-from replaylake.sources.staging import replay_digests, stage_replays
+from replaylake.sources.staging import replay_digests, stage_replays, with_leading_bytes
 from replaylake.sources.tables import MatchIds, only_matches, read_replay_files, read_table
 
 
@@ -79,7 +79,8 @@ def replay_urls(spark: SparkSession, data_dir: str, match_ids: MatchIds = None)
 
 def replay_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the finished downloads and staged replays with their size and true compression format."""
-    return storage.replay_inventory(read_replay_files(spark, data_dir))
+    replays = storage.finished_replays(read_replay_files(spark, data_dir))
+    return storage.replay_inventory(with_leading_bytes(replays))
 
 
 def replay_staging(

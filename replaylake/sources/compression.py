@@ -8,6 +8,7 @@ import zstandard
 
 # The leading bytes of the two formats that replay servers deliver.
 MAGIC_BYTES = {"bzip2": b"BZh", "zstd": b"\x28\xb5\x2f\xfd"}
+HEAD_BYTES = max(map(len, MAGIC_BYTES.values()))
 
 CHUNK_BYTES = 1 << 20
 

@@ -1,13 +1,13 @@
-"""Decompression of downloaded replays into the staging folder."""
+"""Work on the bytes of replay files: decompressing them into the staging folder, and identifying them."""
 
 import hashlib
 import io
 
 from pyspark.sql import DataFrame
 
-from replaylake.schemas import LONG, TEXT, record
+from replaylake.schemas import BYTES, LONG, TEXT, fields_of, record
 from replaylake.sources import folders
-from replaylake.sources.compression import DamagedStream, decompressed_chunks, detect_codec
+from replaylake.sources.compression import HEAD_BYTES, DamagedStream, decompressed_chunks, detect_codec
 from replaylake.sources.task_files import OutputFolder, for_each_file, open_input, spread
 
 STAGING_RESULT = record(
@@ -51,6 +51,19 @@ def replay_digests(replays: DataFrame) -> DataFrame:
     return for_each_file(work, digest, record(match_id=LONG, layer=TEXT, sha256=TEXT))
 
 
+def with_leading_bytes(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``head``, its first four bytes. Of a loose file nothing more is read."""
+    described = files.drop("content", "modified_at")
+    if "uri" not in files.columns:
+        return files.selectExpr(*described.columns, f"substring(content, 1, {HEAD_BYTES}) AS head")
+
+    def read_head(**file) -> dict:
+        with open_input(file["uri"], buffer_bytes=HEAD_BYTES) as source:
+            return {**file, "head": source.read(HEAD_BYTES)}
+
+    return for_each_file(spread(described), read_head, record(**fields_of(described.schema), head=BYTES))
+
+
 def _with_source(files: DataFrame, *columns: str) -> DataFrame:
     """Addresses are dealt out evenly, whereas file contents stay in the task that read them."""
     if "uri" in files.columns:
@@ -63,7 +76,7 @@ def _open(source: str | bytes) -> io.BufferedReader:
 
 
 def _replay_sha256(source: io.BufferedReader) -> str | None:
-    digest, codec = hashlib.sha256(), detect_codec(source.peek(4))
+    digest, codec = hashlib.sha256(), detect_codec(source.peek(HEAD_BYTES))
     if codec is None:
         return None
     try:
@@ -75,7 +88,7 @@ def _replay_sha256(source: io.BufferedReader) -> str | None:
 
 
 def _decompress(source: io.BufferedReader, staging: OutputFolder, name: str) -> dict:
-    head = source.peek(4)[:4]
+    head = source.peek(HEAD_BYTES)[:HEAD_BYTES]
     codec = detect_codec(head)
     if codec is None:
         return {"status": "unknown_format", "error": f"unknown leading bytes {head.hex(' ')}"}

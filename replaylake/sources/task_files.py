@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_READ_BUFFER_BYTES = 1 << 20
-
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a URI as Hadoop spells it."""
@@ -23,10 +21,10 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
-def open_input(uri: str) -> io.BufferedReader:
+def open_input(uri: str, buffer_bytes: int = 1 << 20) -> io.BufferedReader:
     """A file's bytes as stored, whatever its extension suggests."""
     system, path = resolve(uri)
-    return io.BufferedReader(system.open_input_stream(path, compression=None), _READ_BUFFER_BYTES)
+    return io.BufferedReader(system.open_input_stream(path, compression=None), buffer_bytes)
 
 
 class OutputFolder:
@@ -67,7 +65,7 @@ def spread(work: DataFrame, tasks_per_core: int = 2) -> DataFrame:
 def for_each_file(
     work: DataFrame, handle: Callable[..., dict[str, Any]], results: StructType, rows_per_batch: int = 512
 ) -> DataFrame:
-    """Call ``handle`` with each row's columns as arguments, on the executors, and collect what it returns.
+    """Call ``handle`` with each row's columns as arguments, on the executors; it returns one result row.
 
     Rows are converted one at a time, so a task holds a single Python copy of a large value.
     """

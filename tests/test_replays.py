@@ -93,7 +93,11 @@ def test_only_intact_downloads_leave_a_file(spark, data_dir, tmp_path):
     assert written == {f"{match_id}.dem": case[3] for match_id, case in DOWNLOADS.items() if case[3]}
     report = spark.read.parquet(f"{tmp_path}/my lake/reports/replay_staging/files").collect()
     assert all(bool(row.error) == (row.status != "staged") for row in report)
-    assert replay_file_inventory(spark, data_dir).count() == len(DOWNLOADS)
+
+
+def test_the_inventory_tells_the_format_from_the_first_bytes(spark, data_dir):
+    expected = [(match_id, case[0][:4].hex(" "), case[1] or "unknown") for match_id, case in DOWNLOADS.items()]
+    assert_rows(replay_file_inventory(spark, data_dir).select("match_id", "magic", "codec"), expected)
 
 
 def test_staging_can_be_limited_to_some_matches(spark, data_dir, tmp_path):
