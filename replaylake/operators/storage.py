@@ -11,8 +11,6 @@ from replaylake.sources.compression import MAGIC_BYTES
 
 SILVER_FOLDERS = ("match", "player_match", "player_timeseries")
 
-MAX_BROADCAST_IDS = 5_000_000
-
 
 def silver_completeness(listing: DataFrame) -> DataFrame:
     """Which tables of a folder-per-match Silver layout hold each match. Only finished data files count."""
@@ -45,15 +43,6 @@ def finished_replays(files: DataFrame, layer: str | None = None) -> DataFrame:
     ).where(F.col("match_id").isNotNull() & (F.col("size_bytes") > 0))
 
 
-def replays_of(replays: DataFrame, matches: DataFrame) -> DataFrame:
-    """The :func:`finished_replays` of the given matches.
-
-    A list of ids that is counted and found short is broadcast, which spares the replays' bytes a shuffle.
-    """
-    ids = matches.select("match_id")
-    return replays.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "match_id", "left_semi")
-
-
 def replay_inventory(replays: DataFrame) -> DataFrame:
     """:func:`finished_replays` with their size and the format that their first bytes, in ``head``, reveal."""
     head = F.lower(F.hex("head"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.operators import documents, economy, samples
+from replaylake.operators.lookup import rows_with_ids
 from replaylake.sources.reports import Report
 from replaylake.sources.tables import read_samples, read_table
 
@@ -40,7 +41,8 @@ def requested_player_samples(spark: SparkSession, data_dir: str, output_dir: str
 
     The requests that select nothing are written to ``unanswered_requests``.
     """
-    rows, requests = read_samples(spark, data_dir), read_table(spark, data_dir, "player_requests")
+    requests = read_table(spark, data_dir, "player_requests")
+    rows = rows_with_ids(read_samples(spark, data_dir), requests)
     report = Report(spark, "requested_player_samples", output_dir)
     report.write("unanswered_requests", samples.unanswered_requests(rows, requests))
     return samples.requested_samples(rows, requests)

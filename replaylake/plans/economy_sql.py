@@ -101,3 +101,8 @@ SELECT match_id, player_id, minute, hero_id, net_worth, count(*) OVER same AS pe
     percent_rank() OVER (same ORDER BY net_worth) AS percentile
 FROM snapshots WHERE net_worth NOTNULL WINDOW same AS (PARTITION BY hero_id, minute)
 """
+
+NET_WORTHS_BY_PHASE = """
+SELECT hero_id, floor(game_time_seconds / 300), list(net_worth ORDER BY net_worth)
+FROM player_timeseries WHERE game_time_seconds >= 0 AND net_worth NOTNULL GROUP BY ALL
+"""

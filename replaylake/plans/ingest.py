@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators.documents import replay_url
-from replaylake.operators.storage import finished_replays, replays_of
+from replaylake.operators.lookup import rows_with_ids
+from replaylake.operators.storage import finished_replays
 from replaylake.plans.discovery import DEFAULT_DAY, listed_matches
-from replaylake.plans.publishing import ROW_COUNTS, parses_of, publish_latest, with_contents
+from replaylake.plans.publishing import ROW_COUNTS, publish_latest, with_contents
 from replaylake.sources.lake import Lake
 from replaylake.sources.staging import stage_replays
 from replaylake.sources.tables import MatchIds, id_table, read_replay_files, read_table
@@ -63,17 +64,18 @@ def league_day_ingest(
 
 
 def _run_stages(lake: Lake, data_dir: str, progress: DataFrame, scratch: Scratch) -> DataFrame:
-    spark = lake.spark
-    files = read_replay_files(spark, data_dir)
-    progress = _archive_documents(lake, progress, read_table(spark, data_dir, "match_documents", missing_ok=True))
+    """Archive, find the download, decompress and publish. Afterwards every match has an outcome."""
+    files = read_replay_files(lake.spark, data_dir)
+    progress = _archive_documents(lake, data_dir, progress)
     progress = scratch.keep(_find_downloads(progress, files))
     progress = _settle(_stage_downloads(lake, progress, files, scratch), "skipped", F.col("complete"))
     return _publish(lake, data_dir, progress, scratch)
 
 
-def _archive_documents(lake: Lake, progress: DataFrame, fetches: DataFrame) -> DataFrame:
+def _archive_documents(lake: Lake, data_dir: str, progress: DataFrame) -> DataFrame:
+    fetches = read_table(lake.spark, data_dir, "match_documents", missing_ok=True)
     archive, matches = lake.archive(), _unsettled(progress)
-    archive.add(archive.screen(fetches.join(matches, "match_id", "left_semi")))
+    archive.add(archive.screen(rows_with_ids(fetches, matches)))
     urls = archive.documents.lookup(matches).select("match_id", replay_url().isNotNull().alias("has_url"))
     detail = F.when(F.isnull("has_url"), "no usable document").otherwise("the document has no replay_url")
     return _settle(progress.join(urls, "match_id", "left"), "no_url", ~F.col("has_url").eqNullSafe(True), detail)
@@ -91,20 +93,21 @@ def _find_downloads(progress: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _stage_downloads(lake: Lake, progress: DataFrame, files: DataFrame, scratch: Scratch) -> DataFrame:
-    downloads = replays_of(finished_replays(files, "raw"), _unsettled(progress.where(~F.col("staged"))))
+    downloads = rows_with_ids(finished_replays(files, "raw"), _unsettled(progress.where(~F.col("staged"))))
     errors = scratch.keep(stage_replays(downloads, lake.staging_dir, reuse=True)).select("match_id", "error")
     return _settle(progress.join(errors, "match_id", "left"), "bad_replay", F.isnotnull("error"), F.col("error"))
 
 
 def _publish(lake: Lake, data_dir: str, progress: DataFrame, scratch: Scratch) -> DataFrame:
     parses = read_table(lake.spark, data_dir, "parsed_matches", missing_ok=True)
-    verdicts = publish_latest(lake, lake.silver(data_dir), parses_of(parses, _unsettled(progress)), scratch)
+    verdicts = publish_latest(lake, lake.silver(data_dir), parses, scratch, _unsettled(progress))
     progress = progress.join(verdicts.withColumn("parsed", F.lit(True)), "match_id", "left")
     progress = _settle(progress, "unparsed", F.isnull("parsed"), "the parser has delivered no record")
     return _settle(_settle(progress, "rejected", F.isnotnull("reason"), F.col("reason")), "published")
 
 
 def _start(presence: DataFrame) -> DataFrame:
+    """The progress table: each match, whether Silver holds it completely, and no ``result`` yet."""
     undecided = F.lit(None).cast("struct<outcome: string, detail: string>")
     return presence.select("match_id", "complete", undecided.alias("result"))
 
@@ -122,6 +125,7 @@ def _settle(
 
 
 def _record(lake: Lake, job: str, progress: DataFrame) -> DataFrame:
+    """Write this run's outcomes, and add its new failures to the lake's log."""
     outcomes = lake.report(job).write("outcomes", progress.select("match_id", "result.*"))
     lake.failed_matches().insert_missing(outcomes.where(F.col("outcome").isin(*FAILURES)))
     return outcomes

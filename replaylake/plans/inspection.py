@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators import inspection
+from replaylake.operators.lookup import rows_with_ids
 from replaylake.operators.parses import latest_parses
 from replaylake.sources.reports import Report
 from replaylake.sources.tables import id_table, read_table
@@ -37,7 +38,7 @@ def player_inspection_report(
     answers = report.write("answers", inspection.find_players(requests, summaries))
 
     found = answers.select(*inspection.ENTRY).dropna().distinct()
-    inspected = parses.join(found.select("requested_match_id").distinct(), "requested_match_id", "left_semi")
+    inspected = rows_with_ids(parses, answers.where(F.isnotnull("roster_index")), "requested_match_id")
 
     def on_found_players(details: DataFrame) -> DataFrame:
         marked = details.join(found.withColumn("found", F.lit(True)), list(inspection.ENTRY), "left")

@@ -117,3 +117,11 @@ norms AS (
 SELECT paces.*, hero_mean, (per_minute - hero_mean) / spread AS z_score
 FROM paces JOIN norms USING (hero_id, metric) WHERE abs(z_score) > 2.5
 """
+
+EXACT_HEAD_COUNTS = """
+SELECT scope, scope_id, count(*), count(DISTINCT account_id) FROM (
+    SELECT unnest(['all', 'hero', 'league']) AS scope, unnest([NULL, hero_id, league_id]) AS scope_id,
+        account_id
+    FROM player_match LEFT JOIN silver_match USING (match_id)
+) GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from replaylake.operators import parses as flatten
 from replaylake.operators import validation
 from replaylake.operators.audit import differing_matches, match_contents
+from replaylake.operators.lookup import rows_with_ids
 from replaylake.schemas import ALIGNED_SERIES, MATCH_LOGS, PLAYER_RESULT, STORED_ENTRY
 from replaylake.session import run_together
 from replaylake.sources.lake import Lake
@@ -41,30 +42,37 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def record_quality(lake: Lake, checked: DataFrame) -> None:
-    """Quarantine the rejected parses and log the findings on all of them, warnings included."""
+    """Log all findings, warnings included. Quarantine comes last, as it keeps a parse from being checked again."""
     on_match = validation.match_findings(checked).withColumn("scope", F.lit("match"))
     on_samples = validation.sample_findings(checked).withColumn("scope", F.lit("samples"))
-    lake.rejected_parses().insert_missing(checked.where(F.col("reason").isNotNull()))
     lake.findings().insert_missing(on_match.union(on_samples))
+    lake.rejected_parses().insert_missing(checked.where(F.col("reason").isNotNull()))
 
 
-def publish_latest(lake: Lake, silver: Silver, parses: DataFrame, scratch: Scratch) -> DataFrame:
-    """Validate each match's newest parse and publish the valid ones.
+def publish_latest(
+    lake: Lake, silver: Silver, parses: DataFrame, scratch: Scratch, matches: DataFrame | None = None
+) -> DataFrame:
+    """Validate the newest parse of every match, or of the given ``matches``, and publish the valid ones.
 
-    All verdicts are written down before any table is touched. Returns ``match_id`` and the ``reason`` for
-    withholding it, null if it was published.
+    The newest parses are found from the id columns alone. Only those are then read in full, and not even those
+    that an earlier run has rejected, so the work follows the new input rather than the whole history. All
+    verdicts are written down before any table is touched.
+
+    Returns ``match_id`` and the ``reason`` for withholding it, null if it was published.
     """
-    latest = flatten.latest_parses(parses.drop(*MATCH_LOGS.names), *STORED_ENTRY.names)
-    checked = scratch.keep(validation.with_verdict(latest))
+    newest = parses.groupBy("requested_match_id").agg(F.max("parse_id").alias("parse_id"))
+    if matches is not None:
+        newest = newest.join(matches, F.col("requested_match_id") == F.col("match_id"), "left_semi")
+    rejected_before = lake.rejected_parses().around(newest).select(*newest.columns, "reason")
+    newest = scratch.keep(newest.join(rejected_before, newest.columns, "left"))
+
+    unchecked = rows_with_ids(parses.drop(*MATCH_LOGS.names), newest.where(F.isnull("reason")), "parse_id")
+    checked = scratch.keep(validation.with_verdict(flatten.latest_parses(unchecked, *STORED_ENTRY.names)))
     new_rows = flatten.silver_rows(accepted(checked))
     run_together(lake.spark, [lambda: silver.publish(*new_rows), lambda: record_quality(lake, checked)])
-    return checked.select(F.col("requested_match_id").alias("match_id"), "reason")
-
 
-def parses_of(parses: DataFrame, matches: DataFrame) -> DataFrame:
-    """The parses that were requested for the given matches."""
-    requested = matches.select(F.col("match_id").alias("requested_match_id"))
-    return parses.join(requested, "requested_match_id", "left_semi")
+    verdicts = newest.where(F.isnotnull("reason")).union(checked.select(*newest.columns))
+    return verdicts.select(F.col("requested_match_id").alias("match_id"), "reason")
 
 
 def with_contents(outcomes: DataFrame, silver: Silver) -> DataFrame:
@@ -89,7 +97,7 @@ def silver_incremental_ingest(spark: SparkSession, data_dir: str, lake_dir: str
     )
     with Scratch(spark) as scratch:
         before = scratch.keep(silver.presence(parses.select(F.col("requested_match_id").alias("match_id"))))
-        verdicts = publish_latest(lake, silver, parses_of(parses, before.where(~F.col("complete"))), scratch)
+        verdicts = publish_latest(lake, silver, parses, scratch, before.where(~F.col("complete")))
         outcomes = before.join(verdicts, "match_id", "left").select("match_id", outcome.alias("outcome"), "reason")
         outcomes = lake.report("silver_incremental_ingest").write("outcomes", outcomes)
     return with_contents(outcomes, silver).select("match_id", "outcome", *ROW_COUNTS, "tower_damage")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators import documents, storage
+from replaylake.operators.lookup import rows_with_ids
 from replaylake.operators.ranking import first_per_group
 from replaylake.sources.lake import Lake
 from replaylake.sources.staging import replay_digests, stage_replays, with_leading_bytes
@@ -101,5 +102,5 @@ def staged_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A copy is ``intact`` or ``differs``; ``unverifiable`` if its download is damaged; ``orphaned`` without one.
     """
     files = read_replay_files(spark, data_dir)
-    both_layers = storage.replays_of(storage.finished_replays(files), storage.finished_replays(files, "staging"))
+    both_layers = rows_with_ids(storage.finished_replays(files), storage.finished_replays(files, "staging"))
     return storage.staged_copy_status(replay_digests(both_layers))

@@ -160,3 +160,12 @@ SELECT match_id, player_id, count(*) AS ticks, count(*) FILTER (ally <= 1200) AS
     count(*) FILTER (anyone ISNULL OR anyone > 1200) AS alone_ticks, avg(ally) AS avg_nearest_ally
 FROM nearest GROUP BY ALL
 """
+
+CELL_STEPS = f"""
+WITH {LOCATED},
+cells AS (
+    SELECT *, if(on_map, (least(9, floor(nx * 10))::INT, least(9, floor(ny * 10))::INT), NULL) AS cell
+    FROM located
+)
+SELECT hero_id, cell, lead(cell) OVER (PARTITION BY match_id, player_id ORDER BY sample_index) FROM cells
+"""

@@ -19,6 +19,9 @@ STRIPES_PER_BLOCK = 8
 # Block numbers wrap around here, which bounds both the folder count and any list of blocks.
 MAX_BLOCKS = 2**16
 
+# Up to this many blocks are opened by name, which saves listing the files of all others.
+_MAX_NAMED_BLOCKS = 1000
+
 
 def in_blocks_of(rows: DataFrame, ids: Iterable[int]) -> DataFrame:
     """If a scan is of a table in blocks of ids, skip all folders but those of the given ids."""
@@ -68,8 +71,12 @@ class KeyedTable:
 
     def read(self, blocks: list[int] | None = None) -> DataFrame:
         """The rows of the given blocks, or all rows; none if nothing was ever written."""
-        if not self.exists():
+        named = blocks is not None and len(blocks) <= _MAX_NAMED_BLOCKS
+        pattern = f"{BLOCK}={{{','.join(map(str, blocks))}}}" if named else f"{BLOCK}=*"
+        if not folders.holds_files(self.spark, self.path, pattern):
             return folders.empty_table(self.spark, self.schema)
+        if named:
+            return self._scan(self.path, pattern).drop(BLOCK)
         rows = self._scan(self.path)
         return (rows if blocks is None else rows.where(F.col(BLOCK).isin(blocks))).drop(BLOCK)
 
@@ -124,19 +131,24 @@ class KeyedTable:
             writer.mode("overwrite").parquet(self.path)
             folders.mark_applied(self.spark, self._redo)
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(record(**fields_of(self.schema), **{BLOCK: INT})).parquet(path)
+    def _scan(self, root: str, pattern: str = "") -> DataFrame:
+        reader = self.spark.read.schema(record(**fields_of(self.schema), **{BLOCK: INT}))
+        return reader.option("basePath", root).parquet(f"{root}/{pattern}")
 
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = keys.selectExpr(*[f"{name} AS _{name}" for name in self.key]).distinct()
         return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _{name}" for name in self.key)), how)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing merges small stripes into one task and splits a hot stripe over many."""
+        """Rebalancing merges small stripes into one task and splits a hot stripe over many.
+
+        What one task produces for one key, such as a parse's samples, ends up in one file and so appears at once.
+        """
         return (
             rows.selectExpr(*self.schema.names, self._block, f"{self._stripe} AS _stripe")
             .hint("rebalance", "_stripe")
             .drop("_stripe")
             .sortWithinPartitions(BLOCK, *self._sort_by)
             .write.partitionBy(BLOCK)
+            .option("maxRecordsPerFile", 0)
         )

@@ -88,9 +88,9 @@ def id_list(match_ids: int | Collection[int]) -> list[int]:
     return [match_ids] if isinstance(match_ids, int) else sorted(set(match_ids))
 
 
-def id_table(spark: SparkSession, ids: int | Collection[int], column: str = "match_id") -> DataFrame:
-    """Ids that a caller named, as a table of one column."""
-    return spark.createDataFrame(pa.table({column: pa.array(id_list(ids), pa.int64())}))
+def id_table(spark: SparkSession, ids: int | Collection[int]) -> DataFrame:
+    """Ids that a caller named, as a table with the one column ``match_id``."""
+    return spark.createDataFrame(pa.table({"match_id": pa.array(id_list(ids), pa.int64())}))
 
 
 def only_matches(rows: DataFrame, match_ids: MatchIds, column: str = "match_id") -> DataFrame:

@@ -43,7 +43,8 @@ def stream_silver_ingest(
         checked = scratch.keep(with_verdict(first_per_group(batch, ["parse_id"], "parsed_at")))
         run_together(spark, [lambda: publish(accepted(checked), scratch), lambda: record_quality(lake, checked)])
 
-    run_stream(read_stream(spark, data_dir, "parsed_matches", pace, STORED_PARSES), lake, "silver_ingest", handle, pace)
+    parses = read_stream(spark, data_dir, "parsed_matches", pace, STORED_PARSES)
+    run_stream(parses, lake, "silver_ingest", handle, pace)
 
     rejections = lake.rejected_parses().read().select(F.col("requested_match_id").alias("match_id"), "parse_id")
     outcomes = (

@@ -1,9 +1,11 @@
 """Comparing Spark results with DuckDB's, or with rows written out by hand."""
 
+import bz2
 import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from replaylake.schemas import TABLES
@@ -11,8 +13,19 @@ from replaylake.schemas import TABLES
 SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
+def is_intact(content: bytes) -> bool:
+    """Whether a download holds anything, by other decoders than the library's."""
+    try:
+        if content.startswith(b"BZh"):
+            return bool(bz2.decompress(content))
+        return bool(pa.CompressedInputStream(pa.BufferReader(content), "zstd").read())
+    except (OSError, ValueError):
+        return False
+
+
 def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
+    connection.create_function("is_intact", is_intact)
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():

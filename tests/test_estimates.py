@@ -8,8 +8,7 @@ import pytest
 
 from replaylake.operators import neighbours
 from replaylake.operators.ratings import team_strengths
-from replaylake.plans import economy, players, spatial, strategy
-from replaylake.plans.common_sql import LOCATED
+from replaylake.plans import economy, economy_sql, players, players_sql, spatial, spatial_sql, strategy
 from replaylake.sources.tables import read_map_bounds, read_samples
 from tests.compare import assert_rows, duckdb_over
 
@@ -57,15 +56,8 @@ def test_ratings_cope_with_a_hot_pair_an_unbeaten_team_and_separate_leagues(spar
 
 
 def test_movement_shares_are_those_of_a_long_random_walk(spark, data_dir):
-    statement = f"""
-        WITH {LOCATED},
-        cells AS (
-            SELECT *, if(on_map, (least(9, floor(nx * 10))::INT, least(9, floor(ny * 10))::INT), NULL) AS cell
-            FROM located
-        )
-        SELECT hero_id, cell, lead(cell) OVER (PARTITION BY match_id, player_id ORDER BY sample_index) FROM cells"""
     moves = defaultdict(list)
-    for hero, source, target in query(data_dir, statement):
+    for hero, source, target in query(data_dir, spatial_sql.CELL_STEPS):
         if source and target and source != target:
             moves[hero].append((source, target))
 
@@ -82,22 +74,13 @@ def test_movement_shares_are_those_of_a_long_random_walk(spark, data_dir):
 
 
 def test_head_counts_are_within_five_percent(spark, data_dir):
-    statement = """
-        SELECT scope, scope_id, count(*), count(DISTINCT account_id) FROM (
-            SELECT unnest(['all', 'hero', 'league']) AS scope, unnest([NULL, hero_id, league_id]) AS scope_id,
-                account_id
-            FROM player_match LEFT JOIN silver_match USING (match_id)
-        ) GROUP BY ALL"""
-    exact = {row[:3]: row[3] for row in query(data_dir, statement)}
+    exact = {row[:3]: row[3] for row in query(data_dir, players_sql.EXACT_HEAD_COUNTS)}
     estimates = {row[:3]: row[3] for row in players.approx_unique_players(spark, data_dir).collect()}
     assert estimates == pytest.approx(exact, rel=0.05)
 
 
 def test_percentiles_are_values_within_one_percent_of_their_rank(spark, data_dir):
-    statement = """
-        SELECT hero_id, floor(game_time_seconds / 300), list(net_worth ORDER BY net_worth)
-        FROM player_timeseries WHERE game_time_seconds >= 0 AND net_worth NOTNULL GROUP BY ALL"""
-    groups = {row[:2]: row[2] for row in query(data_dir, statement)}
+    groups = {row[:2]: row[2] for row in query(data_dir, economy_sql.NET_WORTHS_BY_PHASE)}
     for hero, phase, samples, *estimates in economy.approx_economy_percentiles(spark, data_dir).collect():
         values, slack = groups.pop((hero, phase)), 0.01 * samples + 1
         assert samples == len(values) and estimates == sorted(estimates)

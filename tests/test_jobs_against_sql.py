@@ -13,6 +13,8 @@ from replaylake.plans import (
     discovery_sql,
     economy,
     economy_sql,
+    ingest,
+    ingest_sql,
     inspection,
     inspection_sql,
     players,
@@ -36,6 +38,7 @@ MODULES = [
     (camps, camps_sql),
     (discovery, discovery_sql),
     (economy, economy_sql),
+    (ingest, ingest_sql),
     (inspection, inspection_sql),
     (players, players_sql),
     (publishing, publishing_sql),

@@ -3,28 +3,17 @@ import pytest
 
 from replaylake.models.playstyles import MEASURES
 from replaylake.plans import learning
+from replaylake.plans.learning_sql import DRAFTED_MATCHES, LANING_PLAYERS, MATCH_CHECKPOINTS
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over
 from tests.made_up import land, sample
 
-STATES = """
-    SELECT DISTINCT match_id, minute, match_id % 5 = 0 AS held_out, radiant_win
-    FROM player_timeseries JOIN silver_match USING (match_id), (VALUES (10), (20), (30)) marks (minute)
-    WHERE radiant_win NOTNULL AND game_time_seconds >= minute * 60"""
-
-DRAFTS = """
-    SELECT DISTINCT match_id, match_id % 5 = 0 AS held_out, radiant_win
-    FROM player_match JOIN silver_match USING (match_id) WHERE radiant_win NOTNULL AND is_radiant NOTNULL"""
-
-LANERS = """
-    SELECT match_id, player_id, match_id % 5 = 0 AS held_out,
-        min(lane_role) FILTER (lane_role BETWEEN 1 AND 4) AS lane_role
-    FROM player_timeseries LEFT JOIN player_match USING (match_id, player_id)
-    WHERE game_time_seconds >= 0 AND game_time_seconds < 600 AND x NOTNULL AND y NOTNULL GROUP BY 1, 2"""
-
 
 @pytest.mark.parametrize(
     "job, examples, least_area, most_loss",
-    [(learning.win_probability_model, STATES, 0.78, 0.6), (learning.draft_win_model, DRAFTS, 0.55, 0.72)],
+    [
+        (learning.win_probability_model, MATCH_CHECKPOINTS, 0.78, 0.6),
+        (learning.draft_win_model, DRAFTED_MATCHES, 0.55, 0.72),
+    ],
     ids=["economy", "draft"],
 )
 def test_win_models_predict_held_out_matches(spark, test_data, tmp_path, job, examples, least_area, most_loss):
@@ -44,7 +33,7 @@ def test_win_models_predict_held_out_matches(spark, test_data, tmp_path, job, ex
 
 def test_lane_roles_of_held_out_matches_are_mostly_right(spark, test_data, tmp_path):
     result = learning.lane_role_model(spark, f"{test_data}/sf0.1", str(tmp_path))
-    assert_matches_sql(result.drop("predicted_role"), LANERS, f"{test_data}/sf0.1")
+    assert_matches_sql(result.drop("predicted_role"), LANING_PLAYERS, f"{test_data}/sf0.1")
 
     rows = result.collect()
     accuracy = np.mean([row.lane_role == row.predicted_role for row in rows if row.held_out and row.lane_role])
@@ -77,7 +66,11 @@ def with_another_future(tables: dict) -> dict:
 
 @pytest.mark.parametrize(
     "job, examples",
-    [(learning.win_probability_model, STATES), (learning.draft_win_model, DRAFTS), (learning.lane_role_model, LANERS)],
+    [
+        (learning.win_probability_model, MATCH_CHECKPOINTS),
+        (learning.draft_win_model, DRAFTED_MATCHES),
+        (learning.lane_role_model, LANING_PLAYERS),
+    ],
     ids=["economy", "draft", "lane role"],
 )
 def test_held_out_labels_and_later_samples_never_leak(spark, odd_dir, odd_rows, tmp_path, job, examples):

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from replaylake.operators import lookup
 from replaylake.plans import camps, economy, inspection, players, publishing, quality, spatial, strategy
-from replaylake.sources.tables import read_samples
+from replaylake.sources.tables import read_samples, read_table
 from tests import made_up
+from tests.compare import assert_rows
 from tests.odd_tables import MATCH_IDS
 
 
@@ -81,3 +83,18 @@ def test_one_match_of_a_lake_is_read_from_its_block_alone(spark, tmp_path, plan_
     publishing.silver_incremental_ingest(spark, lake_dir, lake_dir)
     samples = read_samples(spark, lake_dir, 7_999_999)
     assert samples.count() == 30 and re.search(r"PartitionFilters: .*\(block#\d+ = 7\)", plan_of(samples))
+
+
+@pytest.mark.parametrize(
+    "literal_ids, broadcast_ids, pushed",
+    [(9, 9, "In(parse_id"), (0, 9, "LessThanOrEqual(parse_id,7)"), (0, 0, "LessThanOrEqual(parse_id,7)")],
+)
+def test_a_lookup_of_any_size_reaches_the_scan(
+    spark, odd_dir, odd_rows, plan_of, monkeypatch, literal_ids, broadcast_ids, pushed
+):
+    monkeypatch.setattr(lookup, "MAX_LITERAL_IDS", literal_ids)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_IDS", broadcast_ids)
+    wanted = spark.sql("SELECT explode(array(3L, 7L, 7L, NULL)) AS parse_id")
+    found = lookup.rows_with_ids(read_table(spark, odd_dir, "parsed_matches"), wanted, "parse_id").select("parse_id")
+    assert pushed in plan_of(found)
+    assert_rows(found, [(row["parse_id"],) for row in odd_rows["parsed_matches"] if row["parse_id"] in (3, 7)])

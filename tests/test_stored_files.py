@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from replaylake.plans import camps, camps_sql, discovery, raw, spatial, spatial_sql
+from replaylake.plans import camps, camps_sql, discovery, maintenance_sql, raw, spatial, spatial_sql
 from replaylake.plans.maintenance import compact_silver, export_matches, expose_mixed_folder
 from replaylake.plans.publishing import silver_incremental_ingest
 from replaylake.schemas import DOUBLE, LONG, TEXT, record
@@ -98,11 +98,9 @@ def scattered(odd_rows, tmp_path):
 
 
 def test_compaction_keeps_every_row_and_puts_each_match_in_one_file(spark, odd_dir, scattered):
-    totals = """
-        SELECT match_id, count(*) AS sample_rows, count(DISTINCT player_id) AS players, min(tick) AS first_tick,
-            max(tick) AS last_tick, sum(net_worth)::BIGINT AS net_worth_sum, 1::BIGINT AS files
-        FROM player_timeseries GROUP BY 1"""
-    assert_matches_sql(compact_silver(spark, scattered, scattered, file_bytes=60_000), totals, odd_dir)
+    layout = compact_silver(spark, scattered, scattered, file_bytes=60_000)
+    assert_matches_sql(layout.drop("files"), maintenance_sql.SAMPLE_TOTALS, odd_dir)
+    assert {row.files for row in layout.collect()} == {1}
     assert_rows(read_samples(spark, scattered), read_samples(spark, odd_dir).collect())
 
     summary = spark.read.parquet(f"{scattered}/compact_silver/summary").first()
