@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.models.training import fit_and_reload, held_out, with_win_probability
-from replaylake.operators.heroes import lineups
+from replaylake.operators.teams import lineups
 
 # The prior spread of a hero's effect on the log odds: a typical hero wins 45% to 55% of its games.
 HERO_EFFECT_SPREAD = 0.2

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.models.training import fit_and_reload, held_out, with_win_probability
-from replaylake.operators.heroes import decided
+from replaylake.operators.teams import decided
 from replaylake.schemas import PLAYER
 
 CHECKPOINT_MINUTES = (10, 20, 30)

@@ -35,7 +35,7 @@ def _tile(column: Column, row: Column) -> Column:
 
 
 def _zones_by_tile(zones: DataFrame) -> DataFrame:
-    """For each map tile that any zone reaches, the list of those zones."""
+    """For each map tile that any zone reaches, the list of those zones: at most 128 by 128 rows."""
 
     def reach(axis: str) -> Column:
         center, radius = F.col(f"center_{axis}"), F.col(f"radius_{axis}") + _RIM_MARGIN
@@ -70,8 +70,9 @@ def with_camps(points: DataFrame, zones: DataFrame) -> DataFrame:
         fields = [zone[name].alias(name) for name in ("camp_order", *CAMP)]
         return F.struct(F.sqrt(dx * dx + dy * dy).alias("distance"), *fields)
 
+    index = F.broadcast(_zones_by_tile(zones))
     return (
-        points.join(_zones_by_tile(zones), _tile(_TILES.of("x"), _TILES.of("y")) == F.col("tile"), "left")
+        points.join(index, _tile(_TILES.of("x"), _TILES.of("y")) == F.col("tile"), "left")
         .withColumn("winner", F.array_min(F.transform(F.filter("zones", holds), claim)))
         .select(*points.columns, "winner.camp_id", "winner.camp_type")
     )

@@ -1,70 +1,15 @@
-"""Heroes, sides and teams: who wins with what."""
+"""Heroes across all matches: how they perform, with and against whom, and what they use."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.display import hero_label
-from replaylake.functions.sides import has_two_teams, radiant_lead
-from replaylake.operators.documents import DIRE, RADIANT
 from replaylake.operators.ranking import best_first, top_per_group
-from replaylake.operators.series import with_predecessor
+from replaylake.operators.teams import played_sides
 
 USAGE_SOURCES = ("ability_uses", "item_uses", "damage_inflictor")
 
 
-def decided(matches: DataFrame) -> DataFrame:
-    """The matches whose winner is known."""
-    return matches.where(F.col("radiant_win").isNotNull())
-
-
-def lineups(players: DataFrame, matches: DataFrame) -> DataFrame:
-    """Decided matches with the distinct heroes of each side as ``radiant_heroes`` and ``dire_heroes``.
-
-    The sets cannot outgrow the game's hero pool, however often a match's rows repeat.
-    """
-    side, hero = F.col("is_radiant"), F.col("hero_id")
-    heroes = (
-        players.where(side.isNotNull())
-        .groupBy("match_id")
-        .agg(
-            F.sort_array(F.collect_set(F.when(side, hero))).alias("radiant_heroes"),
-            F.sort_array(F.collect_set(F.when(~side, hero))).alias("dire_heroes"),
-        )
-    )
-    return heroes.join(decided(matches), "match_id")
-
-
-def _sides(players: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per side of :func:`lineups` that has heroes: its team, heroes, opponents and result."""
-    sides = [
-        F.struct(
-            F.col(f"{side}_team_id").alias("team_id"),
-            F.col(f"{side}_heroes").alias("heroes"),
-            F.col(f"{other}_heroes").alias("opponents"),
-            (F.col("radiant_win") == (side == "radiant")).alias("won"),
-        )
-        for side, other in (("radiant", "dire"), ("dire", "radiant"))
-    ]
-    return lineups(players, matches).select(F.inline(F.array(*sides))).where(F.array_size("heroes") > 0)
-
-
-def side_advantage(matches: DataFrame) -> DataFrame:
-    """Radiant's win rate per league and overall, with its distance from a fair coin."""
-    games, wins = F.count("*"), F.count_if("radiant_win")
-    return (
-        decided(matches)
-        .rollup("league_id")
-        .agg(
-            F.when(F.grouping("league_id") == 1, "all").otherwise("league").alias("scope"),
-            games.alias("games"),
-            wins.alias("radiant_wins"),
-            (wins / games).alias("radiant_win_rate"),
-            ((2 * wins - games) / F.sqrt(games)).alias("z_score"),
-        )
-        .select("scope", "league_id", "games", "radiant_wins", "radiant_win_rate", "z_score")
-    )
-
-
 def hero_performance(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Picks, win rate, KDA and income of each hero in each lane role."""
     minutes, net_worth = F.col("duration_minutes"), F.col("net_worth")
@@ -103,7 +48,7 @@ def hero_matchups(players: DataFrame, matches: DataFrame) -> DataFrame:
     others = F.create_map(F.lit("with"), F.col("heroes"), F.lit("against"), F.col("opponents"))
     games, wins = F.count("*"), F.count_if("won")
     return (
-        _sides(players, matches)
+        played_sides(players, matches)
         .select("won", "heroes", F.explode(others).alias("relation", "others"))
         .withColumn("hero_id", F.explode("heroes"))
         .withColumn("other_hero_id", F.explode("others"))
@@ -113,85 +58,6 @@ def hero_matchups(players: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def team_hero_reliance(players: DataFrame, matches: DataFrame, size: int = 5) -> DataFrame:
-    """Each team's most played heroes, with its win rate in the games with and without them."""
-    hero, games, wins = F.col("hero_id"), F.col("games_with"), F.col("wins_with")
-    team = Window.partitionBy("team_id")
-    # A null hero is added to every game, so that the same aggregation also counts all of a team's games.
-    counts = (
-        _sides(players, matches)
-        .where(F.col("team_id") != 0)
-        .select("team_id", "won", F.explode(F.array_append("heroes", F.lit(None))).alias("hero_id"))
-        .groupBy("team_id", "hero_id")
-        .agg(F.count("*").alias("games_with"), F.count_if("won").alias("wins_with"))
-        .withColumns({"team_games": F.max(games).over(team), "team_wins": F.max(wins).over(team)})
-        .where(hero.isNotNull())
-    )
-    return top_per_group(counts, ["team_id"], best_first(games, "hero_id"), size).select(
-        "team_id",
-        "rank",
-        hero,
-        "team_games",
-        games,
-        (wins / games).alias("win_rate_with"),
-        F.try_divide(F.col("team_wins") - wins, F.col("team_games") - games).alias("win_rate_without"),
-    )
-
-
-def rematch_responses(drafts: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per hero that won a game: what the beaten team did about it in its next draft against the same winner."""
-    radiant, dire = F.col("radiant_team_id"), F.col("dire_team_id")
-    rivals = ["low_team_id", "high_team_id"]
-    games = (
-        matches.where(has_two_teams())
-        .join(drafts.select("match_id").distinct(), "match_id", "left_semi")
-        .select("match_id", "radiant_win", radiant, dire)
-    )
-    meetings = games.select("match_id", F.least(radiant, dire), F.greatest(radiant, dire)).toDF("match_id", *rivals)
-    rematches = with_predecessor(meetings, rivals, "match_id")
-
-    by_radiant = F.col("team") == RADIANT
-    choices = drafts.drop("radiant_win").where(F.col("team").isin(RADIANT, DIRE)).join(games, "match_id")
-    threats = choices.where(F.col("is_pick") & (by_radiant == F.col("radiant_win"))).select(
-        F.col("match_id").alias("previous_match_id"),
-        "hero_id",
-        F.when(by_radiant, dire).otherwise(radiant).alias("team_id"),
-    )
-    answers = choices.groupBy("match_id", "hero_id", F.when(by_radiant, radiant).otherwise(dire).alias("team_id")).agg(
-        F.bool_and("is_pick").alias("taken")
-    )
-    taken = F.col("taken")
-    return (
-        threats.distinct()
-        .join(rematches, "previous_match_id")
-        .join(answers, ["match_id", "hero_id", "team_id"], "left")
-        .groupBy("hero_id")
-        .agg(
-            F.count("*").alias("rematches"),
-            F.count_if(~taken).alias("banned"),
-            F.count_if(taken).alias("taken"),
-            F.count_if(taken.isNull()).alias("ignored"),
-            (F.count(taken) / F.count("*")).alias("response_rate"),
-        )
-    )
-
-
-def ward_advantage(players: DataFrame, matches: DataFrame, band_width: int = 5) -> DataFrame:
-    """How often the side that placed more wards won, by kind of ward and size of its lead."""
-    kinds = {"observer": "obs_placed", "sentry": "sen_placed"}
-    lead = F.col("lead")
-    games, wins = F.count("*"), F.count_if((lead > 0) == F.col("radiant_win"))
-    return (
-        players.groupBy("match_id")
-        .agg(*[radiant_lead(column).alias(kind) for kind, column in kinds.items()])
-        .join(decided(matches), "match_id")
-        .unpivot("radiant_win", list(kinds), "ward", "lead")
-        .where(lead != 0)
-        .groupBy("ward", (F.floor((F.abs(lead) - 1) / band_width) * band_width + 1).alias("least_lead"))
-        .agg(games.alias("games"), wins.alias("leader_wins"), (wins / games).alias("leader_win_rate"))
-    )
-
-
 def hero_usage(entries: DataFrame, size: int = 5) -> DataFrame:
     """Each hero's most used abilities, items and damage sources, from parsed roster entries."""
     picked = entries.where(F.col("hero_id").isNotNull())

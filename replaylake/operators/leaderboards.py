@@ -43,6 +43,7 @@ def _percent(fraction: str) -> Column:
 
 
 def top_kills(players: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+    """The careers with the most kills."""
     rows = careers(players).select(
         *CAREER, "games", "kills", "deaths", "assists", rounded("avg_kda").alias("avg_kda")
     )
@@ -50,6 +51,7 @@ def top_kills(players: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
 
 
 def top_teamfight_participation(players: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+    """The careers with the highest mean participation. Games without a value count only as games."""
     rows = careers(players).select(
         *CAREER,
         "games",
@@ -94,20 +96,24 @@ def _top_games(games: DataFrame, details: list[str], measure: str, size: int) ->
 
 
 def highest_net_worth(players: DataFrame, matches: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+    """The games with the highest final net worth."""
     return _top_games(timed_games(players, matches), ["match_minutes"], "net_worth", size)
 
 
 def net_worth_per_minute(players: DataFrame, matches: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+    """The games with the most net worth per minute; a match of no length gives none."""
     details = ["match_minutes", "net_worth"]
     return _top_games(timed_games(players, matches), details, "net_worth_per_min", size)
 
 
 def damage_per_net_worth(players: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+    """The games with the most hero damage per 1,000 net worth."""
     details = ["hero_damage", "net_worth"]
     return _top_games(_damage_games(players), details, "hero_damage_per_1k_net_worth", size)
 
 
 def low_economy_impact(players: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+    """The games with the most hero damage, weighted by teamfight participation, per 1,000 net worth."""
     details = ["net_worth", "hero_damage", "teamfight_participation_pct"]
     return _top_games(_impact_games(players), details, "impact_score", size)
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType
 
 from replaylake.functions.display import team_label, utc_date, utc_time_label
 from replaylake.functions.json_text import evaluated_once, strict_json
+from replaylake.operators.lookup import lookup_table
 from replaylake.operators.ranking import first_per_group
 from replaylake.operators.series import with_predecessor
 from replaylake.schemas import LISTING_RECORD, TEXT
@@ -69,7 +70,7 @@ def _with_ingested(records: DataFrame, ingested: DataFrame) -> DataFrame:
 def discovery_status(matches: DataFrame, ingested: DataFrame) -> DataFrame:
     """:func:`listed_matches` as a schedule, oldest first, each marked ``INGESTED`` or ``PENDING``."""
     return (
-        _with_ingested(matches, ingested)
+        _with_ingested(matches, lookup_table(ingested))
         .orderBy(F.zeroifnull("start_time"), "league_id", "position")
         .select(
             "league_id",

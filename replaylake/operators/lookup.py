@@ -1,10 +1,22 @@
-"""Picking the rows for a list of ids out of a table that is too wide to read or shuffle in full."""
+"""Joining a large table to a list or summary whose size is measured first, never assumed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from replaylake.workspace import checkpoint
+
 MAX_LITERAL_IDS = 100
-MAX_BROADCAST_IDS = 5_000_000
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def lookup_table(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined to rows that may crowd on one key.
+
+    Spark splits a hot join key only if both sides come straight from a shuffle, which an aggregate on that key
+    does not. So the aggregate is stored first. It is then broadcast if it is short, and otherwise shuffled anew.
+    """
+    stored = checkpoint(summary)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
 def rows_with_ids(rows: DataFrame, wanted: DataFrame, column: str = "match_id") -> DataFrame:
@@ -17,5 +29,5 @@ def rows_with_ids(rows: DataFrame, wanted: DataFrame, column: str = "match_id")
     count, lowest, highest = ids.agg(F.count(column), F.min(column), F.max(column)).first()
     if count <= MAX_LITERAL_IDS:
         return rows.where(F.col(column).isin([one for (one,) in ids.dropna().collect()]))
-    ids = F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids.distinct()
+    ids = F.broadcast(ids) if count <= MAX_BROADCAST_ROWS else lookup_table(ids.distinct())
     return rows.where(F.col(column).between(lowest, highest)).join(ids, column, "left_semi")

@@ -4,7 +4,7 @@ The heatmaps are sorted into the leaves of a k-means tree, whose depth grows wit
 number. Each heatmap descends the tree along its few best branches and is compared exactly with the members
 of the leaves it reaches. Choosing among a node's centroids and among a leaf's members is the same
 operation, a matrix product over blocks of fixed size, of which only each row's best results are emitted.
-Nothing is broadcast, and no task's input grows with the table.
+No heatmap or centroid is broadcast, and no task's input grows with the table.
 """
 
 import math
@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.grid import GRID_SIZE, MapBounds, cell_number
+from replaylake.operators.lookup import lookup_table
 from replaylake.operators.ranking import best_first, top_per_group
 from replaylake.operators.samples import gameplay
 from replaylake.schemas import PLAYER
-from replaylake.sources.workspace import checkpoint
+from replaylake.workspace import checkpoint
 
 OTHER = ("other_match_id", "other_player_id")
 
@@ -63,17 +64,16 @@ def movement_vectors(samples: DataFrame, bounds: MapBounds) -> DataFrame:
 
 def similar_games(vectors: DataFrame, size: int = 5, effort: SearchEffort = SearchEffort()) -> DataFrame:
     """For each of the :func:`movement_vectors`, the most similar ones found in other matches, ranked."""
-    vectors = checkpoint(vectors)
+    vectors = checkpoint(vectors.withColumn("node", F.lit(_ROOT).cast("long")))
     members = checkpoint(_enough_of_each(vectors, size))
-    at_root = F.lit(_ROOT).cast("long")
-    probes, placed = vectors.withColumn("node", at_root), members.withColumn("node", at_root)
+    probes, placed = vectors, members
 
     depth = effort.depth(members.count())
     for levels_left in range(depth, 0, -1):
         children = _best_candidates(probes, _child_centroids(placed, levels_left, effort), effort.probes, effort)
         routes = checkpoint(children.select(*PLAYER, "rank", F.col("other_player_id").alias("node")))
-        probes = vectors.join(routes.drop("rank"), list(PLAYER))
-        placed = members.join(routes.where(F.col("rank") == 1).drop("rank"), list(PLAYER))
+        probes = vectors.drop("node").join(routes.drop("rank"), list(PLAYER))
+        placed = members.drop("node").join(routes.where(F.col("rank") == 1).drop("rank"), list(PLAYER))
 
     if depth:
         # A few spare members, offered to everyone, fill the list of a heatmap whose leaves hold too few.
@@ -113,8 +113,9 @@ def _child_centroids(placed: DataFrame, levels_left: int, effort: SearchEffort)
         )
 
     children = F.least(F.ceil(F.pow(F.count("*") / effort.leaf_size, 1 / levels_left)), F.lit(max_children))
+    sizes = placed.groupBy("node").agg(F.count("*").alias("size"), children.alias("children"))
     return (
-        placed.join(placed.groupBy("node").agg(F.count("*").alias("size"), children.alias("children")), "node")
+        placed.join(lookup_table(sizes), "node")
         .withColumn("draw", F.xxhash64("node", *PLAYER))
         .where(F.pmod("draw", "size") < _TRAINING_ROWS_PER_CHILD * F.col("children"))
         .groupBy("node")
@@ -138,12 +139,13 @@ def _best_candidates(probes: DataFrame, candidates: DataFrame, size: int, effort
             .withColumn(own, F.pmod(F.xxhash64(*PLAYER), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
+        # Both sides descend from the same tables, and a cogroup needs columns that it can tell apart.
         return blocks.toDF(*blocks.columns)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         return _search_block(left, right, size)
 
-    shards = shard_counts(probes, "probe_shard").join(shard_counts(candidates, "candidate_shard"), "node")
+    shards = lookup_table(shard_counts(probes, "probe_shard").join(shard_counts(candidates, "candidate_shard"), "node"))
     found = (
         in_blocks(probes, "probe_shard", "candidate_shard")
         .groupBy(*_BLOCK)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.numbers import sum_or_zero
+from replaylake.operators.lookup import lookup_table
 from replaylake.operators.series import Series, by_length
 
 PACE_METRICS = ("net_worth", "hero_damage", "tower_damage", "last_hits")
@@ -55,7 +56,7 @@ def unusual_performances(
 
     norms = paces.groupBy("hero_id").agg(*[norm(name).alias(f"usual_{name}") for name in PACE_METRICS])
     return (
-        paces.join(norms, "hero_id")
+        paces.join(lookup_table(norms), "hero_id")
         .select("match_id", "player_id", "hero_id", F.inline(F.array(*map(scored, PACE_METRICS))))
         .where(F.abs("z_score") > min_z_score)
     )

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from replaylake.functions.sides import has_two_teams
-from replaylake.operators.heroes import decided
-from replaylake.sources.workspace import Scratch, checkpoint
+from replaylake.operators.teams import decided
+from replaylake.workspace import Scratch, checkpoint
 
 HISTORY = 20
 
@@ -77,7 +77,7 @@ def team_strengths(
             F.sum("won").alias("wins"),
             *[F.array().cast("array<double>").alias(history) for history in ("points", "steps")],
         )
-        rating, step_products = F.lit(0.0), np.empty((0, 0))
+        teams, rating, step_products = scratch.keep(teams), F.lit(0.0), np.empty((0, 0))
         for _ in range(max_passes):
             ratings, totals = teams.select("team_id", rating.alias("rating")), Observation()
             advanced = spark.sql(_PASS, {"prior": prior_games}, records=records, ratings=ratings, teams=teams)

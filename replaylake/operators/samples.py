@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.numbers import sum_or_zero
+from replaylake.operators.lookup import lookup_table
 from replaylake.operators.ranking import top_per_group
 from replaylake.operators.series import Series
 from replaylake.schemas import PLAYER
@@ -99,7 +100,7 @@ def requested_samples(samples: DataFrame, requests: DataFrame) -> DataFrame:
     Deltas are taken once per player, however many requests ask for the same one.
     """
     measures = ("game_time_seconds", "x", "y", "net_worth")
-    questions = requests.select(*_REQUEST_KEY).distinct()
+    questions = lookup_table(requests.select(*_REQUEST_KEY).distinct())
     selected = gameplay(samples, "player_name", *measures).join(questions, _REQUEST_KEY, "left_semi")
     series = Series.checked(samples, [*_REQUEST_KEY, "player_id"], "sample_index")
     return (
@@ -113,4 +114,5 @@ def requested_samples(samples: DataFrame, requests: DataFrame) -> DataFrame:
 def unanswered_requests(samples: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests for which :func:`requested_samples` finds nothing."""
     sampled = samples.where(in_game()).select(*_REQUEST_KEY).distinct()
-    return requests.join(sampled, _REQUEST_KEY, "left_anti").select(*requests.columns)
+    misses = requests.select(*_REQUEST_KEY).distinct().join(sampled, _REQUEST_KEY, "left_anti")
+    return requests.join(lookup_table(misses), _REQUEST_KEY, "left_semi").select(*requests.columns)

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from replaylake.operators.lookup import lookup_table
 from replaylake.operators.ranking import top_per_group
-from replaylake.sources.workspace import checkpoint
 
 MAX_WINDOW_ROWS = 2**18
 
@@ -83,7 +83,7 @@ class Series:
             whole = Window.partitionBy(*self.keys)
             return rows.withColumns({name: total.over(whole) for name, total in aggregates.items()})
         totals = rows.groupBy(*self.keys).agg(*[total.alias(name) for name, total in aggregates.items()])
-        return rows.join(totals, list(self.keys))
+        return rows.join(lookup_table(totals), list(self.keys))
 
     def _running(self, rows: DataFrame, name: str, value: Column, aggregate, combine) -> DataFrame:
         so_far = (Window.unboundedPreceding, Window.currentRow)
@@ -137,10 +137,9 @@ def by_length(
     long_keys = lengths.where(F.col("count") > MAX_WINDOW_ROWS).select(*keys)
     if long_keys.isEmpty():
         return compute(rows, Series(keys, order))
-    flagged = checkpoint(rows.join(long_keys.withColumn("_long", F.lit(True)), list(keys), "left"))
-    is_long = F.col("_long").isNotNull()
-    short_part = compute(flagged.where(~is_long).drop("_long"), Series(keys, order))
-    long_part = compute(flagged.where(is_long).drop("_long"), Series(keys, order, MAX_WINDOW_ROWS))
+    long_keys = lookup_table(long_keys)
+    short_part = compute(rows.join(long_keys, list(keys), "left_anti"), Series(keys, order))
+    long_part = compute(rows.join(long_keys, list(keys), "left_semi"), Series(keys, order, MAX_WINDOW_ROWS))
     return short_part.unionByName(long_part)
 
 

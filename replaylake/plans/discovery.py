@@ -10,7 +10,7 @@ from replaylake.operators import listings, storage
 from replaylake.operators.documents import is_usable
 from replaylake.sources.reports import Report
 from replaylake.sources.tables import is_parquet_table, read_replay_files, read_silver, read_table
-from replaylake.sources.workspace import Scratch
+from replaylake.workspace import Scratch
 
 # The day that the daily jobs work on unless they are given another: the opening day of the playoffs.
 DEFAULT_DAY = date(2026, 8, 20)

@@ -18,7 +18,7 @@ from replaylake.plans.publishing import ROW_COUNTS, publish_latest, with_content
 from replaylake.sources.lake import Lake
 from replaylake.sources.staging import stage_replays
 from replaylake.sources.tables import MatchIds, id_table, read_replay_files, read_table
-from replaylake.sources.workspace import Scratch
+from replaylake.workspace import Scratch
 
 FAILURES = ("no_url", "no_replay", "bad_replay", "unparsed", "rejected")
 

@@ -8,6 +8,7 @@ from replaylake.operators.lookup import rows_with_ids
 from replaylake.operators.parses import latest_parses
 from replaylake.sources.reports import Report
 from replaylake.sources.tables import id_table, read_table
+from replaylake.workspace import Scratch
 
 
 def _requests(spark: SparkSession, data_dir: str, match_id: int | None, player_name: str | None) -> DataFrame:
@@ -34,8 +35,10 @@ def player_inspection_report(
     requests = _requests(spark, data_dir, match_id, player_name)
     parses = read_table(spark, data_dir, "parsed_matches", match_id)
     report = Report(spark, "player_inspection_report", output_dir)
-    summaries = latest_parses(parses, *inspection.SUMMARY_FIELDS)
-    answers = report.write("answers", inspection.find_players(requests, summaries))
+    with Scratch(spark) as scratch:
+        # Joined to a written table, the many requests for one popular match can be split over tasks.
+        rosters = latest_parses(parses, *inspection.SUMMARY_FIELDS).select("requested_match_id", "match_id", "players")
+        answers = report.write("answers", inspection.find_players(requests, scratch.keep(rosters)))
 
     found = answers.select(*inspection.ENTRY).dropna().distinct()
     inspected = rows_with_ids(parses, answers.where(F.isnotnull("roster_index")), "requested_match_id")

@@ -14,7 +14,7 @@ from replaylake.session import run_together
 from replaylake.sources.lake import Lake
 from replaylake.sources.silver import Silver
 from replaylake.sources.tables import SILVER_VIEWS, MatchIds, read_silver, read_table
-from replaylake.sources.workspace import Scratch
+from replaylake.workspace import Scratch
 
 ROW_COUNTS = ["match_rows", "player_rows", "sample_rows"]
 

@@ -75,11 +75,11 @@ def heatmap_report(
     """
     bounds, rows = read_map_bounds(spark, data_dir), read_samples(spark, data_dir, match_id, player_name)
     report = Report(spark, "heatmap_report", output_dir)
-    exposure = report.write("cell_exposure", heatmaps.cell_exposure(rows, bounds))
+    base = report.write_all(cell_exposure=heatmaps.cell_exposure(rows, bounds), players=heatmaps.player_names(rows))
     written = report.write_all(
-        grids=heatmaps.player_grids(exposure, heatmaps.player_names(rows)),
-        summary=heatmaps.spatial_summary(exposure),
-        top_efficiency_cells=heatmaps.top_efficiency_cells(exposure),
+        grids=heatmaps.player_grids(base["cell_exposure"], base["players"]),
+        summary=heatmaps.spatial_summary(base["cell_exposure"]),
+        top_efficiency_cells=heatmaps.top_efficiency_cells(base["cell_exposure"]),
     )
     if unbalanced := heatmaps.unbalanced_grids(written["grids"], written["summary"]).count():
         raise RuntimeError(f"the grids of {unbalanced} players do not add up to their samples")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replaylake.operators import documents, heroes, ratings
+from replaylake.operators import documents, heroes, ratings, teams
 from replaylake.operators.parses import latest_parses, roster_entries
 from replaylake.sources.reports import Report
 from replaylake.sources.tables import read_results, read_table
@@ -10,7 +10,7 @@ from replaylake.sources.tables import read_results, read_table
 
 def side_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the radiant side wins more than half of its games, per league and overall."""
-    return heroes.side_advantage(read_table(spark, data_dir, "silver_match"))
+    return teams.side_advantage(read_table(spark, data_dir, "silver_match"))
 
 
 def hero_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def hero_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_hero_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five heroes each team plays most, and its win rate with and without them."""
-    return heroes.team_hero_reliance(*read_results(spark, data_dir))
+    return teams.team_hero_reliance(*read_results(spark, data_dir))
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +56,9 @@ def rematch_responses(spark: SparkSession, data_dir: str, output_dir: str | None
     """Count how often a beaten team bans, takes or ignores each winning hero when the two teams next meet."""
     entries = documents.draft_entries(read_table(spark, data_dir, "match_documents"))
     drafts = Report(spark, "rematch_responses", output_dir).write("drafts", entries)
-    return heroes.rematch_responses(drafts, read_table(spark, data_dir, "silver_match"))
+    return teams.rematch_responses(drafts, read_table(spark, data_dir, "silver_match"))
 
 
 def ward_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the side that places more observer or sentry wards wins, in bands of five wards."""
-    return heroes.ward_advantage(*read_results(spark, data_dir))
+    return teams.ward_advantage(*read_results(spark, data_dir))

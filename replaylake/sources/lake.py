@@ -8,7 +8,7 @@ from replaylake.sources.archive import DocumentArchive
 from replaylake.sources.keyed_table import KeyedTable
 from replaylake.sources.reports import Report
 from replaylake.sources.silver import Silver
-from replaylake.sources.workspace import new_folder
+from replaylake.workspace import new_folder
 
 REJECTED_PARSE = record(
     requested_match_id=LONG,

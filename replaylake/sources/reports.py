@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.session import run_together
-from replaylake.sources.workspace import new_folder
+from replaylake.workspace import new_folder
 
 
 class Report:

@@ -10,7 +10,7 @@ from replaylake.session import run_together
 from replaylake.sources import folders
 from replaylake.sources.keyed_table import KeyedTable
 from replaylake.sources.tables import read_silver, table_path
-from replaylake.sources.workspace import Scratch
+from replaylake.workspace import Scratch
 
 # Each Silver table with the order of one match's rows inside a file.
 ROW_ORDER = {

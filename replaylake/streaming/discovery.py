@@ -7,8 +7,8 @@ from replaylake.operators import listings
 from replaylake.schemas import LEAGUE_RESPONSES, LONG, record
 from replaylake.session import run_together
 from replaylake.sources.lake import Lake
-from replaylake.sources.workspace import Scratch
 from replaylake.streaming.runner import Pace, fold_into, read_stream, run_stream
+from replaylake.workspace import Scratch
 
 REGISTER = record(
     match_id=LONG,

@@ -10,8 +10,8 @@ from replaylake.plans.publishing import accepted, record_quality, with_contents
 from replaylake.schemas import LONG, STORED_PARSES, record
 from replaylake.session import run_together
 from replaylake.sources.lake import Lake
-from replaylake.sources.workspace import Scratch
 from replaylake.streaming.runner import Pace, read_stream, run_stream
+from replaylake.workspace import Scratch
 
 PUBLISHED_PARSES = record(match_id=LONG, stored_parse_id=LONG)
 

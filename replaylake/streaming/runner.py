@@ -15,7 +15,7 @@ from replaylake.schemas import TABLES
 from replaylake.sources.keyed_table import KeyedTable
 from replaylake.sources.lake import Lake
 from replaylake.sources.tables import table_path
-from replaylake.sources.workspace import Scratch
+from replaylake.workspace import Scratch
 
 BatchHandler = Callable[[DataFrame, int, Scratch], None]
 

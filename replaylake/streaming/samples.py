@@ -10,8 +10,8 @@ from replaylake.operators.samples import gameplay
 from replaylake.schemas import DOUBLE, INT, LONG, PLAYER, PLAYER_TIMESERIES, fields_of, record
 from replaylake.sources.lake import Lake
 from replaylake.sources.tables import read_map_bounds
-from replaylake.sources.workspace import Scratch
 from replaylake.streaming.runner import Pace, fold_into, read_stream, run_stream
+from replaylake.workspace import Scratch
 
 _STATE = ("net_worth", "xp", "x", "y")
 _TRACK = ("game_time_seconds", "net_worth", "x", "y")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.operators.leaderboards import CAREER, careers
 from replaylake.sources.lake import Lake
-from replaylake.sources.workspace import Scratch
 from replaylake.streaming.runner import Pace, read_stream, run_stream
+from replaylake.workspace import Scratch
 
 TOTALS_BLOCKS = 8
 

@@ -60,6 +60,7 @@ def test_unused_nested_columns_are_not_read(spark, odd_dir, plan_of, job, unread
         economy.teamfight_economy,
         players.dataset_summary,
         spatial.player_proximity,
+        spatial.similar_movement_search,
         strategy.draft_patterns,
         strategy.hero_matchups,
     ],
@@ -93,8 +94,19 @@ def test_a_lookup_of_any_size_reaches_the_scan(
     spark, odd_dir, odd_rows, plan_of, monkeypatch, literal_ids, broadcast_ids, pushed
 ):
     monkeypatch.setattr(lookup, "MAX_LITERAL_IDS", literal_ids)
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_IDS", broadcast_ids)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_ids)
     wanted = spark.sql("SELECT explode(array(3L, 7L, 7L, NULL)) AS parse_id")
     found = lookup.rows_with_ids(read_table(spark, odd_dir, "parsed_matches"), wanted, "parse_id").select("parse_id")
     assert pushed in plan_of(found)
     assert_rows(found, [(row["parse_id"],) for row in odd_rows["parsed_matches"] if row["parse_id"] in (3, 7)])
+
+
+def test_a_hot_key_is_split_when_its_summary_is_too_long_to_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(0, 20_000, numPartitions=4).selectExpr("id", "if(id % 20 = 0, id, 0) AS key")
+    joined = rows.join(lookup.lookup_table(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 20_000 and "skew=true" in plan_of(joined)
