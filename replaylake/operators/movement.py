@@ -38,8 +38,8 @@ def movement_profile(samples: DataFrame, jump_speed: float = 1000.0) -> DataFram
 def player_proximity(samples: DataFrame, near_distance: float = 1200.0) -> DataFrame:
     """On how many ticks each player was near an ally, near an enemy or alone.
 
-    Repeated ticks are dropped first, which leaves one row per seat in a moment. A sweep along the x axis
-    then finds everyone's nearest ally and enemy, so no pairs of samples are ever produced.
+    Repeated ticks are dropped first, which leaves one row per seat in a moment, and validation admits ten seats.
+    A sweep along the x axis then finds everyone's nearest ally and enemy, so no pairs of samples are produced.
     """
 
     def measure(moments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

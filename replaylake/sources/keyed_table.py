@@ -23,6 +23,17 @@ MAX_BLOCKS = 2**16
 _MAX_NAMED_BLOCKS = 1000
 
 
+def read_committed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan a table without changing it. Blocks whose swap has not finished are read from where they wait."""
+    rows, redo = spark.read.schema(schema).parquet(path), f"{path}/{REDO_FOLDER}"
+    if not folders.is_ready(spark, redo):
+        return rows
+    waiting = spark.read.schema(schema).parquet(redo)
+    if BLOCK not in rows.columns:
+        return waiting
+    return rows.join(F.broadcast(waiting.select(BLOCK).distinct()), BLOCK, "left_anti").unionByName(waiting)
+
+
 def in_blocks_of(rows: DataFrame, ids: Iterable[int]) -> DataFrame:
     """If a scan is of a table in blocks of ids, skip all folders but those of the given ids."""
     if BLOCK not in rows.columns:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from replaylake.functions.grid import MapBounds
 from replaylake.schemas import TABLES
 from replaylake.sources import folders, loose_files
-from replaylake.sources.keyed_table import in_blocks_of
+from replaylake.sources.keyed_table import in_blocks_of, read_committed
 
 # Names under which the Silver tables are exposed to ad-hoc SQL.
 SILVER_VIEWS = {
@@ -50,7 +50,7 @@ def read_table(
     """
     schema = schema or TABLES[name]
     if path := folders.current_location(spark, table_path(data_dir, name)):
-        rows = spark.read.schema(schema).parquet(path)
+        rows = read_committed(spark, path, schema)
         if name in loose_files.ANSWER_TABLES and loose_files.available(spark, data_dir, name):
             rows = rows.unionByName(loose_files.read(spark, data_dir, name))
     elif loose_files.available(spark, data_dir, name):

@@ -5,7 +5,7 @@ import pytest
 
 from replaylake.schemas import LONG, TEXT, record
 from replaylake.sources import folders
-from replaylake.sources.keyed_table import KeyedTable
+from replaylake.sources.keyed_table import KeyedTable, read_committed
 from tests.compare import assert_rows
 from tests.made_up import data_files
 from tests.stops import stopped_at
@@ -44,12 +44,14 @@ def test_new_keys_rewrite_no_file(table, rows):
 def test_a_block_lost_in_the_middle_of_a_swap_is_restored(spark, table, rows, tmp_path):
     with stopped_at(folders, "mark_ready", after=True):
         table.replace(rows((1, "new")))
+    committed = [(1, "new"), (2, "neighbour"), (FAR, "far")]
+    assert_rows(read_committed(spark, table.path, SCHEMA).select(*SCHEMA.names), committed)
     Path(table.path, "block=0").rename(tmp_path / "swapped out")
+    assert_rows(read_committed(spark, table.path, SCHEMA).select(*SCHEMA.names), committed)
 
     reopened = KeyedTable(spark, table.path, SCHEMA, ["id"])
     reopened.append(rows((5, "later")))
-    expected = [(1, "new"), (2, "neighbour"), (5, "later"), (FAR, "far")]
-    assert_rows(KeyedTable(spark, table.path, SCHEMA, ["id"]).read(), expected)
+    assert_rows(KeyedTable(spark, table.path, SCHEMA, ["id"]).read(), [*committed, (5, "later")])
 
 
 def test_task_output_of_a_killed_write_is_never_committed(table, rows):

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 from collections import namedtuple
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ from urllib.error import HTTPError
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 
 from replaylake.plans import landing
 from replaylake.sources import remote
@@ -87,6 +89,23 @@ def test_any_object_tree_becomes_a_record_and_a_bad_one_only_fails_its_own_file(
     assert (stored.players[0].item_uses, stored.roshans, stored.leagueid) == ({"ward": 2}, ["{'tick': 9}"], None)
 
 
+def test_a_worker_that_dies_loses_and_doubles_no_parse(spark, tmp_path):
+    def read_replay(path: str):
+        if path.endswith("/7.dem") and TaskContext.get().attemptNumber() == 0:
+            Path(tmp_path, "died").touch()
+            os._exit(1)
+        return {"match_id": int(Path(path).stem)}
+
+    (tmp_path / "staging/replays").mkdir(parents=True)
+    for match_id in range(100):
+        (tmp_path / f"staging/replays/{match_id}.dem").write_bytes(b"replay")
+    landing.parse_staged_replays(spark, str(tmp_path), read_replay)
+
+    parses = read_table(spark, str(tmp_path), "parsed_matches").select("parse_id", "match_id").collect()
+    assert (tmp_path / "died").exists() and len({row.parse_id for row in parses}) == 100
+    assert sorted(row.match_id for row in parses) == list(range(100))
+
+
 @pytest.mark.parametrize(
     "statuses, succeeds, unused", [([429, 503, 200], True, 0), ([404, 200], False, 1), ([500] * 4, False, 1)]
 )
