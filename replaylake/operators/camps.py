@@ -34,47 +34,50 @@ def _tile(column: Column, row: Column) -> Column:
     return row * _TILES.count + column
 
 
-def _zones_by_tile(zones: DataFrame) -> DataFrame:
-    """For each map tile that any zone reaches, the list of those zones: at most 128 by 128 rows."""
+def _tile_index(zones: DataFrame) -> DataFrame:
+    """One row per ``zone`` and map ``tile`` that it reaches. The map fixes its size, so it can be broadcast."""
 
     def reach(axis: str) -> Column:
         center, radius = F.col(f"center_{axis}"), F.col(f"radius_{axis}") + _RIM_MARGIN
         return F.explode(_TILES.covering(center - radius, center + radius))
 
     return (
-        zones.where((F.col("radius_x") > 0) & (F.col("radius_y") > 0))
+        zones.dropna(subset=["center_x", "center_y"])
+        .where((F.col("radius_x") > 0) & (F.col("radius_y") > 0))
         .withColumn("column", reach("x"))
         .withColumn("row", reach("y"))
-        .groupBy(_tile(F.col("column"), F.col("row")).alias("tile"))
-        .agg(F.collect_list(F.struct(*zones.columns)).alias("zones"))
+        .select(_tile(F.col("column"), F.col("row")).alias("tile"), F.struct(*zones.columns).alias("zone"))
     )
 
 
-def with_camps(points: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the ``camp_id`` and ``camp_type`` of the zone that holds ``x`` and ``y``, keeping every row.
+def _offsets(zone: str) -> tuple[Column, Column]:
+    return F.col("x") - F.col(f"{zone}.center_x"), F.col("y") - F.col(f"{zone}.center_y")
 
-    The rim is inside. Where zones overlap, the nearest centre wins and then the catalog's order. Points
-    look up their tile in a small index and are tested only against the few zones listed there.
-    """
 
-    def offsets(zone: Column) -> tuple[Column, Column]:
-        return F.col("x") - zone["center_x"], F.col("y") - zone["center_y"]
+def _holds(zone: str) -> Column:
+    dx, dy = _offsets(zone)
+    across, up = F.try_divide(dx, f"{zone}.radius_x"), F.try_divide(dy, f"{zone}.radius_y")
+    return across * across + up * up <= 1
+
 
-    def holds(zone: Column) -> Column:
-        dx, dy = offsets(zone)
-        across, up = dx / zone["radius_x"], dy / zone["radius_y"]
-        return across * across + up * up <= 1
+def _claim(zone: str) -> Column:
+    dx, dy = _offsets(zone)
+    return F.struct(F.sqrt(dx * dx + dy * dy).alias("distance"), f"{zone}.camp_order")
 
-    def claim(zone: Column) -> Column:
-        dx, dy = offsets(zone)
-        fields = [zone[name].alias(name) for name in ("camp_order", *CAMP)]
-        return F.struct(F.sqrt(dx * dx + dy * dy).alias("distance"), *fields)
 
-    index = F.broadcast(_zones_by_tile(zones))
+def with_camps(points: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the ``camp_id`` and ``camp_type`` of the zone that holds ``x`` and ``y``, keeping every row once.
+
+    The rim is inside. Where zones overlap, the nearest centre wins and then the catalog's order. One join on the
+    point's tile finds the zones that hold it, and a second drops each that a rival beats. Neither shuffles.
+    """
+    index = F.broadcast(_tile_index(zones))
+    holding = (F.col("tile") == _tile(_TILES.of("x"), _TILES.of("y"))) & _holds("zone")
+    beaten = (F.col("rival_tile") == F.col("tile")) & _holds("rival") & (_claim("rival") < _claim("zone"))
     return (
-        points.join(index, _tile(_TILES.of("x"), _TILES.of("y")) == F.col("tile"), "left")
-        .withColumn("winner", F.array_min(F.transform(F.filter("zones", holds), claim)))
-        .select(*points.columns, "winner.camp_id", "winner.camp_type")
+        points.join(index, holding, "left")
+        .join(index.toDF("rival_tile", "rival"), beaten, "left_anti")
+        .select(*points.columns, "zone.camp_id", "zone.camp_type")
     )
 
 

@@ -86,11 +86,11 @@ def farming_regions(samples: DataFrame, bounds: MapBounds, grid_size: int = 40)
         return cells.assign(cell=cells["cell"].map(_least_connected_cell(cells["cell"].tolist(), grid_size)))
 
     hero = Window.partitionBy("hero_id")
+    located = samples.withColumns(bounds.floor_cell(grid_size)).withColumn("cell", cell_number(grid_size))
     rich = (
-        with_deltas(samples, "hero_id", "x", "y")
-        .where(bounds.contains() & (F.col("gain") > 0))
-        .withColumns(bounds.floor_cell(grid_size))
-        .groupBy("hero_id", cell_number(grid_size).alias("cell"))
+        with_deltas(located, "hero_id", "cell")
+        .where(F.col("cell").isNotNull() & (F.col("gain") > 0))
+        .groupBy("hero_id", "cell")
         .agg(F.sum("gain").alias("nw_growth"))
         .withColumns({"hero_growth": F.sum("nw_growth").over(hero), "hero_cells": F.count("*").over(hero)})
         .where(F.col("nw_growth").cast("decimal(20)") * F.col("hero_cells") >= F.col("hero_growth"))
