@@ -1,10 +1,12 @@
 """Strict JSON decoding: a text is either exactly one well-formed value of the wanted shape, or null."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
-from replaylake.schemas import FLAG, TEXT, record
+from replaylake.schemas import TEXT, record
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -18,16 +20,26 @@ def strict_json(text: Column | str, shape: DataType) -> Column:
 
     On its own ``from_json`` rescues the start of a damaged text, ignores what follows the first value
     and takes an object for a one-element array. Inside an envelope each of these is a syntax or type
-    error, so one pass both validates and decodes.
+    error, so one pass both validates and decodes. The text stands between two keys that are made of its own
+    hash, which it cannot contain. A text that breaks out of the envelope parts those keys or comes between them.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    decoded = F.from_json(envelope, record(values=ArrayType(shape), closed=FLAG, damage=TEXT), _STRICT)
+    layout = record(values=MapType(TEXT, ArrayType(shape)), damage=TEXT)
+
+    def decode(seal: Column) -> Column:
+        def only_value(opened: Column) -> Column:
+            sealed = F.map_keys(opened["values"]) == F.array(seal, F.concat(seal, F.lit(".")))
+            values = F.get(F.map_values(opened["values"]), 0)
+            return F.when(sealed & opened["damage"].isNull() & (F.array_size(values) == 1), F.get(values, 0))
+
+        envelope = F.concat(F.lit('{"values":{"'), seal, F.lit('":['), text, F.lit('],"'), seal, F.lit('.":[]}}'))
+        return _with_value(F.from_json(envelope, layout, _STRICT), only_value)
+
+    return _with_value(F.md5(text), decode)
 
-    def only_value(opened: Column) -> Column:
-        whole = opened["closed"] & opened["damage"].isNull() & (F.array_size(opened["values"]) == 1)
-        return F.when(whole, F.get(opened["values"], 0))
 
-    return F.get(F.transform(F.array(decoded), only_value), 0)
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once for an expression that uses it several times."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def evaluated_once(value: Column) -> Column:

@@ -10,6 +10,9 @@ import zstandard
 MAGIC_BYTES = {"bzip2": b"BZh", "zstd": b"\x28\xb5\x2f\xfd"}
 HEAD_BYTES = max(map(len, MAGIC_BYTES.values()))
 
+# A bzip2 stream begins with its magic bytes and a block size from 1 to 9.
+_BZIP2_HEADERS = [MAGIC_BYTES["bzip2"] + b"%d" % size for size in range(1, 10)]
+
 CHUNK_BYTES = 1 << 20
 
 # The zstd decoder cannot limit its output and one byte may expand to 32 KiB, so it is fed in small bites.
@@ -31,9 +34,8 @@ def decompressed_chunks(source: BinaryIO, codec: str) -> Iterator[bytes]:
 
 def _bzip2_chunks(source: BinaryIO) -> Iterator[bytes]:
     """Bytes after the last stream that do not begin another one are padding, as for the bzip2 tool."""
-    magic = MAGIC_BYTES["bzip2"]
     pending = source.read(CHUNK_BYTES)
-    while pending and magic.startswith(pending[: len(magic)]):
+    while pending:
         stream = bz2.BZ2Decompressor()
         while not stream.eof:
             if stream.needs_input and not pending and not (pending := source.read(CHUNK_BYTES)):
@@ -43,7 +45,9 @@ def _bzip2_chunks(source: BinaryIO) -> Iterator[bytes]:
             except OSError as error:
                 raise DamagedStream(f"bzip2: {error}") from error
             yield chunk
-        pending = stream.unused_data + source.read(len(magic))
+        pending = stream.unused_data + source.read(HEAD_BYTES)
+        if not any(header.startswith(pending[:HEAD_BYTES]) for header in _BZIP2_HEADERS):
+            return
 
 
 def _zstd_chunks(source: BinaryIO) -> Iterator[bytes]:

@@ -1,6 +1,9 @@
+import json
 import math
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -11,6 +14,7 @@ from replaylake.functions.json_text import strict_json
 from replaylake.functions.numbers import rounded, rounded_half_even
 from replaylake.functions.slots import Slots
 from replaylake.schemas import LONG, record
+from tests.compare import assert_rows
 
 
 def evaluate(spark, expression, values: list, kind: str) -> list:
@@ -47,6 +51,24 @@ def test_only_one_whole_json_value_of_the_right_shape_is_decoded(spark):
     assert results == [[1, None], []] + [None] * (len(damaged) + len(other_shapes))
 
 
+def test_text_that_breaks_out_of_a_value_is_judged_as_a_json_parser_does(spark):
+    # Deliberately damaged texts, made up for the test.
+    values = ['{"a":1}', '[{"a":1}]', "[]", '{"b":[{}]}']
+    escapes = ['],"x":[1', '],"closed":true} junk', ']],"x":[1', '],"x":[]}}', ']},"values":{"x":[', '],"x":[']
+    scraps = [*escapes, *values, *' \n,:"\\[]{}1']
+    texts = ["".join(parts) for size in range(4) for parts in product(values, *[scraps] * size)]
+
+    def parsed(text: str):
+        try:
+            return json.loads(text)
+        except ValueError:
+            return None
+
+    verdicts = [strict_json("x", shape).isNotNull() for shape in (record(a=LONG), ArrayType(record(a=LONG)))]
+    found = spark.createDataFrame(pa.table({"x": texts})).select("x", *verdicts)
+    assert_rows(found, [(text, isinstance(parsed(text), dict), isinstance(parsed(text), list)) for text in texts])
+
+
 def test_times_are_utc_and_unknown_when_they_cannot_be_dates(spark):
     labels = evaluate(spark, display.utc_time_label("x"), [1_772_937_000, -1, 0, None, 2**62], "long")
     assert labels == ["2026-03-08 02:30 UTC", "1969-12-31 23:59 UTC", "Unknown", "Unknown", "Unknown"]

@@ -40,6 +40,8 @@ DOWNLOADS = {
     10: (flipped(ZSTD), "zstd", "corrupt", None),
     11: (bz2.compress(b""), "bzip2", "empty_output", None),
     12: (b"\x1f\x8b", None, "unknown_format", None),
+    21: (BZIP2 + b"BZhello", "bzip2", "staged", BODY),
+    22: (b"BZhello", "bzip2", "corrupt", None),
 }
 
 
