@@ -28,6 +28,7 @@ def parse_replays(replays: DataFrame, parser: Parser, tasks_per_core: int = 4) -
     The parser gets a plain path for a file on a mounted file system, else the URI. What it returns may hold
     its fields as attributes, dictionary keys or tuple elements; absent ones are null. Parsing takes minutes
     per file, so the files are dealt out to many small tasks and every record is passed on at once.
+    A failure of storage or memory says nothing about the replay, so it fails the task and Spark tries again.
     """
     record_type = to_arrow_type(REPLAY_RECORD)
 
@@ -37,6 +38,8 @@ def parse_replays(replays: DataFrame, parser: Parser, tasks_per_core: int = 4) -
             match = _conform(read_match(resolve(uri)[1] if uri.startswith("file:") else uri), REPLAY_RECORD)
             pa.scalar(match, record_type)
             return {"requested_match_id": match_id, **match}
+        except (OSError, MemoryError):
+            raise
         except Exception as error:
             return {"requested_match_id": match_id, "error": f"{type(error).__name__}: {error}"}
 

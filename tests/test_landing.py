@@ -89,6 +89,18 @@ def test_any_object_tree_becomes_a_record_and_a_bad_one_only_fails_its_own_file(
     assert (stored.players[0].item_uses, stored.roshans, stored.leagueid) == ({"ward": 2}, ["{'tick': 9}"], None)
 
 
+def test_a_passing_storage_error_is_retried_and_not_blamed_on_the_replay(spark, tmp_path):
+    def read_replay(path: str):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test")
+        return {"match_id": 1}
+
+    (tmp_path / "staging/replays").mkdir(parents=True)
+    (tmp_path / "staging/replays/1.dem").write_bytes(b"replay")
+    results = landing.parse_staged_replays(spark, str(tmp_path), read_replay)
+    assert_rows(results.select("match_id", "error"), [(1, None)])
+
+
 def test_a_worker_that_dies_loses_and_doubles_no_parse(spark, tmp_path):
     def read_replay(path: str):
         if path.endswith("/7.dem") and TaskContext.get().attemptNumber() == 0:
