@@ -8,11 +8,13 @@ No heatmap or centroid is broadcast, and no task's input grows with the table.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from replaylake.functions.grid import GRID_SIZE, MapBounds, cell_number
@@ -26,61 +28,63 @@ OTHER = ("other_match_id", "other_player_id")
 
 _VECTOR = ("cells", "weights")
 _BLOCK = ("node", "probe_shard", "candidate_shard")
-_ROOT, _SPARES = 0, -1
 _DIMENSIONS = GRID_SIZE**2
 _STRIP_ROWS = 256
-_TRAINING_ROWS_PER_CHILD = 32
-_TRAINING_PASSES = 8
 
 
 @dataclass(frozen=True)
 class SearchEffort:
     """A heatmap is compared with about ``probes * leaf_size`` others; more of either finds closer ones."""
 
-    leaf_size: int = 1024
-    probes: int = 8
-    max_children: int = 1024
+    leaf_size: int = 256
+    probes: int = 12
+    max_children: int = 1000
+    training_passes: int = 3
     block_rows: int = 16_384
 
     def depth(self, members: int) -> int:
-        """The tree's levels. None are needed while the probes would reach every leaf anyway."""
-        leaves = members / self.leaf_size
-        return 0 if leaves <= self.probes else math.ceil(math.log(leaves, self.max_children))
+        """The tree's levels below its root, of which there is always one."""
+        return math.ceil(math.log(max(members / self.leaf_size, 2), self.max_children))
 
 
 def movement_vectors(samples: DataFrame, bounds: MapBounds) -> DataFrame:
     """Each player's heatmap as a sparse vector: the visited ``cells`` and their sample counts as ``weights``."""
-    visits = F.sort_array(F.collect_list(F.struct("cell", "weight")))
-    return (
-        gameplay(samples, "x", "y")
-        .where(bounds.contains())
-        .withColumns(bounds.histogram_cell())
-        .groupBy(*PLAYER, cell_number().cast("byte").alias("cell"))
-        .agg(F.count("*").cast("double").alias("weight"))
-        .groupBy(*PLAYER)
-        .agg(visits["cell"].alias("cells"), visits["weight"].alias("weights"))
-    )
+    located = gameplay(samples, "x", "y").where(bounds.contains()).withColumns(bounds.histogram_cell())
+    return _as_vectors(located.withColumn("cell", cell_number().cast("byte")), PLAYER, F.count("*").cast("double"))
 
 
-def similar_games(vectors: DataFrame, size: int = 5, effort: SearchEffort = SearchEffort()) -> DataFrame:
-    """For each of the :func:`movement_vectors`, the most similar ones found in other matches, ranked."""
-    vectors = checkpoint(vectors.withColumn("node", F.lit(_ROOT).cast("long")))
-    members = checkpoint(_enough_of_each(vectors, size))
-    probes, placed = vectors, members
+def _as_vectors(rows: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct("cell", "weight")))
+    by_cell = rows.groupBy(*keys, "cell").agg(weight.alias("weight"))
+    return by_cell.groupBy(*keys).agg(entries["cell"].alias("cells"), entries["weight"].alias("weights"))
 
-    depth = effort.depth(members.count())
-    for levels_left in range(depth, 0, -1):
-        children = _best_candidates(probes, _child_centroids(placed, levels_left, effort), effort.probes, effort)
-        routes = checkpoint(children.select(*PLAYER, "rank", F.col("other_player_id").alias("node")))
-        probes = vectors.drop("node").join(routes.drop("rank"), list(PLAYER))
-        placed = members.drop("node").join(routes.where(F.col("rank") == 1).drop("rank"), list(PLAYER))
 
-    if depth:
-        # A few spare members, offered to everyone, fill the list of a heatmap whose leaves hold too few.
-        spares = top_per_group(members, ["match_id"], PLAYER, size).orderBy(*PLAYER).limit(2 * size)
-        probes = probes.unionByName(vectors.withColumn("node", F.lit(_SPARES)))
-        placed = placed.unionByName(spares.drop("rank").withColumn("node", F.lit(_SPARES)))
-    return _best_candidates(probes, placed, size, effort).select(*PLAYER, "rank", *OTHER, "similarity")
+def similar_games(vectors: DataFrame, size: int = 5, effort: SearchEffort = SearchEffort()) -> DataFrame:
+    """For each of the :func:`movement_vectors`, the most similar ones found in other matches, ranked."""
+    vectors = checkpoint(vectors.withColumn("node", F.lit(0).cast("long")))
+    placed, levels = checkpoint(_enough_of_each(vectors, size)), []
+    for levels_left in range(effort.depth(placed.count()), 0, -1):
+        levels.append(_child_centroids(placed, levels_left, effort))
+        placed = _descend(placed, levels[-1:], 1, effort)
+
+    # Whoever finds too few in the nearest leaves looks again in more of them, up to all.
+    lists, seekers, probes, leaves = [], vectors, effort.probes, levels[-1].count()
+    while True:
+        found = checkpoint(_best_candidates(_descend(seekers, levels, probes, effort), placed, size, effort))
+        satisfied = found.where(F.col("rank") == size).select(*PLAYER)
+        if probes >= leaves or (seekers := checkpoint(seekers.join(satisfied, list(PLAYER), "left_anti"))).isEmpty():
+            return reduce(DataFrame.unionByName, lists, found).select(*PLAYER, "rank", *OTHER, "similarity")
+        lists.append(found.join(satisfied, list(PLAYER), "left_semi"))
+        probes *= 8
+
+
+def _descend(vectors: DataFrame, levels: list[DataFrame], branches: int, effort: SearchEffort) -> DataFrame:
+    """The vectors at each of the best nodes that they reach through the given levels of centroids."""
+    reached = vectors
+    for centroids in levels:
+        routes = _best_candidates(reached, centroids, branches, effort).selectExpr(*PLAYER, "other_player_id AS node")
+        reached = checkpoint(vectors.drop("node").join(routes, list(PLAYER)))
+    return reached
 
 
 def _enough_of_each(vectors: DataFrame, size: int) -> DataFrame:
@@ -95,65 +99,54 @@ def _enough_of_each(vectors: DataFrame, size: int) -> DataFrame:
 def _child_centroids(placed: DataFrame, levels_left: int, effort: SearchEffort) -> DataFrame:
     """Each node's children as candidates: no match, the child's node as ``player_id``, and its centroid.
 
-    A node's centroids are trained on a few dozen of its members per child; all members are then routed.
+    Random members seed the centroids. Each pass of k-means then adds up all members, block by block.
     """
-    max_children = effort.max_children
-
-    def split(sample: pa.Table) -> pa.Table:
-        node = sample["node"][0].as_py()
-        centroids = _spherical_k_means(_unit_rows(sample.sort_by("draw")), sample["children"][0].as_py())
-        return pa.table(
-            {
-                "node": [node] * len(centroids),
-                "match_id": pa.nulls(len(centroids), pa.int64()),
-                "player_id": node * max_children + np.arange(len(centroids)),
-                "cells": [np.arange(_DIMENSIONS, dtype=np.int8)] * len(centroids),
-                "weights": list(centroids),
-            }
+    children = F.least(F.ceil(F.pow(F.col("rows") / effort.leaf_size, 1 / levels_left)), F.lit(effort.max_children))
+    sizes = placed.groupBy("node").agg(F.count("*").alias("rows"))
+    shards = {"probe_shard": F.ceil(F.col("rows") / effort.block_rows), "candidate_shard": F.lit(1).cast("long")}
+    sizes = lookup_table(sizes.withColumns(shards))
+    seeds = top_per_group(placed, ["node"], [F.xxhash64("node", *PLAYER)], effort.max_children).join(sizes, "node")
+    child = (F.col("node") * effort.max_children + F.col("rank") - 1).alias("player_id")
+    centroids = seeds.where(F.col("rank") <= children).select("node", child, *_VECTOR)
+    for _ in range(effort.training_passes):
+        blocks = _in_blocks(placed, centroids, sizes)
+        sums = blocks.applyInArrow(_sum_by_nearest, "node long, player_id long, cell byte, weight double")
+        centroids = _as_vectors(sums, ("node", "player_id"), F.sum("weight"))
+    return checkpoint(centroids.withColumn("match_id", F.lit(None).cast("long")))
+
+
+def _in_blocks(probes: DataFrame, candidates: DataFrame, shards: DataFrame) -> PandasCogroupedOps:
+    """Cut both sides of each node into as many shards as ``shards`` says. Every pair of them is one block."""
+
+    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
+        blocks = (
+            rows.join(shards, "node")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.drop(*_VECTOR).columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
+        # Both sides descend from the same tables, and a cogroup needs columns that it can tell apart.
+        return blocks.toDF(*blocks.columns).groupBy(*_BLOCK)
 
-    children = F.least(F.ceil(F.pow(F.count("*") / effort.leaf_size, 1 / levels_left)), F.lit(max_children))
-    sizes = placed.groupBy("node").agg(F.count("*").alias("size"), children.alias("children"))
-    return (
-        placed.join(lookup_table(sizes), "node")
-        .withColumn("draw", F.xxhash64("node", *PLAYER))
-        .where(F.pmod("draw", "size") < _TRAINING_ROWS_PER_CHILD * F.col("children"))
-        .groupBy("node")
-        .applyInArrow(split, "node long, match_id long, player_id long, cells array<byte>, weights array<double>")
-    )
+    asking = grouped(probes, "probe_shard", "candidate_shard")
+    return asking.cogroup(grouped(candidates, "candidate_shard", "probe_shard"))
 
 
 def _best_candidates(probes: DataFrame, candidates: DataFrame, size: int, effort: SearchEffort) -> DataFrame:
     """Each probing player's best candidates from other matches, over all the nodes that it probes.
 
-    Both sides of a large node are cut into shards and every pair of shards is one block, so a hot node
-    becomes many tasks and still loses no candidate.
+    A hot node becomes many blocks and still loses no candidate.
     """
 
     def shard_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("node").agg(F.ceil(F.count("*") / effort.block_rows).alias(name))
 
-    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        blocks = (
-            rows.join(shards, "node")
-            .withColumn(own, F.pmod(F.xxhash64(*PLAYER), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        )
-        # Both sides descend from the same tables, and a cogroup needs columns that it can tell apart.
-        return blocks.toDF(*blocks.columns)
-
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _search_block(left, right, size)
+        return _search_block(left, right, min(size, len(right)))
 
     shards = lookup_table(shard_counts(probes, "probe_shard").join(shard_counts(candidates, "candidate_shard"), "node"))
-    found = (
-        in_blocks(probes, "probe_shard", "candidate_shard")
-        .groupBy(*_BLOCK)
-        .cogroup(in_blocks(candidates, "candidate_shard", "probe_shard").groupBy(*_BLOCK))
-        .applyInArrow(search, ", ".join(f"{name} long" for name in PLAYER + OTHER) + ", similarity double")
-    )
-    distinct = found.repartition(*PLAYER).groupBy(*PLAYER, *OTHER).agg(F.max("similarity").alias("similarity"))
-    return top_per_group(distinct, PLAYER, best_first("similarity", *OTHER), size)
+    columns = ", ".join(f"{name} long" for name in PLAYER + OTHER) + ", similarity double"
+    found = _in_blocks(probes, candidates, shards).applyInArrow(search, columns)
+    return top_per_group(found, PLAYER, best_first("similarity", *OTHER), size)
 
 
 def _unit_rows(vectors: pa.Table) -> np.ndarray:
@@ -163,16 +156,15 @@ def _unit_rows(vectors: pa.Table) -> np.ndarray:
     return dense / np.linalg.norm(dense, axis=1, keepdims=True)
 
 
-def _spherical_k_means(rows: np.ndarray, clusters: int) -> np.ndarray:
-    """Centroids of unit rows that come in random order. Clusters that run empty are dropped."""
-    centroids = rows[:clusters]
-    strips = np.array_split(rows, math.ceil(len(rows) / _STRIP_ROWS))
-    for _ in range(_TRAINING_PASSES):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, np.concatenate([(strip @ centroids.T).argmax(axis=1) for strip in strips]), rows)
-        sums = sums[sums.any(axis=1)]
-        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centroids
+def _sum_by_nearest(members: pa.Table, centroids: pa.Table) -> pa.Table:
+    """The sum of the unit vectors that are nearest to each centroid. One that is nearest to none drops out."""
+    rows, centroids = _unit_rows(members), centroids.sort_by("player_id")
+    centres, strips = _unit_rows(centroids), np.array_split(rows, len(rows) // _STRIP_ROWS + 1)
+    sums = np.zeros_like(centres)
+    np.add.at(sums, np.concatenate([(strip @ centres.T).argmax(axis=1) for strip in strips]), rows)
+    child, cell = sums.nonzero()
+    owners = centroids.select(["node", "player_id"]).take(child)
+    return owners.append_column("cell", pa.array(cell, pa.int8())).append_column("weight", pa.array(sums[child, cell]))
 
 
 def _search_block(probes: pa.Table, candidates: pa.Table, size: int) -> pa.Table:

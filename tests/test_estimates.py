@@ -113,11 +113,17 @@ def share_of_good_neighbours(vectors, effort: neighbours.SearchEffort, tolerance
     return np.mean(good)
 
 
-def test_a_two_level_tree_finds_nearly_all_true_neighbours(spark, test_data):
+@pytest.mark.parametrize(
+    "effort, depth",
+    [
+        (neighbours.SearchEffort(), 1),
+        (neighbours.SearchEffort(leaf_size=64, probes=8, max_children=16, block_rows=256), 2),
+    ],
+)
+def test_the_tree_finds_nearly_all_true_neighbours(spark, test_data, effort, depth):
     data_dir = f"{test_data}/sf0.1"
     vectors = neighbours.movement_vectors(read_samples(spark, data_dir), read_map_bounds(spark, data_dir))
-    effort = neighbours.SearchEffort(leaf_size=64, max_children=16, block_rows=256)
-    assert effort.depth(vectors.count()) == 2
+    assert effort.depth(vectors.count()) == depth and vectors.count() > effort.probes * effort.leaf_size
     assert share_of_good_neighbours(vectors, effort, tolerance=0.01) >= 0.95
 
 
