@@ -7,6 +7,7 @@ from replaylake.functions.numbers import nan_as_null, rounded, rounded_half_even
 from replaylake.functions.slots import Slots
 from replaylake.operators.ranking import best_first, top_per_group
 from replaylake.operators.samples import delta_columns, gameplay, recordings, with_deltas
+from replaylake.operators.series import Series
 from replaylake.schemas import PLAYER
 
 CAMP = ("camp_id", "camp_type")
@@ -145,23 +146,22 @@ def _arrives() -> Column:
 
 def camp_visits(samples: DataFrame, zones: DataFrame) -> DataFrame:
     """Each unbroken run of a player's samples in one camp, with its length and earnings."""
-    series = recordings(samples)
-    located = with_camps(gameplay(samples, "game_time_seconds", "net_worth", "x", "y"), zones)
-    inside = (
-        series.with_previous(located.drop("x", "y", "camp_type"), "net_worth", "camp_id")
-        .where(F.col("camp_id").isNotNull())
-        .withColumns(delta_columns())
-    )
-    return (
-        series.with_running_sum(inside, "arrivals", _arrives().cast("long"))
-        .groupBy(*PLAYER, F.col("arrivals").cast("int").alias("visit_number"), "camp_id")
-        .agg(
-            F.count("*").alias("samples"),
-            F.min("game_time_seconds").alias("first_second"),
-            F.max("game_time_seconds").alias("last_second"),
-            F.sum("gain").alias("positive_nw_growth"),
+
+    def visits(located: DataFrame, series: Series) -> DataFrame:
+        inside = series.with_previous(located, "net_worth", "camp_id").where(F.col("camp_id").isNotNull())
+        return (
+            series.with_running_sum(inside.withColumns(delta_columns()), "arrivals", _arrives().cast("long"))
+            .groupBy(*PLAYER, F.col("arrivals").cast("int").alias("visit_number"), "camp_id")
+            .agg(
+                F.count("*").alias("samples"),
+                F.min("game_time_seconds").alias("first_second"),
+                F.max("game_time_seconds").alias("last_second"),
+                F.sum("gain").alias("positive_nw_growth"),
+            )
         )
-    )
+
+    located = with_camps(gameplay(samples, "game_time_seconds", "net_worth", "x", "y"), zones)
+    return recordings(samples).apply(located.drop("x", "y", "camp_type"), visits)
 
 
 def camp_routes(samples: DataFrame, zones: DataFrame, max_seconds: float = 300, size: int = 10) -> DataFrame:
@@ -176,13 +176,15 @@ def camp_routes(samples: DataFrame, zones: DataFrame, max_seconds: float = 300,
             "seconds": F.col("game_time_seconds") - F.lag("game_time_seconds", 2).over(window),
         }
 
-    series = recordings(samples)
+    def routes(inside: DataFrame, series: Series) -> DataFrame:
+        stops = series.with_previous(inside, "camp_id").where(_arrives()).drop("previous_camp_id")
+        return series.looking_back(stops, 2, route_ending_here)
+
     located = with_camps(gameplay(samples, "hero_id", "game_time_seconds", "x", "y"), zones)
-    inside = located.where(F.col("camp_id").isNotNull()).drop("x", "y", "camp_type")
-    stops = series.with_previous(inside, "camp_id").where(_arrives()).drop("previous_camp_id")
     route = ["first_camp_id", "second_camp_id", "third_camp_id"]
     counts = (
-        series.looking_back(stops, 2, route_ending_here)
+        recordings(samples)
+        .apply(located.where(F.col("camp_id").isNotNull()).drop("x", "y", "camp_type"), routes)
         .where(F.col("seconds") <= max_seconds)
         .groupBy(F.col("route_hero_id").alias("hero_id"), *route)
         .agg(F.count("*").alias("routes"), F.count_distinct("match_id").alias("games"))

@@ -10,8 +10,9 @@ from replaylake.functions.sides import radiant_lead
 from replaylake.functions.slots import Slots
 from replaylake.operators.ranking import best_first, first_per_group, top_per_group
 from replaylake.operators.samples import gameplay, in_game
-from replaylake.operators.series import Series
+from replaylake.operators.series import Series, SeriesSet
 from replaylake.schemas import PLAYER
+from replaylake.workspace import checkpoint
 
 _FIGHT_SLOTS = Slots(width=60.0, count=128)
 
@@ -26,8 +27,8 @@ def minute_snapshots(samples: DataFrame, *columns: str) -> DataFrame:
     return first_per_group(rows, [*PLAYER, "minute"], F.desc("game_time_seconds"), F.desc("sample_index"))
 
 
-def _minutes(samples: DataFrame, keys: Sequence[str]) -> Series:
-    return Series.checked(samples, keys, "minute", by="game_time_seconds", step=60)
+def _minutes(samples: DataFrame, keys: Sequence[str]) -> SeriesSet:
+    return SeriesSet.by_range(samples, keys, "minute", by="game_time_seconds", step=60)
 
 
 def minute_economy(samples: DataFrame) -> DataFrame:
@@ -144,25 +145,28 @@ def against_hero_norm(samples: DataFrame) -> DataFrame:
     histogram with one row per distinct net worth, which is then joined back.
     """
     peer_group, value = ["hero_id", "minute"], F.col("net_worth")
-    snapshots = minute_snapshots(samples, "hero_id", "net_worth").where(value.isNotNull())
-    values = Series.checked(samples, peer_group, "net_worth")
-
-    histogram = snapshots.groupBy(*peer_group, "net_worth").agg(F.count("*").alias("equal"))
-    histogram = values.with_running_sum(histogram, "up_to", F.col("equal"))
-    histogram = values.with_totals(histogram, peers=F.max("up_to"))
     peers, up_to = F.col("peers"), F.col("up_to")
-    histogram = values.with_totals(
-        histogram,
-        lower_middle=F.min(F.when(2 * up_to >= peers, value)),
-        upper_middle=F.min(F.when(2 * up_to > peers, value)),
-    )
-    norms = histogram.select(
-        *peer_group,
-        "net_worth",
-        "peers",
-        (F.col("lower_middle") / 2 + F.col("upper_middle") / 2).alias("median_net_worth"),
-        F.coalesce(F.try_divide(up_to - F.col("equal"), peers - 1), F.lit(0.0)).alias("percentile"),
-    )
+
+    def ranked(histogram: DataFrame, values: Series) -> DataFrame:
+        histogram = values.with_running_sum(histogram, "up_to", F.col("equal"))
+        histogram = values.with_totals(histogram, peers=F.max("up_to"))
+        histogram = values.with_totals(
+            histogram,
+            lower_middle=F.min(F.when(2 * up_to >= peers, value)),
+            upper_middle=F.min(F.when(2 * up_to > peers, value)),
+        )
+        return histogram.select(
+            *peer_group,
+            "net_worth",
+            "peers",
+            (F.col("lower_middle") / 2 + F.col("upper_middle") / 2).alias("median_net_worth"),
+            F.coalesce(F.try_divide(up_to - F.col("equal"), peers - 1), F.lit(0.0)).alias("percentile"),
+        )
+
+    snapshots = minute_snapshots(samples, "hero_id", "net_worth").where(value.isNotNull())
+    snapshots = checkpoint(snapshots.select(*PLAYER, *peer_group, "net_worth"))
+    counts = snapshots.groupBy(*peer_group, "net_worth").agg(F.count("*").alias("equal"))
+    norms = SeriesSet.by_range(snapshots, peer_group, "net_worth").apply(counts, ranked)
     return snapshots.join(norms, [*peer_group, "net_worth"]).select(
         *PLAYER, "minute", "hero_id", "net_worth", "peers", "median_net_worth", "percentile"
     )

@@ -38,7 +38,7 @@ def movement_profile(samples: DataFrame, jump_speed: float = 1000.0) -> DataFram
 def player_proximity(samples: DataFrame, near_distance: float = 1200.0) -> DataFrame:
     """On how many ticks each player was near an ally, near an enemy or alone.
 
-    Repeated ticks are dropped first, which leaves one row per seat in a moment, and validation admits ten seats.
+    Repeated ticks are dropped before any shuffle. That leaves one row per seat in a moment, and validation admits ten.
     A sweep along the x axis then finds everyone's nearest ally and enemy, so no pairs of samples are produced.
     """
 
@@ -51,9 +51,6 @@ def player_proximity(samples: DataFrame, near_distance: float = 1200.0) -> DataF
 
     moment_key = ["match_id", "tick"]
     placed = gameplay(samples, "tick", "is_radiant", "x", "y").dropna()
-    if recordings(samples).is_whole:
-        # Short recordings cannot pile up on one tick, so both groupings can share this one shuffle.
-        placed = placed.repartition(*moment_key)
     ally, enemy = F.col("ally"), F.col("enemy")
     return (
         first_per_group(placed, [*moment_key, "player_id"], F.desc("sample_index"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.numbers import sum_or_zero
 from replaylake.operators.lookup import lookup_table
-from replaylake.operators.series import Series, by_length
+from replaylake.operators.series import Series, SeriesSet
 
 PACE_METRICS = ("net_worth", "hero_damage", "tower_damage", "last_hits")
 
@@ -29,7 +29,7 @@ def player_form(players: DataFrame, recent_games: int = 10) -> DataFrame:
     games = known.groupBy("account_id", "match_id").agg(
         F.max("kda").alias("kda"), F.coalesce(F.bool_or("win"), F.lit(False)).alias("won")
     )
-    return by_length(games, ["account_id"], "match_id", form, counted_in=known)
+    return SeriesSet.by_count(known, ["account_id"], "match_id").apply(games, form)
 
 
 def unusual_performances(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from replaylake.functions.numbers import sum_or_zero
 from replaylake.operators.lookup import lookup_table
 from replaylake.operators.ranking import top_per_group
-from replaylake.operators.series import Series
+from replaylake.operators.series import SeriesSet
 from replaylake.schemas import PLAYER
 
 _REQUEST_KEY = ["match_id", "player_name"]
@@ -22,9 +22,9 @@ def gameplay(samples: DataFrame, *columns: str) -> DataFrame:
     return samples.where(in_game()).select(*PLAYER, "sample_index", *columns)
 
 
-def recordings(samples: DataFrame) -> Series:
+def recordings(samples: DataFrame) -> SeriesSet:
     """Each player's samples in the order they were taken."""
-    return Series.checked(samples, PLAYER, "sample_index")
+    return SeriesSet.by_range(samples, PLAYER, "sample_index")
 
 
 def delta_columns() -> dict[str, Column]:
@@ -102,7 +102,7 @@ def requested_samples(samples: DataFrame, requests: DataFrame) -> DataFrame:
     measures = ("game_time_seconds", "x", "y", "net_worth")
     questions = lookup_table(requests.select(*_REQUEST_KEY).distinct())
     selected = gameplay(samples, "player_name", *measures).join(questions, _REQUEST_KEY, "left_semi")
-    series = Series.checked(samples, [*_REQUEST_KEY, "player_id"], "sample_index")
+    series = SeriesSet.by_range(samples, [*_REQUEST_KEY, "player_id"], "sample_index")
     return (
         series.with_previous(selected, "net_worth")
         .withColumns(delta_columns())

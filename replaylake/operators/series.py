@@ -1,9 +1,9 @@
 """Ordered windows that stay exact, and distributed, however long one series is.
 
 A window sorts each series in a single task. That is the cheapest plan for an ordinary recording or
-career, and a straggler for a runaway one. :class:`Series` therefore checks the length first. Where no
-bound holds, it cuts the series into chunks of the ordering column and passes only the few rows or totals
-that cross a chunk's border.
+career, and a straggler for a runaway one. :class:`SeriesSet` therefore routes each series by its own length.
+Only the long ones are cut into chunks of the ordering column, and only the few rows or totals that cross a
+chunk's border are passed on.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from replaylake.operators.lookup import lookup_table
+from replaylake.operators.lookup import lookup_table, rows_with_ids
 from replaylake.operators.ranking import top_per_group
+from replaylake.workspace import checkpoint
 
 MAX_WINDOW_ROWS = 2**18
 
@@ -32,19 +33,6 @@ class Series:
     order: str
     chunk_width: int | None = None
 
-    @classmethod
-    def checked(
-        cls, source: DataFrame, keys: Sequence[str], order: str, *, by: str | None = None, step: int = 1
-    ) -> "Series":
-        """Whole series if the range of the ordering column proves them all short, else chunked ones.
-
-        If the ordering column is derived as ``floor(by / step)``, the check reads ``by``. Parquet answers
-        it from row-group statistics without reading any rows.
-        """
-        position, reach = F.col(by or order), MAX_WINDOW_ROWS * step
-        short = source.where((position <= -reach) | (position >= reach)).isEmpty()
-        return cls(keys, order, None if short else MAX_WINDOW_ROWS)
-
     @property
     def is_whole(self) -> bool:
         return self.chunk_width is None
@@ -121,28 +109,45 @@ class Series:
         return Window.partitionBy(*self.keys).orderBy(_CHUNK)
 
 
-def by_length(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    compute: Callable[[DataFrame, Series], DataFrame],
-    counted_in: DataFrame | None = None,
-) -> DataFrame:
-    """Run ``compute`` on whole series where they are short, and on chunks for the few long ones.
+@dataclass(frozen=True)
+class SeriesSet:
+    """The series of a table, with the ``long_keys`` of those that may be too long for one window."""
 
-    This suits a sparse ordering column such as the match id, whose range says nothing about length.
-    ``counted_in`` may name a table that is cheaper to count and has at least as many rows per key.
-    """
-    lengths = (rows if counted_in is None else counted_in).groupBy(*keys).count()
-    long_keys = lengths.where(F.col("count") > MAX_WINDOW_ROWS).select(*keys)
-    if long_keys.isEmpty():
-        return compute(rows, Series(keys, order))
-    long_keys = lookup_table(long_keys)
-    short_part = compute(rows.join(long_keys, list(keys), "left_anti"), Series(keys, order))
-    long_part = compute(rows.join(long_keys, list(keys), "left_semi"), Series(keys, order, MAX_WINDOW_ROWS))
-    return short_part.unionByName(long_part)
+    keys: Sequence[str]
+    order: str
+    long_keys: DataFrame
+
+    @classmethod
+    def by_range(
+        cls, source: DataFrame, keys: Sequence[str], order: str, *, by: str | None = None, step: int = 1
+    ) -> "SeriesSet":
+        """For a dense ordering column, whose small range proves a series short.
+
+        If the ordering column is derived as ``floor(by / step)``, the check reads ``by``. Parquet answers
+        it from row-group statistics and reads only the row groups that hold a long series.
+        """
+        position, reach = F.col(by or order), MAX_WINDOW_ROWS * step
+        return cls(keys, order, source.where((position <= -reach) | (position >= reach)).select(*keys))
+
+    @classmethod
+    def by_count(cls, source: DataFrame, keys: Sequence[str], order: str) -> "SeriesSet":
+        """For a sparse ordering column such as the match id. ``source`` has at least as many rows per key."""
+        return cls(keys, order, source.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS).select(*keys))
+
+    def apply(self, rows: DataFrame, compute: Callable[[DataFrame, Series], DataFrame]) -> DataFrame:
+        """Run ``compute`` on the short series whole. The long ones are taken out once and computed apart."""
+        if self.long_keys.isEmpty():
+            return compute(rows, Series(self.keys, self.order))
+        keys, long_keys = list(self.keys), lookup_table(self.long_keys.distinct())
+        long_rows = checkpoint(rows_with_ids(rows, long_keys, keys[0]).join(long_keys, keys, "left_semi"))
+        long_part = checkpoint(compute(long_rows, Series(keys, self.order, MAX_WINDOW_ROWS)))
+        return compute(rows.join(long_keys, keys, "left_anti"), Series(keys, self.order)).unionByName(long_part)
+
+    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``previous_<column>`` for each column: its value in the series' preceding row."""
+        return self.apply(rows, lambda part, series: series.with_previous(part, *columns))
 
 
 def with_predecessor(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add ``previous_<order>``: the id that comes before each row's own in its group."""
-    return by_length(rows, keys, order, lambda part, series: series.with_previous(part, order))
+    return SeriesSet.by_count(rows, keys, order).with_previous(rows, order)
