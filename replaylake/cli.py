@@ -20,9 +20,11 @@ from replaylake.plans import (
     learning,
     maintenance,
     players,
+    playoffs,
     publishing,
     quality,
     raw,
+    replays,
     spatial,
     strategy,
 )
@@ -30,7 +32,7 @@ from replaylake.session import build_session
 from replaylake.sources.tables import PlayerNotFound
 
 JOB_MODULES = (
-    *(landing, discovery, raw, ingest, publishing, maintenance, quality, inspection),
+    *(landing, discovery, raw, ingest, playoffs, publishing, replays, maintenance, quality, inspection),
     *(players, economy, spatial, camps, strategy, learning, streaming),
 )
 
@@ -38,8 +40,8 @@ OPTIONS = {
     "output_dir": {"help": "folder for the report; by default a new one under spark.checkpoint.dir"},
     "lake_dir": {"help": "the lake to update; by default a new one under spark.checkpoint.dir"},
     "league_id": {"type": int, "help": "only this league"},
-    "day": {"type": date.fromisoformat, "default": None, "help": "only this UTC date, like 2026-08-20"},
-    "ingest": {"action": "store_true", "default": False, "help": "ingest the pending matches too"},
+    "day": {"type": date.fromisoformat, "help": "only this UTC date, like 2026-08-20"},
+    "ingest": {"action": "store_true", "help": "ingest the pending matches too"},
     "match_id": {"type": int, "help": "only this match"},
     "match_ids": {"type": int, "nargs": "+", "help": "one or more matches"},
     "player_name": {"help": "only the player of this name"},
@@ -52,6 +54,7 @@ OPTIONS = {
     "schemes": {"nargs": "+", "help": "the URL schemes that may be opened"},
     "files_per_batch": {"type": int, "help": "the most input files that one micro-batch takes"},
     "poll_seconds": {"type": int, "help": "keep running, and look for new files this often"},
+    "compact_every": {"type": int, "help": "drop a live table's outdated rows after this many micro-batches"},
 }
 
 

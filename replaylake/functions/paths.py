@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 # A match id as file names spell it: no sign, no leading zeros, and short enough for a 64-bit integer.
 ID_PATTERN = "(0|[1-9][0-9]{0,17})"
 
+# Where a match's download and its decompressed copy are.
+REPLAY_PATHS = {"raw": "raw/replays/%d.dem.bz2", "staging": "staging/replays/%d.dem"}
+
+
+def replay_path(layer: str) -> Column:
+    return F.format_string(REPLAY_PATHS[layer], "match_id")
+
 
 def match_id_in(pattern: str, group: int = 1) -> Column:
     """The id that a group of the pattern captures if the whole ``path`` matches, else null."""

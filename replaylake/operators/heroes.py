@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.display import hero_label
 from replaylake.operators.ranking import best_first, top_per_group
+from replaylake.operators.series import Series, SeriesSet
 from replaylake.operators.teams import played_sides
 
 USAGE_SOURCES = ("ability_uses", "item_uses", "damage_inflictor")
 
+# Safe lane, mid lane, off lane and jungle.
+LANE_ROLES = (1, 2, 3, 4)
+
 
 def hero_performance(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Picks, win rate, KDA and income of each hero in each lane role."""
@@ -75,3 +79,33 @@ def hero_usage(entries: DataFrame, size: int = 5) -> DataFrame:
         .join(picked.groupBy("hero_id").agg(F.count("*").alias("games")), "hero_id")
         .select("hero_id", "source", "rank", "name", "total", "games_used", per_game)
     )
+
+
+def unusual_lineups(players: DataFrame) -> DataFrame:
+    """How surprising each side's lane roles were, given what each of its heroes had played in earlier matches.
+
+    A hero's history is a running count per role, so no match is ever compared with the matches before it.
+    """
+    role = F.col("lane_role")
+
+    def with_history(counts: DataFrame, career: Series) -> DataFrame:
+        for lane in LANE_ROLES:
+            counts = career.with_running_sum(counts, f"through_{lane}", F.col(f"now_{lane}"))
+        earlier = F.array(*[F.col(f"through_{lane}") - F.col(f"now_{lane}") for lane in LANE_ROLES])
+        return counts.select("hero_id", "match_id", earlier.alias("earlier"), F.inline("picks"))
+
+    known = players.where(F.isnotnull("is_radiant") & role.isin(*LANE_ROLES))
+    games = known.groupBy("hero_id", "match_id").agg(F.collect_set(F.struct("is_radiant", role)).alias("picks"))
+    now = {f"now_{lane}": F.expr(f"size(filter(picks, pick -> pick.lane_role = {lane}))") for lane in LANE_ROLES}
+    picks = SeriesSet.by_count(known, ["hero_id"], "match_id").apply(games.withColumns(now), with_history)
+
+    in_role = F.element_at("earlier", role.cast("int"))
+    history = sum(F.element_at("earlier", lane) for lane in LANE_ROLES)
+    chance = (in_role + 1) / (history + len(LANE_ROLES))
+    oddest = F.min(F.struct(chance.alias("chance"), "hero_id", role))
+    return picks.groupBy("match_id", "is_radiant").agg(
+        F.count("*").alias("picks"),
+        F.avg(-F.log2(chance)).alias("surprise"),
+        F.count_if((history > 0) & (in_role == 0)).alias("new_roles"),
+        *[oddest[name].alias(f"oddest_{name}") for name in ("hero_id", "lane_role", "chance")],
+    )

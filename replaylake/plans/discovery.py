@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from replaylake.operators import listings, storage
 from replaylake.operators.documents import is_usable
+from replaylake.operators.lookup import rows_with_ids
 from replaylake.sources.reports import Report
+from replaylake.sources.silver import LEDGER, LEDGER_TABLE, ROW_COUNTS
 from replaylake.sources.tables import is_parquet_table, read_replay_files, read_silver, read_table
-from replaylake.workspace import Scratch
-
-# The day that the daily jobs work on unless they are given another: the opening day of the playoffs.
-DEFAULT_DAY = date(2026, 8, 20)
+from replaylake.workspace import Scratch, checkpoint
 
 
 def league_responses(spark: SparkSession, data_dir: str, league_id: int | None = None) -> DataFrame:
@@ -33,8 +32,11 @@ def ingested_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the matches that all three Silver tables hold.
 
     With a folder per match the storage listing answers this, and a Silver folder that does not exist yet holds
-    nothing. In a lake, where matches share files, the tables' ids are intersected.
+    nothing. A lake's ledger answers it too. For any other tables, their ids are intersected.
     """
+    if is_parquet_table(spark, data_dir, LEDGER_TABLE):
+        ledger = read_table(spark, data_dir, LEDGER_TABLE, schema=LEDGER)
+        return ledger.where(F.least(*ROW_COUNTS.values()) > 0).select("match_id")
     if is_parquet_table(spark, data_dir, "silver_files") or not is_parquet_table(spark, data_dir, "silver_match"):
         return storage.ingested_match_ids(read_table(spark, data_dir, "silver_files", missing_ok=True))
     stored_ids = [table.select("match_id").distinct() for table in read_silver(spark, data_dir)]
@@ -92,9 +94,9 @@ def league_field_profile(spark: SparkSession, data_dir: str, league_id: int | No
 
 
 def discovery_counts(
-    spark: SparkSession, data_dir: str, league_id: int | None = None, day: date | None = DEFAULT_DAY
+    spark: SparkSession, data_dir: str, league_id: int | None = None, day: date | None = None
 ) -> DataFrame:
-    """Count each league's listed matches, those of one UTC day, and how many of these are still pending."""
+    """Count each league's listed matches, those of a given UTC day, and how many of these are still pending."""
     decoded = listings.decode_responses(league_responses(spark, data_dir, league_id))
     return listings.discovery_counts(decoded, ingested_match_ids(spark, data_dir), day)
 
@@ -116,9 +118,11 @@ def resume_plan(
     spark: SparkSession, data_dir: str, league_id: int | None = None, day: date | None = None
 ) -> DataFrame:
     """Plan a restart: flag, for every listed match, each ingest stage whose output is missing."""
+    wanted = checkpoint(listed_matches(spark, data_dir, league_id, day).select("match_id"))
+    fetches = rows_with_ids(read_table(spark, data_dir, "match_documents", missing_ok=True), wanted)
     return storage.resume_plan(
-        wanted=listed_matches(spark, data_dir, league_id, day),
-        documented=read_table(spark, data_dir, "match_documents", missing_ok=True).where(is_usable()),
-        replays=storage.finished_replays(read_replay_files(spark, data_dir)),
+        wanted=wanted,
+        documented=fetches.where(is_usable()),
+        replays=storage.finished_replays(read_replay_files(spark, data_dir, wanted)),
         ingested=ingested_match_ids(spark, data_dir),
     )

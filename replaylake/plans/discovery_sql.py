@@ -1,7 +1,7 @@
 """The results of the discovery jobs in DuckDB SQL."""
 
 from replaylake.plans.common_sql import DOCUMENTS, RESPONSES
-from replaylake.plans.discovery import DEFAULT_DAY
+from replaylake.plans.playoffs import OPENING_DAY
 
 SILVER_COMPLETENESS = r"""
 SELECT split_part(split_part(path, '/', 3), '=', 2)::BIGINT AS match_id,
@@ -49,8 +49,8 @@ FROM fields GROUP BY 1, 2, 3
 DISCOVERY_COUNTS = f"""
 WITH {RESPONSES}
 SELECT league_id, count(position) AS total_matches,
-    count(*) FILTER (started::DATE = '{DEFAULT_DAY}') AS selected_matches,
-    count(match_id) FILTER (started::DATE = '{DEFAULT_DAY}' AND match_id NOT IN ({INGESTED_MATCH_IDS}))
+    count(*) FILTER (started::DATE = '{OPENING_DAY}') AS selected_matches,
+    count(match_id) FILTER (started::DATE = '{OPENING_DAY}' AND match_id NOT IN ({INGESTED_MATCH_IDS}))
         AS pending_matches
 FROM listings LEFT JOIN listed USING (league_id)
 GROUP BY 1

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from replaylake.operators.documents import replay_url
 from replaylake.operators.lookup import rows_with_ids
 from replaylake.operators.storage import finished_replays
-from replaylake.plans.discovery import DEFAULT_DAY, listed_matches
-from replaylake.plans.publishing import ROW_COUNTS, publish_latest, with_contents
+from replaylake.plans.discovery import listed_matches
+from replaylake.plans.publishing import publish_latest, with_contents
 from replaylake.sources.lake import Lake
+from replaylake.sources.silver import ROW_COUNTS
 from replaylake.sources.staging import stage_replays
 from replaylake.sources.tables import MatchIds, id_table, read_replay_files, read_table
 from replaylake.workspace import Scratch
@@ -37,7 +38,7 @@ def match_ingest(
     with Scratch(spark) as scratch:
         progress = _start(scratch.keep(silver.presence(wanted)))
         outcomes = _record(lake, "match_ingest", _run_stages(lake, data_dir, progress, scratch))
-    return with_contents(outcomes, silver).select("match_id", "outcome", *ROW_COUNTS)
+    return with_contents(outcomes, silver).select("match_id", "outcome", *ROW_COUNTS.values())
 
 
 def league_day_ingest(
@@ -45,12 +46,12 @@ def league_day_ingest(
     data_dir: str,
     lake_dir: str | None = None,
     league_id: int | None = None,
-    day: date | None = DEFAULT_DAY,
-    ingest: bool = True,
+    day: date | None = None,
+    ingest: bool = False,
 ) -> DataFrame:
-    """Discover the matches of one UTC day and ingest those that Silver does not fully hold.
+    """Discover the listed matches, optionally of one UTC day, and ``ingest`` those that Silver does not fully hold.
 
-    With ``ingest`` off they are only reported, as ``pending``. Returns each match's outcome and its
+    Without that switch they are only reported, as ``pending``. Returns each match's outcome and its
     number of samples afterwards.
     """
     lake = Lake(spark, lake_dir)
@@ -65,10 +66,9 @@ def league_day_ingest(
 
 def _run_stages(lake: Lake, data_dir: str, progress: DataFrame, scratch: Scratch) -> DataFrame:
     """Archive, find the download, decompress and publish. Afterwards every match has an outcome."""
-    files = read_replay_files(lake.spark, data_dir)
-    progress = _archive_documents(lake, data_dir, progress)
-    progress = scratch.keep(_find_downloads(progress, files))
-    progress = _settle(_stage_downloads(lake, progress, files, scratch), "skipped", F.col("complete"))
+    progress = scratch.keep(_archive_documents(lake, data_dir, progress))
+    progress = scratch.keep(_find_downloads(lake, data_dir, progress))
+    progress = _settle(_stage_downloads(lake, data_dir, progress, scratch), "skipped", F.col("complete"))
     return _publish(lake, data_dir, progress, scratch)
 
 
@@ -81,10 +81,10 @@ def _archive_documents(lake: Lake, data_dir: str, progress: DataFrame) -> DataFr
     return _settle(progress.join(urls, "match_id", "left"), "no_url", ~F.col("has_url").eqNullSafe(True), detail)
 
 
-def _find_downloads(progress: DataFrame, files: DataFrame) -> DataFrame:
+def _find_downloads(lake: Lake, data_dir: str, progress: DataFrame) -> DataFrame:
     layer = F.col("layer")
     found = (
-        finished_replays(files)
+        finished_replays(read_replay_files(lake.spark, data_dir, _unsettled(progress)))
         .groupBy("match_id")
         .agg(F.bool_or(layer == "raw").alias("downloaded"), F.bool_or(layer == "staging").alias("staged"))
     )
@@ -92,8 +92,9 @@ def _find_downloads(progress: DataFrame, files: DataFrame) -> DataFrame:
     return _settle(progress, "no_replay", ~F.col("downloaded"), "no finished download")
 
 
-def _stage_downloads(lake: Lake, progress: DataFrame, files: DataFrame, scratch: Scratch) -> DataFrame:
-    downloads = rows_with_ids(finished_replays(files, "raw"), _unsettled(progress.where(~F.col("staged"))))
+def _stage_downloads(lake: Lake, data_dir: str, progress: DataFrame, scratch: Scratch) -> DataFrame:
+    unstaged = _unsettled(progress.where(~F.col("staged")))
+    downloads = finished_replays(read_replay_files(lake.spark, data_dir, unstaged, "raw"))
     errors = scratch.keep(stage_replays(downloads, lake.staging_dir, reuse=True)).select("match_id", "error")
     return _settle(progress.join(errors, "match_id", "left"), "bad_replay", F.isnotnull("error"), F.col("error"))
 

@@ -4,7 +4,7 @@ SQL cannot decompress, so these statements call a function ``is_intact(content)`
 """
 
 from replaylake.plans.common_sql import DOCUMENTS, PARSES, RESPONSES, STORED
-from replaylake.plans.discovery import DEFAULT_DAY
+from replaylake.plans.playoffs import OPENING_DAY
 
 
 def _outcomes(wanted: str, skip_first: bool) -> str:
@@ -29,7 +29,7 @@ def _outcomes(wanted: str, skip_first: bool) -> str:
     LEFT JOIN valid_parses v ON v.parse_id = p.parse_id"""
 
 
-_LISTED_ON_THE_DAY = f"listed WHERE match_id NOTNULL AND started::DATE = '{DEFAULT_DAY}'"
+_LISTED_ON_THE_DAY = f"listed WHERE match_id NOTNULL AND started::DATE = '{OPENING_DAY}'"
 
 MATCH_INGEST = _outcomes("match_documents", skip_first=False)
 

@@ -85,7 +85,7 @@ def sync_league(
         raise ConnectionError(f"league {league_id} could not be polled: {error}")
     pending = lake.report("landing").write("pending", pending_matches(spark, data_dir, league_id, day))
     _land_matches(lake, pending.select("match_id"), api_url, parser, client)
-    return league_day_ingest(spark, data_dir, data_dir, league_id, day)
+    return league_day_ingest(spark, data_dir, data_dir, league_id, day, ingest=True)
 
 
 def _land_matches(lake: Lake, matches: DataFrame, api_url: str, parser: Parser, client: HttpClient) -> None:

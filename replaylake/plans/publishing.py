@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from replaylake.operators import parses as flatten
 from replaylake.operators import validation
-from replaylake.operators.audit import differing_matches, match_contents
+from replaylake.operators.audit import differing_matches
 from replaylake.operators.lookup import rows_with_ids
-from replaylake.schemas import ALIGNED_SERIES, MATCH_LOGS, PLAYER_RESULT, STORED_ENTRY
-from replaylake.session import run_together
+from replaylake.schemas import ALIGNED_SERIES, MATCH_LOGS, PLAYER_RESULT, STORED_ENTRY, STORED_PARSES
 from replaylake.sources.lake import Lake
-from replaylake.sources.silver import Silver
+from replaylake.sources.silver import ROW_COUNTS, Silver
 from replaylake.sources.tables import SILVER_VIEWS, MatchIds, read_silver, read_table
-from replaylake.workspace import Scratch
-
-ROW_COUNTS = ["match_rows", "player_rows", "sample_rows"]
+from replaylake.workspace import Scratch, checkpoint
 
 
 def build_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +40,8 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def record_quality(lake: Lake, checked: DataFrame) -> None:
     """Log all findings, warnings included. Quarantine comes last, as it keeps a parse from being checked again."""
+    if checked.isEmpty():
+        return
     on_match = validation.match_findings(checked).withColumn("scope", F.lit("match"))
     on_samples = validation.sample_findings(checked).withColumn("scope", F.lit("samples"))
     lake.findings().insert_missing(on_match.union(on_samples))
@@ -56,7 +55,7 @@ def publish_latest(
 
     The newest parses are found from the id columns alone. Only those are then read in full, and not even those
     that an earlier run has rejected, so the work follows the new input rather than the whole history. All
-    verdicts are written down before any table is touched.
+    verdicts are written down before any table is touched, and all findings before any match counts as ingested.
 
     Returns ``match_id`` and the ``reason`` for withholding it, null if it was published.
     """
@@ -69,16 +68,15 @@ def publish_latest(
     unchecked = rows_with_ids(parses.drop(*MATCH_LOGS.names), newest.where(F.isnull("reason")), "parse_id")
     checked = scratch.keep(validation.with_verdict(flatten.latest_parses(unchecked, *STORED_ENTRY.names)))
     new_rows = flatten.silver_rows(accepted(checked))
-    run_together(lake.spark, [lambda: silver.publish(*new_rows), lambda: record_quality(lake, checked)])
+    silver.publish(*new_rows, prerequisite=lambda: record_quality(lake, checked))
 
     verdicts = newest.where(F.isnotnull("reason")).union(checked.select(*newest.columns))
     return verdicts.select(F.col("requested_match_id").alias("match_id"), "reason")
 
 
 def with_contents(outcomes: DataFrame, silver: Silver) -> DataFrame:
-    """Add each match's row counts and control totals, read back from the written tables."""
-    contents = match_contents(*silver.read(around=outcomes))
-    return outcomes.join(contents, "match_id", "left").fillna(0, ROW_COUNTS)
+    """Add each match's row counts and control totals, as they were read back from the written tables."""
+    return outcomes.join(silver.contents(around=outcomes), "match_id", "left").fillna(0, list(ROW_COUNTS.values()))
 
 
 def silver_incremental_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -100,7 +98,7 @@ def silver_incremental_ingest(spark: SparkSession, data_dir: str, lake_dir: str
         verdicts = publish_latest(lake, silver, parses, scratch, before.where(~F.col("complete")))
         outcomes = before.join(verdicts, "match_id", "left").select("match_id", outcome.alias("outcome"), "reason")
         outcomes = lake.report("silver_incremental_ingest").write("outcomes", outcomes)
-    return with_contents(outcomes, silver).select("match_id", "outcome", *ROW_COUNTS, "tower_damage")
+    return with_contents(outcomes, silver).select("match_id", "outcome", *ROW_COUNTS.values(), "tower_damage")
 
 
 def silver_rebuild(
@@ -119,7 +117,7 @@ def silver_rebuild(
         verdicts = lake.report("silver_rebuild").write("outcomes", verdicts)
     totals = ("game_end_tick", "player_rows", "sample_rows", "tower_damage", "sample_net_worth")
     return (
-        match_contents(*silver.read())
+        silver.contents()
         .join(verdicts, "match_id", "left")
         .fillna({"rebuilt": False})
         .select("match_id", "rebuilt", *totals)
@@ -127,9 +125,9 @@ def silver_rebuild(
 
 
 def rebuild_preview(spark: SparkSession, data_dir: str, match_ids: MatchIds = None) -> DataFrame:
-    """Tell, without writing anything, which tables a rebuild would change for which matches."""
-    parses = read_table(spark, data_dir, "parsed_matches", match_ids)
-    valid = accepted(validation.with_verdict(flatten.latest_parses(parses, *STORED_ENTRY.names)))
+    """Tell, without changing any table, which tables a rebuild would change for which matches."""
+    parses = read_table(spark, data_dir, "parsed_matches", match_ids, schema=STORED_PARSES)
+    valid = accepted(checkpoint(validation.with_verdict(flatten.latest_parses(parses, *STORED_ENTRY.names))))
     tables = zip(SILVER_VIEWS, read_silver(spark, data_dir, match_ids), flatten.silver_rows(valid))
     changes = [
         differing_matches(stored, rebuilt).select(F.lit(name).alias("table_name"), "*")

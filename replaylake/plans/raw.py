@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.operators import documents, storage
+from replaylake.operators import documents, downloads, storage
 from replaylake.operators.lookup import rows_with_ids
 from replaylake.operators.ranking import first_per_group
 from replaylake.sources.lake import Lake
-from replaylake.sources.staging import replay_digests, stage_replays, with_leading_bytes
-from replaylake.sources.tables import MatchIds, only_matches, read_replay_files, read_table
+from replaylake.sources.staging import file_digests, replay_digests, stage_replays, store_downloads, with_leading_bytes
+from replaylake.sources.tables import MatchIds, id_table, read_replay_files, read_table
+from replaylake.workspace import Scratch
 
 
 def _fetch_counts(fetches: DataFrame, name: str) -> DataFrame:
@@ -78,6 +79,33 @@ def replay_urls(spark: SparkSession, data_dir: str, match_ids: MatchIds = None)
     return documents.replay_urls(read_table(spark, data_dir, "match_documents", match_ids))
 
 
+def replay_download(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, match_ids: MatchIds = None
+) -> DataFrame:
+    """Store each missing replay in the lake's raw folder, from the hosts' answers in ``replay_answers``.
+
+    A replay that the data folder or the lake already has is ``present`` and is not asked for. Writes the
+    ``work_list`` and every match's ``outcomes``. To ask the hosts themselves, use ``download_replays``.
+    """
+    lake = Lake(spark, lake_dir)
+    report = lake.report("replay_download")
+    with Scratch(spark) as scratch:
+        urls = scratch.keep(replay_urls(spark, data_dir, match_ids).select("match_id", "replay_url"))
+        held = [
+            file_digests(storage.finished_replays(read_replay_files(spark, folder, urls.dropna(), "raw")))
+            for folder in (data_dir, lake.folder)
+        ]
+        present = scratch.keep(first_per_group(DataFrame.union(*held), ["match_id"], "sha256"))
+        work = report.write("work_list", urls.dropna().join(present, "match_id", "left_anti"))
+        answers = downloads.request_outcomes(work, read_table(spark, data_dir, "replay_answers"))
+        results = store_downloads(answers.drop("replay_url"), f"{lake.folder}/raw/replays")
+        results = results.unionByName(present.withColumn("outcome", F.lit("present")), allowMissingColumns=True)
+        outcomes = urls.join(results, "match_id", "left").fillna({"outcome": "no_url"})
+        return report.write(
+            "outcomes", outcomes.select(*urls.columns, "outcome", "final_url", "http_status", "size_bytes", "sha256")
+        )
+
+
 def replay_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the finished downloads and staged replays with their size and true compression format."""
     replays = storage.finished_replays(read_replay_files(spark, data_dir))
@@ -92,7 +120,8 @@ def replay_staging(
     Returns one row per download. The written report, ``files``, also gives the reason for each failure.
     """
     lake = Lake(spark, lake_dir)
-    downloads = only_matches(storage.finished_replays(read_replay_files(spark, data_dir), "raw"), match_ids)
+    wanted = None if match_ids is None else id_table(spark, match_ids)
+    downloads = storage.finished_replays(read_replay_files(spark, data_dir, wanted, "raw"))
     return lake.report("replay_staging").write("files", stage_replays(downloads, lake.staging_dir)).drop("error")
 
 

@@ -41,3 +41,32 @@ WHERE octet_length(content) > 0 AND (
     regexp_full_match(path, 'raw/replays/(0|[1-9][0-9]{0,17})\.dem\.bz2')
     OR regexp_full_match(path, 'staging/replays/(0|[1-9][0-9]{0,17})\.dem'))
 """
+
+REPLAY_DOWNLOAD = f"""
+WITH RECURSIVE answers AS (
+    SELECT *, status IN (301, 302, 303, 307, 308) AND location <> '' AS redirects
+    FROM replay_answers WHERE status NOTNULL AND (wait_seconds > 120 AND NOT isnan(wait_seconds)) IS NOT TRUE
+),
+wanted AS (
+    SELECT match_id, replay_url, content FROM ({REPLAY_URLS})
+    LEFT JOIN replay_files ON path = 'raw/replays/' || match_id || '.dem.bz2' AND octet_length(content) > 0
+),
+requests AS (
+    SELECT match_id, replay_url AS url, 0 AS hops FROM wanted WHERE replay_url NOTNULL AND content ISNULL
+    UNION ALL
+    SELECT match_id, location, hops + 1 FROM requests JOIN answers USING (url) WHERE redirects AND hops < 30
+),
+judged AS (
+    SELECT *, CASE
+        WHEN replay_url ISNULL THEN 'no_url' WHEN content NOTNULL THEN 'present' WHEN status ISNULL THEN 'no_answer'
+        WHEN redirects THEN 'too_many_redirects' WHEN status BETWEEN 400 AND 599 THEN 'http_error'
+        WHEN coalesce(octet_length(body), 0) < content_length THEN 'cut_off'
+        WHEN coalesce(octet_length(body), 0) = 0 THEN 'empty' ELSE 'downloaded' END AS outcome,
+        CASE outcome WHEN 'present' THEN content WHEN 'downloaded' THEN body END AS file
+    FROM wanted LEFT JOIN (SELECT match_id, arg_max(url, hops) AS url FROM requests GROUP BY match_id) USING (match_id)
+    LEFT JOIN answers USING (url)
+)
+SELECT match_id, replay_url, outcome, url AS final_url, status AS http_status, octet_length(file) AS size_bytes,
+    sha256(file) AS sha256
+FROM judged
+"""

@@ -6,7 +6,7 @@ from replaylake.functions.grid import MapBounds
 from replaylake.operators import growth, heatmaps, movement, neighbours, samples
 from replaylake.sources.pictures import write_heatmaps
 from replaylake.sources.reports import Report
-from replaylake.sources.tables import read_map_bounds, read_samples
+from replaylake.sources.tables import read_map_bounds, read_map_picture, read_samples
 
 
 def _samples_and_bounds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, MapBounds]:
@@ -95,13 +95,14 @@ def heatmap_images(
     player_name: str | None = None,
     map_image: str | None = None,
 ) -> DataFrame:
-    """Draw every player's three heatmaps as titled SVG pictures, over the ``map_image`` at the given URL.
+    """Draw every player's three heatmaps as titled SVG pictures over the map.
 
+    The folder's ``map_picture`` is embedded in each, unless ``map_image`` gives the URL of another.
     Writes them to ``pictures``, with a folder per match, and returns the ``index`` of the written files.
     """
     bounds, rows = read_map_bounds(spark, data_dir), read_samples(spark, data_dir, match_id, player_name)
     grids = heatmaps.player_grids(heatmaps.cell_exposure(rows, bounds), heatmaps.player_names(rows))
-    report = Report(spark, "heatmap_images", output_dir)
+    report, map_image = Report(spark, "heatmap_images", output_dir), map_image or read_map_picture(spark, data_dir)
     return report.write("index", write_heatmaps(heatmaps.grid_layers(grids), report.path("pictures"), map_image))
 
 

@@ -62,3 +62,8 @@ def rematch_responses(spark: SparkSession, data_dir: str, output_dir: str | None
 def ward_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the side that places more observer or sentry wards wins, in bands of five wards."""
     return teams.ward_advantage(*read_results(spark, data_dir))
+
+
+def unusual_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each side's assignment of heroes to lanes against everything played before that match."""
+    return heroes.unusual_lineups(read_table(spark, data_dir, "player_match"))

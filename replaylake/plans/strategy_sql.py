@@ -145,3 +145,21 @@ FROM sides leader JOIN sides other USING (match_id, ward) JOIN silver_match USIN
 WHERE leader.is_radiant <> other.is_radiant AND leader.placed > other.placed AND radiant_win NOTNULL
 GROUP BY 1, 2
 """
+
+UNUSUAL_LINEUPS = """
+WITH picks AS (
+    SELECT DISTINCT match_id, is_radiant, hero_id, lane_role FROM player_match
+    WHERE is_radiant NOTNULL AND lane_role BETWEEN 1 AND 4
+),
+rated AS (
+    SELECT own.match_id, own.is_radiant, own.hero_id, own.lane_role, count(past.hero_id) AS history,
+        count(*) FILTER (past.lane_role = own.lane_role) AS in_role, (in_role + 1) / (history + 4) AS chance
+    FROM picks own LEFT JOIN picks past ON past.hero_id = own.hero_id AND past.match_id < own.match_id
+    GROUP BY 1, 2, 3, 4
+)
+SELECT match_id, is_radiant, count(*) AS picks, avg(-log2(chance)) AS surprise,
+    count(*) FILTER (history > 0 AND in_role = 0) AS new_roles,
+    first(hero_id ORDER BY chance, hero_id) AS oddest_hero_id,
+    first(lane_role ORDER BY chance, hero_id, lane_role) AS oddest_lane_role, min(chance) AS oddest_chance
+FROM rated GROUP BY match_id, is_radiant
+"""

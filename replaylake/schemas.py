@@ -208,6 +208,12 @@ CAMP_CATALOG = record(
     ),
 )
 
+MAP_PICTURE = record(map_version=TEXT, content=BYTES)
+
+REPLAY_RECORDINGS = record(requested_match_id=LONG, staged_at=UTC_TIME, content=BYTES)
+
+REPLAY_ANSWERS = record(url=TEXT, status=LONG, location=TEXT, wait_seconds=DOUBLE, content_length=LONG, body=BYTES)
+
 TABLES = {
     "league_responses": LEAGUE_RESPONSES,
     "match_documents": MATCH_DOCUMENTS,
@@ -220,4 +226,7 @@ TABLES = {
     "player_requests": PLAYER_REQUESTS,
     "map_constants": MAP_CONSTANTS,
     "camp_catalog": CAMP_CATALOG,
+    "map_picture": MAP_PICTURE,
+    "replay_recordings": REPLAY_RECORDINGS,
+    "replay_answers": REPLAY_ANSWERS,
 }

@@ -14,9 +14,6 @@ from replaylake.sources.keyed_table import REDO_FOLDER
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
-# A match stays in one file unless its recordings run on for more samples than this.
-_SAMPLES_PER_PIECE = 2**18
-
 
 def compact_samples(spark: SparkSession, table_dir: str, file_bytes: int = DEFAULT_FILE_BYTES) -> Row:
     """Compact a sample table in place and return its row count and its file counts before and after.
@@ -48,10 +45,10 @@ def compact_samples(spark: SparkSession, table_dir: str, file_bytes: int = DEFAU
 
 
 def _rewrite(samples: DataFrame, files: int, target_dir: str) -> None:
-    """Partition folders that the table already has, such as a lake's blocks, are kept."""
+    """A match is never split. Partition folders that the table already has, such as a lake's blocks, are kept."""
     partitions = [name for name in samples.columns if name not in PLAYER_TIMESERIES.names]
     (
-        samples.repartitionByRange(files, "match_id", F.floor(F.col("sample_index") / _SAMPLES_PER_PIECE))
+        samples.repartitionByRange(files, "match_id")
         .sortWithinPartitions(*partitions, *PLAYER, "sample_index")
         .select(*PLAYER_TIMESERIES.names, *partitions)
         .write.mode("overwrite")

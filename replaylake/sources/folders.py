@@ -3,6 +3,7 @@
 import re
 import secrets
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,12 @@ from replaylake.schemas import BYTES, LONG, TEXT, UTC_TIME, record
 FILE_LISTING = record(path=TEXT, uri=TEXT, size_bytes=LONG, modified_at=UTC_TIME, content=BYTES)
 
 
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,6 +34,17 @@ def holds_files(spark: SparkSession, path: str, pattern: str) -> bool:
     return system.isFile(location) or bool(system.globStatus(_resolve(spark, f"{path}/{pattern}")[1]))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The entries of a folder that match the glob pattern."""
+    system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def make(spark: SparkSession, folder: str) -> None:
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same place on every machine of the cluster."""
     system, location = _resolve(spark, path)
@@ -62,6 +78,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def rename_all(spark: SparkSession, moves: Mapping[str, str]) -> None:
+    """Rename files on one file system to names that are known to be free."""
+    if moves:
+        system, path = _resolve(spark, next(iter(moves)))[0], _path_class(spark)
+        for source, target in moves.items():
+            if not system.rename(path(source), path(target)):
+                raise OSError(f"cannot rename {source} to {target}")
+
+
 def successor_of(table_dir: str) -> str:
     """Where the rewritten copy of a table waits until it takes the table's place."""
     return f"{table_dir}.successor"
@@ -90,14 +115,14 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The non-empty, visible files under a folder, with their ``path`` relative to it.
+def list_files(spark: SparkSession, folder: str, pattern: str = "*", within: Sequence[str] = ("",)) -> DataFrame:
+    """The non-empty, visible files under a folder, or ``within`` some subfolders, with their ``path`` relative to it.
 
     A file's ``content`` is only read if that column is used.
     """
-    if not exists(spark, folder):
+    if not (roots := [root for name in within if exists(spark, root := f"{folder}/{name}")]):
         return empty_table(spark, FILE_LISTING)
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(roots)
     epoch = F.lit("1970-01-01").cast(UTC_TIME)
     return files.select(
         F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("path"),

@@ -1,20 +1,27 @@
-"""Upserts on a partitioned Parquet folder, from Spark's append and dynamic partition overwrite."""
+"""Upserts on a partitioned Parquet folder that rewrite only the files in which the changed keys are."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from replaylake.schemas import INT, fields_of, record
+from replaylake.operators.ranking import first_per_group
+from replaylake.schemas import INT, TEXT, fields_of, record
 from replaylake.sources import folders
+from replaylake.workspace import checkpoint
 
 BLOCK = "block"
 REDO_FOLDER = "_redo"
+RETIRED_FOLDER = "_retired"
 
-# A block folder holds a million consecutive ids, about a day of matches, and is written in stripes.
+# A block folder holds a million consecutive ids.
 IDS_PER_BLOCK = 1_000_000
-STRIPES_PER_BLOCK = 8
+
+# However dense the ids are, a file stays at some tens of MB.
+MAX_ROWS_PER_FILE = 4_000_000
 
 # Block numbers wrap around here, which bounds both the folder count and any list of blocks.
 MAX_BLOCKS = 2**16
@@ -22,16 +29,18 @@ MAX_BLOCKS = 2**16
 # Up to this many blocks are opened by name, which saves listing the files of all others.
 _MAX_NAMED_BLOCKS = 1000
 
+_STRIPE, _STALE_LIST = "stripe", "_stale"
+_FILE = f"concat('{BLOCK}=', {BLOCK}, '/', _metadata.file_name) AS _file"
+
 
 def read_committed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan a table without changing it. Blocks whose swap has not finished are read from where they wait."""
+    """Scan a table without changing it. If a write was stopped while it swapped files, read what it will leave."""
     rows, redo = spark.read.schema(schema).parquet(path), f"{path}/{REDO_FOLDER}"
     if not folders.is_ready(spark, redo):
         return rows
-    waiting = spark.read.schema(schema).parquet(redo)
-    if BLOCK not in rows.columns:
-        return waiting
-    return rows.join(F.broadcast(waiting.select(BLOCK).distinct()), BLOCK, "left_anti").unionByName(waiting)
+    if BLOCK in rows.columns:
+        rows = rows.selectExpr("*", _FILE).join(_stale_files(spark, redo), "_file", "left_anti")
+    return rows.select(*schema.names).union(spark.read.schema(schema).parquet(redo).select(*schema.names))
 
 
 def in_blocks_of(rows: DataFrame, ids: Iterable[int]) -> DataFrame:
@@ -41,12 +50,22 @@ def in_blocks_of(rows: DataFrame, ids: Iterable[int]) -> DataFrame:
     return rows.where(F.col(BLOCK).isin({abs(one) // IDS_PER_BLOCK % MAX_BLOCKS for one in ids}))
 
 
+def _stale_files(spark: SparkSession, redo: str) -> DataFrame:
+    listed, schema = f"{redo}/{_STALE_LIST}/files", record(_file=TEXT)
+    if not folders.exists(spark, listed):
+        return folders.empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(listed)
+
+
 class KeyedTable:
     """A Parquet table whose rows are looked up and replaced by key. It expects one writer at a time.
 
-    It is partitioned into blocks by ranges of the first key column. Ids rise with time, so a run reads and
-    rewrites only a few recent blocks, however large the table is. Keys without such an order are hashed
-    into ``hash_blocks`` blocks instead. Null is a key value like any other.
+    It is partitioned into blocks by ranges of the first key column, and no file spans more than ``ids_per_file`` of
+    those ids. That is the unit of replacement: changing a key rewrites the files that hold it, once. Keys without an
+    order are hashed into ``hash_blocks`` blocks instead. Null is a key value like any other.
+
+    New files are written aside and renamed into place. If a run stops during the renames, whoever opens the table
+    next finishes them. Replaced files are never deleted: they stay in ``_retired`` until someone clears it.
 
     Methods read their argument more than once: pass a table or something equally cheap and stable.
     """
@@ -59,19 +78,18 @@ class KeyedTable:
         key: Sequence[str],
         *,
         sort_by: Sequence[str] = (),
+        ids_per_file: int = 131_072,
         hash_blocks: int | None = None,
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
         self._sort_by, self._redo = [*key, *sort_by], f"{path}/{REDO_FOLDER}"
-        if hash_blocks:
-            self._stripe = f"pmod(xxhash64({', '.join(key)}), {hash_blocks * STRIPES_PER_BLOCK})"
-        else:
-            self._stripe = f"abs({key[0]} DIV {IDS_PER_BLOCK // STRIPES_PER_BLOCK})"
-        self._block = f"int({self._stripe} DIV {STRIPES_PER_BLOCK} % {MAX_BLOCKS}) AS {BLOCK}"
+        place = f"pmod(xxhash64({', '.join(key)}), {hash_blocks}) * {IDS_PER_BLOCK}" if hash_blocks else key[0]
+        self._block = f"int(abs({place} DIV {IDS_PER_BLOCK}) % {MAX_BLOCKS}) AS {BLOCK}"
+        self._stripe = f"{place} DIV {ids_per_file} AS {_STRIPE}"
         folders.install_successor(spark, path)
         if folders.holds_files(spark, path, "*.parquet"):
             raise ValueError(f"{path} is not partitioned by {BLOCK}; start a lake in another folder from it")
-        self._finish_replacement()
+        self._finish_write()
 
     def exists(self) -> bool:
         return folders.exists(self.spark, self.path)
@@ -82,14 +100,8 @@ class KeyedTable:
 
     def read(self, blocks: list[int] | None = None) -> DataFrame:
         """The rows of the given blocks, or all rows; none if nothing was ever written."""
-        named = blocks is not None and len(blocks) <= _MAX_NAMED_BLOCKS
-        pattern = f"{BLOCK}={{{','.join(map(str, blocks))}}}" if named else f"{BLOCK}=*"
-        if not folders.holds_files(self.spark, self.path, pattern):
-            return folders.empty_table(self.spark, self.schema)
-        if named:
-            return self._scan(self.path, pattern).drop(BLOCK)
-        rows = self._scan(self.path)
-        return (rows if blocks is None else rows.where(F.col(BLOCK).isin(blocks))).drop(BLOCK)
+        rows = self._scan(blocks)
+        return folders.empty_table(self.spark, self.schema) if rows is None else rows.drop(BLOCK)
 
     def around(self, keys: DataFrame) -> DataFrame:
         """All rows of the blocks in which the given keys belong: the side to join those keys to."""
@@ -105,61 +117,109 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows with new keys. No stored file is touched."""
-        folders.append_parquet(self._writer(rows), self.path)
+        self._write_aside(rows, self._redo)
+        self._commit()
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that a repeated run adds nothing."""
         self.append(self.missing(rows))
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Put rows in place of all stored rows with their keys; ``keys`` may list those more cheaply.
-
-        The new content of the touched blocks is written aside first. If the run stops while the blocks are
-        being swapped, whoever opens the table next swaps them again, so no neighbouring row is lost.
-        """
+        """Put rows in place of all stored rows with their keys, or with the given ``keys``, if there are any."""
         keys = rows if keys is None else keys
-        if blocks := self.blocks_of(keys):
-            self.write_merged(self.read(blocks), rows, keys, self._redo)
-            folders.mark_ready(self.spark, self._redo)
-            self._finish_replacement()
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Like :meth:`replace`, but without rewriting anything if all keys are new."""
-        if self.exists() and not self.lookup(rows).isEmpty():
-            self.replace(rows)
-        else:
+        stored = self._scan(self.blocks_of(keys)) if self.exists() else None
+        if stored is None or not (stale := self._files_holding(stored, keys)):
             self.append(rows)
+            return
+        old_files = [f"{self.path}/{name}" for name in stale["_file"].to_pylist()]
+        old_rows = self.spark.read.schema(self.schema).parquet(*old_files)
+        self._write_aside(self._merged(old_rows, rows, keys), self._redo)
+        self.spark.createDataFrame(stale).coalesce(1).write.parquet(f"{self._redo}/{_STALE_LIST}/files")
+        self._commit()
 
     def write_merged(self, old_rows: DataFrame, new_rows: DataFrame, keys: DataFrame, side_dir: str) -> None:
         """Write the new rows, and the old ones with other keys, to a working folder in this table's layout."""
-        merged = self._matching(old_rows, keys, "left_anti").unionByName(new_rows.selectExpr(*self.schema.names))
-        self._writer(merged).mode("overwrite").option("partitionOverwriteMode", "static").parquet(side_dir)
-
-    def _finish_replacement(self) -> None:
-        if folders.is_ready(self.spark, self._redo):
-            blocks = self._scan(self._redo).sortWithinPartitions(BLOCK, *self._sort_by)
-            writer = blocks.write.partitionBy(BLOCK).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self.path)
-            folders.mark_applied(self.spark, self._redo)
-
-    def _scan(self, root: str, pattern: str = "") -> DataFrame:
-        reader = self.spark.read.schema(record(**fields_of(self.schema), **{BLOCK: INT}))
-        return reader.option("basePath", root).parquet(f"{root}/{pattern}")
+        self._write_aside(self._merged(old_rows, new_rows, keys), f"{side_dir}.striped")
+        folders.make(self.spark, side_dir)
+        self._move_files(f"{side_dir}.striped", side_dir)
+
+    def _files_holding(self, stored: DataFrame, keys: DataFrame) -> pa.Table:
+        hits = self._matching(stored.selectExpr(*self.key, _FILE), keys, "left_semi")
+        return hits.select("_file").distinct().toArrow()
+
+    def _commit(self) -> None:
+        folders.mark_ready(self.spark, self._redo)
+        self._finish_write()
+
+    def _finish_write(self) -> None:
+        if not folders.is_ready(self.spark, self._redo):
+            return
+        for (name,) in _stale_files(self.spark, self._redo).collect():
+            if folders.exists(self.spark, stale := f"{self.path}/{name}"):
+                folders.rename(self.spark, stale, f"{self._redo}/{_STALE_LIST}/{name.replace('/', '-')}")
+        self._move_files(self._redo, self.path)
+        folders.make(self.spark, f"{self.path}/{RETIRED_FOLDER}")
+        folders.rename(self.spark, self._redo, f"{self.path}/{RETIRED_FOLDER}/{uuid.uuid4().hex}")
+
+    def _move_files(self, side_dir: str, table_dir: str) -> None:
+        """From a folder per stripe to a folder per block, which keeps folders few however small the stripes are."""
+        files = [file.split("/")[-3:] for file in folders.matching(self.spark, side_dir, f"{BLOCK}=*/*/*.parquet")]
+        for block in {block for block, _, _ in files}:
+            folders.make(self.spark, f"{table_dir}/{block}")
+        moves = {
+            f"{side_dir}/{block}/{stripe}/{name}": f"{table_dir}/{block}/{stripe.replace('=', '-')}-{name}"
+            for block, stripe, name in files
+        }
+        folders.rename_all(self.spark, moves)
+
+    def _scan(self, blocks: list[int] | None) -> DataFrame | None:
+        named = blocks is not None and len(blocks) <= _MAX_NAMED_BLOCKS
+        pattern = f"{BLOCK}={{{','.join(map(str, blocks))}}}" if named else f"{BLOCK}=*"
+        if not folders.holds_files(self.spark, self.path, pattern):
+            return None
+        reader = self.spark.read.schema(record(**fields_of(self.schema), **{BLOCK: INT})).option("basePath", self.path)
+        rows = reader.parquet(f"{self.path}/{pattern}" if named else self.path)
+        return rows if named or blocks is None else rows.where(F.col(BLOCK).isin(blocks))
 
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = keys.selectExpr(*[f"{name} AS _{name}" for name in self.key]).distinct()
         return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _{name}" for name in self.key)), how)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing merges small stripes into one task and splits a hot stripe over many.
-
-        What one task produces for one key, such as a parse's samples, ends up in one file and so appears at once.
-        """
-        return (
-            rows.selectExpr(*self.schema.names, self._block, f"{self._stripe} AS _stripe")
-            .hint("rebalance", "_stripe")
-            .drop("_stripe")
-            .sortWithinPartitions(BLOCK, *self._sort_by)
-            .write.partitionBy(BLOCK)
-            .option("maxRecordsPerFile", 0)
+    def _merged(self, old_rows: DataFrame, new_rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return self._matching(old_rows, keys, "left_anti").unionByName(new_rows.selectExpr(*self.schema.names))
+
+    def _write_aside(self, rows: DataFrame, side_dir: str) -> None:
+        """Rebalancing merges small stripes into one task and splits a hot stripe over many."""
+        (
+            rows.selectExpr(*self.schema.names, self._block, self._stripe)
+            .hint("rebalance", _STRIPE)
+            .sortWithinPartitions(BLOCK, _STRIPE, *self._sort_by)
+            .write.partitionBy(BLOCK, _STRIPE)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+            .parquet(side_dir)
         )
+
+
+class VersionedTable(KeyedTable):
+    """A table for streams, with a ``batch_id`` column: changed rows are appended, and a key's newest row counts.
+
+    A batch so writes only what it changes. A batch that is repeated appends the same rows again, which is harmless.
+    """
+
+    def current(self, keys: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
+        """The newest row of the given keys or of all, optionally as it was before a batch."""
+        rows = self.read() if keys is None else self.lookup(keys)
+        rows = rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)
+        return first_per_group(rows, self.key, F.desc("batch_id"))
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        self.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    def compact(self, before_batch: int) -> None:
+        """Rewrite the files that hold rows which were outdated before the given batch, without those rows."""
+        outdated = self.read().where(F.col("batch_id") < before_batch).groupBy(*self.key).count().where("count > 1")
+        outdated = checkpoint(outdated)
+        later = self.lookup(outdated).where(F.col("batch_id") >= before_batch)
+        self.replace(self.current(outdated, before_batch).union(later), outdated)

@@ -3,13 +3,16 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from replaylake.schemas import LONG, TEXT, UTC_TIME, record
+from replaylake.schemas import LONG, TEXT, UTC_TIME, fields_of, record
 from replaylake.sources.archive import DocumentArchive
-from replaylake.sources.keyed_table import KeyedTable
+from replaylake.sources.keyed_table import KeyedTable, VersionedTable
 from replaylake.sources.reports import Report
-from replaylake.sources.silver import Silver
+from replaylake.sources.silver import SAMPLE_IDS_PER_FILE, Silver
 from replaylake.workspace import new_folder
 
+# How many consecutive match ids may share a sample file, and so how much a rebuild of one match rewrites.
+FILE_SPAN_SETTING = "spark.replaylake.sampleIdsPerFile"
+
 REJECTED_PARSE = record(
     requested_match_id=LONG,
     parse_id=LONG,
@@ -32,7 +35,8 @@ class Lake:
         self.staging_dir = f"{self.folder}/staging/replays"
 
     def silver(self, origin_dir: str | None = None) -> Silver:
-        return Silver(self.spark, self.folder, origin_dir)
+        ids_per_file = int(self.spark.conf.get(FILE_SPAN_SETTING, str(SAMPLE_IDS_PER_FILE)))
+        return Silver(self.spark, self.folder, origin_dir, ids_per_file)
 
     def archive(self) -> DocumentArchive:
         return DocumentArchive(self.spark, self.folder)
@@ -54,3 +58,8 @@ class Lake:
 
     def table(self, location: str, schema: StructType, *key: str, **options) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{location}", schema, key, **options)
+
+    def live_table(self, name: str, schema: StructType, *key: str, **options) -> VersionedTable:
+        """A table that a stream keeps current, with the columns of ``schema`` and ``batch_id``."""
+        versioned = record(**fields_of(schema), batch_id=LONG)
+        return VersionedTable(self.spark, f"{self.folder}/live/{name}", versioned, key, **options)

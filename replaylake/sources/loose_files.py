@@ -58,8 +58,11 @@ def available(spark: SparkSession, data_dir: str, table: str) -> bool:
     return table in _READERS and folders.exists(spark, f"{data_dir}/{_READERS[table][0]}")
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read(spark: SparkSession, data_dir: str, table: str, match_ids: list[int] | None = None) -> DataFrame:
+    """A table's rows, at least those of the given matches. Of Silver only their folders are opened."""
     location, reader = _READERS[table]
+    if match_ids is not None and location.startswith("silver/"):
+        reader = partial(reader, within=[f"match_id={match_id}" for match_id in match_ids])
     return reader(spark, f"{data_dir}/{location}")
 
 

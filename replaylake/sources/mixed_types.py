@@ -8,39 +8,34 @@ column of nothing but nulls without any type. Spark cannot scan such files toget
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField, StructType
 
 from replaylake.functions.numbers import nan_as_null
 from replaylake.schemas import TEXT, record
 from replaylake.sources.folders import empty_table, escape_glob, list_files
-from replaylake.sources.task_files import for_each_file, resolve, spread
-
-MAX_LISTED_FILES = 20_000
+from replaylake.sources.task_files import for_each_file, resolve
 
 
 def read_mixed_parquet(
-    spark: SparkSession, folder: str, schema: StructType, max_listed_files: int = MAX_LISTED_FILES
+    spark: SparkSession, folder: str, schema: StructType, within: Sequence[str] = ("",)
 ) -> DataFrame:
-    """All Parquet files under a folder as one table of the wanted schema.
+    """All Parquet files under a folder, or ``within`` some of its subfolders, as one table of the wanted schema.
 
     A column that a file lacks is taken from a ``column=<number>`` folder in its path, or else is null. NaN
-    becomes null, and a fraction in a column that should hold integers is an error.
+    becomes null, and a fraction in a column that should hold integers is an error if that column is used.
 
-    Up to ``max_listed_files``, the files are grouped by their stored types and each group gets a native
-    scan with pushdown. Beyond that the file list stays distributed and tasks read the files through Arrow.
+    Tasks read the footers. The files are then grouped by their stored types, and each group gets a native scan
+    that reads only the columns and row groups in use. As for any scan, Spark's planner holds the files' names.
     """
-    files = list_files(spark, folder, "*.parquet").select("uri")
-    if files.count() > max_listed_files:
-        return _read_in_tasks(spread(files), schema)
+    files = list_files(spark, folder, "*.parquet", within).select("uri")
     groups = defaultdict(list)
     for uri, stored in for_each_file(files, _footer_reader(schema), record(uri=TEXT, stored=TEXT)).collect():
         groups[stored].append(escape_glob(uri))
@@ -81,24 +76,3 @@ def _scan(spark: SparkSession, uris: list[str], stored: StructType, schema: Stru
 
     rows = spark.read.schema(stored).parquet(*uris)
     return rows.select(*[converted(field).cast(field.dataType).alias(field.name) for field in schema])
-
-
-def _read_in_tasks(files: DataFrame, schema: StructType) -> DataFrame:
-    wanted = to_arrow_schema(schema)
-
-    def converted(uri: str, batch: pa.RecordBatch, field: pa.Field) -> pa.Array:
-        if field.name not in batch.schema.names:
-            in_path = re.search(_partition_pattern(field.name), uri)
-            return pa.repeat(in_path and in_path[1], len(batch)).cast(field.type)
-        values = batch[field.name]
-        if pa.types.is_floating(values.type):
-            values = pc.if_else(pc.is_nan(values), None, values)
-        return values.cast(field.type)
-
-    def read_files(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for listing in listings for uri in listing["uri"].to_pylist()):
-            with _open(uri) as file:
-                for batch in file.iter_batches(columns=wanted.names):
-                    yield pa.record_batch([converted(uri, batch, field) for field in wanted], schema=wanted)
-
-    return files.mapInArrow(read_files, schema)

@@ -1,107 +1,136 @@
 """The three Silver tables of a lake folder, and how matches are published to them."""
 
-from functools import partial, reduce
+import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.schemas import TABLES
+from replaylake.operators.audit import match_contents
+from replaylake.operators.lookup import rows_with_ids
+from replaylake.schemas import LONG, TABLES, record
 from replaylake.session import run_together
 from replaylake.sources import folders
 from replaylake.sources.keyed_table import KeyedTable
 from replaylake.sources.tables import read_silver, table_path
-from replaylake.workspace import Scratch
 
-# Each Silver table with the order of one match's rows inside a file.
-ROW_ORDER = {
-    "silver_match": (),
-    "player_match": ("player_id",),
-    "player_timeseries": ("player_id", "sample_index"),
-}
+LEDGER_TABLE = "silver_ledger"
+LEDGER = record(
+    match_id=LONG,
+    match_rows=LONG,
+    player_rows=LONG,
+    sample_rows=LONG,
+    game_end_tick=LONG,
+    tower_damage=LONG,
+    sample_net_worth=LONG,
+)
+
+# Each Silver table with the ledger's column for its rows.
+ROW_COUNTS = {"silver_match": "match_rows", "player_match": "player_rows", "player_timeseries": "sample_rows"}
+
+# Samples are the bulk of the lake, so their files span fewer ids than those of other tables.
+SAMPLE_IDS_PER_FILE = 16_384
 
 
 class Silver:
     """The tables carry their input names, so a lake folder serves as ``data_dir`` for all analytics.
 
+    The tables share no transaction. A small *ledger* with each match's row counts is written after them, and says
+    what is ingested: a match whose run was stopped is taken up again, and asking about a match reads no samples.
+
     A lake without tables starts as a copy of those in ``origin_dir``, which are never changed. The copy is
     made by the first :meth:`publish`, in the same write as the new rows.
     """
 
-    def __init__(self, spark: SparkSession, lake_dir: str, origin_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        lake_dir: str,
+        origin_dir: str | None = None,
+        sample_ids_per_file: int = SAMPLE_IDS_PER_FILE,
+    ):
         self.spark, self._origin_dir, self._first_dir = spark, origin_dir, f"{lake_dir}/_first_tables"
+        layouts = {
+            "silver_match": {},
+            "player_match": {"sort_by": ["player_id"]},
+            "player_timeseries": {"sort_by": ["player_id", "sample_index"], "ids_per_file": sample_ids_per_file},
+        }
         self.tables = {
-            name: KeyedTable(spark, table_path(lake_dir, name), TABLES[name], ["match_id"], sort_by=order)
-            for name, order in ROW_ORDER.items()
+            name: KeyedTable(spark, table_path(lake_dir, name), TABLES[name], ["match_id"], **layout)
+            for name, layout in layouts.items()
         }
+        self._ledger = KeyedTable(spark, table_path(lake_dir, LEDGER_TABLE), LEDGER, ["match_id"])
         self._install_first_tables()
 
     def read(self, around: DataFrame | None = None) -> list[DataFrame]:
         """The match, player and sample rows: all, or only the blocks that hold the matches in ``around``."""
         if self._origin_dir and not self._started():
             return read_silver(self.spark, self._origin_dir)
-        blocks = None if around is None else self.tables["silver_match"].blocks_of(around)
+        blocks = None if around is None else self._ledger.blocks_of(around)
         return [table.read(blocks) for table in self.tables.values()]
 
+    def contents(self, around: DataFrame | None = None) -> DataFrame:
+        """The ledger: row counts and control totals of all stored matches, or at least of those in ``around``."""
+        if not self._ledger.exists():
+            return match_contents(*self.read(around))
+        return self._ledger.read() if around is None else self._ledger.around(around)
+
     def presence(self, matches: DataFrame) -> DataFrame:
         """Per distinct match id: a flag named after each table that holds it, and whether all three do."""
-        sources = {"wanted": matches, **dict(zip(self.tables, self.read(around=matches)))}
-        sightings = [
-            rows.selectExpr("match_id", *[f"{flag == name} AS {flag}" for flag in sources])
-            for name, rows in sources.items()
-        ]
-        return (
-            reduce(DataFrame.union, sightings)
-            .groupBy("match_id")
-            .agg(*[F.bool_or(flag).alias(flag) for flag in sources])
-            .where("wanted")
-            .select("match_id", *self.tables, F.least(*self.tables).alias("complete"))
-        )
-
-    def publish(self, matches: DataFrame, players: DataFrame, samples: DataFrame) -> None:
-        """Make the given rows the only ones of their matches in all three tables.
-
-        The tables share no transaction, and a match counts as ingested once all three hold it. So stale
-        rows are replaced first and missing rows appended last. Wherever a run stops, a pending match
-        either still lacks a table, and is taken up again, or has its new rows in all three.
+        wanted = matches.select("match_id").distinct().join(self.contents(around=matches), "match_id", "left")
+        flags = [F.expr(f"coalesce({rows}, 0) > 0 AS {table}") for table, rows in ROW_COUNTS.items()]
+        return wanted.select("match_id", *flags).withColumn("complete", F.least(*self.tables))
+
+    def publish(
+        self,
+        matches: DataFrame,
+        players: DataFrame,
+        samples: DataFrame,
+        prerequisite: Callable[[], None] = lambda: None,
+    ) -> None:
+        """Make the given rows the only ones of their matches in all three tables, and enter them in the ledger.
+
+        No match counts as ingested before ``prerequisite``, which runs beside the three writes, has finished.
         """
         new_rows = dict(zip(self.tables, (matches, players, samples)))
-        if not self._started():
-            self._start(new_rows, matches)
-            return
-        with Scratch(self.spark) as scratch:
-            held = scratch.keep(self.presence(matches))
-            for write, stored in ((_replace, True), (_append, False)):
-                writes = [
-                    partial(write, table, new_rows[name], held.where(F.col(name) == stored))
-                    for name, table in self.tables.items()
-                ]
-                run_together(self.spark, writes)
+        if not self._ledger.exists():
+            self._start(new_rows, matches, prerequisite)
+        elif matches.isEmpty():
+            prerequisite()
+        else:
+            self._replace(new_rows, matches, prerequisite)
+            written = [rows_with_ids(rows, matches) for rows in self.read(around=matches)]
+            self._ledger.replace(match_contents(*written), matches)
+
+    def _replace(self, new_rows: dict[str, DataFrame], matches: DataFrame, prerequisite: Callable[[], None]) -> None:
+        writes = [partial(table.replace, new_rows[name], matches) for name, table in self.tables.items()]
+        run_together(self.spark, [prerequisite, *writes])
 
     def _started(self) -> bool:
         return any(table.exists() for table in self.tables.values())
 
-    def _start(self, new_rows: dict[str, DataFrame], matches: DataFrame) -> None:
-        """Write all three tables aside, so that a stop leaves the lake with either none or all of them."""
-        writes = [
-            partial(table.write_merged, old_rows, new_rows[name], matches, f"{self._first_dir}/{name}")
-            for (name, table), old_rows in zip(self.tables.items(), self.read())
-        ]
-        run_together(self.spark, writes)
-        folders.mark_ready(self.spark, self._first_dir)
+    def _start(self, new_rows: dict[str, DataFrame], matches: DataFrame, prerequisite: Callable[[], None]) -> None:
+        """Write what the lake lacks aside, so that a stop leaves it with either none or all of that."""
+        side_dir = f"{self._first_dir}/{uuid.uuid4().hex}"
+        if self._started():
+            self._replace(new_rows, matches, prerequisite)
+            written = self.read()
+        else:
+            writes = [
+                partial(table.write_merged, old_rows, new_rows[name], matches, f"{side_dir}/{name}")
+                for (name, table), old_rows in zip(self.tables.items(), self.read())
+            ]
+            run_together(self.spark, [prerequisite, *writes])
+            written = [self.spark.read.schema(TABLES[name]).parquet(f"{side_dir}/{name}") for name in self.tables]
+        self._ledger.write_merged(self._ledger.read(), match_contents(*written), matches, f"{side_dir}/{LEDGER_TABLE}")
+        folders.mark_ready(self.spark, side_dir)
         self._install_first_tables()
 
     def _install_first_tables(self) -> None:
-        if folders.is_ready(self.spark, self._first_dir):
-            for name, table in self.tables.items():
-                if not table.exists():
-                    folders.rename(self.spark, f"{self._first_dir}/{name}", table.path)
-            folders.mark_applied(self.spark, self._first_dir)
-
-
-def _replace(table: KeyedTable, rows: DataFrame, matches: DataFrame) -> None:
-    table.replace(rows.join(matches, "match_id", "left_semi"), matches)
-
-
-def _append(table: KeyedTable, rows: DataFrame, matches: DataFrame) -> None:
-    if not matches.isEmpty():
-        table.append(rows.join(matches, "match_id", "left_semi"))
+        for side_dir in folders.matching(self.spark, self._first_dir, "*"):
+            if folders.is_ready(self.spark, side_dir):
+                for name, table in {**self.tables, LEDGER_TABLE: self._ledger}.items():
+                    if not table.exists():
+                        folders.rename(self.spark, f"{side_dir}/{name}", table.path)
+                folders.mark_applied(self.spark, side_dir)

@@ -1,4 +1,4 @@
-"""Work on the bytes of replay files: decompressing them into the staging folder, and identifying them."""
+"""Work on the bytes of replay files: storing them, decompressing them into the staging folder, and identifying them."""
 
 import hashlib
 import io
@@ -13,6 +13,7 @@ from replaylake.sources.task_files import OutputFolder, for_each_file, open_inpu
 STAGING_RESULT = record(
     path=TEXT, match_id=LONG, codec=TEXT, status=TEXT, bytes_in=LONG, bytes_out=LONG, sha256=TEXT, error=TEXT
 )
+_FILE_FACTS = {"size_bytes": LONG, "sha256": TEXT}
 
 
 class EmptyReplay(ValueError):
@@ -51,6 +52,34 @@ def replay_digests(replays: DataFrame) -> DataFrame:
     return for_each_file(work, digest, record(match_id=LONG, layer=TEXT, sha256=TEXT))
 
 
+def file_digests(files: DataFrame) -> DataFrame:
+    """Each file's ``match_id`` and ``size_bytes`` with the SHA-256 of its bytes as they are stored."""
+
+    def digest(source: str | bytes, **file) -> dict:
+        with _open(source) as stored:
+            return {**file, "sha256": hashlib.file_digest(stored, "sha256").hexdigest()}
+
+    return for_each_file(_with_source(files, "match_id", "size_bytes"), digest, record(match_id=LONG, **_FILE_FACTS))
+
+
+def store_downloads(answers: DataFrame, raw_dir: str) -> DataFrame:
+    """Replace ``body`` by its ``size_bytes`` and ``sha256``, having written it to ``<raw_dir>/<match_id>.dem.bz2``.
+
+    A null body writes nothing. The files are written whenever the result is computed, so write it once.
+    """
+    raw = OutputFolder(folders.qualified(answers.sparkSession, raw_dir))
+
+    def store(body: bytes | None, **answer) -> dict:
+        if body is None:
+            return answer
+        if not raw.size_of(name := f"{answer['match_id']}.dem.bz2"):
+            with raw.create(name) as output:
+                output.write(body)
+        return {**answer, "size_bytes": len(body), "sha256": hashlib.sha256(body).hexdigest()}
+
+    return for_each_file(answers, store, record(**fields_of(answers.drop("body").schema), **_FILE_FACTS))
+
+
 def with_leading_bytes(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``head``, its first four bytes. Of a loose file nothing more is read."""
     described = files.drop("content", "modified_at")

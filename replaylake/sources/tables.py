@@ -1,6 +1,8 @@
 """The input tables of a data folder: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
+from base64 import b64encode
 from collections.abc import Collection
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from replaylake.functions.grid import MapBounds
+from replaylake.functions.paths import REPLAY_PATHS, replay_path
+from replaylake.operators.lookup import rows_with_ids
 from replaylake.schemas import TABLES
 from replaylake.sources import folders, loose_files
 from replaylake.sources.keyed_table import in_blocks_of, read_committed
@@ -54,7 +58,7 @@ def read_table(
         if name in loose_files.ANSWER_TABLES and loose_files.available(spark, data_dir, name):
             rows = rows.unionByName(loose_files.read(spark, data_dir, name))
     elif loose_files.available(spark, data_dir, name):
-        rows = loose_files.read(spark, data_dir, name)
+        rows = loose_files.read(spark, data_dir, name, None if match_ids is None else id_list(match_ids))
     elif missing_ok:
         rows = folders.empty_table(spark, schema)
     else:
@@ -75,12 +79,22 @@ def read_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, "player_match"), read_table(spark, data_dir, "silver_match")
 
 
-def read_replay_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replay files with their ``size_bytes``. Loose files also get a ``uri`` to stream them from."""
-    if not is_parquet_table(spark, data_dir, "replay_files"):
-        return loose_files.read_replay_files(spark, data_dir)
-    files = read_table(spark, data_dir, "replay_files")
-    return files.withColumn("size_bytes", F.octet_length("content").cast("long"))
+def read_replay_files(
+    spark: SparkSession, data_dir: str, matches: DataFrame | None = None, layer: str | None = None
+) -> DataFrame:
+    """The replay files with their ``size_bytes``. Loose files also get a ``uri`` to stream them from.
+
+    Given ``matches`` are turned into exact paths, which reach the scan, so other replays' bytes are skipped.
+    """
+    if is_parquet_table(spark, data_dir, "replay_files"):
+        files = read_table(spark, data_dir, "replay_files")
+        files = files.withColumn("size_bytes", F.octet_length("content").cast("long"))
+    else:
+        files = loose_files.read_replay_files(spark, data_dir)
+    if matches is None:
+        return files if layer is None else files.where(F.col("path").startswith(f"{layer}/"))
+    paths = [matches.select(replay_path(one).alias("path")) for one in ([layer] if layer else REPLAY_PATHS)]
+    return reduce(DataFrame.union, [rows_with_ids(files, wanted, "path") for wanted in paths])
 
 
 def id_list(match_ids: int | Collection[int]) -> list[int]:
@@ -123,6 +137,12 @@ def read_map_bounds(spark: SparkSession, data_dir: str) -> MapBounds:
     return MapBounds(**rows[0].asDict())
 
 
+def read_map_picture(spark: SparkSession, data_dir: str) -> str | None:
+    """The PNG in the one-row ``map_picture`` table as a ``data:`` URL, or ``None`` without that table."""
+    picture = read_table(spark, data_dir, "map_picture", missing_ok=True).first()
+    return picture and f"data:image/png;base64,{b64encode(picture['content']).decode()}"
+
+
 def register_silver_views(spark: SparkSession, data_dir: str) -> None:
     """Expose the Silver tables to ``spark.sql`` under the names in :data:`SILVER_VIEWS`."""
     for table, view in zip(read_silver(spark, data_dir), SILVER_VIEWS.values()):

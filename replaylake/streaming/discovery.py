@@ -17,7 +17,6 @@ REGISTER = record(
     last_response_id=LONG,
     responses=LONG,
     start_time=LONG,
-    batch_id=LONG,
 )
 SEEN_RESPONSES = record(response_id=LONG, batch_id=LONG)
 
@@ -53,7 +52,7 @@ def stream_match_discovery(
     Unreadable responses are set aside in the lake's quarantine.
     """
     lake = Lake(spark, lake_dir)
-    register = lake.table("live/match_register", REGISTER, "match_id")
+    register = lake.live_table("match_register", REGISTER, "match_id")
     seen = lake.table("live/seen_responses", SEEN_RESPONSES, "response_id")
     quarantine = lake.table("quarantine/responses", LEAGUE_RESPONSES, "response_id")
 
@@ -69,5 +68,5 @@ def stream_match_discovery(
         ]
         run_together(spark, writes)
 
-    run_stream(read_stream(spark, data_dir, "league_responses", pace), lake, "match_discovery", handle, pace)
-    return register.read().drop("batch_id")
+    responses = read_stream(spark, data_dir, "league_responses", pace)
+    return run_stream(responses, lake, "match_discovery", register, handle, pace)

@@ -8,7 +8,6 @@ from replaylake.operators.ranking import first_per_group
 from replaylake.operators.validation import with_verdict
 from replaylake.plans.publishing import accepted, record_quality, with_contents
 from replaylake.schemas import LONG, STORED_PARSES, record
-from replaylake.session import run_together
 from replaylake.sources.lake import Lake
 from replaylake.streaming.runner import Pace, read_stream, run_stream
 from replaylake.workspace import Scratch
@@ -26,30 +25,28 @@ def stream_silver_ingest(
     """
     lake = Lake(spark, lake_dir)
     silver = lake.silver()
-    published = lake.table("live/published_parses", PUBLISHED_PARSES, "match_id")
+    published = lake.live_table("published_parses", PUBLISHED_PARSES, "match_id")
 
-    def publish(valid: DataFrame, scratch: Scratch) -> None:
+    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         """A parse is noted as published only after all three tables have it, so a stop repeats the write."""
+        checked = scratch.keep(with_verdict(first_per_group(batch, ["parse_id"], "parsed_at")))
+        valid = accepted(checked)
         newest = valid.groupBy("match_id").agg(F.max("parse_id").alias("parse_id"))
         newer = scratch.keep(
-            newest.join(published.around(valid), "match_id", "left").where(
+            newest.join(published.current(valid), "match_id", "left").where(
                 F.isnull("stored_parse_id") | (F.col("parse_id") > F.col("stored_parse_id"))
             )
         )
-        silver.publish(*silver_rows(valid.join(newer, "parse_id", "left_semi")))
-        published.upsert(newer.withColumn("stored_parse_id", F.col("parse_id")))
-
-    def handle(batch: DataFrame, _: int, scratch: Scratch) -> None:
-        checked = scratch.keep(with_verdict(first_per_group(batch, ["parse_id"], "parsed_at")))
-        run_together(spark, [lambda: publish(accepted(checked), scratch), lambda: record_quality(lake, checked)])
+        new_rows = silver_rows(valid.join(newer, "parse_id", "left_semi"))
+        silver.publish(*new_rows, prerequisite=lambda: record_quality(lake, checked))
+        published.record(newer.withColumn("stored_parse_id", F.col("parse_id")), batch_id)
 
     parses = read_stream(spark, data_dir, "parsed_matches", pace, STORED_PARSES)
-    run_stream(parses, lake, "silver_ingest", handle, pace)
+    stored = run_stream(parses, lake, "silver_ingest", published, handle, pace)
 
     rejections = lake.rejected_parses().read().select(F.col("requested_match_id").alias("match_id"), "parse_id")
     outcomes = (
-        published.read()
-        .unionByName(rejections, allowMissingColumns=True)
+        stored.unionByName(rejections, allowMissingColumns=True)
         .groupBy("match_id")
         .agg(F.max("stored_parse_id").alias("stored_parse_id"), F.count("parse_id").alias("rejected_parses"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from replaylake.schemas import TABLES
-from replaylake.sources.keyed_table import KeyedTable
+from replaylake.sources.keyed_table import VersionedTable
 from replaylake.sources.lake import Lake
 from replaylake.sources.tables import table_path
 from replaylake.workspace import Scratch
@@ -22,13 +22,14 @@ BatchHandler = Callable[[DataFrame, int, Scratch], None]
 
 @dataclass(frozen=True)
 class Pace:
-    """How much a micro-batch takes, and how often to look for more.
+    """How much a micro-batch takes, how often to look for more, and after how many batches to drop outdated rows.
 
     Without ``poll_seconds`` a job works off the files that have landed and returns.
     """
 
     files_per_batch: int = 1000
     poll_seconds: int | None = None
+    compact_every: int = 100
 
 
 def read_stream(
@@ -46,11 +47,19 @@ def read_stream(
 
 
 def run_stream(
-    rows: DataFrame, lake: Lake, job: str, handle: BatchHandler, pace: Pace, output_mode: str = "append"
-) -> None:
-    """Pass each micro-batch to ``handle``, resuming from the job's checkpoint in the lake."""
+    rows: DataFrame,
+    lake: Lake,
+    job: str,
+    table: VersionedTable,
+    handle: BatchHandler,
+    pace: Pace,
+    output_mode: str = "append",
+) -> DataFrame:
+    """Pass each micro-batch to ``handle``, resuming from the job's checkpoint, and return the table that it keeps."""
 
     def handle_with_scratch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % pace.compact_every == 0:
+            table.compact(before_batch=batch_id)
         with Scratch(lake.spark) as scratch:
             handle(batch, batch_id, scratch)
 
@@ -63,25 +72,16 @@ def run_stream(
         .start()
         .awaitTermination()
     )
+    return table.current().drop("batch_id")
 
 
 def fold_into(
-    table: KeyedTable, partials: DataFrame, merges: Sequence[Column], batch_id: int, scratch: Scratch
+    table: VersionedTable, partials: DataFrame, merges: Sequence[Column], batch_id: int, scratch: Scratch
 ) -> None:
-    """Merge a batch's partial aggregates, one row per key, into a table with a ``batch_id`` column.
+    """Merge a batch's partial aggregates, one row per key, into the rows that earlier batches left.
 
-    The table itself is the state, so nothing piles up in a state store and no row is ever too late. Each
-    stored row names the last batch that it includes, which keeps a repeated batch from counting twice.
+    The table itself is the state, so nothing piles up in a state store and no row is ever too late.
     """
-    partials = scratch.keep(partials.withColumn("batch_id", F.lit(batch_id).cast("long")))
-    if not table.exists():
-        table.append(partials)
-        return
-    stored = table.lookup(partials)
-    folded = stored.where(F.col("batch_id") >= batch_id).select(*table.key)
-    merged = (
-        stored.unionByName(partials.join(folded, table.key, "left_anti"))
-        .groupBy(*table.key)
-        .agg(*merges, F.max("batch_id").alias("batch_id"))
-    )
-    table.upsert(scratch.keep(merged))
+    partials = scratch.keep(partials)
+    earlier = table.current(partials, before_batch=batch_id).drop("batch_id")
+    table.record(earlier.unionByName(partials).groupBy(*table.key).agg(*merges), batch_id)

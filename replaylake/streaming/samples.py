@@ -22,7 +22,6 @@ MINUTES = record(
     samples=LONG,
     game_second=DOUBLE,
     **fields_of(PLAYER_TIMESERIES, *_STATE, "sample_index"),
-    batch_id=LONG,
 )
 TRACKS = record(**fields_of(PLAYER_TIMESERIES, *PLAYER, "sample_index", *_TRACK))
 CELLS = record(
@@ -41,7 +40,7 @@ def stream_minute_snapshots(
 ) -> DataFrame:
     """Maintain every player's end-of-minute net worth, experience and position; late samples correct it."""
     lake = Lake(spark, lake_dir)
-    minutes = lake.table("live/minute_snapshots", MINUTES, *PLAYER, "minute")
+    minutes = lake.live_table("minute_snapshots", MINUTES, *PLAYER, "minute")
 
     def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         partials = (
@@ -52,8 +51,7 @@ def stream_minute_snapshots(
         fold_into(minutes, partials, _minute_merges(), batch_id, scratch)
 
     samples = gameplay(read_stream(spark, data_dir, "player_timeseries", pace), "game_time_seconds", *_STATE)
-    run_stream(samples, lake, "minute_snapshots", handle, pace)
-    return minutes.read().drop("sample_index", "batch_id")
+    return run_stream(samples, lake, "minute_snapshots", minutes, handle, pace).drop("sample_index")
 
 
 def stream_spatial_growth(
@@ -67,19 +65,21 @@ def stream_spatial_growth(
     """
     lake, bounds = Lake(spark, lake_dir), read_map_bounds(spark, data_dir)
     tracks = lake.table("live/tracks", TRACKS, *PLAYER, sort_by=["sample_index"])
-    cells = lake.table("live/growth_cells", CELLS, *PLAYER)
+    cells = lake.live_table("growth_cells", CELLS, *PLAYER, *CELL)
 
-    def handle(batch: DataFrame, _: int, scratch: Scratch) -> None:
-        players = scratch.keep(batch.select(*PLAYER).distinct())
-        tracks.append(batch.join(tracks.lookup(players), [*PLAYER, "sample_index"], "left_anti"))
-        recomputed = cell_deltas(tracks.lookup(players), bounds).select(
+    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        arrived = scratch.keep(batch)
+        known = scratch.keep(tracks.lookup(arrived))
+        fresh = arrived.join(known, [*PLAYER, "sample_index"], "left_anti")
+        tracks.append(fresh)
+        recomputed = cell_deltas(known.unionByName(fresh), bounds).select(
             *PLAYER,
             *CELL,
             F.col("positive_snapshots").alias("growth_events"),
             F.col("total_positive_growth").alias("total_nw_growth"),
         )
-        cells.upsert(scratch.keep(recomputed))
+        cells.record(recomputed, batch_id)
 
     samples = gameplay(read_stream(spark, data_dir, "player_timeseries", pace), *_TRACK)
-    run_stream(samples, lake, "spatial_growth", handle, pace)
-    return cells.read().where(F.col("grid_x").isNotNull() & (F.col("growth_events") > 0))
+    visited = run_stream(samples, lake, "spatial_growth", cells, handle, pace)
+    return visited.where(F.col("grid_x").isNotNull() & (F.col("growth_events") > 0))

@@ -21,10 +21,9 @@ def stream_player_totals(
     lake = Lake(spark, lake_dir)
     results = read_stream(spark, data_dir, "player_match", pace)
     totals = careers(results).drop("min_teamfight_participation", "max_teamfight_participation")
-    table = lake.table("live/player_totals", totals.schema, *CAREER, hash_blocks=TOTALS_BLOCKS)
+    table = lake.live_table("player_totals", totals.schema, *CAREER, hash_blocks=TOTALS_BLOCKS)
 
-    def handle(changed: DataFrame, _: int, scratch: Scratch) -> None:
-        table.upsert(scratch.keep(changed))
+    def handle(changed: DataFrame, batch_id: int, _: Scratch) -> None:
+        table.record(changed, batch_id)
 
-    run_stream(totals, lake, "player_totals", handle, pace, output_mode="update")
-    return table.read()
+    return run_stream(totals, lake, "player_totals", table, handle, pace, output_mode="update")

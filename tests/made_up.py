@@ -2,6 +2,8 @@
 
 import bz2
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -39,6 +41,19 @@ def data_files(folder) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in paths if "reports" not in path.parts}
 
 
+@contextmanager
+def rows_written(folder) -> Iterator[list[int]]:
+    """Gives a list that ends up with the row count of each table file that the block created, wherever it is."""
+
+    def files() -> dict[tuple, Path]:
+        paths = [Path(name) for name in data_files(folder) if "/_stale/files/" not in name]
+        return {(path.stat().st_ino, path.stat().st_mtime_ns): path for path in paths}
+
+    before, counts = files(), []
+    yield counts
+    counts += [pq.read_metadata(path).num_rows for identity, path in files().items() if identity not in before]
+
+
 def response(response_id: int, league_id: int, body) -> dict:
     text = json.dumps(body) if isinstance(body, list) else body
     return {"response_id": response_id, "league_id": league_id, "fetched_at": LANDED, "body": text}

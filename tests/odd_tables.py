@@ -23,7 +23,11 @@ class OddTables:
         self.random = random.Random(seed)
 
     def tables(self) -> dict[str, list[dict]]:
-        return {name: self.shuffled(getattr(self, name)()) for name in schemas.TABLES}
+        return {name: self.shuffled(getattr(self, name)()) for name in schemas.TABLES if hasattr(self, name)}
+
+    def replay_answers(self) -> list[dict]:
+        """No host answers; the download tests make up answers of their own."""
+        return []
 
     def shuffled(self, rows: list) -> list:
         return self.random.sample(rows, len(rows))

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from replaylake.plans.discovery import pending_matches
+from replaylake.plans.discovery import ingested_match_ids, pending_matches
 from replaylake.plans.ingest import league_day_ingest, match_ingest
 from replaylake.plans.players import dataset_summary
+from replaylake.plans.playoffs import opening_day_ingest
 from replaylake.plans.publishing import (
     build_player_timeseries,
     rebuild_preview,
@@ -20,7 +21,7 @@ from replaylake.sources.lake import Lake
 from replaylake.sources.tables import read_samples
 from tests import made_up
 from tests.compare import assert_rows
-from tests.made_up import data_files, download, fetch, land, parse, stale_rows
+from tests.made_up import data_files, download, fetch, land, parse, rows_written, stale_rows
 from tests.stops import on_table, stopped_at
 
 NEW, PARTIAL, COMPLETE, COMPLETE_WITHOUT_URL, NO_DOCUMENT, LATE_URL = range(1, 7)
@@ -103,13 +104,13 @@ def test_a_day_skips_complete_matches_before_any_stage(spark, data_dir, tmp_path
         (UNPARSED, "unparsed", 0),
         (INVALID, "rejected", 1),
     ]
-    assert_rows(league_day_ingest(spark, data_dir, str(tmp_path)), expected)
+    assert_rows(opening_day_ingest(spark, data_dir, str(tmp_path)), expected)
     assert not (tmp_path / f"staging/replays/{COMPLETE}.dem").exists()
     assert_rows(dataset_summary(spark, str(tmp_path)), [(5, 32, 10)])
 
 
 def test_without_the_ingest_switch_matches_are_only_reported(spark, data_dir, tmp_path):
-    outcomes = league_day_ingest(spark, data_dir, str(tmp_path), 71, date(2026, 8, 19), ingest=False)
+    outcomes = league_day_ingest(spark, data_dir, str(tmp_path), 71, date(2026, 8, 19))
     assert_rows(outcomes, [(OTHER_DAY, "pending", 0)])
     assert not data_files(tmp_path)
 
@@ -129,13 +130,11 @@ def partial_lake(spark, tmp_path):
     return land(tmp_path, parsed_matches=[parse(match_id, match_id) for match_id in range(1, 9)])
 
 
-@pytest.mark.parametrize(
-    "write, table",
-    [("replace", "player_match.parquet"), ("append", "silver_match.parquet"), ("append", "player_timeseries.parquet")],
-)
-def test_a_stop_between_table_writes_leaves_no_stale_match_looking_complete(spark, partial_lake, write, table):
-    with stopped_at(KeyedTable, write, on_table(table)):
+@pytest.mark.parametrize("table", ["silver_match", "player_match", "player_timeseries", "silver_ledger"])
+def test_a_stop_between_table_writes_leaves_no_stale_match_looking_complete(spark, partial_lake, table):
+    with stopped_at(KeyedTable, "replace", on_table(f"{table}.parquet")):
         silver_incremental_ingest(spark, partial_lake, partial_lake)
+    assert_rows(ingested_match_ids(spark, partial_lake), [(7,)])
     result = silver_incremental_ingest(spark, partial_lake, partial_lake).drop("outcome")
 
     repaired = [1, 2, 3, 4, 5, 6, 8]
@@ -156,7 +155,7 @@ def test_a_rebuild_replaces_complete_matches_too_and_survives_a_stop(spark, part
 def test_a_stop_while_a_lake_gets_its_first_tables_loses_none(spark, tmp_path):
     data_dir = land(tmp_path / "data", parsed_matches=[parse(1, 1)], **stale_rows([2], [1, 2], [1, 2]))
     lake_dir = f"{tmp_path}/lake"
-    with stopped_at(folders, "rename", after=True):
+    with stopped_at(folders, "rename", lambda _, source, target: target.endswith(".parquet"), after=True):
         silver_incremental_ingest(spark, data_dir, lake_dir)
     assert len(list(Path(lake_dir).glob("*.parquet"))) == 1
 
@@ -164,6 +163,35 @@ def test_a_stop_while_a_lake_gets_its_first_tables_loses_none(spark, tmp_path):
     assert [table.count() for table in Lake(spark, lake_dir).silver().read()] == [2, 11, 31]
 
 
+def test_rebuilding_one_match_writes_a_small_share_of_the_lake_once(spark, tmp_path):
+    lake_dir = land(tmp_path, parsed_matches=[parse(one, one, samples=20) for one in range(0, 500_000, 10_000)])
+    silver_incremental_ingest(spark, lake_dir, lake_dir)
+    with rows_written(tmp_path / "player_timeseries.parquet") as written:
+        assert silver_rebuild(spark, lake_dir, lake_dir, 10_000).where("sample_rows = 200").count() == 50
+    assert written == [2 * 200]
+
+
+def test_a_run_with_nothing_new_reads_no_samples(spark, tmp_path):
+    lake_dir = land(tmp_path, parsed_matches=[parse(1, 1), parse(2, 2, match_id=None)])
+    silver_incremental_ingest(spark, lake_dir, lake_dir)
+    for file in data_files(tmp_path / "player_timeseries.parquet"):
+        Path(file).write_text("made up to be unreadable")
+    expected = [(1, "skipped", *PUBLISHED_ROWS, 10), (2, "rejected", *NO_ROWS, None)]
+    assert_rows(silver_incremental_ingest(spark, lake_dir, lake_dir), expected)
+
+
+@pytest.mark.parametrize("started", [False, True])
+def test_a_stop_while_findings_are_logged_loses_no_warning(spark, tmp_path, started):
+    lake_dir = land(tmp_path, parsed_matches=[parse(1, 1)])
+    if started:
+        silver_incremental_ingest(spark, lake_dir, lake_dir)
+    land(lake_dir, parsed_matches=[parse(2, 2, radiant_win=None)])
+    with stopped_at(KeyedTable, "append", on_table("findings")):
+        silver_incremental_ingest(spark, lake_dir, lake_dir)
+    silver_incremental_ingest(spark, lake_dir, lake_dir)
+    assert_rows(Lake(spark, lake_dir).findings().read().select("parse_id", "rule"), [(2, "null_radiant_win")])
+
+
 def test_warnings_are_logged_and_published_as_they_are_while_errors_are_quarantined(spark, tmp_path):
     roster = [made_up.roster_entry(seat, lane_efficiency_pct=111.0) for seat in range(10)]
     parses = [parse(1, 1, radiant_win=None, players=roster), parse(2, 2, match_id=3)]

@@ -19,6 +19,7 @@ from replaylake.plans import (
     inspection_sql,
     players,
     players_sql,
+    playoffs,
     publishing,
     publishing_sql,
     quality,
@@ -49,8 +50,11 @@ MODULES = [
     (streaming, final_tables_sql),
 ]
 
+# The statements of these jobs are written for one day.
+ON_ONE_DAY = {"DISCOVERY_COUNTS": playoffs.opening_day_counts, "LEAGUE_DAY_INGEST": playoffs.opening_day_ingest}
+
 JOBS = [
-    pytest.param(getattr(jobs, name.lower()), statement, id=name.lower())
+    pytest.param(ON_ONE_DAY.get(name, getattr(jobs, name.lower())), statement, id=name.lower())
     for jobs, statements in MODULES
     for name, statement in vars(statements).items()
     if name.isupper() and callable(getattr(jobs, name.lower(), None))
@@ -66,10 +70,10 @@ ORDERED_JOBS = {
     "listing_changes",
     "movement_profile",
     "player_form",
-    "player_proximity",
     "requested_player_samples",
     "spatial_growth",
     "team_advantage_timeline",
+    "unusual_lineups",
 }
 
 

@@ -5,9 +5,9 @@ import pytest
 
 from replaylake.schemas import LONG, TEXT, record
 from replaylake.sources import folders
-from replaylake.sources.keyed_table import KeyedTable, read_committed
+from replaylake.sources.keyed_table import KeyedTable, VersionedTable, read_committed
 from tests.compare import assert_rows
-from tests.made_up import data_files
+from tests.made_up import data_files, rows_written
 from tests.stops import stopped_at
 
 SCHEMA = record(id=LONG, text=TEXT)
@@ -35,19 +35,25 @@ def test_replacing_a_key_keeps_its_neighbours_and_leaves_other_blocks_alone(tabl
 
 def test_new_keys_rewrite_no_file(table, rows):
     before = data_files(table.path)
-    table.upsert(rows((3, "added")))
+    table.replace(rows((3, "added")))
     table.insert_missing(rows((2, "ignored"), (4, "added")))
     assert before.items() < data_files(table.path).items()
     assert_rows(table.lookup(rows((2, ""), (3, ""), (4, ""))), [(2, "neighbour"), (3, "added"), (4, "added")])
 
 
-def test_a_block_lost_in_the_middle_of_a_swap_is_restored(spark, table, rows, tmp_path):
-    with stopped_at(folders, "mark_ready", after=True):
+def test_only_the_files_that_hold_a_key_are_rewritten(table, rows):
+    table.append(rows(*[(200_000 * stripe, "same block") for stripe in range(1, 5)]))
+    with rows_written(table.path) as written:
         table.replace(rows((1, "new")))
+    assert written == [2]
+
+
+@pytest.mark.parametrize("step", ["mark_ready", "rename", "rename_all"])
+def test_a_swap_that_is_stopped_midway_is_read_whole_and_finished_later(spark, table, rows, step):
+    with stopped_at(folders, step, after=True):
+        table.replace(rows((1, "new"), (FAR, "far")))
     committed = [(1, "new"), (2, "neighbour"), (FAR, "far")]
     assert_rows(read_committed(spark, table.path, SCHEMA).select(*SCHEMA.names), committed)
-    Path(table.path, "block=0").rename(tmp_path / "swapped out")
-    assert_rows(read_committed(spark, table.path, SCHEMA).select(*SCHEMA.names), committed)
 
     reopened = KeyedTable(spark, table.path, SCHEMA, ["id"])
     reopened.append(rows((5, "later")))
@@ -64,11 +70,21 @@ def test_task_output_of_a_killed_write_is_never_committed(table, rows):
 
 def test_null_is_a_key_of_a_hashed_table(spark, tmp_path, rows):
     table = KeyedTable(spark, f"{tmp_path}/table", SCHEMA, ["text"], hash_blocks=2)
-    table.upsert(rows((1, None), (2, "")))
-    table.upsert(rows((3, None)))
+    table.replace(rows((1, None), (2, "")))
+    table.replace(rows((3, None)))
     assert_rows(table.read(), [(3, None), (2, "")])
 
 
+def test_compacting_versions_keeps_what_a_repeated_batch_needs(spark, tmp_path, rows):
+    table = VersionedTable(spark, f"{tmp_path}/table", record(id=LONG, text=TEXT, batch_id=LONG), ["id"])
+    table.record(rows((1, "first"), (2, "only")), 0)
+    for batch_id, text in [(1, "second"), (1, "second"), (2, "unfinished")]:
+        table.record(rows((1, text)), batch_id)
+    table.compact(before_batch=2)
+    assert_rows(table.read(), [(1, "second", 1), (1, "unfinished", 2), (2, "only", 0)])
+    assert_rows(table.current(before_batch=2), [(1, "second", 1), (2, "only", 0)])
+
+
 def test_a_folder_in_another_layout_is_not_taken_over(spark, tmp_path, rows):
     rows((1, "plain")).write.parquet(f"{tmp_path}/table")
     with pytest.raises(ValueError, match="not partitioned"):

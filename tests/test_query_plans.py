@@ -5,10 +5,10 @@ import re
 import pytest
 
 from replaylake.operators import lookup
-from replaylake.plans import camps, economy, inspection, players, publishing, quality, spatial, strategy
-from replaylake.sources.tables import read_samples, read_table
+from replaylake.plans import camps, camps_sql, economy, inspection, players, publishing, quality, spatial, strategy
+from replaylake.sources.tables import id_table, read_replay_files, read_samples, read_table
 from tests import made_up
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import MATCH_IDS
 
 
@@ -74,6 +74,34 @@ def test_groups_are_cut_down_before_the_shuffle(spark, odd_dir, plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, odd_dir)))
 
 
+def test_repeated_ticks_are_dropped_before_the_first_shuffle(spark, odd_dir, plan_of):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(spatial.player_proximity(spark, odd_dir)), re.MULTILINE)
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [(publishing.rebuild_preview, "parsed_matches"), (economy.economy_against_hero_norm, "player_timeseries")],
+)
+def test_what_a_plan_needs_twice_is_stored_and_not_scanned_again(spark, odd_dir, job, table):
+    assert not any(table in file for file in job(spark, odd_dir).inputFiles())
+
+
+def test_one_runaway_recording_leaves_the_others_on_a_single_shuffle(spark, odd_rows, tmp_path, plan_of):
+    runaway = [made_up.sample(1, 0, index, index, x=5, y=5, net_worth=index) for index in (0, 300_000)]
+    tables = {"player_timeseries": odd_rows["player_timeseries"] + runaway, "camp_catalog": odd_rows["camp_catalog"]}
+    visits = camps.camp_visits(spark, made_up.land(tmp_path, **tables))
+    plan = plan_of(visits)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1 and "_chunk" not in plan
+    assert_matches_sql(visits, camps_sql.CAMP_VISITS, tmp_path)
+
+
+def test_the_replay_paths_of_given_matches_reach_the_scan(spark, odd_dir, plan_of):
+    pushed = re.findall(r"PushedFilters: (.*)", plan_of(read_replay_files(spark, odd_dir, id_table(spark, [7, 8]))))
+    assert "In(path, [raw/replays/7.dem.bz2,raw/replays/8.dem.bz2])" in pushed[0]
+    assert "In(path, [staging/replays/7.dem,staging/replays/8.dem])" in pushed[1]
+
+
 def test_one_players_filter_reaches_the_scan(spark, odd_dir, plan_of):
     plan = plan_of(read_samples(spark, odd_dir, MATCH_IDS[0], "ann"))
     assert f"EqualTo(match_id,{MATCH_IDS[0]})" in plan and "EqualTo(player_name,ann)" in plan

@@ -23,32 +23,37 @@ from tests.stops import stopped_at
 
 WANTED = record(account_id=LONG, name=TEXT, kda=DOUBLE)
 
-BOTH_READERS = pytest.mark.parametrize("max_listed_files", [100, 0], ids=["native scans", "read in tasks"])
-
 
 def write_file(path: Path, **columns) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(columns), path)
 
 
-@BOTH_READERS
-def test_files_of_mixed_types_are_read_as_one_table(spark, tmp_path, max_listed_files):
+def test_files_of_mixed_types_are_read_as_one_table(spark, tmp_path):
     write_file(tmp_path / "match_id=1/a.parquet", account_id=[2**62 + 1] * 2, name=["a"] * 2, kda=[3, 3])
     write_file(tmp_path / "match_id=2/a.parquet", name=[None] * 3, account_id=[2.0**53, None, math.nan])
     write_file(tmp_path / "odd [name] 100%/b.parquet", kda=[0.5], other=[1], account_id=pa.array([7], pa.int32()))
     write_file(tmp_path / "match_id=2/_temporary/a.parquet", account_id=[99])
     write_file(tmp_path / "match_id=2/a.parquet.tmp", account_id=[99])
 
-    table = read_mixed_parquet(spark, str(tmp_path), WANTED, max_listed_files)
+    table = read_mixed_parquet(spark, str(tmp_path), WANTED)
     assert table.dtypes == [("account_id", "bigint"), ("name", "string"), ("kda", "double")]
     assert_rows(table, [(2**62 + 1, "a", 3.0), (None, None, None)] * 2 + [(2**53, None, None), (7, None, 0.5)])
 
 
-@BOTH_READERS
-def test_a_fraction_in_an_integer_column_is_not_cut_off_in_silence(spark, tmp_path, max_listed_files):
-    write_file(tmp_path / "a.parquet", account_id=[1.5])
-    with pytest.raises(Exception, match="fraction|truncated"):
-        read_mixed_parquet(spark, str(tmp_path), WANTED, max_listed_files).collect()
+def test_a_fraction_in_an_integer_column_fails_only_what_uses_that_column(spark, tmp_path):
+    write_file(tmp_path / "a.parquet", account_id=[1.5], name=["a"])
+    table = read_mixed_parquet(spark, str(tmp_path), WANTED)
+    assert_rows(table.select("name"), [("a",)])
+    with pytest.raises(Exception, match="fraction"):
+        table.collect()
+
+
+def test_reading_one_match_opens_no_other_folder(spark, tmp_path):
+    write_file(tmp_path / "silver/player_match/match_id=1/a.parquet", kills=[3.0])
+    (tmp_path / "silver/player_match/match_id=2").mkdir()
+    (tmp_path / "silver/player_match/match_id=2/a.parquet").write_text("made up to be unreadable")
+    assert_rows(read_table(spark, str(tmp_path), "player_match", [1, 3]).select("match_id", "kills"), [(1, 3)])
 
 
 def test_a_mixed_folder_can_be_queried_in_sql(spark, tmp_path):

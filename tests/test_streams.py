@@ -3,13 +3,13 @@
 import pytest
 
 from replaylake import streaming
-from replaylake.sources.keyed_table import KeyedTable
+from replaylake.sources.keyed_table import VersionedTable
 from replaylake.streaming import final_tables_sql
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import SQUARE_MAP, data_files, land, response, sample
+from tests.made_up import SQUARE_MAP, data_files, land, parse, response, rows_written, sample
 from tests.stops import on_table, stopped_at
 
-FILE_BY_FILE = streaming.Pace(files_per_batch=1)
+FILE_BY_FILE = streaming.Pace(files_per_batch=1, compact_every=1)
 
 
 @pytest.mark.parametrize(
@@ -28,7 +28,7 @@ def test_order_batching_and_a_stop_do_not_change_the_final_table(spark, odd_rows
     first, second, third = ({source: odd_rows[source][start::3]} for start in range(3))
 
     job(spark, land(data_dir, **first), lake_dir)
-    with stopped_at(KeyedTable, "upsert", on_table(table), after=after):
+    with stopped_at(VersionedTable, "record", on_table(table), after=after):
         job(spark, land(data_dir, **second), lake_dir)
     result = job(spark, land(data_dir, **third), lake_dir, FILE_BY_FILE)
     assert_matches_sql(result, getattr(final_tables_sql, job.__name__.upper()), data_dir)
@@ -38,6 +38,32 @@ def test_order_batching_and_a_stop_do_not_change_the_final_table(spark, odd_rows
     assert data_files(lake_dir) == files
 
 
+@pytest.mark.parametrize(
+    "job, source, column",
+    [
+        (streaming.stream_match_discovery, "league_responses", "response_id"),
+        (streaming.stream_silver_ingest, "parsed_matches", "parse_id"),
+        (streaming.stream_player_totals, "player_match", "match_id"),
+        (streaming.stream_minute_snapshots, "player_timeseries", "sample_index"),
+        (streaming.stream_spatial_growth, "player_timeseries", "sample_index"),
+    ],
+)
+def test_a_batch_that_changes_one_match_writes_a_small_share(spark, tmp_path, job, source, column):
+    ids = range(0, 1_000_000, 20_000)
+    history = {
+        "league_responses": [response(one, one, [{"match_id": one}]) for one in ids],
+        "parsed_matches": [parse(one, one, samples=20) for one in ids],
+        "player_match": [{"match_id": one, "account_id": one} for one in ids],
+        "player_timeseries": [sample(one, 0, 0, 0, x=5, y=5, net_worth=1) for one in ids],
+    }[source]
+    data_dir, lake_dir = land(tmp_path / "data", map_constants=[SQUARE_MAP], **{source: history}), f"{tmp_path}/lake"
+    with rows_written(lake_dir) as at_first:
+        job(spark, data_dir, lake_dir)
+    with rows_written(lake_dir) as later:
+        job(spark, land(data_dir, **{source: [{**history[0], column: 1}]}), lake_dir)
+    assert 0 < sum(later) < 0.05 * sum(at_first)
+
+
 def test_a_late_sample_can_take_away_a_players_only_growth(spark, tmp_path):
     early = [sample(1, 0, 0, 0, x=5, y=5, net_worth=100), sample(1, 0, 2, 2, x=5, y=5, net_worth=200)]
     data_dir, lake_dir = land(tmp_path, map_constants=[SQUARE_MAP], player_timeseries=early), f"{tmp_path}/lake"
