@@ -35,7 +35,8 @@ class ChainCrf:
         values = np.zeros(len(numbers) + 4)
         strides, last_slope = np.full_like(values, 0.05), np.zeros_like(values)
         for _ in range(steps):
-            chances, moves = marginals(np.bincount(owner, values[feature], len(places)), depth, values[-4:].reshape(2, 2))
+            scores = np.bincount(owner, values[feature], len(places))
+            chances, moves = marginals(scores, depth, values[-4:].reshape(2, 2))
             by_feature = np.bincount(feature, (truth - chances)[owner])
             slope = np.concatenate([by_feature, seen_moves - moves.ravel()]) - penalty * values
             turned = slope * last_slope < 0

@@ -84,7 +84,7 @@ def score_documents(
     ``score``. Each order is smoothed by a Dirichlet prior of ``prior_strength`` counts on the next lower one.
 
     The filter is broadcast if it has at most ``max_broadcast_bytes``; otherwise the same probes travel to its shards.
-    The baseline broadcasts the ``common_tokens`` most frequent tokens and joins the rest. Neither limit affects a score.
+    The baseline broadcasts the ``common_tokens`` most frequent ones and joins the rest. Neither limit affects a score.
 
     A null text is empty and scores as one end token. Null and repeated ids are passed on, other columns are ignored,
     texts may have any length, and no rows give no rows. A model of no texts scores everything 0.
@@ -131,7 +131,8 @@ def _build_shard(bits_per_entry: int, parts: pa.Table) -> tuple:
     keys = coded.dictionary.to_numpy()
     counts = np.bincount(coded.indices.to_numpy(), from_binaries(parts["counts"], np.uint32)[0]).astype(np.int64)
     cells, single = bloom.build_shard(keys, counts, bits_per_entry), keys & _SINGLE > 0
-    return parts["shard"][:1], [cells.tobytes()], [keys[single].view(np.int64)], [counts[single]], [counts[single].sum()]
+    tokens, counts = keys[single].view(np.int64), counts[single]
+    return parts["shard"][:1], [cells.tobytes()], [tokens], [counts], [counts.sum()]
 
 
 def _log_probabilities(order: int, outcomes: int, strength: float, texts: pa.Array, read: CountReader) -> np.ndarray:

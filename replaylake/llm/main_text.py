@@ -98,7 +98,8 @@ def _marked_as_main(blocks: list[Block]) -> list[bool]:
     standings = _standings(blocks)
     densest = _densest(blocks, standings)
     return [
-        standing == "foremost" or (standing == "unmarked" and at in densest and 2 * block.linked_chars < len(block.text))
+        standing == "foremost"
+        or (standing == "unmarked" and at in densest and 2 * block.linked_chars < len(block.text))
         for at, (block, standing) in enumerate(zip(blocks, standings))
     ]
 

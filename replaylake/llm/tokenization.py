@@ -96,7 +96,8 @@ class _WordMemory:
         """Look up sorted keys, and learn the unknown ones from their example words."""
         place = np.searchsorted(self._keys, keys)
         runs, new = self._runs[place], np.flatnonzero(self._keys[place] != keys)
-        data, spans = words.data.tobytes(), zip(words.starts[examples[new]].tolist(), words.ends[examples[new]].tolist())
+        data = words.data.tobytes()
+        spans = zip(words.starts[examples[new]].tolist(), words.ends[examples[new]].tolist())
         spelled = np.array([data[start:end].decode() for start, end in spans], object)
         plain = np.fromiter(map(str.isalpha, spelled), bool, len(spelled))
         encoded = [*self._encode_plain(spelled[plain]), _encode_each(self._tokenizer, spelled[~plain])]

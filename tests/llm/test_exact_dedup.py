@@ -36,7 +36,8 @@ def test_texts_whose_digests_collide_stay_apart(spark):
 
 
 def test_only_a_to_z_is_folded_and_one_of_repeated_rows_stays(spark):
-    docs = documents(spark, [(1, "Abc"), (2, "aBC"), (2, "aBC"), (2, "ABC"), (3, "É"), (4, "é"), (5, "abc "), (None, "x")])
+    rows = [(1, "Abc"), (2, "aBC"), (2, "aBC"), (2, "ABC"), (3, "É"), (4, "é"), (5, "abc "), (None, "x")]
+    docs = documents(spark, rows)
     kept = drop_exact_duplicates(docs, **jobs.EXACT_COPY_RULE)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(2,), (3,), (4,), (5,), (None,)])

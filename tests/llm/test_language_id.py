@@ -38,7 +38,8 @@ def test_close_relatives_are_told_apart_on_the_whole_text(spark, classifier):
 
 def test_only_texts_without_a_letter_are_undetermined(spark, classifier):
     rows = [(1, "12 + 3 🙂"), (2, "ß"), *odd_documents()]
-    found = identify_languages(documents(spark, rows), classifier).selectExpr("doc_id", "lang_pred = 'und'", "score = 0")
+    found = identify_languages(documents(spark, rows), classifier)
+    found = found.selectExpr("doc_id", "lang_pred = 'und'", "score = 0")
     assert_rows(found, [(row[0], *[not any(map(str.isalpha, row[1] or ""))] * 2) for row in rows])
 
 

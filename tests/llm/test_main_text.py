@@ -86,7 +86,8 @@ def test_odd_pages(spark, extractor):
     long_page = "<article>" + "".join(f"<div><b>{line}" for line in lines)
     pages = [(1, None), (2, ""), (None, "<nav>a</nav>"), (3, "<article>a"), (3, "<article>a"), (4, long_page)]
     expected = [(1, ""), (2, ""), (None, ""), (3, "a"), (3, "a"), (4, "\n".join(lines))]
-    assert_rows(extracted(spark, extractor, [*pages, (5, lines[0]), (6, "<p>a</p>")]), [*expected, (5, lines[0]), (6, "a")])
+    bare = [(5, lines[0]), (6, "<p>a</p>")]
+    assert_rows(extracted(spark, extractor, pages + bare), [*expected, (5, lines[0]), (6, "a")])
 
 
 def test_no_pages(spark):

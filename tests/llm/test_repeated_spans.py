@@ -82,7 +82,8 @@ def test_no_documents(spark):
 def test_the_job_digests_what_is_kept(spark, test_data):
     folder = f"{test_data}/sf0.001"
     expected = by_brute_force(jobs.read_corpus_table(spark, folder).select("doc_id", "text").collect(), 400)
-    assert_rows(
-        jobs.repeated_span_removal(spark, folder),
-        [(doc, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for doc, size, spans, kept in expected],
-    )
+    digests = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in expected
+    ]
+    assert_rows(jobs.repeated_span_removal(spark, folder), digests)
