@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -58,11 +59,11 @@ OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The job modules' own public functions of ``(spark, data_dir, ...)``, by command name."""
     return {
         name.replace("_", "-"): function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__.startswith(module.__name__)
@@ -85,7 +86,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default) -> None:
         for field in _settable(default):
             _add_option(command, field, getattr(default, field))
     else:
-        given = {"default": default, "required": default is inspect.Parameter.empty, **OPTIONS[name]}
+        given = {"default": default, "required": default is inspect.Parameter.empty, **OPTIONS.get(name, {})}
         command.add_argument("--" + name.replace("_", "-"), **given)
 
 
@@ -95,10 +96,10 @@ def _value(arguments: argparse.Namespace, name: str, default):
     return getattr(arguments, name)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="replaylake", description="Ingest and analyse match telemetry.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="replaylake", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -110,8 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
+    arguments = build_parser(modules).parse_args(argv)
     options = {name: _value(arguments, name, default) for name, default in _defaults(arguments.job).items()}
     try:
         result = arguments.job(build_session(), arguments.data_dir, **options)

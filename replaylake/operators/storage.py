@@ -86,6 +86,31 @@ def resume_plan(wanted: DataFrame, documented: DataFrame, replays: DataFrame, in
     )
 
 
+def staged_files(files: DataFrame, ingested: DataFrame) -> DataFrame:
+    """Every file in the staging folder, with a ``reason`` to keep or drop it unless that depends on its download."""
+    reason = (
+        F.when(F.isnull("match_id"), "foreign")
+        .when(F.isnull("ingested"), "pending")
+        .when(F.col("path").endswith(".part") | (F.col("size_bytes") == 0), "leftover")
+    )
+    return (
+        files.where(F.col("path").startswith("staging/replays/"))
+        .withColumn("match_id", match_id_in(rf"staging/replays/{ID_PATTERN}\.dem(\.part)?"))
+        .join(ingested.withColumn("ingested", F.lit(True)), "match_id", "left")
+        .select("path", "match_id", "size_bytes", reason.alias("reason"))
+    )
+
+
+def disposable_files(staged: DataFrame, download_digests: DataFrame) -> DataFrame:
+    """Settle the :func:`staged_files` that have no reason yet by whether their download holds a replay."""
+    restorable = F.col("sha256") != F.sha2(F.lit(""), 256)
+    reason = F.coalesce("reason", F.when(restorable, "recreatable").otherwise("only_copy"))
+    disposable = reason.isin("leftover", "recreatable")
+    return staged.join(download_digests, "match_id", "left").select(
+        "path", "match_id", reason.alias("reason"), disposable.alias("disposable"), "size_bytes"
+    )
+
+
 def staged_copy_status(digests: DataFrame) -> DataFrame:
     """Per staged copy, from the digests of both layers: ``intact``, ``differs``, ``unverifiable`` or ``orphaned``."""
     is_raw = F.col("layer") == "raw"

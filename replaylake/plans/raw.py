@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from replaylake.operators import documents, downloads, storage
 from replaylake.operators.lookup import rows_with_ids
 from replaylake.operators.ranking import first_per_group
+from replaylake.plans.discovery import ingested_match_ids
 from replaylake.sources.lake import Lake
 from replaylake.sources.staging import file_digests, replay_digests, stage_replays, store_downloads, with_leading_bytes
 from replaylake.sources.tables import MatchIds, id_table, read_replay_files, read_table
-from replaylake.workspace import Scratch
+from replaylake.workspace import Scratch, checkpoint
 
 
 def _fetch_counts(fetches: DataFrame, name: str) -> DataFrame:
@@ -121,8 +122,8 @@ def replay_staging(
     """
     lake = Lake(spark, lake_dir)
     wanted = None if match_ids is None else id_table(spark, match_ids)
-    downloads = storage.finished_replays(read_replay_files(spark, data_dir, wanted, "raw"))
-    return lake.report("replay_staging").write("files", stage_replays(downloads, lake.staging_dir)).drop("error")
+    files = storage.finished_replays(read_replay_files(spark, data_dir, wanted, "raw"))
+    return lake.report("replay_staging").write("files", stage_replays(files, lake.staging_dir)).drop("error")
 
 
 def staged_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +134,15 @@ def staged_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_replay_files(spark, data_dir)
     both_layers = rows_with_ids(storage.finished_replays(files), storage.finished_replays(files, "staging"))
     return storage.staged_copy_status(replay_digests(both_layers))
+
+
+def disposable_staged_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every file in the staging folder whether it can go. Nothing is deleted.
+
+    A ``leftover`` of an ingested match can, and so can a copy that is ``recreatable`` from an intact download. A
+    ``foreign`` file, the replay of a ``pending`` match and an ``only_copy`` must stay.
+    """
+    files = read_replay_files(spark, data_dir, layer="staging")
+    staged = checkpoint(storage.staged_files(files, ingested_match_ids(spark, data_dir)))
+    originals = read_replay_files(spark, data_dir, staged.where(F.isnull("reason")), "raw")
+    return storage.disposable_files(staged, replay_digests(storage.finished_replays(originals)))

@@ -1,5 +1,6 @@
 """Replay contents and downloads. All files, addresses and damaged bytes are made up for the tests."""
 
+import bz2
 import hashlib
 import json
 import math
@@ -148,3 +149,19 @@ def test_each_download_outcome_and_a_second_run_asks_only_for_what_is_missing(sp
     again = raw.replay_download(spark, hosts, str(lake), [1, 5]).drop("replay_url")
     assert_rows(again, [(1, "present", None, None, 6, new), expected[4]])
     assert_rows(spark.read.parquet(f"{lake}/reports/replay_download/work_list"), [(5, "gone")])
+
+
+def test_only_leftovers_and_recreatable_copies_of_ingested_matches_can_go(spark, tmp_path):
+    staged = {
+        "1.dem": (b"any", 1, "recreatable", True),
+        "1.dem.part": (b"an", 1, "leftover", True),
+        "01.dem": (b"any", None, "foreign", False),
+        "2.dem": (b"", 2, "leftover", True),
+        **{f"{match}.dem": (b"any", match, "only_copy", False) for match in (3, 4, 5)},
+        "6.dem.part": (b"", 6, "pending", False),
+    }
+    files = [made_up.replay_file(f"staging/replays/{name}", content) for name, (content, *_) in staged.items()]
+    files += [made_up.download(1), made_up.download(3, b"BZh9"), made_up.download(4, bz2.compress(b""))]
+    data_dir = made_up.land(tmp_path, replay_files=files, **made_up.stale_rows(range(7), range(7), range(6)))
+    expected = [(f"staging/replays/{name}", *verdict, len(content)) for name, (content, *verdict) in staged.items()]
+    assert_rows(raw.disposable_staged_replays(spark, data_dir), expected)
