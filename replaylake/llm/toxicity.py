@@ -70,7 +70,7 @@ class ToxicityModel:
 
         def judge(texts: pa.Array) -> tuple:
             evidence, passages = self.scan(texts)
-            return _gumbel(evidence, self.location, self.scale), passages
+            return _chance(evidence, self.location, self.scale), passages
 
         return text_function(judge, _VERDICT)(F.make_valid_utf8(text_or_empty()))
 
@@ -150,51 +150,55 @@ def _with_family(batch: pa.RecordBatch) -> tuple:
 
 
 def _count_terms(batch: pa.RecordBatch) -> list:
+    """Per term and label: its uses, and its *sightings*, which count each distinct word once per text."""
     words, toxic = Words.of(pc.utf8_lower(batch["text"]), _SEPARATORS), batch["toxic"].to_numpy(zero_copy_only=False)
+    _, example, spelling = np.unique(_terms(words, 0), return_index=True, return_inverse=True)
+    text, word, times = count_per_text(spelling, words.counts)
     counted = []
     for stem in _STEM_BYTES:
-        text, term, times = count_per_text(_terms(words, stem), words.counts)
-        term, place = np.unique(term, return_inverse=True)
+        term, place = np.unique(_terms(words, stem)[example], return_inverse=True)
         weights = toxic[text], ~toxic[text], times * toxic[text], times * ~toxic[text]
-        sums = [np.bincount(place, weight).astype(np.int64) for weight in weights]
-        counted.append([term, np.full(len(term), stem), *sums])
+        sums = [np.bincount(place[word], weight).astype(np.int64) for weight in weights]
+        in_toxic_texts = np.unique((place[word] * len(batch) + text)[toxic[text]]) // len(batch)
+        counted.append([term, np.full(len(term), stem), np.bincount(in_toxic_texts, minlength=len(term)), *sums])
     return list(map(np.concatenate, zip(*counted)))
 
 
 def _toxic_terms(sample: DataFrame, prior_count: float, scratch: Scratch) -> DataFrame:
-    """The terms that are much more frequent in toxic text, in too many documents for that to be chance."""
-    sums = ["toxic_texts", "clean_texts", "toxic_uses", "clean_uses"]
-    counts = map_slices(sample, _count_terms, ", ".join(f"{name} long" for name in ["term", "stem", *sums]))
-    counts = scratch.keep(counts.groupBy("term", "stem").agg(*[F.sum(name).alias(name) for name in sums]))
-    texts = dict(sample.groupBy("toxic").count().collect())
-    words, toxic, clean = counts.where("stem = 0").agg(F.count("*"), F.sum("toxic_uses"), F.sum("clean_uses")).first()
-    toxic_share = (texts.get(True, 0) + 1) / (sum(texts.values()) + 2)
+    """The terms that are much more frequent in toxic text, in too many sightings for that to be chance."""
+    names = ["toxic_texts", "toxic_sightings", "clean_sightings", "toxic_uses", "clean_uses"]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
+    counts = map_slices(sample, _count_terms, ", ".join(f"{name} long" for name in ["term", "stem", *names]))
+    counts = scratch.keep(counts.groupBy("term", "stem").agg(*sums))
+    totals = counts.where("stem = 0").agg(F.count("*").alias("words"), *sums).first()
 
-    def rate(uses: str, total: int | None) -> Column:
-        return (F.col(uses) + prior_count) / ((total or 0) + prior_count * (words + 1))
+    def rate(uses: str) -> Column:
+        return (F.col(uses) + prior_count) / (totals[uses] + prior_count * (totals.words + 1))
 
-    def surprise(observed: str, share: float) -> Column:
-        expected = (F.col("toxic_texts") + F.col("clean_texts")) * share
-        return F.coalesce(F.col(observed) * F.log(F.col(observed) / expected), F.lit(0))
+    def surprise(sightings: str) -> Column:
+        share = (totals[sightings] + 1) / (totals.toxic_sightings + totals.clean_sightings + 2)
+        expected = (F.col("toxic_sightings") + F.col("clean_sightings")) * share
+        return F.zeroifnull(F.col(sightings) * F.log(F.col(sightings) / expected))
 
     # A likelihood-ratio statistic of 20 arises by chance for about one term in 100,000.
-    return counts.select(
-        "term",
-        "stem",
-        rate("toxic_uses", toxic).alias("rate"),
-        F.log(rate("toxic_uses", toxic) / rate("clean_uses", clean)).alias("log_odds"),
-        (2 * (surprise("toxic_texts", toxic_share) + surprise("clean_texts", 1 - toxic_share))).alias("support"),
-    ).where("support >= 20 AND log_odds >= 1")
+    measures = {
+        "rate": rate("toxic_uses"),
+        "log_odds": F.log(rate("toxic_uses") / rate("clean_uses")),
+        "support": 2 * (surprise("toxic_sightings") + surprise("clean_sightings")),
+    }
+    return counts.withColumns(measures).where("support >= 20 AND log_odds >= 2 AND toxic_texts >= 3")
 
 
-def _gumbel(evidence, location, scale):
-    return np.exp(-np.exp(np.minimum((location - evidence) / scale, 6.5)))
+def _chance(evidence, location, scale):
+    """The Gumbel curve, with 2% of a flat one mixed in for wrong labels. That also keeps the tails in order."""
+    gumbel = np.exp(-np.exp(np.minimum((location - evidence) / scale, 6)))
+    return 0.98 * gumbel + 0.02 * (evidence + 1) / (evidence + 2)
 
 
 def _calibrated(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> ToxicityModel:
-    """The likeliest Gumbel curve, allowing for 1% wrong labels, with a prior that favours the theoretical one."""
+    """The likeliest Gumbel curve, under a prior that favours the theoretical one."""
     locations, scales = (grid.ravel() for grid in np.meshgrid(np.arange(0.25, 30, 0.25), np.geomspace(0.25, 8, 11)))
-    chance = 0.01 + 0.98 * _gumbel(evidence, locations[:, None], scales[:, None])
+    chance = _chance(evidence, locations[:, None], scales[:, None])
     fit = np.log(np.where(toxic > 0, chance, 1 - chance)) @ texts
     best = np.argmax(fit - (locations - _SIGNIFICANT) ** 2 / 8 - np.log(scales) ** 2)
     return replace(model, location=float(locations[best]), scale=float(scales[best]))
