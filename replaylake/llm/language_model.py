@@ -6,7 +6,7 @@ many shards and bits as the corpus needs, so its error rate is the same at every
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from replaylake.llm import bloom
 from replaylake.llm.batches import (
     as_binaries,
+    fold_groups,
     from_binaries,
     map_cogroups,
     map_groups,
@@ -28,6 +29,7 @@ from replaylake.llm.batches import (
 )
 from replaylake.llm.rows import KEY_TYPE, keyed_texts, text_or_empty
 from replaylake.llm.words import Words, count_per_text, extend
+from replaylake.operators.lookup import lookup_table
 from replaylake.workspace import Scratch, checkpoint
 
 # The lowest bit of a key is set for single tokens and clear for longer n-grams.
@@ -38,6 +40,8 @@ _END = _SINGLE
 
 _MIN_SHARDS = 256
 _TEXT_BYTES_PER_SHARD = 8 << 20
+_ASKED_BYTES_PER_TASK = 16 << 20
+_NO_CELLS = "X'0000000000000000'"
 _SCORES = f"key {KEY_TYPE}, score double"
 
 CountReader = Callable[[np.ndarray], np.ndarray]
@@ -65,7 +69,7 @@ def train_language_model(docs: DataFrame, *, order: int = 2, bits_per_entry: int
     shards = _MIN_SHARDS + order * text_bytes // _TEXT_BYTES_PER_SHARD
     counted = map_slices(texts, partial(_count_ngrams, order, shards), "shard long, keys binary, counts binary")
     columns = "shard long, cells binary, tokens array<long>, counts array<long>, total long"
-    table = checkpoint(map_groups(counted.groupBy("shard"), partial(_build_shard, bits_per_entry), columns))
+    table = checkpoint(fold_groups(counted.groupBy("shard"), partial(_build_shard, bits_per_entry), columns))
     totals = table.agg(F.sum("total"), F.sum(F.size("tokens")), F.sum(F.length("cells"))).first()
     return LanguageModel(table, shards, order, *[total or 0 for total in totals])
 
@@ -126,13 +130,24 @@ def _count_ngrams(order: int, shards: int, batch: pa.RecordBatch | pa.Table) ->
     return present, as_binaries(keys, offsets), as_binaries(counts.astype(np.uint32), offsets)
 
 
-def _build_shard(bits_per_entry: int, parts: pa.Table) -> tuple:
-    coded = pa.array(from_binaries(parts["keys"], np.uint64)[0]).dictionary_encode()
-    keys = coded.dictionary.to_numpy()
-    counts = np.bincount(coded.indices.to_numpy(), from_binaries(parts["counts"], np.uint32)[0]).astype(np.int64)
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    coded = pa.array(np.concatenate(keys)).dictionary_encode()
+    sums = np.bincount(coded.indices.to_numpy(), np.concatenate(counts))
+    return [coded.dictionary.to_numpy()], [sums.astype(np.int64)]
+
+
+def _build_shard(bits_per_entry: int, parts: Iterator[pa.RecordBatch]) -> tuple:
+    """A frequent n-gram comes from every slice, so counts are summed whenever they have doubled what is held."""
+    keys, counts = [], []
+    for part in parts:
+        keys.append(from_binaries(part["keys"], np.uint64)[0])
+        counts.append(from_binaries(part["counts"], np.uint32)[0])
+        if sum(map(len, keys)) > 2 * len(keys[0]):
+            keys, counts = _summed(keys, counts)
+    (keys,), (counts,) = _summed(keys, counts)
     cells, single = bloom.build_shard(keys, counts, bits_per_entry), keys & _SINGLE > 0
     tokens, counts = keys[single].view(np.int64), counts[single]
-    return parts["shard"][:1], [cells.tobytes()], [tokens], [counts], [counts.sum()]
+    return part["shard"][:1], [cells.tobytes()], [tokens], [counts], [counts.sum()]
 
 
 def _log_probabilities(order: int, outcomes: int, strength: float, texts: pa.Array, read: CountReader) -> np.ndarray:
@@ -184,11 +199,17 @@ def _probe_shards(texts: DataFrame, model: LanguageModel, score: Callable) -> Da
         asked, counts = from_binaries(answers["keys"], np.uint64)[0], from_binaries(answers["counts"], float)[0]
         return parcel["key"], score(parcel["text"], lambda keys: counts[pc.index_in(keys, pa.array(asked)).to_numpy()])
 
-    all_shards = texts.sparkSession.range(shards).toDF("shard").join(model.table, "shard", "left")
-    filters = all_shards.select("shard", F.coalesce("cells", F.lit(bytes(8))).alias("cells")).groupBy("shard")
     with Scratch(texts.sparkSession) as scratch:
         parcels = scratch.keep(map_slices(texts, wrap, f"parcel binary, key {KEY_TYPE}, text string")).groupBy("parcel")
-        questions = map_groups(parcels, ask, "parcel binary, shard long, keys binary").groupBy("shard")
+        questions = scratch.keep(map_groups(parcels, ask, "parcel binary, shard long, keys binary"))
+        # Every parcel asks for the frequent n-grams, so a busy shard is copied to several tasks.
+        demand = questions.groupBy("shard").agg(F.ceil(F.sum(F.length("keys")) / _ASKED_BYTES_PER_TASK).alias("copies"))
+        demand = lookup_table(demand)
+        questions = questions.join(demand, "shard").withColumn("copy", F.pmod(F.xxhash64("parcel"), "copies"))
+        filters = demand.join(model.table, "shard", "left").selectExpr(
+            "shard + 0 AS shard", "explode(sequence(0L, copies - 1)) AS copy", f"coalesce(cells, {_NO_CELLS}) AS cells"
+        )
+        questions, filters = questions.groupBy("shard", "copy"), filters.groupBy("shard", "copy")
         answers = map_cogroups(questions.cogroup(filters), answer, "parcel binary, keys binary, counts binary")
         return checkpoint(map_cogroups(parcels.cogroup(scratch.keep(answers).groupBy("parcel")), finish, _SCORES))
 
