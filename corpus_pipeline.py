@@ -7,13 +7,14 @@ column, texts of any length, repeated rows and an empty table.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replaylake.llm import curriculum, exact_dedup, jobs, lsh_forest, toxicity
+from replaylake.llm import curriculum, exact_dedup, jobs, lsh_forest, packing, toxicity
+from replaylake.llm.rows import place_in_files, read_corpus_table
 from replaylake.workspace import Scratch, checkpoint
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents finds toxic. Null and empty texts stay, as do all without labels."""
-    model = toxicity.train_toxicity_model(docs, jobs.read_corpus_table(spark, sf_dir, "labels"))
+    model = toxicity.train_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
@@ -33,8 +34,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece with its place in a sequence. A document that was taken twice is packed twice."""
-    return jobs.packing_layout(docs)
+    """A row per piece with its place in a sequence. Sequence ids rise with the order in which ``docs`` was written.
+
+    A document that was taken twice is packed twice.
+    """
+    pieces = checkpoint(jobs.checksummed_pieces(docs.withColumn("place", place_in_files()), carried=["place"]))
+    return packing.pack_pieces(pieces.orderBy("place", "piece").drop("place"))
 
 
 STAGES = [
@@ -48,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each stage's result is written as Parquet and read by the next."""
-    docs = jobs.read_corpus_table(spark, sf_dir)
+    docs = read_corpus_table(spark, sf_dir)
     with Scratch(spark) as scratch:
         for _, stage in STAGES:
             docs = scratch.keep(stage(spark, docs, sf_dir))

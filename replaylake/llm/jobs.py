@@ -6,6 +6,7 @@ report checksums in place of bulky outputs; call the operators for those.
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from replaylake.llm import (
     repeated_spans,
     toxicity,
 )
-from replaylake.llm.rows import in_fold
+from replaylake.llm.rows import in_fold, read_corpus_table
 
 # Weights at the start, the middle and the end of training. They average 5, 2 and 1: training starts on a broad mix
 # and ends on the favoured sources.
@@ -38,10 +39,6 @@ END_OF_DOCUMENT_ID = 1
 _FLUENCY_FOLD, _TOXICITY_FOLD, _LANGUAGE_FOLD = (7, 2), (5, 0), (4, 2)
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
-
-
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once all 400-byte strings that occur twice in the corpus are removed."""
     return repeated_spans.remove_repeated_spans(read_corpus_table(spark, data_dir)).selectExpr(
@@ -81,19 +78,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 4,096 tokens, with the CRC-32 of its ids.
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, carried: Sequence[str] = ()) -> DataFrame:
+    """The documents' pieces of at most 4,096 tokens, each with the CRC-32 of its ids.
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.cut_into_pieces(docs, vocabulary, END_OF_DOCUMENT_ID)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = packing.cut_into_pieces(docs, vocabulary, END_OF_DOCUMENT_ID, carried=carried)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The :func:`packing_layout` of all documents."""
-    return packing_layout(read_corpus_table(spark, data_dir), tokenizer_dir)
+    """Where each piece of the documents lies in as few sequences of 4,096 tokens as can be found."""
+    return packing.pack_pieces(checksummed_pieces(read_corpus_table(spark, data_dir), tokenizer_dir))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,14 @@ from replaylake.llm.tokenization import Encoder
 SEQUENCE_TOKENS = 4096
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS, *, carried: Sequence[str] = ()
+) -> DataFrame:
     """Tokenize each whole text, add ``end_id``, and cut only what exceeds ``capacity``, into pieces of that size.
 
-    Returns a row per piece: ``doc_id``, ``piece`` from 0, ``start`` in the document, ``length``, and ``ids`` as
-    little-endian unsigned 32-bit numbers. The vocabulary file is read by the caller's process and sent to the tasks.
+    Returns a row per piece: ``doc_id``, the ``carried`` columns, ``piece`` from 0, ``start`` in the document,
+    ``length``, and ``ids`` as little-endian unsigned 32-bit numbers. The vocabulary file is read by the caller's
+    process and sent to the tasks.
 
     A null or empty text is just the end id. Every row is a document, whether its id is null or repeated. Other columns
     are ignored, texts may have any length, and no rows give no rows.
@@ -34,10 +37,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
         ids, pieces = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts // capacity + 1
         text, piece = np.repeat(np.arange(len(batch)), pieces), places_in_runs(pieces)
         lengths = np.minimum(counts[text] + 1 - piece * capacity, capacity)
-        return batch["doc_id"].take(text), piece, piece * capacity, lengths, as_binaries(ids, offsets_of(lengths))
+        owners = batch.drop_columns("text").take(text).columns
+        return *owners, piece, piece * capacity, lengths, as_binaries(ids, offsets_of(lengths))
 
-    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    return map_slices(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.select("doc_id", *carried, F.make_valid_utf8(text_or_empty()).alias("text"))
+    owner = ", ".join(f"`{name}` {kind}" for name, kind in texts.drop("text").dtypes)
+    return map_slices(texts, cut, f"{owner}, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, *, window: int = 8192) -> DataFrame:
@@ -64,11 +69,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", joined.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
-def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def sum_of_squares(lengths: Sequence[int], capacity: int, needed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The bin and offset of each item, in the given order.
 
-    An item goes to the open bin that leaves the smallest sum, over all gaps, of the squared number of open bins with
-    that gap; of equal choices, to the tightest. A bin is opened only if none has room.
+    An item goes to the bin that leaves the smallest sum, over all gaps, of the squared number of open bins with that
+    gap; of equal choices, to the tightest. A new bin is one of the choices until ``needed`` bins are in use, and
+    after that only the last resort.
     """
     open_bins, bins_with_gap = np.zeros(capacity + 1, np.int64), defaultdict(list)
     bins, offsets, opened = [], [], 0
@@ -76,13 +82,16 @@ def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, n
         if not 1 <= length <= capacity:
             raise ValueError(f"a piece of length {length} cannot be packed into sequences of {capacity}")
         gaps = length + np.flatnonzero(open_bins[length:] > 0)
-        if len(gaps):
-            growth = np.where(gaps > length, 2 * open_bins[gaps - length] + 1, 0) - (2 * open_bins[gaps] - 1)
-            gap = int(gaps[growth.argmin()])
+        if opened < needed or not len(gaps):
+            gaps = np.append(gaps, capacity)
+        added = np.where(gaps > length, 2 * open_bins[gaps - length] + 1, 0)
+        removed = np.where(gaps < capacity, 2 * open_bins[gaps] - 1, 0)
+        gap = int(gaps[(added - removed).argmin()])
+        if gap < capacity:
             open_bins[gap] -= 1
             chosen = bins_with_gap[gap].pop()
         else:
-            gap, chosen, opened = capacity, opened, opened + 1
+            chosen, opened = opened, opened + 1
         if gap > length:
             open_bins[gap - length] += 1
             bins_with_gap[gap - length].append(chosen)
@@ -92,7 +101,12 @@ def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, n
 
 
 def _pack_run(capacity: int, run: pa.Table) -> tuple:
-    """Longest first. A run has no more sequences than pieces, so it numbers them from its first piece's number."""
+    """Longest first, with and without opening the unavoidable sequences early, whichever ends with fewer.
+
+    A run has no more sequences than pieces, so it numbers them from its first piece's number.
+    """
     run = run.sort_by([("length", "descending"), ("number", "ascending")])
-    bins, offsets = sum_of_squares(run["length"].to_pylist(), capacity)
+    lengths = run["length"].to_pylist()
+    packings = [sum_of_squares(lengths, capacity, needed) for needed in (-(-sum(lengths) // capacity), 0)]
+    bins, offsets = min(packings, key=lambda packing: packing[0].max())
     return run["number"], run["number"].to_numpy().min() + bins, offsets

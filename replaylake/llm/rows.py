@@ -1,13 +1,18 @@
-"""Identifying, numbering and selecting rows whose ids may be null or repeated."""
+"""Reading, identifying, numbering and selecting rows whose ids may be null or repeated."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from replaylake.sources.tables import table_path
 from replaylake.workspace import checkpoint
 
 KEY_TYPE = "struct<unnamed: boolean, id: bigint, content: bigint>"
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
@@ -35,6 +40,12 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def place_in_files() -> Column:
+    """Sorts the rows of a scan as they were written. Spark itself reads the largest files first."""
+    file, split, row = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
+    return F.struct(file.alias("file"), split.alias("split"), row.alias("number"))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

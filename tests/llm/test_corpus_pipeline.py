@@ -32,6 +32,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert packed == mixed
 
 
+def test_sequences_follow_the_written_order_whatever_the_file_sizes(spark, tmp_path):
+    growing = spark.range(0, 16_000, numPartitions=4).selectExpr("id AS doc_id", "repeat('a ', id DIV 400) AS text")
+    growing.write.parquet(f"{tmp_path}/mixed")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/mixed"), str(tmp_path)).collect()
+    early, late = ([row.sequence_id for row in packed if row.doc_id // 8000 == half] for half in (0, 1))
+    assert max(early) < min(late)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     packed = corpus_pipeline.run(spark, land(spark, tmp_path, [], []))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]

@@ -4,6 +4,7 @@ import pytest
 
 from replaylake.llm import jobs
 from replaylake.llm.curriculum import plan_curriculum, rotating_schedules, training_order
+from replaylake.llm.rows import read_corpus_table
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -51,7 +52,7 @@ def test_odd_rows_are_planned_alike_under_any_partitioning(spark):
 
 def test_the_job_comes_within_half_a_document_of_every_target(spark, test_data):
     folder, by_source = f"{test_data}/sf0.01", defaultdict(list)
-    for row in jobs.source_mix(spark, folder).join(jobs.read_corpus_table(spark, folder), "doc_id").collect():
+    for row in jobs.source_mix(spark, folder).join(read_corpus_table(spark, folder), "doc_id").collect():
         assert row.taken in (0, row.size, 2 * row.size, 3 * row.size)
         by_source[row.source].append(row)
     for rows in by_source.values():

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from replaylake.llm import jobs
 from replaylake.llm.language_id import identify_languages, train_language_classifier
+from replaylake.llm.rows import read_corpus_table
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -52,6 +53,6 @@ def test_no_language_or_one(spark, rows, expected):
 
 def test_the_job_on_held_out_documents(spark, test_data):
     folder = f"{test_data}/sf0.01"
-    found = jobs.language_predictions(spark, folder).join(jobs.read_corpus_table(spark, folder), "doc_id")
+    found = jobs.language_predictions(spark, folder).join(read_corpus_table(spark, folder), "doc_id")
     right = F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))
     assert found.where("held_out AND lang_pred != 'und'").agg(right).first()[0] > 0.97

@@ -4,6 +4,7 @@ import pytest
 
 from replaylake.llm import jobs, lsh_forest
 from replaylake.llm.lsh_forest import Forest, drop_near_duplicates, near_duplicates
+from replaylake.llm.rows import read_corpus_table
 from tests.compare import assert_rows
 from tests.llm.corpus import classes_by_brute_force, documents, odd_documents, prose
 
@@ -43,7 +44,7 @@ def test_a_large_group_a_chain_the_threshold_and_odd_rows(spark):
 
 def test_the_job_finds_every_link(spark, test_data):
     folder = f"{test_data}/sf0.01"
-    rows = jobs.read_corpus_table(spark, folder).select("doc_id", "text").collect()
+    rows = read_corpus_table(spark, folder).select("doc_id", "text").collect()
     assert_rows(jobs.near_duplicate_classes(spark, folder).select(*RESULT), by_brute_force(rows))
 
 

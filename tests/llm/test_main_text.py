@@ -11,6 +11,7 @@ from replaylake.llm import jobs
 from replaylake.llm.chain_crf import ChainCrf, marginals
 from replaylake.llm.html_blocks import leaf_blocks
 from replaylake.llm.main_text import extract_main_text, label_by_markup, train_extractor
+from replaylake.llm.rows import read_corpus_table
 from tests.compare import assert_rows
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -40,7 +41,7 @@ def extracted(spark, extractor: ChainCrf, rows: list[tuple]):
 
 @pytest.fixture(scope="module")
 def extractor(spark, test_data):
-    return train_extractor(label_by_markup(jobs.read_corpus_table(spark, f"{test_data}/sf0.01", "pages")))
+    return train_extractor(label_by_markup(read_corpus_table(spark, f"{test_data}/sf0.01", "pages")))
 
 
 @pytest.mark.parametrize(
@@ -97,7 +98,7 @@ def test_no_pages(spark):
 
 def test_the_job_returns_each_article(spark, test_data):
     folder, expected = f"{test_data}/sf0.1", []
-    for page_id, url, page in jobs.read_corpus_table(spark, folder, "pages").collect():
+    for page_id, url, page in read_corpus_table(spark, folder, "pages").collect():
         blocks = re.split("<p>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", one)).split()) for one in blocks)))
         expected.append((page_id, url, text, len(text)))

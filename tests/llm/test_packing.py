@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from replaylake.llm import jobs, tokenization
 from replaylake.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, sum_of_squares
+from replaylake.llm.rows import read_corpus_table
 from replaylake.llm.tokenization import Encoder
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
@@ -59,19 +60,20 @@ def test_the_encoder_agrees_with_the_tokenizer(monkeypatch, name, by_word):
     agrees()
 
 
-@given(st.lists(st.integers(1, 12), max_size=60))
-def test_each_item_goes_where_the_sum_of_squares_is_smallest(lengths):
+@given(st.lists(st.integers(1, 12), max_size=60), st.integers(0, 60))
+def test_each_item_goes_where_the_sum_of_squares_is_smallest(lengths, needed):
     def squares(gaps: list[int], chosen: int, length: int) -> int:
-        after = Counter(gap - length * (number == chosen) for number, gap in enumerate(gaps))
-        return sum(count**2 for gap, count in after.items() if gap)
+        after = Counter(gap - length * (number == chosen) for number, gap in enumerate([*gaps, 12]))
+        return sum(count**2 for gap, count in after.items() if 0 < gap < 12)
 
     gaps = []
-    for length, chosen, offset in zip(lengths, *sum_of_squares(lengths, 12)):
-        if choices := [squares(gaps, number, length) for number, gap in enumerate(gaps) if gap >= length]:
-            assert squares(gaps, chosen, length) == min(choices)
-        else:
+    for length, chosen, offset in zip(lengths, *sum_of_squares(lengths, 12, needed)):
+        choices = [number for number, gap in enumerate(gaps) if gap >= length]
+        choices += [len(gaps)] * (len(gaps) < needed or not choices)
+        assert chosen in choices and squares(gaps, chosen, length) == min(squares(gaps, one, length) for one in choices)
+        if chosen == len(gaps):
             gaps.append(12)
-        assert offset == 12 - gaps[chosen] <= 12 - length
+        assert offset == 12 - gaps[chosen]
         gaps[chosen] -= length
 
 
@@ -97,11 +99,11 @@ def test_with_one_hot_length_runs_cost_at_most_a_sequence_more_than_first_fit_de
 def test_the_job_is_exact_and_tight(spark, test_data):
     folder = f"{test_data}/sf0.01"
     packed = jobs.sequence_packing(spark, folder).collect()
-    expected = pieces_by_brute_force(jobs.read_corpus_table(spark, folder).select("doc_id", "text").collect(), 4096)
+    expected = pieces_by_brute_force(read_corpus_table(spark, folder).select("doc_id", "text").collect(), 4096)
     assert_rows([row[:5] for row in packed], [(*piece[:4], zlib.crc32(piece[4])) for piece in expected])
     lengths = sequence_lengths(packed, 4096)
     assert len(lengths) <= sum(lengths) // 4096 + 2
 
 
 def test_no_documents(spark):
-    assert jobs.packing_layout(documents(spark, [])).collect() == []
+    assert pack_pieces(jobs.checksummed_pieces(documents(spark, []))).collect() == []

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from replaylake.llm import jobs
 from replaylake.llm.repeated_spans import remove_repeated_spans
+from replaylake.llm.rows import read_corpus_table
 from replaylake.llm.suffix_sort import suffix_array
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose
@@ -81,7 +82,7 @@ def test_no_documents(spark):
 
 def test_the_job_digests_what_is_kept(spark, test_data):
     folder = f"{test_data}/sf0.001"
-    expected = by_brute_force(jobs.read_corpus_table(spark, folder).select("doc_id", "text").collect(), 400)
+    expected = by_brute_force(read_corpus_table(spark, folder).select("doc_id", "text").collect(), 400)
     digests = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in expected

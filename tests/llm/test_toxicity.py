@@ -3,6 +3,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from replaylake.llm import jobs
+from replaylake.llm.rows import read_corpus_table
 from replaylake.llm.toxicity import drop_toxic, maximal_segments, score_toxicity, train_toxicity_model
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose
@@ -61,7 +62,7 @@ def test_nothing_is_toxic_without_examples_of_both_kinds(spark, rows, marks):
 
 def test_the_job_on_held_out_labels(spark, test_data):
     folder = f"{test_data}/sf0.1"
-    judged = jobs.toxicity_scores(spark, folder).join(jobs.read_corpus_table(spark, folder, "labels"), "doc_id")
+    judged = jobs.toxicity_scores(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id")
     outcomes = [(row.toxic, row.predicted) for row in judged.where("held_out").collect()]
     caught, missed, wronged = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + missed) > 0.9 and caught / (caught + wronged) > 0.9
