@@ -63,6 +63,16 @@ def map_groups(groups: GroupedData, compute: Callable[[pa.Table], Sequence], col
     return groups.applyInArrow(lambda group: build(compute(group)), columns)
 
 
+def fold_groups(groups: GroupedData, fold: Callable[[Iterator[pa.RecordBatch]], Sequence], columns: str) -> DataFrame:
+    """Like :func:`map_groups` for groups of any size, which ``fold`` gets batch by batch."""
+    build = _table_builder(columns)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from build(fold(batches)).to_batches()
+
+    return groups.applyInArrow(over_batches, columns)
+
+
 def map_cogroups(
     groups: PandasCogroupedOps, compute: Callable[[pa.Table, pa.Table], Sequence], columns: str
 ) -> DataFrame:
