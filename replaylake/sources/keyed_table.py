@@ -154,10 +154,13 @@ class KeyedTable:
     def _finish_write(self) -> None:
         if not folders.is_ready(self.spark, self._redo):
             return
-        for (name,) in _stale_files(self.spark, self._redo).collect():
-            if folders.exists(self.spark, stale := f"{self.path}/{name}"):
-                folders.rename(self.spark, stale, f"{self._redo}/{_STALE_LIST}/{name.replace('/', '-')}")
         self._move_files(self._redo, self.path)
+        if not folders.exists(self.spark, stale_dir := f"{self._redo}/{_STALE_LIST}"):
+            folders.mark_applied(self.spark, self._redo)
+            return
+        for (name,) in _stale_files(self.spark, self._redo).collect():
+            if folders.exists(self.spark, f"{self.path}/{name}"):
+                folders.rename(self.spark, f"{self.path}/{name}", f"{stale_dir}/{name.replace('/', '-')}")
         folders.make(self.spark, f"{self.path}/{RETIRED_FOLDER}")
         folders.rename(self.spark, self._redo, f"{self.path}/{RETIRED_FOLDER}/{uuid.uuid4().hex}")
 

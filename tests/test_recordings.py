@@ -11,6 +11,8 @@ import pytest
 
 from replaylake.operators import parses, validation
 from replaylake.plans import raw, replays
+from replaylake.sources.recordings import decode_recordings
+from replaylake.sources.tables import read_table
 from tests import made_up
 from tests.compare import assert_rows
 
@@ -113,6 +115,42 @@ def test_wards_see_enemies_on_the_rim_from_their_placing_until_their_removal(spa
     assert_rows(replays.ward_vision(spark, data_dir), expected)
 
 
+def test_shared_fights_and_wards_agree_with_comparing_all_pairs(spark, test_data):
+    folder, fights, wards = f"{test_data}/sf0.01", [], []
+    for replay in decode_recordings(read_table(spark, folder, "replay_recordings")).where("problem IS NULL").collect():
+        kills = [one for one in replay.events if one.type == "hero_kill" and None not in (one.x, one.y)]
+        groups = []
+        for at, kill in enumerate(kills):
+            near = {
+                other
+                for other, earlier in enumerate(kills[:at])
+                if abs(earlier.tick - kill.tick) <= 450 and math.dist((earlier.x, earlier.y), (kill.x, kill.y)) <= 3000
+            }
+            joined = {at}.union(*(group for group in groups if group & near))
+            groups = [*(group for group in groups if not group & near), joined]
+        sizes = [len(group) for group in sorted(groups, key=min) if len(group) >= 3]
+        fights += [(replay.requested_match_id, *fight) for fight in enumerate(sizes, 1)]
+        placings = [at for at, one in enumerate(replay.events) if one.type == "ward_placed"]
+        wards += [(replay.requested_match_id, number, *sightings(replay, at)) for number, at in enumerate(placings, 1)]
+    assert_rows(replays.teamfight_detection(spark, folder).select("match_id", "fight_number", "kills"), fights)
+    assert_rows(replays.ward_vision(spark, folder).select("match_id", "ward_number", "enemy_samples", "enemies"), wards)
+
+
+def sightings(replay, placed_at: int) -> tuple[int, int]:
+    ward, sides = replay.events[placed_at], dict(enumerate(player.is_radiant for player in replay.players))
+    removals = [one for one in replay.events[placed_at:] if one.type == "ward_removed" and one.handle is not None]
+    until = next((one.tick for one in removals if one.handle == ward.handle), math.inf)
+    seen = [
+        entry
+        for entry, track in enumerate(replay.tracks)
+        if {sides[entry], sides.get(ward.actor)} == {True, False}
+        for tick, x, y in track.position_log
+        if ward.tick <= tick < until and None not in (x, y, ward.x, ward.y)
+        if math.dist((x, y), (ward.x, ward.y)) <= 1600
+    ]
+    return len(seen), len(set(seen))
+
+
 @pytest.fixture
 def hosts(tmp_path):
     chain = [{"url": f"hop/{left}", "status": 302, "location": f"hop/{left - 1}"} for left in range(1, 32)]
