@@ -24,8 +24,8 @@ from replaylake.workspace import Scratch, checkpoint
 
 _MIN_SHARDS = 4
 _MAX_TASKS = 100_000
-_BEAM_ENTRIES_AT_ONCE = 1 << 15
-_GRAPH = "shard long, dimensions int, items binary, vectors binary, layers array<binary>"
+_BEAM_ENTRIES_AT_ONCE = 1 << 14
+_GRAPH = "shard long, dimensions int, items binary, vectors binary, layers array<binary>, hubs binary"
 
 
 @dataclass(frozen=True)
@@ -98,9 +98,10 @@ def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _index(search: Search, shard: pa.Table) -> tuple:
     shard = shard.sort_by("digest")
     vectors = unit_vectors(shard["content"])
-    graph = SmallWorld.build(vectors.astype(np.float32), search.degree, max(search.build_beam, search.degree))
+    beam = max(search.build_beam, search.degree)
+    graph = SmallWorld.build(vectors.astype(np.float32), search.threshold, search.degree, beam)
     items, layers = shard["item"].to_numpy().tobytes(), [links.tobytes() for links in graph.layers]
-    return shard["shard"][:1], shard["dimensions"][:1], [items], [vectors.tobytes()], [layers]
+    return shard["shard"][:1], shard["dimensions"][:1], [items], [vectors.tobytes()], [layers], [graph.hubs.tobytes()]
 
 
 def _unpack(row: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -111,12 +112,14 @@ def _unpack(row: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _search_block(search: Search, target: pa.Table, block: pa.Table) -> tuple:
     (items, vectors), (askers, queries) = _unpack(target), _unpack(block)
     layers = [np.frombuffer(links, np.int32).reshape(-1, 2 * search.degree) for links in target["layers"][0].as_py()]
-    graph = SmallWorld(vectors.astype(np.float32), layers)
+    hubs = np.frombuffer(target["hubs"][0].as_buffer(), np.int64)
+    graph = SmallWorld(vectors.astype(np.float32), layers, hubs, search.threshold)
     beam, _ = audited_beam(graph, queries, search)
-    # In its own shard a vector starts from its own node.
+    # In its own shard a vector starts from its own node, and a satellite is also compared with its hub.
     at_home, links = askers[0] == items[0], []
     for rows in _in_steps(len(queries), beam):
         found = graph.search(queries[rows].astype(np.float32), beam, rows if at_home else None)
+        found = np.column_stack([found, hubs[rows]]) if at_home else found
         cosines = (vectors.take(found, axis=0) @ queries[rows, :, None])[:, :, 0]
         query, rank = np.nonzero((found >= 0) & (cosines >= search.threshold))
         links.append(spanning_links(askers[rows[query]], items[found[query, rank]]))
@@ -132,7 +135,8 @@ def audited_beam(graph: SmallWorld, queries: np.ndarray, search: Search) -> tupl
     """The first beam, widened by half each time, whose recall against brute force meets the target; and that recall.
 
     Real links may be too rare to measure anything. So besides a sample of the queries, the audit asks for vectors
-    of the shard that were moved nearly to the threshold, which are the hardest links to find.
+    of the shard that were moved nearly to the threshold, which are the hardest links to find. A node and its
+    satellites are linked anyway, so one hit among them finds them all.
     """
     draw = np.random.default_rng(0)
     sources = graph.vectors[draw.permutation(len(graph.vectors))[: search.audit_queries]]
@@ -144,11 +148,12 @@ def audited_beam(graph: SmallWorld, queries: np.ndarray, search: Search) -> tupl
     probes = np.vstack([sample, np.cos(angle) * sources + np.sin(angle) * aside]).astype(np.float32)
     truth = np.vstack([some @ graph.vectors.T >= search.threshold for some in np.array_split(probes, 8)])
     probes, truth = probes[truth.any(axis=1)], truth[truth.any(axis=1)]
+    wanted = np.array([len(np.unique(graph.hubs[linked])) for linked in truth])
     beam, recall = search.first_beam, 1.0
     while len(probes):
         found = np.vstack([graph.search(probes[rows], beam) for rows in _in_steps(len(probes), beam)])
         hits = (np.take_along_axis(truth, found, axis=1) & (found >= 0)).sum(axis=1)
-        recall = float(np.mean(hits / np.minimum(truth.sum(axis=1), beam)))
+        recall = float(np.mean(np.minimum(hits / wanted, 1)))
         if recall >= search.target_recall or beam >= len(graph.vectors):
             break
         beam += (beam + 1) // 2

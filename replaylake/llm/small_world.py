@@ -1,6 +1,10 @@
 """The hierarchical navigable small-world graph (Malkov and Yashunin, 2018) of one shard's unit vectors.
 
 Many searches advance in step, and nodes are inserted in waves, so that all the work is array operations.
+
+Near copies would spend all their links on each other and fill every beam that comes by, so searches would neither
+reach nor leave them. A vector that has a near copy in the graph therefore becomes that node's *satellite*, and a
+search that comes close to the node looks through its satellites.
 """
 
 from dataclasses import dataclass
@@ -18,15 +22,21 @@ _EMPTY = (int(np.float32(np.inf).view(np.int32)) << 32) | 1
 
 @dataclass(frozen=True)
 class SmallWorld:
-    """``layers`` runs from the top down. Each holds the links of a prefix of the nodes; a link to itself is no link."""
+    """``layers`` runs from the top down. Each holds the links of a prefix of the nodes; a link to itself is no link.
+
+    ``hubs`` has for each vector the node whose satellite it is, or itself. A satellite's cosine with its hub is safely
+    above ``threshold``, the cosine that searches look for.
+    """
 
     vectors: np.ndarray
     layers: list[np.ndarray]
+    hubs: np.ndarray
+    threshold: float
 
     @classmethod
-    def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "SmallWorld":
+    def build(cls, vectors: np.ndarray, threshold: float, degree: int, beam: int) -> "SmallWorld":
         """Index vectors that come in random order. A node makes ``degree`` links and keeps up to twice as many."""
-        graph, sizes = cls(vectors, []), [len(vectors)]
+        graph, sizes = cls(vectors, [], np.arange(len(vectors)), threshold), [len(vectors)]
         while sizes[-1] >= 2 * degree:
             sizes.append(sizes[-1] // degree)
         links = np.zeros((1, 2 * degree), np.int32)
@@ -44,11 +54,18 @@ class SmallWorld:
         """The ``beam`` nearest nodes found for each query, nearest first and filled up with -1.
 
         The search descends from the top, unless it is given its ``entries`` to the lowest layer. A beam as wide as
-        the graph holds every node, reachable or not.
+        the graph holds every node, reachable or not. A node gives way to a nearer satellite within reach.
         """
         if beam >= len(self.vectors):
             return np.argsort(-queries @ self.vectors.T, axis=1)
-        return self._descend(queries, beam, entries)
+        found = self._descend(queries, beam, None if entries is None else self.hubs[entries])
+        in_reach = self._cosines(found, queries) >= np.cos(min(2 * np.arccos(self.threshold), np.pi))
+        query, rank = np.nonzero(in_reach & np.isin(found, np.flatnonzero(np.bincount(self.hubs) > 1)))
+        hub_found = found[query, rank]
+        for hub in np.unique(hub_found):
+            members, near = np.flatnonzero(self.hubs == hub), hub_found == hub
+            found[query[near], rank[near]] = members[(queries[query[near]] @ self.vectors[members].T).argmax(axis=1)]
+        return found
 
     def _descend(self, queries: np.ndarray, beam: int, entries: np.ndarray | None = None) -> np.ndarray:
         if entries is None:
@@ -79,8 +96,10 @@ class SmallWorld:
         return (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
 
     def _insert(self, wave: np.ndarray, degree: int, beam: int) -> None:
+        found = self._descend(self.vectors[wave], beam)
+        self._choose_hubs(wave, found[:, 0])
+        wave, found = wave[self.hubs[wave] == wave], found[self.hubs[wave] == wave]
         links, own = self.layers[-1], self.vectors[wave]
-        found = self._descend(own, beam)
         mates = wave[np.argsort(-own @ own.T, axis=1)[:, : degree // 2]]
         chosen = self._diverse(wave, np.hstack([np.where(found < 0, wave[:, None], found), mates]), degree)
         links[wave, :degree] = chosen
@@ -98,6 +117,15 @@ class SmallWorld:
         if (overfull := offers > 2 * degree).any():
             links[targets[overfull]] = self._diverse(targets[overfull], offered[overfull, : offers.max()], 2 * degree)
 
+    def _choose_hubs(self, wave: np.ndarray, nearest: np.ndarray) -> None:
+        """Make satellites of the near copies of a node in the graph or of an earlier node in the wave."""
+        own, close = self.vectors[wave], 1 - 0.9 * (1 - self.threshold)
+        self.hubs[wave] = np.where(self._cosines(nearest[:, None], own)[:, 0] >= close, nearest, wave)
+        copies = np.triu(own @ own.T >= close, 1)
+        for first in np.flatnonzero(copies.any(axis=1)):
+            if self.hubs[wave[first]] == wave[first]:
+                self.hubs[wave[copies[first] & (self.hubs[wave] == wave)]] = wave[first]
+
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, most: int) -> np.ndarray:
         """Nearest first, the candidates that are closer to their node than to any candidate chosen before."""
         cosines = self._cosines(candidates, self.vectors[nodes])

@@ -3,6 +3,7 @@ import pytest
 
 from replaylake.llm import jobs
 from replaylake.llm.embedding_dedup import Search, audited_beam, embedding_duplicates
+from replaylake.llm.rows import read_corpus_table
 from replaylake.llm.small_world import SmallWorld
 from tests.compare import assert_rows
 from tests.llm.corpus import classes_by_brute_force, with_clashing_columns
@@ -32,13 +33,22 @@ def test_the_beam_widens_until_recall_holds_on_other_queries():
     draw = np.random.default_rng(1)
     vectors = unit(draw.standard_normal((4000, 48))).astype(np.float32)
     queries = unit(vectors[:1000] + 0.04 * draw.standard_normal((1000, 48))).astype(np.float32)
-    graph = SmallWorld.build(vectors, degree=8, beam=24)
+    graph = SmallWorld.build(vectors, 0.95, degree=8, beam=24)
     beam, recall = audited_beam(graph, queries, Search(first_beam=1))
     assert [len(links) for links in graph.layers] == [7, 62, 500, 4000]
     assert 1 < beam < 200 and recall >= 0.99
     assert (graph.search(queries, beam)[:, 0] == (queries @ vectors.T).argmax(axis=1)).mean() > 0.98
 
 
+def test_a_third_of_the_vectors_being_near_copies_traps_no_search():
+    draw = np.random.default_rng(3)
+    vectors = draw.standard_normal((3000, 48))
+    vectors[::3] = vectors[0] + 0.1 * draw.standard_normal((1000, 48))
+    graph = SmallWorld.build(unit(vectors).astype(np.float32), 0.95, degree=16, beam=48)
+    beam, _ = audited_beam(graph, graph.vectors, Search())
+    assert beam <= 36 and (graph.search(graph.vectors, beam)[:, 0] == np.arange(3000)).mean() > 0.99
+
+
 def test_pairs_a_group_beyond_any_beam_a_chain_and_odd_rows(spark):
     draw = np.random.default_rng(2)
     singles = draw.standard_normal((300, 24))
@@ -55,7 +65,7 @@ def test_pairs_a_group_beyond_any_beam_a_chain_and_odd_rows(spark):
 
 def test_the_job_finds_every_link(spark, test_data):
     folder = f"{test_data}/sf0.01"
-    rows = jobs.read_corpus_table(spark, folder, "embeddings").collect()
+    rows = read_corpus_table(spark, folder, "embeddings").collect()
     assert_rows(jobs.embedding_components(spark, folder).select(*RESULT), by_brute_force(rows))
 
 
