@@ -8,7 +8,7 @@ column, texts of any length, repeated rows and an empty table.
 from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.llm import curriculum, exact_dedup, jobs, lsh_forest, packing, toxicity
-from replaylake.llm.rows import place_in_files, read_corpus_table
+from replaylake.llm.rows import read_corpus_table, with_place
 from replaylake.workspace import Scratch, checkpoint
 
 
@@ -38,7 +38,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document that was taken twice is packed twice.
     """
-    pieces = checkpoint(jobs.checksummed_pieces(docs.withColumn("place", place_in_files()), carried=["place"]))
+    pieces = checkpoint(jobs.checksummed_pieces(with_place(docs), carried=["place"]))
     return packing.pack_pieces(pieces.orderBy("place", "piece").drop("place"))
 
 

@@ -1,5 +1,6 @@
 """Reading, identifying, numbering and selecting rows whose ids may be null or repeated."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,10 +41,17 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def place_in_files() -> Column:
-    """Sorts the rows of a scan as they were written. Spark itself reads the largest files first."""
-    file, split, row = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
-    return F.struct(file.alias("file"), split.alias("split"), row.alias("number"))
+def with_place(rows: DataFrame) -> DataFrame:
+    """Add a ``place`` that sorts the rows of a scan as they were written; Spark reads the largest files first.
+
+    Rows that stem from no file, or from a join of several tables, sort in their present order.
+    """
+    present = F.monotonically_increasing_id().alias("number")
+    in_files = F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("split"), present)
+    try:
+        return rows.withColumn("place", in_files)
+    except AnalysisException:
+        return rows.withColumn("place", present)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

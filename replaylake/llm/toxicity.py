@@ -104,6 +104,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1: at most ``max_labelled_rows``, by hash.
 
+    The model keeps the ``max_terms`` best supported terms, which bounds what is sent to the tasks. ``prior_count`` is
+    the Dirichlet prior's count for each word.
+
     Null labels and ids teach nothing, and an id with both labels is toxic. Copies and most near copies count once.
     Without examples of both kinds the model finds nothing toxic.
     """

@@ -2,6 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from replaylake.workspace import Scratch
+from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose
 
 
@@ -40,6 +41,13 @@ def test_sequences_follow_the_written_order_whatever_the_file_sizes(spark, tmp_p
     assert max(early) < min(late)
 
 
+def test_documents_joined_from_two_tables_are_packed(spark, tmp_path):
+    folder = land(spark, tmp_path, [(1, "a b"), (2, None)], [(1, 0), (2, 0)])
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    packed = corpus_pipeline.pack_sequences(spark, docs.join(labels, "doc_id", "left_semi"), folder)
+    assert_rows(packed.select("doc_id", "length", "offset"), [(1, 3, 0), (2, 1, 3)])
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     packed = corpus_pipeline.run(spark, land(spark, tmp_path, [], []))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
