@@ -59,10 +59,9 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search(), *, bl
         items = scratch.keep(tiles.distinct_items(rows, "content"))
         components = connected_components(search_all_shards(items, search, scratch))
         homes = components.selectExpr("explode(array(item, component)) AS item", "component AS home").distinct()
-        homes = scratch.keep(homes.withColumn("load", F.lit(1 / block_items)))
-        members = scratch.keep(tiles.deal_into_blocks(homes).join(items, "item"))
-        meetings = members.withColumnRenamed("home", "place")
-        links = tiles.compare_in_tiles(members, meetings, partial(_verify, search.threshold))
+        members = homes.join(items.drop("digest", "key"), "item").withColumn("load", F.lit(1 / block_items))
+        metric = tiles.Metric(_cosines, search.threshold, np.cos(np.arccos(search.threshold) / 2))
+        links = tiles.compare_in_tiles(members, homes.withColumnRenamed("home", "place"), metric, scratch)
         classes = checkpoint(tiles.duplicate_classes(rows, items, links, components))
     return classes.selectExpr("key.id AS vec_id", "n_links", "head.id AS component_id", "key = head AS kept")
 
@@ -160,6 +159,6 @@ def audited_beam(graph: SmallWorld, queries: np.ndarray, search: Search) -> tupl
     return beam, recall
 
 
-def _verify(threshold: float, embeddings: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _cosines(embeddings: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     vectors = unit_vectors(embeddings)
-    return vectors[left] @ vectors[right].T >= threshold
+    return vectors[left] @ vectors[right].T

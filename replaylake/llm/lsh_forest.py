@@ -74,10 +74,10 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), *, block_items:
         candidates = scratch.keep(_shared_nodes(leaves, prefix_length(leaves, items, forest)))
         homes = candidates.groupBy("item").agg(F.min("first").alias("home")).join(items, "item")
         load = F.greatest(F.col("shingles") / _SHINGLES_PER_BLOCK, F.lit(1 / block_items)).alias("load")
-        homes = scratch.keep(homes.select("item", "home", "key", "copies", load))
-        blocks = scratch.keep(tiles.deal_into_blocks(homes))
-        members = texts.join(lookup_table(blocks), "key").dropDuplicates(["key"]).withColumnRenamed("text", "content")
-        links = scratch.keep(tiles.compare_in_tiles(members, candidates.join(blocks, "item"), partial(_verify, forest)))
+        homes = lookup_table(homes.select("item", "home", "key", "copies", load))
+        members = texts.withColumnRenamed("text", "content").join(homes, "key").dropDuplicates(["key"]).drop("key")
+        metric = tiles.Metric(partial(_jaccard, forest.shingle_words), forest.threshold, (1 + forest.threshold) / 2)
+        links = tiles.compare_in_tiles(members, candidates, metric, scratch)
         classes = checkpoint(tiles.duplicate_classes(rows, items, links, connected_components(links)))
     return classes.selectExpr("key.id AS doc_id", "head.id AS class_id", "n_links", "key = head AS kept", "key")
 
@@ -172,9 +172,9 @@ def _shared_nodes(leaves: DataFrame, depth: int) -> DataFrame:
     return below.join(lookup_table(nodes.where("leaves > 1").drop("leaves")), "place")
 
 
-def _verify(forest: Forest, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _jaccard(shingle_words: int, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact intersections as products of incidence matrices, over the shingles that occur more than once."""
-    sets = shingle_sets(texts, forest.shingle_words)
+    sets = shingle_sets(texts, shingle_words)
     sizes = np.array(list(map(len, sets)))
     owner = np.repeat(np.arange(len(sets)), sizes)
     shingle = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
@@ -188,4 +188,4 @@ def _verify(forest: Forest, texts: pa.Array, left: np.ndarray, right: np.ndarray
         incidence = np.zeros((len(sets), min(_SHINGLES_PER_PRODUCT, columns - first)), np.float32)
         incidence[owner[inside], column[inside] - first] = 1
         common += incidence[left] @ incidence[right].T
-    return common / (sizes[left, None] + sizes[right] - common) >= forest.threshold
+    return common / (sizes[left, None] + sizes[right] - common)

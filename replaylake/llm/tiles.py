@@ -4,9 +4,14 @@ Rows with equal content are one *item*. Candidate items are dealt into *blocks*,
 candidates for each other form a *tile*, which one task compares as a matrix. A tile returns one row per item:
 its number of links and one link that keeps it connected. So a large group of near copies costs many small
 tiles spread over the cluster, and no task or table ever holds its pairs.
+
+A group too large for one block is first compared with one of its members. Those within half the linking distance of
+it are its *core*. By the triangle inequality they all link with each other, so they need no tiles among themselves,
+and a tight group of any size costs one pass.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,10 +22,24 @@ from pyspark.sql import functions as F
 from replaylake.llm.batches import map_groups
 from replaylake.llm.components import spanning_links
 from replaylake.operators.lookup import lookup_table
-from replaylake.workspace import checkpoint
+from replaylake.workspace import Scratch, checkpoint
+
+# Keeps rounding errors from admitting an item to a core.
+_MARGIN = 1e-9
+
+_COMPARED = ("item", "copies", "content")
+
+
+@dataclass(frozen=True)
+class Metric:
+    """``similarity`` takes contents and two lists of positions in them, and gives the matrix of those pairs.
 
-# Takes a tile's contents and the positions of its left and right items; tells which of those pairs are linked.
-Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+    Items link from ``threshold`` on. ``halfway`` is the similarity at half that distance.
+    """
+
+    similarity: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+    threshold: float
+    halfway: float
 
 
 def distinct_items(rows: DataFrame, *carried: str) -> DataFrame:
@@ -33,40 +52,69 @@ def distinct_items(rows: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def deal_into_blocks(members: DataFrame) -> DataFrame:
-    """Give each ``item`` a ``block`` of its ``home``. ``load`` is the share of a block that the item takes up."""
-    sizes = lookup_table(members.groupBy("home").agg(F.ceil(F.sum("load")).alias("blocks")).where("blocks > 1"))
-    part = F.pmod(F.xxhash64("item"), F.coalesce("blocks", F.lit(1))).alias("part")
-    return members.join(sizes, "home", "left").withColumn("block", F.struct("home", part)).drop("blocks", "load")
+def compare_in_tiles(members: DataFrame, meetings: DataFrame, metric: Metric, scratch: Scratch) -> DataFrame:
+    """Compare the blocks whose items meet, each pair of blocks once however often it meets.
 
+    ``members`` has ``item``, ``copies``, ``content``, the ``home`` whose blocks it is dealt into, and the ``load``, its
+    share of a block. ``meetings`` has a row for each ``item`` that is present at a ``place``. The result has ``item``,
+    ``other`` and ``links``, which counts linked rows.
+    """
+    members = scratch.keep(members)
+    home = F.struct(F.col("home").alias("number"), F.isnotnull("pivot").alias("is_core"))
+    housed = checkpoint(members.drop("content").join(_cores(members, metric), "item", "left").withColumn("home", home))
+    block = F.struct("home", F.pmod(F.xxhash64("item"), F.coalesce("blocks", F.lit(1))).alias("part"))
+    dealt = housed.join(_crowded(housed), "home", "left").select("item", block.alias("block"))
+    tiles = _tiles(checkpoint(meetings.join(dealt, "item").select("place", "block.home", "block").distinct()))
+    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    rows = members.join(dealt, "item").join(sides, "block")
+    rows = rows.selectExpr("low", "high", "block = low AS on_left", "block = high AS on_right", *_COMPARED)
+    links = map_groups(rows.groupBy("low", "high"), partial(_compare_tile, metric), "item long, other long, links long")
+    core_sizes = lookup_table(housed.where("home.is_core").groupBy("pivot").agg(F.sum("copies").alias("total")))
+    return scratch.keep(links.union(housed.join(core_sizes, "pivot").selectExpr("item", "pivot", "total - copies")))
 
-def compare_in_tiles(members: DataFrame, meetings: DataFrame, compare: Comparison) -> DataFrame:
-    """Compare the blocks that meet, each pair of blocks once however often it meets.
 
-    ``members`` has ``item``, ``block``, ``copies`` and ``content``. ``meetings`` has a row for each ``block`` that
-    is present at a ``place``. The result has ``item``, ``other`` and ``links``, which counts linked rows.
-    """
-    present = checkpoint(meetings.select("place", "block").distinct())
-    tiles = (
-        present.selectExpr("place", "block AS low")
-        .join(present.selectExpr("place", "block AS high"), "place")
+def _crowded(members: DataFrame) -> DataFrame:
+    """The homes that need several ``blocks``, with their most copied item, which is likely to be the original."""
+    original = F.max_by("item", F.struct("copies", "item")).alias("original")
+    homes = members.groupBy("home").agg(F.ceil(F.sum("load")).alias("blocks"), original)
+    return lookup_table(homes.where("blocks > 1"))
+
+
+def _cores(members: DataFrame, metric: Metric) -> DataFrame:
+    """Each ``item`` of a crowded home that lies within half the linking distance of that home's ``pivot``."""
+
+    def near_pivot(block: pa.Table) -> tuple:
+        block = block.sort_by([("is_pivot", "descending")])
+        items, contents = block["item"].to_numpy(), block["content"].combine_chunks()
+        near = metric.similarity(contents, np.arange(1), np.arange(1, len(block)))[0] >= metric.halfway + _MARGIN
+        return items[1:][near], items[:1].repeat(near.sum())
+
+    crowds = members.join(_crowded(members), "home")
+    others = crowds.selectExpr("home", "pmod(xxhash64(item), blocks) AS part", "false AS is_pivot", *_COMPARED)
+    pivots = crowds.where("item = original").selectExpr("home", "explode(sequence(0L, blocks - 1))", "true", *_COMPARED)
+    return map_groups(others.union(pivots).groupBy("home", "part"), near_pivot, "item long, pivot long")
+
+
+def _tiles(present: DataFrame) -> DataFrame:
+    """Homes are paired before their blocks are, so that the blocks of a core are never paired with each other."""
+    homes = present.select("place", "home").distinct()
+    return (
+        homes.toDF("place", "one")
+        .join(homes.toDF("place", "another"), "place")
+        .where("one < another OR (one = another AND NOT one.is_core)")
+        .join(present.toDF("place", "one", "low"), ["place", "one"])
+        .join(present.toDF("place", "another", "high"), ["place", "another"])
         .where("low <= high")
         .select("low", "high")
         .distinct()
     )
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    dealt = members.join(sides, "block").selectExpr(
-        "low", "high", "block = low AS on_left", "block = high AS on_right", "item", "copies", "content"
-    )
-    columns = "item long, other long, links long"
-    return map_groups(dealt.groupBy("low", "high"), partial(_compare_tile, compare), columns)
 
 
-def _compare_tile(compare: Comparison, tile: pa.Table) -> tuple:
+def _compare_tile(metric: Metric, tile: pa.Table) -> tuple:
     tile = tile.sort_by("item")
     items, copies = tile["item"].to_numpy(), tile["copies"].to_numpy()
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("on_left", "on_right"))
-    linked = compare(tile["content"].combine_chunks(), left, right)
+    linked = metric.similarity(tile["content"].combine_chunks(), left, right) >= metric.threshold
     ones, others = np.nonzero(np.triu(linked, 1) if np.array_equal(left, right) else linked)
     ones, others = left[ones], right[others]
     links = np.bincount(ones, copies[others], len(items)) + np.bincount(others, copies[ones], len(items))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from replaylake.llm import jobs, lsh_forest
+from replaylake.llm import jobs, lsh_forest, tiles
 from replaylake.llm.lsh_forest import Forest, drop_near_duplicates, near_duplicates
 from replaylake.llm.rows import read_corpus_table
 from tests.compare import assert_rows
@@ -42,6 +42,15 @@ def test_a_large_group_a_chain_the_threshold_and_odd_rows(spark):
     assert_rows(near_duplicates(documents(spark, rows), block_items=16).select(*RESULT), by_brute_force(rows))
 
 
+def test_a_tight_group_is_counted_without_any_tile(spark, monkeypatch):
+    paired, pair = [], tiles._tiles
+    monkeypatch.setattr(tiles, "_tiles", lambda present: paired.append(pair(present)) or paired[-1])
+    rows = [(at, f"{prose(1, 100)} page{at % 300}") for at in range(400)]
+    found = near_duplicates(documents(spark, rows), block_items=16)
+    assert_rows(found.select(*RESULT), [(at, 0, 399) for at in range(400)])
+    assert paired[0].isEmpty()
+
+
 def test_the_job_finds_every_link(spark, test_data):
     folder = f"{test_data}/sf0.01"
     rows = read_corpus_table(spark, folder).select("doc_id", "text").collect()
