@@ -27,7 +27,7 @@ from replaylake.llm.batches import (
     offsets_of,
     places_in_runs,
 )
-from replaylake.llm.rows import KEY_TYPE, keyed_texts, text_or_empty
+from replaylake.llm.rows import KEY_TYPE, keyed_texts, shuffle_partitions, text_or_empty
 from replaylake.llm.words import Words, count_per_text, extend
 from replaylake.operators.lookup import lookup_table
 from replaylake.workspace import Scratch, checkpoint
@@ -67,7 +67,9 @@ def train_language_model(docs: DataFrame, *, order: int = 2, bits_per_entry: int
     texts = docs.select(text_or_empty().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = _MIN_SHARDS + order * text_bytes // _TEXT_BYTES_PER_SHARD
-    counted = map_slices(texts, partial(_count_ngrams, order, shards), "shard long, keys binary, counts binary")
+    counted = map_slices(texts, partial(_count_ngrams, order, shards), "shard int, keys binary, counts binary")
+    # Shards are equally large, so dealing them out in turn evens out the tasks better than hashing would.
+    counted = counted.repartitionById(shuffle_partitions(docs), "shard")
     columns = "shard long, cells binary, tokens array<long>, counts array<long>, total long"
     table = checkpoint(fold_groups(counted.groupBy("shard"), partial(_build_shard, bits_per_entry), columns))
     totals = table.agg(F.sum("total"), F.sum(F.size("tokens")), F.sum(F.length("cells"))).first()
