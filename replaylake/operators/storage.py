@@ -86,6 +86,10 @@ def resume_plan(wanted: DataFrame, documented: DataFrame, replays: DataFrame, in
     )
 
 
+def in_staging_folder(files: DataFrame) -> DataFrame:
+    return files.where(F.col("path").startswith("staging/replays/"))
+
+
 def staged_files(files: DataFrame, ingested: DataFrame) -> DataFrame:
     """Every file in the staging folder, with a ``reason`` to keep or drop it unless that depends on its download."""
     reason = (
@@ -94,7 +98,7 @@ def staged_files(files: DataFrame, ingested: DataFrame) -> DataFrame:
         .when(F.col("path").endswith(".part") | (F.col("size_bytes") == 0), "leftover")
     )
     return (
-        files.where(F.col("path").startswith("staging/replays/"))
+        in_staging_folder(files)
         .withColumn("match_id", match_id_in(rf"staging/replays/{ID_PATTERN}\.dem(\.part)?"))
         .join(ingested.withColumn("ingested", F.lit(True)), "match_id", "left")
         .select("path", "match_id", "size_bytes", reason.alias("reason"))

@@ -8,7 +8,15 @@ from replaylake.operators.lookup import rows_with_ids
 from replaylake.operators.ranking import first_per_group
 from replaylake.plans.discovery import ingested_match_ids
 from replaylake.sources.lake import Lake
-from replaylake.sources.staging import file_digests, replay_digests, stage_replays, store_downloads, with_leading_bytes
+from replaylake.sources.reports import Report
+from replaylake.sources.staging import (
+    StagingCopy,
+    file_digests,
+    replay_digests,
+    stage_replays,
+    store_downloads,
+    with_leading_bytes,
+)
 from replaylake.sources.tables import MatchIds, id_table, read_replay_files, read_table
 from replaylake.workspace import Scratch, checkpoint
 
@@ -146,3 +154,18 @@ def disposable_staged_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = checkpoint(storage.staged_files(files, ingested_match_ids(spark, data_dir)))
     originals = read_replay_files(spark, data_dir, staged.where(F.isnull("reason")), "raw")
     return storage.disposable_files(staged, replay_digests(storage.finished_replays(originals)))
+
+
+def staging_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Copy the staging folder and free the copy of the replays that can go. The data folder is left as it is.
+
+    Returns per staged file the reason that ``disposable_staged_replays`` gives, whether it is gone from the copy
+    afterwards, and the bytes freed. The written report, ``files``, also says where each remaining copy is.
+    """
+    copy = StagingCopy(storage.in_staging_folder(read_replay_files(spark, data_dir)))
+    removed = F.isnull("copy")
+    outcomes = copy.prune(disposable_staged_replays(spark, data_dir)).withColumns(
+        {"removed": removed, "freed_bytes": F.when(removed, F.col("size_bytes")).otherwise(0)}
+    )
+    files = Report(spark, "staging_cleanup", output_dir).write("files", outcomes)
+    return files.select("path", "match_id", "reason", "removed", "freed_bytes")

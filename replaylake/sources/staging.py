@@ -2,13 +2,16 @@
 
 import hashlib
 import io
+import shutil
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
 from replaylake.schemas import BYTES, LONG, TEXT, fields_of, record
 from replaylake.sources import folders
 from replaylake.sources.compression import HEAD_BYTES, DamagedStream, decompressed_chunks, detect_codec
-from replaylake.sources.task_files import OutputFolder, for_each_file, open_input, spread
+from replaylake.sources.task_files import OutputFolder, for_each_file, open_input, resolve, spread
+from replaylake.workspace import checkpoint, new_folder
 
 STAGING_RESULT = record(
     path=TEXT, match_id=LONG, codec=TEXT, status=TEXT, bytes_in=LONG, bytes_out=LONG, sha256=TEXT, error=TEXT
@@ -80,6 +83,41 @@ def store_downloads(answers: DataFrame, raw_dir: str) -> DataFrame:
     return for_each_file(answers, store, record(**fields_of(answers.drop("body").schema), **_FILE_FACTS))
 
 
+class StagingCopy:
+    """This run's own copy of staged files, in a new folder under ``spark.checkpoint.dir``.
+
+    The copy chooses its folder and its file names itself, so it can delete nothing but what it has just written.
+    """
+
+    def __init__(self, staged: DataFrame):
+        spark = staged.sparkSession
+        folder = OutputFolder(folders.qualified(spark, new_folder(spark, "staging")))
+
+        def write(path: str, source: str | bytes) -> dict:
+            name = hashlib.sha256(path.encode()).hexdigest()
+            with _open(source) as original, folder.create(name) as output:
+                shutil.copyfileobj(original, output)
+            return {"path": path, "copy": f"{folder.uri}/{name}"}
+
+        self._written = checkpoint(for_each_file(_with_source(staged, "path"), write, record(path=TEXT, copy=TEXT)))
+
+    def prune(self, verdicts: DataFrame) -> DataFrame:
+        """Delete the copy of each ``path`` that is ``disposable``, and add ``copy``: where it is, or null if gone.
+
+        Files are deleted whenever the result is computed; doing so again deletes nothing more.
+        """
+
+        def settle(copy: str, **verdict) -> dict:
+            system, location = resolve(copy)
+            if verdict["disposable"]:
+                with suppress(FileNotFoundError):
+                    system.delete_file(location)
+            return {**verdict, "copy": copy if system.get_file_info(location).is_file else None}
+
+        work = spread(verdicts.drop("copy").join(self._written, "path"))
+        return for_each_file(work, settle, record(**fields_of(work.schema)))
+
+
 def with_leading_bytes(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``head``, its first four bytes. Of a loose file nothing more is read."""
     described = files.drop("content", "modified_at")

@@ -6,13 +6,16 @@ import json
 import math
 import struct
 import zlib
+from pathlib import Path
 
 import pytest
 
 from replaylake.operators import parses, validation
 from replaylake.plans import raw, replays
 from replaylake.sources.recordings import decode_recordings
+from replaylake.sources.staging import StagingCopy
 from replaylake.sources.tables import read_table
+from replaylake.sources.task_files import resolve
 from tests import made_up
 from tests.compare import assert_rows
 
@@ -189,17 +192,48 @@ def test_each_download_outcome_and_a_second_run_asks_only_for_what_is_missing(sp
     assert_rows(spark.read.parquet(f"{lake}/reports/replay_download/work_list"), [(5, "gone")])
 
 
-def test_only_leftovers_and_recreatable_copies_of_ingested_matches_can_go(spark, tmp_path):
-    staged = {
-        "1.dem": (b"any", 1, "recreatable", True),
-        "1.dem.part": (b"an", 1, "leftover", True),
-        "01.dem": (b"any", None, "foreign", False),
-        "2.dem": (b"", 2, "leftover", True),
-        **{f"{match}.dem": (b"any", match, "only_copy", False) for match in (3, 4, 5)},
-        "6.dem.part": (b"", 6, "pending", False),
-    }
-    files = [made_up.replay_file(f"staging/replays/{name}", content) for name, (content, *_) in staged.items()]
+# File name -> its bytes, its match, the reason to keep or drop it and whether it can go.
+STAGED = {
+    "1.dem": (b"any", 1, "recreatable", True),
+    "1.dem.part": (b"an", 1, "leftover", True),
+    "01.dem": (b"any", None, "foreign", False),
+    "../../1.dem": (b"elsewhere", None, "foreign", False),
+    "2.dem": (b"", 2, "leftover", True),
+    **{f"{match}.dem": (b"any", match, "only_copy", False) for match in (3, 4, 5)},
+    "6.dem.part": (b"", 6, "pending", False),
+}
+
+
+@pytest.fixture
+def staged_dir(tmp_path):
+    files = [made_up.replay_file(f"staging/replays/{name}", content) for name, (content, *_) in STAGED.items()]
     files += [made_up.download(1), made_up.download(3, b"BZh9"), made_up.download(4, bz2.compress(b""))]
-    data_dir = made_up.land(tmp_path, replay_files=files, **made_up.stale_rows(range(7), range(7), range(6)))
-    expected = [(f"staging/replays/{name}", *verdict, len(content)) for name, (content, *verdict) in staged.items()]
-    assert_rows(raw.disposable_staged_replays(spark, data_dir), expected)
+    return made_up.land(tmp_path / "data", replay_files=files, **made_up.stale_rows(range(7), range(7), range(6)))
+
+
+def test_only_leftovers_and_recreatable_copies_of_ingested_matches_can_go(spark, staged_dir):
+    expected = [(f"staging/replays/{name}", *verdict, len(content)) for name, (content, *verdict) in STAGED.items()]
+    assert_rows(raw.disposable_staged_replays(spark, staged_dir), expected)
+
+
+def contents_of(folder: str | Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def test_the_cleanup_deletes_from_its_own_copy_only(spark, staged_dir, tmp_path):
+    given = contents_of(staged_dir)
+    expected = [(f"staging/replays/{name}", *facts, len(body) * facts[-1]) for name, (body, *facts) in STAGED.items()]
+    assert_rows(raw.staging_cleanup(spark, staged_dir, f"{tmp_path}/out"), expected)
+    assert contents_of(staged_dir) == given
+
+    left = spark.read.parquet(f"{tmp_path}/out/staging_cleanup/files").where("NOT removed").collect()
+    copies = {Path(resolve(row["copy"])[1]): STAGED[row.path.removeprefix("staging/replays/")][0] for row in left}
+    assert contents_of(next(iter(copies)).parent) == copies
+
+
+def test_pruning_a_copy_again_deletes_nothing_more(spark, staged_dir):
+    copy = StagingCopy(read_table(spark, staged_dir, "replay_files"))
+    verdicts = raw.disposable_staged_replays(spark, staged_dir)
+    expected = [(f"staging/replays/{name}", facts[-1]) for name, facts in STAGED.items()]
+    for _ in range(2):
+        assert_rows(copy.prune(verdicts).selectExpr("path", "copy IS NULL"), expected)
