@@ -25,6 +25,12 @@ LAYOUTS = [
        <p>{a}</p><blockquote>{b}</blockquote><p>{c}</p></div><div class="sidebar"><p>{y}</p><p>{z}</p></div>""",
     """<div><ul><li><a href="/">{x}</a><li><a href="/">{y}</a></ul></div>
        <div><h1>{title}</h1><p>{a}</p><p>{b}</p><p>{c}</p></div><div>&copy; {z}</div>""",
+    """<form id="page"><div class="menu"><a href="/">{x}</a></div><div id="content"><h1>{title}</h1><p>{a}<p>{b}<p>{c}
+       </div><div class="footer">{z}</div></form>""",
+    """<header><h1>{x}</h1></header><div class="layout sidebar-right"><article class="post comments-open"><h1>{title}
+       </h1><p>{a}<p>{b}<p>{c}<div class="comment">{z}</div></article><div class="sidebar"><p>{y}</div></div>""",
+    """<div role="main"><article><h1>{title}</h1><p>{a} <span class="ad">{y}</span><p>{b}<p>{c}</article>
+       <article><h3><a href="/next">{x}</a></h3><p>{z}</p></article><article></article></div>""",
 ]
 
 
