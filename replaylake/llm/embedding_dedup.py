@@ -1,22 +1,22 @@
 """Near-duplicate embeddings, through one small-world graph per shard.
 
-Distinct vectors are dealt into shards by hash, and each shard is indexed once. The vectors of each shard are then a
-block of queries to every shard. Before a block is searched, its beam is widened until an audit against brute force
-passes. Hits are verified in double precision and united into components. A beam holds only so many hits, so links
-are finally counted exactly within each component.
+Distinct vectors are dealt into shards by hash, and each shard is indexed once. The shards then meet in pairs, turn by
+turn as in a round-robin tournament, and query each other with their vectors. Before a graph is searched, its beam is
+widened until an audit against brute force passes. Hits are verified in double precision and united into components.
+A beam holds only so many hits, so links are finally counted exactly within each component.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from replaylake.llm import tiles
-from replaylake.llm.batches import map_cogroups, map_groups
+from replaylake.llm.batches import map_groups
 from replaylake.llm.components import connected_components, spanning_links
 from replaylake.llm.rows import row_key
 from replaylake.llm.small_world import SmallWorld
@@ -26,16 +26,23 @@ _MIN_SHARDS = 4
 _MAX_TASKS = 100_000
 _BEAM_ENTRIES_AT_ONCE = 1 << 14
 _GRAPH = "shard long, dimensions int, items binary, vectors binary, layers array<binary>, hubs binary"
+_LINKS = "item long, other long"
 
 
 @dataclass(frozen=True)
 class Search:
-    """What makes two vectors near duplicates, and how the graphs are built, searched and audited."""
+    """What makes two vectors near duplicates, and how the graphs are built, searched and audited.
+
+    A shard has about ``shard_vectors`` vectors, or fewer if those would hold over ``shard_numbers`` numbers; that
+    bounds a task's memory. One job shuffles the graphs ``turns_per_job`` times, however many shards there are.
+    """
 
     threshold: float = 0.95
     target_recall: float = 0.99
     audit_queries: int = 300
     shard_vectors: int = 32_768
+    shard_numbers: int = 1 << 23
+    turns_per_job: int = 4
     degree: int = 16
     build_beam: int = 48
     first_beam: int = 16
@@ -68,62 +75,99 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search(), *, bl
 
 def search_all_shards(items: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
     """Links of ``item`` and ``other`` that connect whatever the searches found and verified."""
-    shards = max(_MIN_SHARDS, -(-items.count() // search.shard_vectors))
+    count, numbers = items.agg(F.count("*"), F.zeroifnull(F.sum(F.size("content")))).first()
+    shards = max(_MIN_SHARDS, -(-count // search.shard_vectors), -(-numbers // search.shard_numbers))
     sharded = items.selectExpr(
-        f"pmod(xxhash64(digest), {shards}) AS shard", "size(content) AS dimensions", "digest", "item", "content"
+        f"int(pmod(xxhash64(digest), {shards})) AS shard", "size(content) AS dimensions", "digest", "item", "content"
     )
     graphs = scratch.keep(map_groups(_task_each(sharded, "shard", shards), partial(_index, search), _GRAPH))
-    visits = graphs.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    targets = visits.withColumn("visit", F.col("shard") * shards + F.col("partner"))
-    blocks = visits.selectExpr(
-        f"bigint(partner) * {shards} + shard AS visit", "dimensions + 0 AS dimensions", "items", "vectors"
+    found = []
+    for first in range(0, shards, search.turns_per_job):
+        turns = range(shards)[first : first + search.turns_per_job]
+        tasks = _task_each(meetings(graphs, shards, turns), "meeting", shards * len(turns))
+        found.append(scratch.keep(map_groups(tasks, partial(_meet, search), _LINKS)))
+    return reduce(DataFrame.union, found)
+
+
+def meetings(graphs: DataFrame, shards: int, turns: range) -> DataFrame:
+    """Each ``shard`` once per turn, with its ``partner`` and the number of their ``meeting``.
+
+    Two shards meet in the turn that their numbers add up to. So in as many turns as there are shards, each meets
+    every other and itself once.
+    """
+    return (
+        graphs.withColumn("turn", F.explode(F.lit(list(turns))))
+        .withColumn("partner", F.expr(f"pmod(turn - shard, {shards})"))
+        .withColumn("meeting", F.expr(f"int((turn - {turns.start}) * {shards} + least(shard, partner))"))
     )
-    searches = _task_each(targets, "visit", shards**2).cogroup(_task_each(blocks, "visit", shards**2))
-    return map_cogroups(searches, partial(_search_block, search), "item long, other long")
 
 
-def _task_each(rows: DataFrame, number: str, groups: int):
-    """Group rows that stand for more work than their bytes show, without letting Spark merge their partitions."""
-    return rows.repartition(min(4 * groups, _MAX_TASKS), number, "dimensions").groupBy(number, "dimensions")
+def _task_each(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group rows that stand for more work than their bytes show, so that no two numbers share a task by chance."""
+    return rows.repartitionById(min(groups, _MAX_TASKS), number).groupBy(number, "dimensions")
+
 
+def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long vectors as they were given: in single precision if that loses nothing, else in double."""
+    numbers = pc.list_flatten(embeddings).to_numpy()
+    return numbers.astype(np.float32 if numbers.dtype == np.float32 else np.float64).reshape(len(embeddings), -1)
 
-def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long, non-zero vectors scaled to length 1, in double precision and without overflow."""
-    vectors = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Non-zero vectors scaled to length 1, in double precision and without overflow."""
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _index(search: Search, shard: pa.Table) -> tuple:
+    """A shard's graph as one row. It travels to every meeting, so its numbers are no wider than they must be."""
     shard = shard.sort_by("digest")
-    vectors = unit_vectors(shard["content"])
-    beam = max(search.build_beam, search.degree)
-    graph = SmallWorld.build(vectors.astype(np.float32), search.threshold, search.degree, beam)
-    items, layers = shard["item"].to_numpy().tobytes(), [links.tobytes() for links in graph.layers]
-    return shard["shard"][:1], shard["dimensions"][:1], [items], [vectors.tobytes()], [layers], [graph.hubs.tobytes()]
+    vectors, beam = _matrix(shard["content"]), max(search.build_beam, search.degree)
+    graph = SmallWorld.build(_unit(vectors).astype(np.float32), search.threshold, search.degree, beam)
+    *layers, hubs = [nodes.astype(np.min_scalar_type(len(shard))).tobytes() for nodes in (*graph.layers, graph.hubs)]
+    items = shard["item"].to_numpy().tobytes()
+    return shard["shard"][:1], shard["dimensions"][:1], [items], [vectors.tobytes()], [layers], [hubs]
 
 
-def _unpack(row: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    items = np.frombuffer(row["items"][0].as_buffer(), np.int64)
-    return items, np.frombuffer(row["vectors"][0].as_buffer(), np.float64).reshape(len(items), -1)
+@dataclass(frozen=True)
+class _Shard:
+    items: np.ndarray
+    vectors: np.ndarray
+    graph: SmallWorld
+
+    @classmethod
+    def unpack(cls, row: dict, search: Search) -> "_Shard":
+        items = np.frombuffer(row["items"], np.int64)
+        width, node = len(row["vectors"]) // len(items) // row["dimensions"], np.min_scalar_type(len(items))
+        vectors = _unit(np.frombuffer(row["vectors"], f"f{width}").reshape(len(items), -1))
+        layers = [np.frombuffer(links, node).astype(np.int32).reshape(-1, 2 * search.degree) for links in row["layers"]]
+        hubs = np.frombuffer(row["hubs"], node).astype(np.int64)
+        return cls(items, vectors, SmallWorld(vectors.astype(np.float32), layers, hubs, search.threshold))
+
+
+def _meet(search: Search, meeting: pa.Table) -> tuple:
+    """Each shard queries its partner, which is absent if it has no vectors of this length."""
+    present = {row["shard"].as_py(): _Shard.unpack(row.as_py(), search) for row in meeting.to_struct_array()}
+    visits = zip(meeting["shard"].to_pylist(), meeting["partner"].to_pylist())
+    links = [_query(present[partner], present[shard], search) for shard, partner in visits if partner in present]
+    if not links:
+        return [], []
+    ones, others = spanning_links(*map(np.concatenate, zip(*links)))
+    return ones[ones != others], others[ones != others]
 
 
-def _search_block(search: Search, target: pa.Table, block: pa.Table) -> tuple:
-    (items, vectors), (askers, queries) = _unpack(target), _unpack(block)
-    layers = [np.frombuffer(links, np.int32).reshape(-1, 2 * search.degree) for links in target["layers"][0].as_py()]
-    hubs = np.frombuffer(target["hubs"][0].as_buffer(), np.int64)
-    graph = SmallWorld(vectors.astype(np.float32), layers, hubs, search.threshold)
+def _query(target: _Shard, asker: _Shard, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    graph, queries = target.graph, asker.vectors
     beam, _ = audited_beam(graph, queries, search)
     # In its own shard a vector starts from its own node, and a satellite is also compared with its hub.
-    at_home, links = askers[0] == items[0], []
+    at_home, links = asker is target, []
     for rows in _in_steps(len(queries), beam):
-        found = graph.search(queries[rows].astype(np.float32), beam, rows if at_home else None)
-        found = np.column_stack([found, hubs[rows]]) if at_home else found
-        cosines = (vectors.take(found, axis=0) @ queries[rows, :, None])[:, :, 0]
+        found = graph.search(asker.graph.vectors[rows], beam, rows if at_home else None)
+        found = np.column_stack([found, graph.hubs[rows]]) if at_home else found
+        cosines = (target.vectors.take(found, axis=0) @ queries[rows, :, None])[:, :, 0]
         query, rank = np.nonzero((found >= 0) & (cosines >= search.threshold))
-        links.append(spanning_links(askers[rows[query]], items[found[query, rank]]))
-    ones, others = spanning_links(*map(np.concatenate, zip(*links)))
-    return ones[ones != others], others[ones != others]
+        links.append(spanning_links(asker.items[rows[query]], target.items[found[query, rank]]))
+    return spanning_links(*map(np.concatenate, zip(*links)))
 
 
 def _in_steps(queries: int, beam: int) -> list[np.ndarray]:
@@ -160,5 +204,5 @@ def audited_beam(graph: SmallWorld, queries: np.ndarray, search: Search) -> tupl
 
 
 def _cosines(embeddings: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    vectors = unit_vectors(embeddings)
+    vectors = _unit(_matrix(embeddings))
     return vectors[left] @ vectors[right].T

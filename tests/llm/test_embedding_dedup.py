@@ -1,8 +1,11 @@
+from collections import defaultdict
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pytest
 
 from replaylake.llm import jobs
-from replaylake.llm.embedding_dedup import Search, audited_beam, embedding_duplicates
+from replaylake.llm.embedding_dedup import Search, audited_beam, embedding_duplicates, meetings
 from replaylake.llm.rows import read_corpus_table
 from replaylake.llm.small_world import SmallWorld
 from tests.compare import assert_rows
@@ -63,6 +66,24 @@ def test_pairs_a_group_beyond_any_beam_a_chain_and_odd_rows(spark):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found.collect())
 
 
+@pytest.mark.parametrize("shards", [5, 6])
+def test_every_two_shards_meet_once_in_a_task_of_their_own(spark, shards):
+    graphs, met = spark.range(shards).toDF("shard"), defaultdict(set)
+    for turns in (range(4), range(4, shards)):
+        for row in meetings(graphs, shards, turns).collect():
+            met[turns, row.meeting].add(row.shard)
+    pairs = combinations_with_replacement(range(shards), 2)
+    assert sorted(map(sorted, met.values())) == sorted(sorted({*pair}) for pair in pairs)
+
+
+def test_long_vectors_in_many_shards_and_several_jobs(spark):
+    draw = np.random.default_rng(4)
+    singles = draw.standard_normal((60, 512))
+    rows = list(enumerate(np.vstack([singles, singles + 0.32 * draw.standard_normal(singles.shape)]).tolist()))
+    found = embedding_duplicates(embeddings(spark, rows), Search(shard_numbers=10_000, turns_per_job=3))
+    assert_rows(found.select(*RESULT), by_brute_force(rows))
+
+
 def test_the_job_finds_every_link(spark, test_data):
     folder = f"{test_data}/sf0.01"
     rows = read_corpus_table(spark, folder, "embeddings").collect()
