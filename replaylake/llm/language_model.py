@@ -152,10 +152,24 @@ def _build_shard(bits_per_entry: int, parts: Iterator[pa.RecordBatch]) -> tuple:
     return part["shard"][:1], [cells.tobytes()], [tokens], [counts], [counts.sum()]
 
 
+def _without_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys to look up, and where among them each given key is.
+
+    A key's lowest bits give way to its position, so that a plain sort, the fastest kind, yields the order. Keys that
+    differ only in those bits may then stay repeated, which costs a lookup and changes no result.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    ordered, place = keys[order], np.empty_like(order)
+    first = np.append(True, ordered[1:] != ordered[:-1])
+    place[order] = np.cumsum(first) - 1
+    return ordered[first], place
+
+
 def _log_probabilities(order: int, outcomes: int, strength: float, texts: pa.Array, read: CountReader) -> np.ndarray:
     keys, inside, lengths = _ngrams(texts, order)
-    coded, counts = pa.array(keys[inside]).dictionary_encode(), np.zeros(keys.shape)
-    counts[inside] = read(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+    (asked, answer), counts = _without_repeats(keys[inside]), np.zeros(keys.shape)
+    counts[inside] = read(asked)[answer]
     probability = (counts[0] + 1) / outcomes
     for level in range(1, order):
         context = np.roll(counts[level - 1], 1) * inside[level]
@@ -250,13 +264,13 @@ def _unigram_baseline(texts: DataFrame, model: LanguageModel, common_tokens: int
 def _baseline_parts(batch: pa.RecordBatch, common: np.ndarray, counts: np.ndarray) -> tuple:
     """A row per text that sums up its common tokens, then a row for each of its other distinct tokens."""
     tokens, lengths = _tokens(batch["text"])
-    coded = pa.array(tokens.view(np.int64)).dictionary_encode()
-    distinct = coded.dictionary.to_numpy()
+    distinct, spelling = _without_repeats(tokens)
+    distinct = distinct.view(np.int64)
     place = np.searchsorted(common, distinct)
     count = np.where(np.append(common, 0)[place] == distinct, np.append(counts, 0)[place], 0)
-    starts, is_common = offsets_of(lengths)[:-1], (count > 0)[coded.indices.to_numpy()]
+    starts, is_common = offsets_of(lengths)[:-1], (count > 0)[spelling]
     known = np.add.reduceat(is_common, starts, dtype=np.int64)
-    gain = np.add.reduceat(np.log10(count + 1)[coded.indices.to_numpy()], starts)
+    gain = np.add.reduceat(np.log10(count + 1)[spelling], starts)
     text, token, times = count_per_text(tokens[~is_common].view(np.int64), lengths - known)
     # A summary row takes part in the join without using it, under a token that spreads such rows evenly.
     spread = batch["key"].field("content").to_numpy() + batch["key"].field("id").fill_null(0).to_numpy()
