@@ -127,10 +127,11 @@ def _teasers(elements: list[Element], blocks: list[Block]) -> set[Element]:
 def _wrappers(blocks: list[Block]) -> set[Element]:
     """The elements that only frame the page, whatever they are called: a form around all of it, a sidebar layout.
 
-    They lie around the first article that has a headline, or else around a headline and all other text.
+    They are looked for only if every headline lies in furniture: around the first article that has one, or else around
+    a headline and all other text.
     """
     headlines = [block.element for block in blocks if block.element.tags[0] == "h1"]
-    if not headlines:
+    if {element.zone for element in headlines} != {FURNITURE}:
         return set()
     headline = max(headlines, key=lambda element: "article" in element.tags)
     around = {element for element in headline.lineage() if element.tags[0] in _WRAPPER_TAGS}

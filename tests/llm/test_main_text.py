@@ -31,6 +31,7 @@ LAYOUTS = [
        </h1><p>{a}<p>{b}<p>{c}<div class="comment">{z}</div></article><div class="sidebar"><p>{y}</div></div>""",
     """<div role="main"><article><h1>{title}</h1><p>{a} <span class="ad">{y}</span><p>{b}<p>{c}</article>
        <article><h3><a href="/next">{x}</a></h3><p>{z}</p></article><article></article></div>""",
+    """<div class="sidebar"><article><h1>{x}</h1><p>{y}</article></div><div><h1>{title}</h1><p>{a}<p>{b}<p>{c}</div>""",
 ]
 
 
