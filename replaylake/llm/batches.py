@@ -3,7 +3,7 @@
 A slice never splits a text, so a task's memory follows the slice size or the longest text, whichever is larger.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +85,19 @@ def map_cogroups(
     return groups.applyInArrow(over_pair, columns)
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``block_rows`` each, however they were batched. The last may be shorter."""
+    held, rows = [], 0
+    for batch in batches:
+        held, rows = [*held, batch], rows + len(batch)
+        while rows >= block_rows:
+            table = pa.Table.from_batches(held)
+            yield table[:block_rows]
+            held, rows = table[block_rows:].to_batches(), rows - block_rows
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of the given lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -1,14 +1,18 @@
 """The corpus operators with production settings, as jobs over a folder of tables.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each as ``<name>.parquet``. Jobs that learn
-hold out a fixed fold of the ids and flag it, so that their result shows how well they do on unseen documents. Jobs
-report checksums in place of bulky outputs; call the operators for those.
+The folder holds ``documents``, ``labels``, ``embeddings``, ``pages`` and ``conversations``, each as ``<name>.parquet``.
+Jobs that learn hold out a fixed fold of the ids and flag it, so that their result shows how well they do on unseen
+documents. Most jobs report checksums in place of bulky outputs; call the operators for those.
 """
 
+import hashlib
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.llm import (
@@ -20,9 +24,13 @@ from replaylake.llm import (
     lsh_forest,
     main_text,
     packing,
+    personal_data,
+    prefix_trie,
     repeated_spans,
+    spelling,
     toxicity,
 )
+from replaylake.llm.batches import SLICE_ROWS
 from replaylake.llm.rows import in_fold, read_corpus_table
 
 # Weights at the start, the middle and the end of training. They average 5, 2 and 1: training starts on a broad mix
@@ -40,13 +48,18 @@ _FLUENCY_FOLD, _TOXICITY_FOLD, _LANGUAGE_FOLD = (7, 2), (5, 0), (4, 2)
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document once all 400-byte strings that occur twice in the corpus are removed."""
+    """What is left of each document once all 400-byte strings that occur twice in the corpus are removed.
+
+    The checksum is of the remaining bytes. In ``text``, a character that was cut in two becomes U+FFFD.
+    """
     return repeated_spans.remove_repeated_spans(read_corpus_table(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "size(spans) > 0 AS has_repeats",
+        "make_valid_utf8(string(kept)) AS text",
     )
 
 
@@ -83,7 +96,9 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, carrie
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    if not (tokenizer_dir := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR, to the folder that holds {TOKENIZER_FILE}")
+    vocabulary = os.path.join(tokenizer_dir, TOKENIZER_FILE)
     pieces = packing.cut_into_pieces(docs, vocabulary, END_OF_DOCUMENT_ID, carried=carried)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
@@ -129,3 +144,64 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the one of them that stays."""
     groups = exact_dedup.exact_duplicates(read_corpus_table(spark, data_dir), **EXACT_COPY_RULE)
     return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, as ``kind:start:end`` in code points.
+
+    Email addresses, IP addresses, card numbers and international phone numbers are also counted and have a checksum of
+    their own, since they are found whatever the words around them.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(places, ",")
+
+    base_kinds = [recognizer.kind for recognizer in personal_data.SELF_EVIDENT]
+    return personal_data.find_personal_data(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") > 0).alias("has_personal_data"),
+    )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of seven or more letters that occurs twice, with the usual spelling of which it is a variant."""
+    return spelling.spelling_variants(spelling.letter_runs(read_corpus_table(spark, data_dir), spelling.MIN_LETTERS))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct beginning of a conversation, how many share it and how many tokens that sharing saves."""
+    return trie_report(prefix_trie.build_prefix_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def trie_report(trie: prefix_trie.PrefixTrie) -> DataFrame:
+    """The nodes, each with the SHA-256 of the ids of the conversations that end there, ascending and comma-joined.
+
+    A checksum cannot be computed in parts, so a node's runs of ids are streamed through it one after another.
+    """
+    runs = trie.ends.selectExpr("node", "conv_ids[0] AS first", "binary(array_join(conv_ids, ',')) AS ids")
+    in_order = runs.repartition("node").sortWithinPartitions("node", "first")
+    checksums = in_order.mapInArrow(_checksum_runs, "node binary, sha256 string")
+    return trie.nodes.join(checksums, "node", "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"),
+        "coalesce(sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def _checksum_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def checksum(node: bytes, runs: Iterator[tuple[bytes, bytes]]) -> dict:
+        digest = hashlib.sha256(next(runs)[1])
+        for _, ids in runs:
+            digest.update(b"," + ids)
+        return {"node": node, "sha256": digest.hexdigest()}
+
+    rows = (row for batch in batches for row in zip(batch["node"].to_pylist(), batch["ids"].to_pylist()))
+    checksums = (checksum(node, runs) for node, runs in groupby(rows, itemgetter(0)))
+    while finished := list(islice(checksums, SLICE_ROWS)):
+        yield pa.RecordBatch.from_pylist(finished)

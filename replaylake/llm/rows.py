@@ -1,5 +1,7 @@
 """Reading, identifying, numbering and selecting rows whose ids may be null or repeated."""
 
+import string
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,12 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z and nothing else. The general function is far faster, and does the same to ASCII text."""
+    mixed = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(mixed)
+
+
 def row_key(id_column: str = "doc_id", content: str = "text") -> Column:
     """A non-null ``key`` that rows share only if they repeat id and content. Keys sort by id, null ids last."""
     row_id = F.col(id_column).cast("long")
