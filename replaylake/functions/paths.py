@@ -9,6 +9,9 @@ ID_PATTERN = "(0|[1-9][0-9]{0,17})"
 # Where a match's download and its decompressed copy are.
 REPLAY_PATHS = {"raw": "raw/replays/%d.dem.bz2", "staging": "staging/replays/%d.dem"}
 
+# The folders of the three Silver tables in a layout with a subfolder per match.
+SILVER_FOLDERS = ("match", "player_match", "player_timeseries")
+
 
 def replay_path(layer: str) -> Column:
     return F.format_string(REPLAY_PATHS[layer], "match_id")

@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.numbers import content_checksum, sum_or_zero
+from replaylake.operators.economy import minute_snapshots
 from replaylake.operators.samples import recordings
 from replaylake.operators.validation import unusual_lane_efficiency
 from replaylake.schemas import PLAYER, TICKS_PER_SECOND
 
+# For each Silver table: the name of a match's row count in it, and the name and formula of its control total.
+_CONTROL_TOTALS = {
+    "silver_match": ("match_rows", "game_end_tick", "max(game_end_tick)"),
+    "player_match": ("player_rows", "tower_damage", "sum(tower_damage)"),
+    "player_timeseries": ("sample_rows", "sample_net_worth", "sum(net_worth)"),
+}
+
 
 def lane_efficiency_outliers(players: DataFrame) -> DataFrame:
     """Results whose lane efficiency lies outside 0 to 100, unchanged."""
@@ -15,6 +23,34 @@ def lane_efficiency_outliers(players: DataFrame) -> DataFrame:
     return outliers.select(*PLAYER, "player_name", "hero_name", "lane_efficiency_pct")
 
 
+def lane_efficiency_fit(players: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per measure and minute, the least-squares line from the players' end-of-minute value to their lane efficiency.
+
+    A player with several results counts once, with their greatest efficiency. ``above_100_predicted`` is what the line
+    expects of the players above 100: if it is above 100 too, such values follow the same rule and are no errors.
+    """
+    measures, value, efficiency = ["net_worth", "xp"], F.col("value"), F.col("efficiency")
+    efficiencies = players.groupBy(*PLAYER).agg(F.max("lane_efficiency_pct").alias("efficiency")).dropna()
+    points = (
+        minute_snapshots(samples, *measures)
+        .join(efficiencies, list(PLAYER))
+        .unpivot(["minute", "efficiency"], measures, "measure", "value")
+        .dropna()
+    )
+    # Equal values are told by their range, which rounding cannot blur as it can a variance.
+    spread, own_spread = (F.when(F.min(one) < F.max(one), F.var_pop(one)) for one in (value, efficiency))
+    slope = F.try_divide(F.covar_pop(value, efficiency), spread)
+    intercept = F.avg(efficiency) - slope * F.avg(value)
+    return points.groupBy("measure", "minute").agg(
+        F.count("*").alias("players"),
+        slope.alias("slope"),
+        intercept.alias("intercept"),
+        F.try_divide(F.covar_pop(value, efficiency), F.sqrt(spread * own_spread)).alias("correlation"),
+        F.count_if(efficiency > 100).alias("above_100"),
+        (intercept + slope * F.avg(F.when(efficiency > 100, value))).alias("above_100_predicted"),
+    )
+
+
 def _stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Tables on top of each other. Grouping the stack does the work of a chain of full outer joins."""
     for other in others:
@@ -22,23 +58,23 @@ def _stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def table_totals(table: str, rows: DataFrame) -> DataFrame:
+    """Each match's row count and control total in one of the Silver tables."""
+    row_count, total, formula = _CONTROL_TOTALS[table]
+    return rows.groupBy("match_id").agg(F.expr(f"count(*) AS {row_count}"), F.expr(f"{formula} AS {total}"))
+
+
+def combined_totals(*totals: DataFrame) -> DataFrame:
+    """The :func:`table_totals` of the three tables side by side. A table that lacks a match has 0 rows of it."""
+    row_counts, control_totals, _ = zip(*_CONTROL_TOTALS.values())
+    columns = [f"coalesce(max({name}), 0L) AS {name}" for name in row_counts]
+    columns += [f"max({name}) AS {name}" for name in control_totals]
+    return _stacked(*totals).groupBy("match_id").agg(*map(F.expr, columns))
+
+
 def match_contents(matches: DataFrame, players: DataFrame, samples: DataFrame) -> DataFrame:
     """Row counts and control totals of every match that any of the three tables holds."""
-    one = F.lit(1)
-    return (
-        _stacked(
-            matches.select("match_id", one.alias("match_rows"), "game_end_tick"),
-            players.select("match_id", one.alias("player_rows"), "tower_damage"),
-            samples.select("match_id", one.alias("sample_rows"), "net_worth"),
-        )
-        .groupBy("match_id")
-        .agg(
-            *[F.count(name).alias(name) for name in ("match_rows", "player_rows", "sample_rows")],
-            F.max("game_end_tick").alias("game_end_tick"),
-            F.sum("tower_damage").alias("tower_damage"),
-            F.sum("net_worth").alias("sample_net_worth"),
-        )
-    )
+    return combined_totals(*map(table_totals, _CONTROL_TOTALS, (matches, players, samples)))
 
 
 def integrity_findings(matches: DataFrame, players: DataFrame, samples: DataFrame) -> DataFrame:

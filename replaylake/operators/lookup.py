@@ -1,6 +1,9 @@
 """Joining a large table to a list or summary whose size is measured first, never assumed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from replaylake.workspace import checkpoint
@@ -28,6 +31,32 @@ def rows_with_ids(rows: DataFrame, wanted: DataFrame, column: str = "match_id")
     ids = wanted.select(column)
     count, lowest, highest = ids.agg(F.count(column), F.min(column), F.max(column)).first()
     if count <= MAX_LITERAL_IDS:
-        return rows.where(F.col(column).isin([one for (one,) in ids.dropna().collect()]))
+        return rows.where(_is_listed(ids, column))
     ids = F.broadcast(ids) if count <= MAX_BROADCAST_ROWS else lookup_table(ids.distinct())
     return rows.where(F.col(column).between(lowest, highest)).join(ids, column, "left_semi")
+
+
+def joined_in_place(bulky: DataFrame, wanted: DataFrame, column: str) -> Iterator[DataFrame]:
+    """An inner join that never moves the ``bulky`` rows, in parts to be computed one after another.
+
+    The stored list ``wanted`` is measured and cut into as many parts as keep each one fit for a broadcast.
+    """
+    parts = wanted.count() // MAX_BROADCAST_ROWS + 1
+    for number in range(parts):
+        part = wanted.where(F.pmod(F.xxhash64(*wanted.columns), F.lit(parts)) == number)
+        count, lowest, highest = part.agg(F.count(column), F.min(column), F.max(column)).first()
+        is_near = F.col(column).between(lowest, highest) if count > MAX_LITERAL_IDS else _is_listed(part, column)
+        yield bulky.where(is_near).join(F.broadcast(part), column)
+
+
+def _is_listed(few: DataFrame, column: str) -> Column:
+    return F.col(column).isin([one for (one,) in few.select(column).dropna().collect()])
+
+
+def in_batches(rows: DataFrame, order: Sequence[str], size: int) -> Iterator[list[Row]]:
+    """Fetch a stored list of any length in order, about ``size`` rows at a time. Only the last batch may be shorter."""
+    if count := rows.count():
+        parts = rows.repartitionByRange(-(-count // size), *order).sortWithinPartitions(*order)
+        fetched = parts.toLocalIterator()
+        while batch := list(islice(fetched, size)):
+            yield batch

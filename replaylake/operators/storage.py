@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.display import megabytes_label
-from replaylake.functions.paths import ID_PATTERN, match_id_in
+from replaylake.functions.paths import ID_PATTERN, SILVER_FOLDERS, match_id_in
 from replaylake.sources.compression import MAGIC_BYTES
 
-SILVER_FOLDERS = ("match", "player_match", "player_timeseries")
-
 
 def silver_completeness(listing: DataFrame) -> DataFrame:
     """Which tables of a folder-per-match Silver layout hold each match. Only finished data files count."""

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from replaylake.operators import listings, storage
 from replaylake.operators.documents import is_usable
-from replaylake.operators.lookup import rows_with_ids
 from replaylake.sources.reports import Report
 from replaylake.sources.silver import LEDGER, LEDGER_TABLE, ROW_COUNTS
-from replaylake.sources.tables import is_parquet_table, read_replay_files, read_silver, read_table
+from replaylake.sources.tables import is_parquet_table, read_replay_files, read_silver, read_silver_listing, read_table
 from replaylake.workspace import Scratch, checkpoint
 
 
@@ -34,11 +33,16 @@ def ingested_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     With a folder per match the storage listing answers this, and a Silver folder that does not exist yet holds
     nothing. A lake's ledger answers it too. For any other tables, their ids are intersected.
     """
+    return ingested_among(None, spark, data_dir)
+
+
+def ingested_among(matches: DataFrame | None, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingested matches, at least those among the given ones. No other match's Silver folder is listed."""
     if is_parquet_table(spark, data_dir, LEDGER_TABLE):
         ledger = read_table(spark, data_dir, LEDGER_TABLE, schema=LEDGER)
         return ledger.where(F.least(*ROW_COUNTS.values()) > 0).select("match_id")
     if is_parquet_table(spark, data_dir, "silver_files") or not is_parquet_table(spark, data_dir, "silver_match"):
-        return storage.ingested_match_ids(read_table(spark, data_dir, "silver_files", missing_ok=True))
+        return storage.ingested_match_ids(read_silver_listing(spark, data_dir, matches))
     stored_ids = [table.select("match_id").distinct() for table in read_silver(spark, data_dir)]
     return reduce(DataFrame.intersect, stored_ids)
 
@@ -58,7 +62,7 @@ def league_discovery(
         decoded = scratch.keep(listings.decode_responses(league_responses(spark, data_dir, league_id)))
         matches = listings.listed_matches(decoded, day)
         return Report(spark, "league_discovery", output_dir).write_all(
-            matches=listings.discovery_status(matches, ingested_match_ids(spark, data_dir)),
+            matches=listings.discovery_status(matches, ingested_among(matches, spark, data_dir)),
             unreadable_responses=listings.unreadable_responses(decoded),
         )["matches"]
 
@@ -106,12 +110,12 @@ def pending_matches(
 ) -> DataFrame:
     """Queue each league's matches that are not fully ingested, oldest first."""
     matches = listed_matches(spark, data_dir, league_id, day)
-    return listings.pending_queue(matches, ingested_match_ids(spark, data_dir))
+    return listings.pending_queue(matches, ingested_among(matches, spark, data_dir))
 
 
 def silver_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from the storage listing alone which Silver tables hold each match, and in how many bytes."""
-    return storage.silver_completeness(read_table(spark, data_dir, "silver_files", missing_ok=True))
+    return storage.silver_completeness(read_silver_listing(spark, data_dir))
 
 
 def resume_plan(
@@ -119,10 +123,10 @@ def resume_plan(
 ) -> DataFrame:
     """Plan a restart: flag, for every listed match, each ingest stage whose output is missing."""
     wanted = checkpoint(listed_matches(spark, data_dir, league_id, day).select("match_id"))
-    fetches = rows_with_ids(read_table(spark, data_dir, "match_documents", missing_ok=True), wanted)
+    fetches = read_table(spark, data_dir, "match_documents", wanted, missing_ok=True)
     return storage.resume_plan(
         wanted=wanted,
         documented=fetches.where(is_usable()),
         replays=storage.finished_replays(read_replay_files(spark, data_dir, wanted)),
-        ingested=ingested_match_ids(spark, data_dir),
+        ingested=ingested_among(wanted, spark, data_dir),
     )

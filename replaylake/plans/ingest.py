@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators.documents import replay_url
-from replaylake.operators.lookup import rows_with_ids
 from replaylake.operators.storage import finished_replays
 from replaylake.plans.discovery import listed_matches
 from replaylake.plans.publishing import publish_latest, with_contents
@@ -73,9 +72,8 @@ def _run_stages(lake: Lake, data_dir: str, progress: DataFrame, scratch: Scratch
 
 
 def _archive_documents(lake: Lake, data_dir: str, progress: DataFrame) -> DataFrame:
-    fetches = read_table(lake.spark, data_dir, "match_documents", missing_ok=True)
     archive, matches = lake.archive(), _unsettled(progress)
-    archive.add(archive.screen(rows_with_ids(fetches, matches)))
+    archive.add(archive.screen(read_table(lake.spark, data_dir, "match_documents", matches, missing_ok=True)))
     urls = archive.documents.lookup(matches).select("match_id", replay_url().isNotNull().alias("has_url"))
     detail = F.when(F.isnull("has_url"), "no usable document").otherwise("the document has no replay_url")
     return _settle(progress.join(urls, "match_id", "left"), "no_url", ~F.col("has_url").eqNullSafe(True), detail)

@@ -19,7 +19,8 @@ from replaylake.sources.lake import Lake
 from replaylake.sources.parser import Parser, parse_replays
 from replaylake.sources.remote import HttpClient
 from replaylake.sources.staging import stage_replays
-from replaylake.sources.tables import MatchIds, id_table, only_matches, read_table, table_path
+from replaylake.sources.tables import MatchIds, id_table, read_table, table_path
+from replaylake.workspace import checkpoint
 
 # More tasks than any one landing job has, so that tasks can number their rows without meeting.
 _ID_STRIDE = 2**20
@@ -53,8 +54,9 @@ def parse_staged_replays(
 ) -> DataFrame:
     """Parse staged replays into ``parsed_matches``: the given ones anew, or else all that have no parse."""
     lake = Lake(spark, data_dir)
-    staged = _replays(lake, "staging")
-    return _parse(lake, _unparsed(lake, staged) if match_ids is None else only_matches(staged, match_ids), parser)
+    if match_ids is None:
+        return _parse(lake, _unparsed(lake, _replays(lake, "staging")), parser)
+    return _parse(lake, _replays(lake, "staging", id_table(spark, match_ids)), parser)
 
 
 def sync_matches(
@@ -89,12 +91,12 @@ def sync_league(
 
 
 def _land_matches(lake: Lake, matches: DataFrame, api_url: str, parser: Parser, client: HttpClient) -> None:
-    documented = _input(lake, "match_documents").join(matches, "match_id", "left_semi").where(is_usable())
+    documented = _input(lake, "match_documents", matches).where(is_usable())
     _fetch_documents(lake, matches.join(documented, "match_id", "left_anti"), api_url, client)
-    _download(lake, _input(lake, "match_documents").join(matches, "match_id", "left_semi"), client)
-    downloads = _replays(lake, "raw").join(matches, "match_id", "left_semi")
+    _download(lake, _input(lake, "match_documents", matches), client)
+    downloads = _replays(lake, "raw", matches)
     lake.report("landing").write("staging", stage_replays(downloads, lake.staging_dir, reuse=True))
-    _parse(lake, _unparsed(lake, _replays(lake, "staging").join(matches, "match_id", "left_semi")), parser)
+    _parse(lake, _unparsed(lake, _replays(lake, "staging", matches)), parser)
 
 
 def _fetch_documents(lake: Lake, matches: DataFrame, api_url: str, client: HttpClient) -> DataFrame:
@@ -102,8 +104,8 @@ def _fetch_documents(lake: Lake, matches: DataFrame, api_url: str, client: HttpC
 
 
 def _download(lake: Lake, fetches: DataFrame, client: HttpClient) -> DataFrame:
-    addresses = replay_urls(fetches).where(F.isnotnull("replay_url"))
-    missing = addresses.join(_replays(lake, "raw"), "match_id", "left_anti")
+    addresses = checkpoint(replay_urls(fetches).where(F.isnotnull("replay_url")))
+    missing = addresses.join(_replays(lake, "raw", addresses), "match_id", "left_anti")
     downloads = remote.download_replays(missing, f"{lake.folder}/raw/replays", client)
     return lake.report("landing").write("downloads", downloads)
 
@@ -131,12 +133,12 @@ def _append(lake: Lake, table: str, rows: DataFrame) -> None:
     folders.append_parquet(numbered.select(*columns).write, table_path(lake.folder, table))
 
 
-def _input(lake: Lake, table: str) -> DataFrame:
-    return read_table(lake.spark, lake.folder, table, missing_ok=True)
+def _input(lake: Lake, table: str, matches: DataFrame | None = None) -> DataFrame:
+    return read_table(lake.spark, lake.folder, table, matches, missing_ok=True)
 
 
-def _replays(lake: Lake, layer: str) -> DataFrame:
-    return finished_replays(loose_files.read_replay_files(lake.spark, lake.folder), layer)
+def _replays(lake: Lake, layer: str, matches: DataFrame | None = None) -> DataFrame:
+    return finished_replays(loose_files.read_replay_files(lake.spark, lake.folder, matches, layer))
 
 
 def _unparsed(lake: Lake, staged: DataFrame) -> DataFrame:

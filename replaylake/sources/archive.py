@@ -1,5 +1,7 @@
 """The raw archive: one whole, unchanged document per match, and a quarantine for unusable fetches."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,15 @@ from replaylake.sources.keyed_table import KeyedTable
 
 
 class DocumentArchive:
-    """Documents are rows of a table keyed by match id; a file per match would mean millions of tiny files."""
+    """Documents are rows of a table keyed by match id; a file per match would mean millions of tiny files.
+
+    Both tables have Bloom filters on that id, so adding documents reads only the row groups that may hold them.
+    """
 
     def __init__(self, spark: SparkSession, lake_dir: str):
-        self.documents = KeyedTable(spark, f"{lake_dir}/raw/documents", MATCH_DOCUMENTS, ["match_id"])
-        self.quarantine = KeyedTable(
-            spark, f"{lake_dir}/quarantine/fetches", MATCH_DOCUMENTS, ["match_id", "fetch_id"]
-        )
+        table = partial(KeyedTable, spark, schema=MATCH_DOCUMENTS, bloom_filter=True)
+        self.documents = table(f"{lake_dir}/raw/documents", key=["match_id"])
+        self.quarantine = table(f"{lake_dir}/quarantine/fetches", key=["match_id", "fetch_id"])
 
     def screen(self, fetches: DataFrame) -> DataFrame:
         """Quarantine the fetches that are not whole JSON objects and return the others.

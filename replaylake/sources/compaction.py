@@ -10,7 +10,8 @@ from replaylake.functions.numbers import content_checksum
 from replaylake.schemas import PLAYER, PLAYER_TIMESERIES
 from replaylake.session import run_together
 from replaylake.sources import folders
-from replaylake.sources.keyed_table import REDO_FOLDER
+from replaylake.sources.file_swap import REDO_FOLDER
+from replaylake.sources.listing import list_files
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
@@ -63,5 +64,5 @@ def _fingerprint(samples: DataFrame) -> Row:
 
 
 def _file_totals(spark: SparkSession, folder: str) -> tuple[int, int]:
-    files = folders.list_files(spark, folder, "*.parquet")
+    files = list_files(spark, folder, "*.parquet")
     return tuple(files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first())

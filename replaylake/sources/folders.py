@@ -3,23 +3,19 @@
 import re
 import secrets
 import uuid
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from replaylake.schemas import BYTES, LONG, TEXT, UTC_TIME, record
+READY_MARK = "_READY"
 
-FILE_LISTING = record(path=TEXT, uri=TEXT, size_bytes=LONG, modified_at=UTC_TIME, content=BYTES)
-
-
-def _path_class(spark: SparkSession):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+# The most files that are ever named to one scan, and so held outside the tasks.
+MAX_FILES_PER_SCAN = 20_000
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = _path_class(spark)(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -40,6 +36,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return len(system.globStatus(location) or [])
+
+
 def make(spark: SparkSession, folder: str) -> None:
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
@@ -58,17 +59,17 @@ def append_parquet(writer: DataFrameWriter, folder: str) -> None:
 
 def mark_ready(spark: SparkSession, folder: str) -> None:
     """Note that a folder which was written aside is complete, and must take effect even after a stop."""
-    system, marker = _resolve(spark, f"{folder}/_READY")
+    system, marker = _resolve(spark, f"{folder}/{READY_MARK}")
     system.create(marker).close()
 
 
 def is_ready(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder}/_READY")
+    return exists(spark, f"{folder}/{READY_MARK}")
 
 
 def mark_applied(spark: SparkSession, folder: str) -> None:
     """Note that a ready folder has taken effect."""
-    rename(spark, f"{folder}/_READY", f"{folder}/_APPLIED-{uuid.uuid4().hex}")
+    rename(spark, f"{folder}/{READY_MARK}", f"{folder}/_APPLIED-{uuid.uuid4().hex}")
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -78,15 +79,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def rename_all(spark: SparkSession, moves: Mapping[str, str]) -> None:
-    """Rename files on one file system to names that are known to be free."""
-    if moves:
-        system, path = _resolve(spark, next(iter(moves)))[0], _path_class(spark)
-        for source, target in moves.items():
-            if not system.rename(path(source), path(target)):
-                raise OSError(f"cannot rename {source} to {target}")
-
-
 def successor_of(table_dir: str) -> str:
     """Where the rewritten copy of a table waits until it takes the table's place."""
     return f"{table_dir}.successor"
@@ -113,21 +105,3 @@ def escape_glob(path: str) -> str:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """What an absent folder holds: no rows, in a form that the optimizer knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
-def list_files(spark: SparkSession, folder: str, pattern: str = "*", within: Sequence[str] = ("",)) -> DataFrame:
-    """The non-empty, visible files under a folder, or ``within`` some subfolders, with their ``path`` relative to it.
-
-    A file's ``content`` is only read if that column is used.
-    """
-    if not (roots := [root for name in within if exists(spark, root := f"{folder}/{name}")]):
-        return empty_table(spark, FILE_LISTING)
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(roots)
-    epoch = F.lit("1970-01-01").cast(UTC_TIME)
-    return files.select(
-        F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("path"),
-        F.col("path").alias("uri"),
-        F.col("length").alias("size_bytes"),
-        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("modified_at"),
-        "content",
-    )

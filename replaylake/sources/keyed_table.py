@@ -1,22 +1,18 @@
 """Upserts on a partitioned Parquet folder that rewrite only the files in which the changed keys are."""
 
-import uuid
 from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from replaylake.operators.lookup import in_batches
 from replaylake.operators.ranking import first_per_group
-from replaylake.schemas import INT, TEXT, fields_of, record
-from replaylake.sources import folders
+from replaylake.schemas import INT, fields_of, record
+from replaylake.sources import file_swap, folders
+from replaylake.sources.file_swap import BLOCK, FILE_OF_ROW, REDO_FOLDER
 from replaylake.workspace import checkpoint
 
-BLOCK = "block"
-REDO_FOLDER = "_redo"
-RETIRED_FOLDER = "_retired"
-
 # A block folder holds a million consecutive ids.
 IDS_PER_BLOCK = 1_000_000
 
@@ -29,18 +25,10 @@ MAX_BLOCKS = 2**16
 # Up to this many blocks are opened by name, which saves listing the files of all others.
 _MAX_NAMED_BLOCKS = 1000
 
-_STRIPE, _STALE_LIST = "stripe", "_stale"
-_FILE = f"concat('{BLOCK}=', {BLOCK}, '/', _metadata.file_name) AS _file"
-
+# Up to this many wanted ids are handed to the scan one by one, and more of them as their range.
+_MAX_PUSHED_IDS = 2000
 
-def read_committed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan a table without changing it. If a write was stopped while it swapped files, read what it will leave."""
-    rows, redo = spark.read.schema(schema).parquet(path), f"{path}/{REDO_FOLDER}"
-    if not folders.is_ready(spark, redo):
-        return rows
-    if BLOCK in rows.columns:
-        rows = rows.selectExpr("*", _FILE).join(_stale_files(spark, redo), "_file", "left_anti")
-    return rows.select(*schema.names).union(spark.read.schema(schema).parquet(redo).select(*schema.names))
+_STRIPE = "stripe"
 
 
 def in_blocks_of(rows: DataFrame, ids: Iterable[int]) -> DataFrame:
@@ -50,13 +38,6 @@ def in_blocks_of(rows: DataFrame, ids: Iterable[int]) -> DataFrame:
     return rows.where(F.col(BLOCK).isin({abs(one) // IDS_PER_BLOCK % MAX_BLOCKS for one in ids}))
 
 
-def _stale_files(spark: SparkSession, redo: str) -> DataFrame:
-    listed, schema = f"{redo}/{_STALE_LIST}/files", record(_file=TEXT)
-    if not folders.exists(spark, listed):
-        return folders.empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(listed)
-
-
 class KeyedTable:
     """A Parquet table whose rows are looked up and replaced by key. It expects one writer at a time.
 
@@ -64,8 +45,11 @@ class KeyedTable:
     those ids. That is the unit of replacement: changing a key rewrites the files that hold it, once. Keys without an
     order are hashed into ``hash_blocks`` blocks instead. Null is a key value like any other.
 
-    New files are written aside and renamed into place. If a run stops during the renames, whoever opens the table
-    next finishes them. Replaced files are never deleted: they stay in ``_retired`` until someone clears it.
+    Writes take effect through :mod:`replaylake.sources.file_swap`. Replaced files are never deleted: they stay in
+    ``_retired`` until someone clears it.
+
+    Files that are added run after run overlap in their ranges of ids. With ``bloom_filter`` every row group also gets
+    a Bloom filter of its ids, so that a lookup still skips all those that lack the wanted ones.
 
     Methods read their argument more than once: pass a table or something equally cheap and stable.
     """
@@ -80,32 +64,29 @@ class KeyedTable:
         sort_by: Sequence[str] = (),
         ids_per_file: int = 131_072,
         hash_blocks: int | None = None,
+        bloom_filter: bool = False,
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
         self._sort_by, self._redo = [*key, *sort_by], f"{path}/{REDO_FOLDER}"
         place = f"pmod(xxhash64({', '.join(key)}), {hash_blocks}) * {IDS_PER_BLOCK}" if hash_blocks else key[0]
         self._block = f"int(abs({place} DIV {IDS_PER_BLOCK}) % {MAX_BLOCKS}) AS {BLOCK}"
         self._stripe = f"{place} DIV {ids_per_file} AS {_STRIPE}"
+        self._is_hashed, self._write_options = bool(hash_blocks), _write_options(key[0] if bloom_filter else None)
         folders.install_successor(spark, path)
         if folders.holds_files(spark, path, "*.parquet"):
             raise ValueError(f"{path} is not partitioned by {BLOCK}; start a lake in another folder from it")
-        self._finish_write()
+        file_swap.finish(spark, path)
 
     def exists(self) -> bool:
         return folders.exists(self.spark, self.path)
 
-    def blocks_of(self, keys: DataFrame) -> list[int]:
-        """The blocks in which the given keys belong."""
-        return [block for (block,) in keys.selectExpr(self._block).distinct().collect()]
-
-    def read(self, blocks: list[int] | None = None) -> DataFrame:
-        """The rows of the given blocks, or all rows; none if nothing was ever written."""
-        rows = self._scan(blocks)
-        return folders.empty_table(self.spark, self.schema) if rows is None else rows.drop(BLOCK)
+    def read(self) -> DataFrame:
+        """All rows; none if nothing was ever written."""
+        return self._rows_of(self._scan(None))
 
     def around(self, keys: DataFrame) -> DataFrame:
-        """All rows of the blocks in which the given keys belong: the side to join those keys to."""
-        return self.read(self.blocks_of(keys) if self.exists() else [])
+        """At least the rows with the ids of the given keys: the side to join those keys to."""
+        return self._rows_of(self._scan_around(keys))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows with the given keys. Other blocks are not read."""
@@ -118,7 +99,7 @@ class KeyedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows with new keys. No stored file is touched."""
         self._write_aside(rows, self._redo)
-        self._commit()
+        file_swap.commit(self.spark, self.path)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that a repeated run adds nothing."""
@@ -127,55 +108,56 @@ class KeyedTable:
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Put rows in place of all stored rows with their keys, or with the given ``keys``, if there are any."""
         keys = rows if keys is None else keys
-        stored = self._scan(self.blocks_of(keys)) if self.exists() else None
-        if stored is None or not (stale := self._files_holding(stored, keys)):
+        if (stored := self._scan_around(keys)) is None or (stale := self._files_holding(stored, keys)).isEmpty():
             self.append(rows)
             return
-        old_files = [f"{self.path}/{name}" for name in stale["_file"].to_pylist()]
-        old_rows = self.spark.read.schema(self.schema).parquet(*old_files)
-        self._write_aside(self._merged(old_rows, rows, keys), self._redo)
-        self.spark.createDataFrame(stale).coalesce(1).write.parquet(f"{self._redo}/{_STALE_LIST}/files")
-        self._commit()
-
-    def write_merged(self, old_rows: DataFrame, new_rows: DataFrame, keys: DataFrame, side_dir: str) -> None:
-        """Write the new rows, and the old ones with other keys, to a working folder in this table's layout."""
-        self._write_aside(self._merged(old_rows, new_rows, keys), f"{side_dir}.striped")
+        for number, batch in enumerate(in_batches(stale, ["_file"], folders.MAX_FILES_PER_SCAN)):
+            new_rows, mode = (rows.limit(0), "append") if number else (rows, "overwrite")
+            self._write_aside(self._merged(self._rows_in(batch), new_rows, keys), self._redo, mode)
+        file_swap.commit(self.spark, self.path, stale.select("_file"))
+
+    def write_merged(self, old_rows: DataFrame, new_rows: DataFrame, keys: DataFrame, side_dir: str) -> DataFrame:
+        """Write the new rows, and the old ones with other keys, to a working folder in this table's layout.
+
+        Returns the rows of that folder.
+        """
+        self._write_aside(self._merged(old_rows, new_rows, keys), striped_dir := f"{side_dir}.striped")
+        folders.mark_ready(self.spark, striped_dir)
         folders.make(self.spark, side_dir)
-        self._move_files(f"{side_dir}.striped", side_dir)
-
-    def _files_holding(self, stored: DataFrame, keys: DataFrame) -> pa.Table:
-        hits = self._matching(stored.selectExpr(*self.key, _FILE), keys, "left_semi")
-        return hits.select("_file").distinct().toArrow()
-
-    def _commit(self) -> None:
-        folders.mark_ready(self.spark, self._redo)
-        self._finish_write()
-
-    def _finish_write(self) -> None:
-        if not folders.is_ready(self.spark, self._redo):
-            return
-        self._move_files(self._redo, self.path)
-        if not folders.exists(self.spark, stale_dir := f"{self._redo}/{_STALE_LIST}"):
-            folders.mark_applied(self.spark, self._redo)
-            return
-        for (name,) in _stale_files(self.spark, self._redo).collect():
-            if folders.exists(self.spark, f"{self.path}/{name}"):
-                folders.rename(self.spark, f"{self.path}/{name}", f"{stale_dir}/{name.replace('/', '-')}")
-        folders.make(self.spark, f"{self.path}/{RETIRED_FOLDER}")
-        folders.rename(self.spark, self._redo, f"{self.path}/{RETIRED_FOLDER}/{uuid.uuid4().hex}")
-
-    def _move_files(self, side_dir: str, table_dir: str) -> None:
-        """From a folder per stripe to a folder per block, which keeps folders few however small the stripes are."""
-        files = [file.split("/")[-3:] for file in folders.matching(self.spark, side_dir, f"{BLOCK}=*/*/*.parquet")]
-        for block in {block for block, _, _ in files}:
-            folders.make(self.spark, f"{table_dir}/{block}")
-        moves = {
-            f"{side_dir}/{block}/{stripe}/{name}": f"{table_dir}/{block}/{stripe.replace('=', '-')}-{name}"
-            for block, stripe, name in files
-        }
-        folders.rename_all(self.spark, moves)
-
-    def _scan(self, blocks: list[int] | None) -> DataFrame | None:
+        file_swap.install_files(self.spark, striped_dir, side_dir)
+        return self.spark.read.schema(self.schema).parquet(side_dir)
+
+    def _files_holding(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        places = stored.selectExpr(*self.key, BLOCK, FILE_OF_ROW).distinct()
+        return checkpoint(self._matching(places, keys, "left_semi").select(BLOCK, "_file").distinct())
+
+    def _rows_in(self, files: Sequence[Row]) -> DataFrame:
+        """Spark would check a list of paths one by one, whereas a filter on names prunes the listing that it has."""
+        paths = [repr(path) for _, path in files]
+        names = [repr(path.partition("/")[2]) for _, path in files]
+        rows = self._scan({block for block, _ in files}).where(f"_metadata.file_name IN ({', '.join(names)})")
+        return rows.selectExpr(*self.schema.names, FILE_OF_ROW).where(f"_file IN ({', '.join(paths)})").drop("_file")
+
+    def _rows_of(self, scan: DataFrame | None) -> DataFrame:
+        return folders.empty_table(self.spark, self.schema) if scan is None else scan.drop(BLOCK)
+
+    def _scan_around(self, keys: DataFrame) -> DataFrame | None:
+        """The keys' blocks, under a filter that Parquet checks against each row group's range and Bloom filter."""
+        if not self.exists():
+            return None
+        if self._is_hashed:
+            return self._scan({block for (block,) in keys.selectExpr(self._block).distinct().collect()})
+        column = self.key[0]
+        ids = keys.selectExpr(self._block, column).dropna()
+        if len(found := ids.distinct().take(_MAX_PUSHED_IDS + 1)) <= _MAX_PUSHED_IDS:
+            wanted = f"{column} IN ({', '.join(f'{one}L' for _, one in found)})"
+        else:
+            found = ids.groupBy(BLOCK).agg(F.min(column), F.max(column)).collect()
+            wanted = f"{column} >= {min(row[1] for row in found)}L AND {column} <= {max(row[2] for row in found)}L"
+        rows = self._scan({row[BLOCK] for row in found}) if found else None
+        return None if rows is None else rows.where(wanted)
+
+    def _scan(self, blocks: set[int] | None) -> DataFrame | None:
         named = blocks is not None and len(blocks) <= _MAX_NAMED_BLOCKS
         pattern = f"{BLOCK}={{{','.join(map(str, blocks))}}}" if named else f"{BLOCK}=*"
         if not folders.holds_files(self.spark, self.path, pattern):
@@ -191,20 +173,33 @@ class KeyedTable:
     def _merged(self, old_rows: DataFrame, new_rows: DataFrame, keys: DataFrame) -> DataFrame:
         return self._matching(old_rows, keys, "left_anti").unionByName(new_rows.selectExpr(*self.schema.names))
 
-    def _write_aside(self, rows: DataFrame, side_dir: str) -> None:
+    def _write_aside(self, rows: DataFrame, side_dir: str, mode: str = "overwrite") -> None:
         """Rebalancing merges small stripes into one task and splits a hot stripe over many."""
         (
             rows.selectExpr(*self.schema.names, self._block, self._stripe)
             .hint("rebalance", _STRIPE)
             .sortWithinPartitions(BLOCK, _STRIPE, *self._sort_by)
             .write.partitionBy(BLOCK, _STRIPE)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-            .parquet(side_dir)
+            .options(**self._write_options)
+            .parquet(side_dir, mode)
         )
 
 
+def _write_options(bloom_column: str | None) -> dict[str, object]:
+    options = {
+        "partitionOverwriteMode": "static",
+        "maxRecordsPerFile": MAX_ROWS_PER_FILE,
+        # Each task commits its own files. That is safe here, as the folder counts for nothing until it is marked ready.
+        "mapreduce.fileoutputcommitter.algorithm.version": 2,
+    }
+    if bloom_column:
+        # Parquet keeps the smallest of ten sizes, from 1 MB down to 2 KB, that suits a row group's number of ids.
+        options["parquet.bloom.filter.adaptive.enabled"] = True
+        settings = {"enabled": True, "candidates.number": 10, "fpp": 0.0001}
+        options |= {f"parquet.bloom.filter.{name}#{bloom_column}": value for name, value in settings.items()}
+    return options
+
+
 class VersionedTable(KeyedTable):
     """A table for streams, with a ``batch_id`` column: changed rows are appended, and a key's newest row counts.
 

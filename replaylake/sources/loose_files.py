@@ -7,36 +7,45 @@
     map_constants.json, camp_catalog.json        the two map tables
 
 The negated id in a file's name serves as its response or fetch id, so it counts as older than any landed row.
+
+Whole folders are listed by tasks. The files of given matches are not listed at all, but looked up by their paths.
 """
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from replaylake import schemas
-from replaylake.functions.paths import ID_PATTERN, match_id_in
+from replaylake.functions.paths import ID_PATTERN, REPLAY_PATHS, SILVER_FOLDERS, match_id_in
 from replaylake.sources import folders
+from replaylake.sources.listing import list_files, with_contents
 from replaylake.sources.mixed_types import read_mixed_parquet
 
 # Loose answers stay part of these tables when rows are landed. For the others a Parquet table supersedes the files.
 ANSWER_TABLES = ("league_responses", "match_documents")
 
 
-def _read_answers(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Whole ``<id>.json`` files as rows of (answer id, id asked for, time, text)."""
+def _read_answers(spark: SparkSession, folder: str, schema: StructType, within: DataFrame | None = None) -> DataFrame:
+    """Whole, non-empty ``<id>.json`` files as rows of (answer id, id asked for, time, text)."""
     asked_for = match_id_in(rf"{ID_PATTERN}\.json")
-    files = folders.list_files(spark, folder, "*.json").where(asked_for.isNotNull())
-    return files.select(-asked_for, asked_for, "modified_at", F.col("content").cast("string")).toDF(*schema.names)
+    files = list_files(spark, folder, "*.json", within).where(asked_for.isNotNull() & (F.col("size_bytes") > 0))
+    answers = with_contents(files).select(-asked_for, asked_for, "modified_at", F.col("content").cast("string"))
+    return answers.toDF(*schema.names)
 
 
 def _read_catalog(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(multiLine=True, mode="FAILFAST").json(path)
 
 
-def _list_as(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    return folders.list_files(spark, folder).withColumn("path", F.concat(F.lit(f"{prefix}/"), "path"))
+def _list_as(spark: SparkSession, folder: str, prefix: str, within: DataFrame | None = None) -> DataFrame:
+    return list_files(spark, folder, within=within).withColumn("path", F.concat(F.lit(f"{prefix}/"), "path"))
+
+
+def _list_silver(spark: SparkSession, folder: str, within: DataFrame | None = None) -> DataFrame:
+    return _list_as(spark, folder, "silver", within).where("size_bytes > 0")
 
 
 _READERS = {
@@ -48,28 +57,45 @@ _READERS = {
         "silver/player_timeseries",
         partial(read_mixed_parquet, schema=schemas.PLAYER_TIMESERIES),
     ),
-    "silver_files": ("silver", partial(_list_as, prefix="silver")),
+    "silver_files": ("silver", _list_silver),
     "map_constants": ("map_constants.json", partial(_read_catalog, schema=schemas.MAP_CONSTANTS)),
     "camp_catalog": ("camp_catalog.json", partial(_read_catalog, schema=schemas.CAMP_CATALOG)),
 }
 
+# Where a match's files are within the folder of each table that has such files.
+_MATCH_PATHS = {
+    "match_documents": ["%d.json"],
+    **dict.fromkeys(["silver_match", "player_match", "player_timeseries"], ["match_id=%d"]),
+    "silver_files": [f"{folder}/match_id=%d" for folder in SILVER_FOLDERS],
+}
+
+
+def _paths_of(matches: DataFrame | None, layouts: Sequence[str]) -> DataFrame | None:
+    paths = F.array(*[F.format_string(layout, "match_id") for layout in layouts])
+    return None if matches is None else matches.where("match_id IS NOT NULL").select(F.explode(paths))
+
 
 def available(spark: SparkSession, data_dir: str, table: str) -> bool:
     return table in _READERS and folders.exists(spark, f"{data_dir}/{_READERS[table][0]}")
 
 
-def read(spark: SparkSession, data_dir: str, table: str, match_ids: list[int] | None = None) -> DataFrame:
-    """A table's rows, at least those of the given matches. Of Silver only their folders are opened."""
+def read(spark: SparkSession, data_dir: str, table: str, matches: DataFrame | None = None) -> DataFrame:
+    """A table's rows, at least those of each ``match_id`` in ``matches``. No other match's files are touched."""
     location, reader = _READERS[table]
-    if match_ids is not None and location.startswith("silver/"):
-        reader = partial(reader, within=[f"match_id={match_id}" for match_id in match_ids])
+    if table in _MATCH_PATHS:
+        reader = partial(reader, within=_paths_of(matches, _MATCH_PATHS[table]))
     return reader(spark, f"{data_dir}/{location}")
 
 
-def read_replay_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both replay folders as one listing; a folder that does not exist yet is empty."""
-    raw, staged = (_list_as(spark, f"{data_dir}/{place}", place) for place in ("raw/replays", "staging/replays"))
-    return raw.union(staged)
+def read_replay_files(
+    spark: SparkSession, data_dir: str, matches: DataFrame | None = None, layer: str | None = None
+) -> DataFrame:
+    """Both replay folders or that of one ``layer``, whole or for given ``matches``. An absent folder is empty."""
+    listings = []
+    for layout in [REPLAY_PATHS[layer]] if layer else REPLAY_PATHS.values():
+        place, _, name = layout.rpartition("/")
+        listings.append(_list_as(spark, f"{data_dir}/{place}", place, _paths_of(matches, [name])))
+    return reduce(DataFrame.union, listings)
 
 
 def write_match_folders(rows: DataFrame, data_dir: str, table: str) -> None:

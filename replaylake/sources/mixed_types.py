@@ -10,69 +10,75 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField, StructType
 
 from replaylake.functions.numbers import nan_as_null
-from replaylake.schemas import TEXT, record
-from replaylake.sources.folders import empty_table, escape_glob, list_files
-from replaylake.sources.task_files import for_each_file, resolve
+from replaylake.operators.lookup import in_batches
+from replaylake.schemas import TEXT, fields_of, record
+from replaylake.sources import folders
+from replaylake.sources.footers import FooterTable
+from replaylake.sources.listing import list_files
 
 
 def read_mixed_parquet(
-    spark: SparkSession, folder: str, schema: StructType, within: Sequence[str] = ("",)
+    spark: SparkSession, folder: str, schema: StructType, within: DataFrame | None = None
 ) -> DataFrame:
-    """All Parquet files under a folder, or ``within`` some of its subfolders, as one table of the wanted schema.
+    """All Parquet files under a folder, or ``within`` a table of its subfolders, as one table of the wanted schema.
 
     A column that a file lacks is taken from a ``column=<number>`` folder in its path, or else is null. NaN
     becomes null, and a fraction in a column that should hold integers is an error if that column is used.
 
-    Tasks read the footers. The files are then grouped by their stored types, and each group gets a native scan
-    that reads only the columns and row groups in use. As for any scan, Spark's planner holds the files' names.
+    Files of the same stored types share a native scan, which reads only the columns and row groups in use. A scan must
+    name its files, so they are taken from the folder's :class:`FooterTable` in batches of bounded size. Each full batch
+    is merged into a few large files, which stand in for it from then on, and the rest is scanned where it lies. So
+    no more than a batch of names is ever held, and a later read opens only the footers of files that are new.
     """
-    files = list_files(spark, folder, "*.parquet", within).select("uri")
-    groups = defaultdict(list)
-    for uri, stored in for_each_file(files, _footer_reader(schema), record(uri=TEXT, stored=TEXT)).collect():
-        groups[stored].append(escape_glob(uri))
-    scans = [_scan(spark, uris, StructType.fromJson(json.loads(stored)), schema) for stored, uris in groups.items()]
-    return reduce(DataFrame.union, scans, empty_table(spark, schema))
-
-
-def _partition_pattern(column: str) -> str:
-    return f"/{re.escape(column)}=([0-9]+)/"
-
-
-def _open(uri: str) -> pq.ParquetFile:
-    system, path = resolve(uri)
-    return pq.ParquetFile(path, filesystem=system)
-
-
-def _footer_reader(schema: StructType):
-    def stored_types(uri: str) -> dict:
-        with _open(uri) as file:
-            types = {field.name: field.type for field in file.schema_arrow if not pa.types.is_null(field.type)}
-        stored = record(**{name: from_arrow_type(types[name]) for name in schema.names if name in types})
-        return {"uri": uri, "stored": stored.json()}
-
-    return stored_types
-
-
-def _scan(spark: SparkSession, uris: list[str], stored: StructType, schema: StructType) -> DataFrame:
-    def converted(field: StructField) -> Column:
-        if field.name not in stored.names:
-            in_path = F.regexp_extract("_metadata.file_path", _partition_pattern(field.name), 1)
-            return F.nullif(in_path, F.lit(""))
-        if not isinstance(stored[field.name].dataType, (DoubleType, FloatType)):
+    footers = FooterTable(spark, folder, schema.names)
+    files = footers.describe(list_files(spark, folder, "*.parquet", within).where("size_bytes > 0"))
+    copies, scans = defaultdict(list), []
+    for stored, copy in files.select("stored", "copy").dropna().distinct().collect():
+        copies[stored].append(copy)
+    for batch in in_batches(files.where("copy IS NULL"), ["stored", "uri"], folders.MAX_FILES_PER_SCAN):
+        for stored, group in groupby(batch, lambda file: file.stored):
+            rows = _scan(spark, alike := list(group), stored, schema)
+            if len(batch) < folders.MAX_FILES_PER_SCAN:
+                scans.append(rows)
+            else:
+                copies[stored].append(footers.add_copy(rows, alike))
+    scans += [footers.read_copies(names, _as_scanned(stored, schema)) for stored, names in copies.items()]
+    return reduce(DataFrame.union, [_converted(rows, schema) for rows in scans], folders.empty_table(spark, schema))
+
+
+def _stored_types(stored: str) -> StructType:
+    return StructType.fromJson(json.loads(stored))
+
+
+def _as_scanned(stored: str, schema: StructType) -> StructType:
+    return record(**dict.fromkeys(schema.names, TEXT) | fields_of(_stored_types(stored)))
+
+
+def _scan(spark: SparkSession, files: Sequence[Row], stored: str, schema: StructType) -> DataFrame:
+    """The files' columns as they are stored, and the other ones as the text that the path gives for them."""
+    rows = spark.read.schema(_stored_types(stored)).parquet(*[folders.escape_glob(file.uri) for file in files])
+    in_path = {
+        name: F.nullif(F.regexp_extract("_metadata.file_path", f"/{re.escape(name)}=([0-9]+)/", 1), F.lit(""))
+        for name in schema.names
+        if name not in rows.columns
+    }
+    return rows.withColumns(in_path)
+
+
+def _converted(rows: DataFrame, schema: StructType) -> DataFrame:
+    def value_of(field: StructField) -> Column:
+        if not isinstance(rows.schema[field.name].dataType, (DoubleType, FloatType)):
             return F.col(field.name)
         value = nan_as_null(field.name)
         if isinstance(field.dataType, IntegralType):
             return F.when(value != F.rint(value), F.raise_error(f"a fraction in {field.name}")).otherwise(value)
         return value
 
-    rows = spark.read.schema(stored).parquet(*uris)
-    return rows.select(*[converted(field).cast(field.dataType).alias(field.name) for field in schema])
+    return rows.select(*[value_of(field).cast(field.dataType).alias(field.name) for field in schema])

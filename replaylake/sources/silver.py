@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.operators.audit import match_contents
-from replaylake.operators.lookup import rows_with_ids
+from replaylake.operators.audit import combined_totals, match_contents, table_totals
 from replaylake.schemas import LONG, TABLES, record
 from replaylake.session import run_together
 from replaylake.sources import folders
 from replaylake.sources.keyed_table import KeyedTable
-from replaylake.sources.tables import read_silver, table_path
+from replaylake.sources.tables import read_silver, read_table, table_path
+from replaylake.workspace import checkpoint
 
 LEDGER_TABLE = "silver_ledger"
 LEDGER = record(
@@ -64,11 +64,10 @@ class Silver:
         self._install_first_tables()
 
     def read(self, around: DataFrame | None = None) -> list[DataFrame]:
-        """The match, player and sample rows: all, or only the blocks that hold the matches in ``around``."""
+        """The match, player and sample rows: all, or at least those of the matches in ``around``."""
         if self._origin_dir and not self._started():
             return read_silver(self.spark, self._origin_dir)
-        blocks = None if around is None else self._ledger.blocks_of(around)
-        return [table.read(blocks) for table in self.tables.values()]
+        return [table.read() if around is None else table.around(around) for table in self.tables.values()]
 
     def contents(self, around: DataFrame | None = None) -> DataFrame:
         """The ledger: row counts and control totals of all stored matches, or at least of those in ``around``."""
@@ -93,40 +92,44 @@ class Silver:
 
         No match counts as ingested before ``prerequisite``, which runs beside the three writes, has finished.
         """
-        new_rows = dict(zip(self.tables, (matches, players, samples)))
-        if not self._ledger.exists():
-            self._start(new_rows, matches, prerequisite)
+        new_rows, has_ledger = dict(zip(self.tables, (matches, players, samples))), self._ledger.exists()
+        side_dir = f"{self._first_dir}/{uuid.uuid4().hex}"
+
+        def replace(name: str, table: KeyedTable) -> DataFrame:
+            table.replace(new_rows[name], matches)
+            return table.around(matches) if has_ledger else table.read()
+
+        def start(name: str, table: KeyedTable) -> DataFrame:
+            origin_dir = self._origin_dir
+            given = read_table(self.spark, origin_dir, name, missing_ok=True) if origin_dir else table.read()
+            return table.write_merged(given, new_rows[name], matches, f"{side_dir}/{name}")
+
+        if not has_ledger:
+            # What the lake lacks is written aside, so that a stop leaves it with either none or all of that.
+            totals = self._write_tables(replace if self._started() else start, prerequisite)
+            self._ledger.write_merged(self._ledger.read(), totals, matches, f"{side_dir}/{LEDGER_TABLE}")
+            folders.mark_ready(self.spark, side_dir)
+            self._install_first_tables()
         elif matches.isEmpty():
             prerequisite()
         else:
-            self._replace(new_rows, matches, prerequisite)
-            written = [rows_with_ids(rows, matches) for rows in self.read(around=matches)]
-            self._ledger.replace(match_contents(*written), matches)
+            totals = self._write_tables(replace, prerequisite)
+            self._ledger.replace(totals.join(matches, "match_id", "left_semi"), matches)
+
+    def _write_tables(
+        self, write: Callable[[str, KeyedTable], DataFrame], prerequisite: Callable[[], None]
+    ) -> DataFrame:
+        """Write the tables side by side, and total the rows that each ``write`` reads back as soon as it has ended."""
+
+        def write_and_total(name: str, table: KeyedTable) -> DataFrame:
+            return checkpoint(table_totals(name, write(name, table)))
 
-    def _replace(self, new_rows: dict[str, DataFrame], matches: DataFrame, prerequisite: Callable[[], None]) -> None:
-        writes = [partial(table.replace, new_rows[name], matches) for name, table in self.tables.items()]
-        run_together(self.spark, [prerequisite, *writes])
+        writes = [partial(write_and_total, name, table) for name, table in self.tables.items()]
+        return combined_totals(*run_together(self.spark, [prerequisite, *writes])[1:])
 
     def _started(self) -> bool:
         return any(table.exists() for table in self.tables.values())
 
-    def _start(self, new_rows: dict[str, DataFrame], matches: DataFrame, prerequisite: Callable[[], None]) -> None:
-        """Write what the lake lacks aside, so that a stop leaves it with either none or all of that."""
-        side_dir = f"{self._first_dir}/{uuid.uuid4().hex}"
-        if self._started():
-            self._replace(new_rows, matches, prerequisite)
-            written = self.read()
-        else:
-            writes = [
-                partial(table.write_merged, old_rows, new_rows[name], matches, f"{side_dir}/{name}")
-                for (name, table), old_rows in zip(self.tables.items(), self.read())
-            ]
-            run_together(self.spark, [prerequisite, *writes])
-            written = [self.spark.read.schema(TABLES[name]).parquet(f"{side_dir}/{name}") for name in self.tables]
-        self._ledger.write_merged(self._ledger.read(), match_contents(*written), matches, f"{side_dir}/{LEDGER_TABLE}")
-        folders.mark_ready(self.spark, side_dir)
-        self._install_first_tables()
-
     def _install_first_tables(self) -> None:
         for side_dir in folders.matching(self.spark, self._first_dir, "*"):
             if folders.is_ready(self.spark, side_dir):

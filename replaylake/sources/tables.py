@@ -1,6 +1,5 @@
 """The input tables of a data folder: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
-from base64 import b64encode
 from collections.abc import Collection
 from functools import reduce
 
@@ -14,7 +13,8 @@ from replaylake.functions.paths import REPLAY_PATHS, replay_path
 from replaylake.operators.lookup import rows_with_ids
 from replaylake.schemas import TABLES
 from replaylake.sources import folders, loose_files
-from replaylake.sources.keyed_table import in_blocks_of, read_committed
+from replaylake.sources.file_swap import read_committed
+from replaylake.sources.keyed_table import in_blocks_of
 
 # Names under which the Silver tables are exposed to ad-hoc SQL.
 SILVER_VIEWS = {
@@ -42,33 +42,51 @@ def read_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    match_ids: MatchIds = None,
+    match_ids: MatchIds | DataFrame = None,
     *,
     schema: StructType | None = None,
     missing_ok: bool = False,
 ) -> DataFrame:
     """Read a table, or some matches of it, under its declared schema or a narrower ``schema``.
 
-    If the folder has no such Parquet table, the same rows are read from its loose files, laid out as
-    :mod:`replaylake.sources.loose_files` describes. With ``missing_ok`` an absent table is an empty one.
+    The matches are given as ids, or as a stored table of any size with ``match_id``. If the folder has no such Parquet
+    table, the same rows are read from its loose files, laid out as :mod:`replaylake.sources.loose_files` describes.
+    With ``missing_ok`` an absent table is an empty one.
     """
-    schema = schema or TABLES[name]
+    schema, is_table = schema or TABLES[name], isinstance(match_ids, DataFrame)
+
+    def read_loose() -> DataFrame:
+        matches = match_ids if is_table or match_ids is None else id_table(spark, match_ids)
+        return loose_files.read(spark, data_dir, name, matches)
+
     if path := folders.current_location(spark, table_path(data_dir, name)):
         rows = read_committed(spark, path, schema)
         if name in loose_files.ANSWER_TABLES and loose_files.available(spark, data_dir, name):
-            rows = rows.unionByName(loose_files.read(spark, data_dir, name))
+            rows = rows.unionByName(read_loose())
     elif loose_files.available(spark, data_dir, name):
-        rows = loose_files.read(spark, data_dir, name, None if match_ids is None else id_list(match_ids))
+        rows = read_loose()
     elif missing_ok:
         rows = folders.empty_table(spark, schema)
     else:
         raise FileNotFoundError(f"{data_dir} holds no table {name}")
-    if match_ids is not None:
-        key = "requested_match_id" if "requested_match_id" in schema.names else "match_id"
-        rows = only_matches(in_blocks_of(rows, id_list(match_ids)), match_ids, key)
+    key = "requested_match_id" if "requested_match_id" in schema.names else "match_id"
+    if is_table:
+        rows = rows_with_ids(rows, match_ids.select(F.col("match_id").alias(key)), key)
+    elif match_ids is not None:
+        rows = in_blocks_of(rows, id_list(match_ids)).where(F.col(key).isin(id_list(match_ids)))
     return rows.selectExpr(*schema.names)
 
 
+def read_silver_listing(spark: SparkSession, data_dir: str, matches: DataFrame | None = None) -> DataFrame:
+    """The files of a folder-per-match Silver layout, at least those of the given ``matches``.
+
+    A stored listing answers this if there is one. Otherwise tasks walk the folders of those matches, or all.
+    """
+    if matches is None or is_parquet_table(spark, data_dir, "silver_files"):
+        return read_table(spark, data_dir, "silver_files", missing_ok=True)
+    return loose_files.read(spark, data_dir, "silver_files", matches)
+
+
 def read_silver(spark: SparkSession, data_dir: str, match_ids: MatchIds = None) -> list[DataFrame]:
     """The match, player and sample tables; one that was never written is empty."""
     return [read_table(spark, data_dir, name, match_ids, missing_ok=True) for name in SILVER_VIEWS]
@@ -84,13 +102,12 @@ def read_replay_files(
 ) -> DataFrame:
     """The replay files with their ``size_bytes``. Loose files also get a ``uri`` to stream them from.
 
-    Given ``matches`` are turned into exact paths, which reach the scan, so other replays' bytes are skipped.
+    Given ``matches`` are turned into exact paths. These reach the scan of a table, so other replays' bytes are skipped,
+    and are looked up one by one in a loose folder, which is then not listed.
     """
-    if is_parquet_table(spark, data_dir, "replay_files"):
-        files = read_table(spark, data_dir, "replay_files")
-        files = files.withColumn("size_bytes", F.octet_length("content").cast("long"))
-    else:
-        files = loose_files.read_replay_files(spark, data_dir)
+    if not is_parquet_table(spark, data_dir, "replay_files"):
+        return loose_files.read_replay_files(spark, data_dir, matches, layer)
+    files = read_table(spark, data_dir, "replay_files").withColumn("size_bytes", F.octet_length("content").cast("long"))
     if matches is None:
         return files if layer is None else files.where(F.col("path").startswith(f"{layer}/"))
     paths = [matches.select(replay_path(one).alias("path")) for one in ([layer] if layer else REPLAY_PATHS)]
@@ -107,11 +124,6 @@ def id_table(spark: SparkSession, ids: int | Collection[int]) -> DataFrame:
     return spark.createDataFrame(pa.table({"match_id": pa.array(id_list(ids), pa.int64())}))
 
 
-def only_matches(rows: DataFrame, match_ids: MatchIds, column: str = "match_id") -> DataFrame:
-    """Keep the given matches with a filter that reaches the scan; ``None`` keeps all."""
-    return rows if match_ids is None else rows.where(F.col(column).isin(id_list(match_ids)))
-
-
 def read_samples(
     spark: SparkSession, data_dir: str, match_id: int | None = None, player_name: str | None = None
 ) -> DataFrame:
@@ -137,10 +149,10 @@ def read_map_bounds(spark: SparkSession, data_dir: str) -> MapBounds:
     return MapBounds(**rows[0].asDict())
 
 
-def read_map_picture(spark: SparkSession, data_dir: str) -> str | None:
-    """The PNG in the one-row ``map_picture`` table as a ``data:`` URL, or ``None`` without that table."""
+def read_map_picture(spark: SparkSession, data_dir: str) -> bytes | None:
+    """The PNG in the one-row ``map_picture`` table, or ``None`` without that table."""
     picture = read_table(spark, data_dir, "map_picture", missing_ok=True).first()
-    return picture and f"data:image/png;base64,{b64encode(picture['content']).decode()}"
+    return picture and bytes(picture["content"])
 
 
 def register_silver_views(spark: SparkSession, data_dir: str) -> None:

@@ -1,9 +1,10 @@
-"""Whole files on shared storage, read and written from inside tasks."""
+"""Whole files on shared storage, read, written and moved from inside tasks."""
 
 import io
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A move mostly waits for the file system, so a task keeps several under way.
+_MOVES_AT_ONCE = 16
+
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a URI as Hadoop spells it."""
@@ -37,6 +41,9 @@ class OutputFolder:
         self.uri = uri
         self._system, self._path = resolve(uri)
 
+    def holds(self, name: str) -> bool:
+        return self._system.get_file_info(f"{self._path}/{name}").is_file
+
     def size_of(self, name: str) -> int:
         """A finished file's size, 0 if there is none."""
         return self._system.get_file_info(f"{self._path}/{name}").size or 0
@@ -57,6 +64,33 @@ class OutputFolder:
             raise
 
 
+def move_files(system: fs.FileSystem, sources: Sequence[str], targets: Sequence[str]) -> int:
+    """Move files into folders that exist, and count them. A file that an earlier attempt has moved is left there."""
+
+    def checksum_of(path: str) -> str:
+        folder, _, name = path.rpartition("/")
+        return f"{folder}/.{name}.crc"
+
+    def move(source: str, target: str) -> None:
+        if isinstance(system, fs.LocalFileSystem):
+            # On a mounted file system Hadoop keeps each file's checksum in a hidden file beside it.
+            with suppress(FileNotFoundError):
+                system.move(checksum_of(source), checksum_of(target))
+        try:
+            system.move(source, target)
+        except OSError:
+            if system.get_file_info(source).is_file or not system.get_file_info(target).is_file:
+                raise
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        return len(list(pool.map(move, sources, targets)))
+
+
+def run_for_effect(work: DataFrame) -> None:
+    """Compute every row for what its task does to files, and keep none."""
+    work.write.format("noop").mode("append").save()
+
+
 def spread(work: DataFrame, tasks_per_core: int = 2) -> DataFrame:
     """Deal out a list of files or addresses, whose rows are too small for Spark to see the work in them."""
     return work.repartition(work.sparkSession.sparkContext.defaultParallelism * tasks_per_core)

@@ -41,6 +41,16 @@ def data_files(folder) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in paths if "reports" not in path.parts}
 
 
+def spoil_pages(parquet_file) -> None:
+    """Make a file's rows unreadable, but leave its footer and filters intact, to prove that a scan skips them."""
+    path = Path(parquet_file)
+    row_group = pq.read_metadata(path).row_group(0)
+    with path.open("r+b") as file:
+        file.seek(len(b"PAR1"))
+        file.write(b"\xff" * sum(row_group.column(at).total_compressed_size for at in range(row_group.num_columns)))
+    path.with_name(f".{path.name}.crc").write_bytes(b"")
+
+
 @contextmanager
 def rows_written(folder) -> Iterator[list[int]]:
     """Gives a list that ends up with the row count of each table file that the block created, wherever it is."""

@@ -1,9 +1,12 @@
 """The raw document archive. The payloads, the damaged ones included, are made up for the tests."""
 
+import pytest
+
 from replaylake.plans.raw import raw_match_archive, raw_match_refresh
 from replaylake.sources.lake import Lake
+from replaylake.sources.tables import id_table
 from tests.compare import assert_rows
-from tests.made_up import data_files, fetch, land
+from tests.made_up import data_files, fetch, frame, land, spoil_pages
 
 FIRST = ' {\r\n  "note": "café \\u00e9",\n\n  "replay_url": null\n}\n'
 LATER = '{"replay_url": "http://replays.invalid/1"}'
@@ -37,3 +40,24 @@ def test_an_older_fetch_that_arrives_late_does_not_undo_a_refresh(spark, tmp_pat
     raw_match_refresh(spark, land(tmp_path / "late", match_documents=FETCHES[:2]), lake_dir)
     assert data_files(lake_dir) == files
     assert_rows(stored(spark, lake_dir), [(1, LATER), (2, "{}")])
+
+
+@pytest.mark.parametrize("new_ids", [[1003], list(range(1003, 1103, 4))])
+def test_adding_documents_reads_only_the_row_groups_that_may_hold_them(spark, tmp_path, new_ids):
+    archive = Lake(spark, tmp_path).archive()
+
+    def add(match_ids, payload: str) -> None:
+        archive.add(frame(spark, "match_documents", [fetch(match_id, match_id, payload) for match_id in match_ids]))
+
+    # Every file spans the same range of ids, so only its Bloom filter can rule it out.
+    for remainder in (0, 1):
+        add(range(remainder, 4000, 4), FIRST)
+    for file in data_files(archive.documents.path):
+        spoil_pages(file)
+    add(range(2, 4000, 4), FIRST)
+
+    add([1002, *new_ids], LATER)
+    found = archive.documents.lookup(id_table(spark, [1002, *new_ids])).select("match_id", "payload")
+    assert_rows(found, [(1002, FIRST), *[(match_id, LATER) for match_id in new_ids]])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        add([1001], LATER)

@@ -1,10 +1,12 @@
 """Ingestion on a made-up folder with one match for every outcome."""
 
+import threading
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from replaylake.operators.audit import match_contents
 from replaylake.plans.discovery import ingested_match_ids, pending_matches
 from replaylake.plans.ingest import league_day_ingest, match_ingest
 from replaylake.plans.players import dataset_summary
@@ -15,7 +17,7 @@ from replaylake.plans.publishing import (
     silver_incremental_ingest,
     silver_rebuild,
 )
-from replaylake.sources import folders
+from replaylake.sources import folders, silver
 from replaylake.sources.keyed_table import KeyedTable
 from replaylake.sources.lake import Lake
 from replaylake.sources.tables import read_samples
@@ -143,6 +145,21 @@ def test_a_stop_between_table_writes_leaves_no_stale_match_looking_complete(spar
     assert_rows(matches, [(7, 7), *[(match_id, 2700) for match_id in repaired]])
 
 
+def test_a_slow_table_does_not_hold_up_the_totals_of_the_others(spark, partial_lake, monkeypatch):
+    totalled, store, replace = threading.Semaphore(0), silver.checkpoint, KeyedTable.replace
+
+    def replace_samples_last(table, *arguments):
+        if table.path.endswith("player_timeseries.parquet"):
+            assert totalled.acquire(timeout=120) and totalled.acquire(timeout=120)
+        replace(table, *arguments)
+
+    monkeypatch.setattr(silver, "checkpoint", lambda totals: (store(totals), totalled.release())[0])
+    monkeypatch.setattr(KeyedTable, "replace", replace_samples_last)
+    silver_incremental_ingest(spark, partial_lake, partial_lake)
+    tables = Lake(spark, partial_lake).silver()
+    assert_rows(tables.contents(), match_contents(*tables.read()).collect())
+
+
 def test_a_rebuild_replaces_complete_matches_too_and_survives_a_stop(spark, partial_lake):
     with stopped_at(KeyedTable, "replace", on_table("player_timeseries.parquet")):
         silver_rebuild(spark, partial_lake, partial_lake, 7)

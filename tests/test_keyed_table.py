@@ -1,11 +1,13 @@
+import os
 import shutil
 from pathlib import Path
 
 import pytest
 
 from replaylake.schemas import LONG, TEXT, record
-from replaylake.sources import folders
-from replaylake.sources.keyed_table import KeyedTable, VersionedTable, read_committed
+from replaylake.sources import file_swap, folders, keyed_table
+from replaylake.sources.file_swap import read_committed
+from replaylake.sources.keyed_table import KeyedTable, VersionedTable
 from tests.compare import assert_rows
 from tests.made_up import data_files, rows_written
 from tests.stops import stopped_at
@@ -48,9 +50,18 @@ def test_only_the_files_that_hold_a_key_are_rewritten(table, rows):
     assert written == [2]
 
 
-@pytest.mark.parametrize("step", ["mark_ready", "rename", "rename_all"])
-def test_a_swap_that_is_stopped_midway_is_read_whole_and_finished_later(spark, table, rows, step):
-    with stopped_at(folders, step, after=True):
+@pytest.mark.parametrize(
+    "owner, step, after",
+    [
+        (folders, "mark_ready", True),
+        (file_swap, "install_files", False),
+        (file_swap, "retire_files", False),
+        (file_swap, "install_files", True),
+        (folders, "rename", True),
+    ],
+)
+def test_a_swap_that_is_stopped_midway_is_read_whole_and_finished_later(spark, table, rows, owner, step, after):
+    with stopped_at(owner, step, after=after):
         table.replace(rows((1, "new"), (FAR, "far")))
     committed = [(1, "new"), (2, "neighbour"), (FAR, "far")]
     assert_rows(read_committed(spark, table.path, SCHEMA).select(*SCHEMA.names), committed)
@@ -60,6 +71,55 @@ def test_a_swap_that_is_stopped_midway_is_read_whole_and_finished_later(spark, t
     assert_rows(KeyedTable(spark, table.path, SCHEMA, ["id"]).read(), [*committed, (5, "later")])
 
 
+def test_a_thousand_files_take_no_more_calls_outside_the_tasks_than_ten(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    # Messages that begin with "c" call a method in the JVM. The others only release objects.
+    monkeypatch.setattr(client, "send_command", lambda text, **how: calls.append(text[0] == "c") or send(text, **how))
+
+    def calls_to_write_and_replace(files: int) -> int:
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        table = KeyedTable(session, f"{tmp_path}/{files}", SCHEMA, ["id"])
+        keys = session.range(0, files * 131_072, 131_072)
+        calls.clear()
+        table.append(keys.selectExpr("id", "'old' AS text"))
+        table.replace(keys.selectExpr("id", "'new' AS text"))
+        made = sum(calls)
+        assert_rows(table.read().groupBy("text").count(), [("new", files)])
+        for place in ("block=*/*.parquet", "block=*/.*.crc", "_retired/*/_stale/*.parquet"):
+            assert len(list(Path(table.path).glob(place))) == files
+        return made
+
+    assert calls_to_write_and_replace(10) >= calls_to_write_and_replace(1000)
+
+
+def test_a_task_that_dies_between_two_moves_is_repeated_without_harm(table, rows, tmp_path, monkeypatch):
+    move_files, first_attempt = file_swap.move_files, tmp_path / "first attempt"
+
+    def dying_once(system, sources, targets):
+        if len(sources) > 1 and "_redo/block" in sources[0] and not first_attempt.exists():
+            first_attempt.touch()
+            move_files(system, sources[:1], targets[:1])
+            os._exit(1)
+        return move_files(system, sources, targets) and move_files(system, sources, targets)
+
+    monkeypatch.setattr(file_swap, "move_files", dying_once)
+    table.replace(rows((1, "new"), (500_000, "added")))
+    assert first_attempt.exists()
+    assert_rows(table.read(), [(1, "new"), (2, "neighbour"), (500_000, "added"), (FAR, "far")])
+
+
+def test_replaced_files_are_read_in_batches(table, rows, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_FILES_PER_SCAN", 2)
+    monkeypatch.setattr(keyed_table, "_MAX_PUSHED_IDS", 2)
+    changed, kept = ([(200_000 * stripe + step, "added") for stripe in range(1, 5)] for step in (0, 1))
+    table.append(rows(*changed, *kept))
+    changed = [(key, "new") for key, _ in [*changed, (1, "")]]
+    table.replace(rows(*changed))
+    assert_rows(table.read(), [*changed, *kept, (2, "neighbour"), (FAR, "far")])
+
+
 def test_task_output_of_a_killed_write_is_never_committed(table, rows):
     leftover = Path(table.path, "_temporary/0/task_202608210000000000000000001_0001_m_000000/block=7")
     leftover.mkdir(parents=True)

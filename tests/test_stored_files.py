@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from pathlib import Path
 
 import pandas as pd
@@ -56,6 +57,55 @@ def test_reading_one_match_opens_no_other_folder(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "player_match", [1, 3]).select("match_id", "kills"), [(1, 3)])
 
 
+def spoil_unnoticed(path: Path) -> None:
+    """Replace a file's bytes by made-up ones, keeping its size and its time."""
+    before = path.stat()
+    path.write_bytes(b"x" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_second_read_opens_only_the_footers_of_new_and_changed_files(spark, tmp_path):
+    for name in ("same", "changed"):
+        write_file(tmp_path / f"{name}.parquet", account_id=[1])
+    read_mixed_parquet(spark, str(tmp_path), WANTED)
+    intact = (tmp_path / "same.parquet").read_bytes()
+    spoil_unnoticed(tmp_path / "same.parquet")
+    write_file(tmp_path / "changed.parquet", account_id=[2.0, None])
+    write_file(tmp_path / "new.parquet", account_id=pa.array([3], pa.int16()))
+
+    table = read_mixed_parquet(spark.newSession(), str(tmp_path), WANTED)
+    (tmp_path / "same.parquet").write_bytes(intact)
+    assert_rows(table.select("account_id"), [(1,), (2,), (None,), (3,)])
+
+
+def test_full_batches_of_files_are_merged_once_and_follow_changes_to_their_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_FILES_PER_SCAN", 4)
+    schema, expected = record(match_id=LONG, account_id=LONG, level=LONG), {}
+
+    def store(match_id: int, account_id: float) -> None:
+        write_file(tmp_path / f"match_id={match_id}/a.parquet", account_id=[account_id], level=[0.5])
+        expected[match_id] = account_id
+
+    def files_scanned_in_place() -> list[str]:
+        table = read_mixed_parquet(spark, str(tmp_path), schema)
+        assert_rows(table.drop("level"), [(match_id, int(account)) for match_id, account in expected.items()])
+        return [file for file in table.inputFiles() if str(tmp_path) in file]
+
+    for match_id in range(10):
+        store(match_id, 100.0 + match_id if match_id % 2 else 100 + match_id)
+    assert len(files_scanned_in_place()) == 2
+
+    store(1, 7)
+    (tmp_path / "match_id=3/a.parquet").write_bytes(b"")
+    del expected[3]
+    assert len(remainder := files_scanned_in_place()) < 4
+
+    for file in tmp_path.glob("*/a.parquet"):
+        if not any(f"/{file.parent.name}/" in name for name in remainder) and file.stat().st_size:
+            spoil_unnoticed(file)
+    assert sorted(files_scanned_in_place()) == sorted(remainder)
+
+
 def test_a_mixed_folder_can_be_queried_in_sql(spark, tmp_path):
     write_file(tmp_path / "a.parquet", account_id=[1])
     write_file(tmp_path / "b.parquet", account_id=[2.0, None])
