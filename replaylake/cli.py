@@ -47,7 +47,8 @@ OPTIONS = {
     "match_ids": {"type": int, "nargs": "+", "help": "one or more matches"},
     "player_name": {"help": "only the player of this name"},
     "statement": {"help": "the SQL to run"},
-    "map_image": {"help": "URL of the picture to draw the heatmaps over"},
+    "inches": {"type": float, "help": "the side of each picture"},
+    "dpi": {"type": int, "help": "pixels per inch"},
     "file_bytes": {"type": int, "help": "the size to aim for in each file"},
     "api_url": {"help": "base URL of the match API"},
     "parser": {"help": "the replay parser as module:function, installed on the executors"},

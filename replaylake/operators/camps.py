@@ -150,7 +150,7 @@ def camp_visits(samples: DataFrame, zones: DataFrame) -> DataFrame:
     def visits(located: DataFrame, series: Series) -> DataFrame:
         inside = series.with_previous(located, "net_worth", "camp_id").where(F.col("camp_id").isNotNull())
         return (
-            series.with_running_sum(inside.withColumns(delta_columns()), "arrivals", _arrives().cast("long"))
+            series.with_running_sums(inside.withColumns(delta_columns()), arrivals=_arrives().cast("long"))
             .groupBy(*PLAYER, F.col("arrivals").cast("int").alias("visit_number"), "camp_id")
             .agg(
                 F.count("*").alias("samples"),

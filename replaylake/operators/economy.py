@@ -148,7 +148,7 @@ def against_hero_norm(samples: DataFrame) -> DataFrame:
     peers, up_to = F.col("peers"), F.col("up_to")
 
     def ranked(histogram: DataFrame, values: Series) -> DataFrame:
-        histogram = values.with_running_sum(histogram, "up_to", F.col("equal"))
+        histogram = values.with_running_sums(histogram, up_to=F.col("equal"))
         histogram = values.with_totals(histogram, peers=F.max("up_to"))
         histogram = values.with_totals(
             histogram,

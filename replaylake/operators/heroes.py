@@ -89,8 +89,7 @@ def unusual_lineups(players: DataFrame) -> DataFrame:
     role = F.col("lane_role")
 
     def with_history(counts: DataFrame, career: Series) -> DataFrame:
-        for lane in LANE_ROLES:
-            counts = career.with_running_sum(counts, f"through_{lane}", F.col(f"now_{lane}"))
+        counts = career.with_running_sums(counts, **{f"through_{lane}": F.col(f"now_{lane}") for lane in LANE_ROLES})
         earlier = F.array(*[F.col(f"through_{lane}") - F.col(f"now_{lane}") for lane in LANE_ROLES])
         return counts.select("hero_id", "match_id", earlier.alias("earlier"), F.inline("picks"))
 

@@ -15,7 +15,7 @@ def player_form(players: DataFrame, recent_games: int = 10) -> DataFrame:
 
     def form(games: DataFrame, career: Series) -> DataFrame:
         number = F.col("game_number")
-        games = career.with_running_sum(games, "game_number", F.lit(1))
+        games = career.with_running_sums(games, game_number=F.lit(1))
         games = career.with_running_max(games, "last_loss", F.when(~F.col("won"), number))
         games = career.looking_back(
             games,

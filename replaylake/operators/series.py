@@ -57,13 +57,13 @@ class Series:
             .drop(_CHUNK)
         )
 
-    def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of a non-null value from the start of the series up to each row."""
-        return self._running(rows, name, value, F.sum, lambda own, before: own + F.zeroifnull(before))
+    def with_running_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add the sum of each non-null value from the start of the series up to each row, all in one pass."""
+        return self._running(rows, values, F.sum, lambda own, before: own + F.zeroifnull(before))
 
     def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest non-null value from the start of the series up to each row."""
-        return self._running(rows, name, value, F.max, F.greatest)
+        return self._running(rows, {name: value}, F.max, F.greatest)
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates over the whole series to each of its rows."""
@@ -73,20 +73,23 @@ class Series:
         totals = rows.groupBy(*self.keys).agg(*[total.alias(name) for name, total in aggregates.items()])
         return rows.join(lookup_table(totals), list(self.keys))
 
-    def _running(self, rows: DataFrame, name: str, value: Column, aggregate, combine) -> DataFrame:
-        so_far = (Window.unboundedPreceding, Window.currentRow)
+    def _running(self, rows: DataFrame, values: Mapping[str, Column], aggregate, combine) -> DataFrame:
+        def so_far(window: WindowSpec) -> dict[str, Column]:
+            frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return {name: aggregate(value).over(frame) for name, value in values.items()}
+
         if self.is_whole:
-            return rows.withColumn(name, aggregate(value).over(self._window().rowsBetween(*so_far)))
+            return rows.withColumns(so_far(self._window()))
         chunked = rows.withColumn(_CHUNK, self._chunk())
         earlier = self._chunks().rowsBetween(Window.unboundedPreceding, -1)
         before = (
             chunked.groupBy(*self.keys, _CHUNK)
-            .agg(aggregate(value).alias("_own"))
-            .select(*self.keys, _CHUNK, aggregate("_own").over(earlier).alias("_before"))
+            .agg(*[aggregate(value).alias(name) for name, value in values.items()])
+            .select(*self.keys, _CHUNK, *[aggregate(name).over(earlier).alias(f"_before_{name}") for name in values])
         )
-        within = aggregate(value).over(self._window(_CHUNK).rowsBetween(*so_far))
+        within = so_far(self._window(_CHUNK))
         return chunked.join(before, [*self.keys, _CHUNK]).select(
-            *rows.columns, combine(within, F.col("_before")).alias(name)
+            *rows.columns, *[combine(own, F.col(f"_before_{name}")).alias(name) for name, own in within.items()]
         )
 
     def _rows_before_each_chunk(self, chunked: DataFrame, depth: int) -> DataFrame:

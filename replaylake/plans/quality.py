@@ -47,6 +47,12 @@ def lane_efficiency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.lane_efficiency_outliers(read_table(spark, data_dir, "player_match"))
 
 
+def lane_efficiency_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which minute's net worth or experience explains the parser's lane efficiency best, by a line for each."""
+    players, rows = (read_table(spark, data_dir, name) for name in ("player_match", "player_timeseries"))
+    return audit.lane_efficiency_fit(players, rows)
+
+
 def silver_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the three Silver tables against each other, since no transaction spans them."""
     return audit.integrity_findings(*read_silver(spark, data_dir))

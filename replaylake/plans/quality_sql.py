@@ -132,3 +132,30 @@ SELECT match_id, player_id, count(*) AS samples, avg(seconds) FILTER (seconds >
     min(duration_seconds - game_time_seconds) AS seconds_before_match_end
 FROM steps LEFT JOIN silver_match USING (match_id) GROUP BY 1, 2
 """
+
+LANE_EFFICIENCY_FIT = """
+WITH efficiencies AS (
+    SELECT match_id, player_id, max(lane_efficiency_pct) AS efficiency FROM player_match
+    WHERE lane_efficiency_pct NOTNULL GROUP BY ALL
+),
+snapshots AS (
+    SELECT match_id, player_id, floor(game_time_seconds / 60)::INT AS minute, net_worth, xp FROM player_timeseries
+    WHERE game_time_seconds >= 0
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY match_id, player_id, minute ORDER BY game_time_seconds DESC, sample_index DESC)
+),
+points AS (
+    SELECT measure, minute, value, efficiency
+    FROM (UNPIVOT snapshots ON net_worth, xp INTO NAME measure VALUE value)
+    JOIN efficiencies USING (match_id, player_id)
+),
+lines AS (
+    SELECT measure, minute, regr_slope(efficiency, value) AS slope, regr_intercept(efficiency, value) AS intercept,
+        CASE WHEN count(DISTINCT efficiency) > 1 THEN corr(efficiency, value) END AS correlation
+    FROM points GROUP BY measure, minute HAVING count(DISTINCT value) > 1
+)
+SELECT measure, minute, count(*) AS players, slope, intercept, correlation,
+    count(*) FILTER (efficiency > 100) AS above_100,
+    avg(intercept + slope * value) FILTER (efficiency > 100) AS above_100_predicted
+FROM points LEFT JOIN lines USING (measure, minute) GROUP BY ALL
+"""

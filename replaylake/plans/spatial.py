@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.functions.grid import MapBounds
-from replaylake.operators import growth, heatmaps, movement, neighbours, samples
-from replaylake.sources.pictures import write_heatmaps
+from replaylake.operators import growth, heatmaps, movement, neighbours, samples, territory
+from replaylake.sources.pictures import PictureSize, write_heatmaps
 from replaylake.sources.reports import Report
 from replaylake.sources.tables import read_map_bounds, read_map_picture, read_samples
 
@@ -93,17 +93,22 @@ def heatmap_images(
     output_dir: str | None = None,
     match_id: int | None = None,
     player_name: str | None = None,
-    map_image: str | None = None,
+    size: PictureSize = PictureSize(),
 ) -> DataFrame:
-    """Draw every player's three heatmaps as titled SVG pictures over the map.
+    """Draw every player's three heatmaps as titled PNG pictures over the folder's ``map_picture``.
 
-    The folder's ``map_picture`` is embedded in each, unless ``map_image`` gives the URL of another.
-    Writes them to ``pictures``, with a folder per match, and returns the ``index`` of the written files.
+    Writes them to ``pictures``, with a folder per match, in place of any earlier ones. Returns the ``index`` of the
+    written files, with each one's number of drawn cells and the value of its brightest.
     """
     bounds, rows = read_map_bounds(spark, data_dir), read_samples(spark, data_dir, match_id, player_name)
     grids = heatmaps.player_grids(heatmaps.cell_exposure(rows, bounds), heatmaps.player_names(rows))
-    report, map_image = Report(spark, "heatmap_images", output_dir), map_image or read_map_picture(spark, data_dir)
-    return report.write("index", write_heatmaps(heatmaps.grid_layers(grids), report.path("pictures"), map_image))
+    report, ground = Report(spark, "heatmap_images", output_dir), read_map_picture(spark, data_dir)
+    return report.write("index", write_heatmaps(heatmaps.grid_layers(grids), report.path("pictures"), ground, size))
+
+
+def heatmap_previews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Draw the heatmaps of all players 400 pixels square: a twentieth of the full size, for browsing whole leagues."""
+    return heatmap_images(spark, data_dir, output_dir, size=PictureSize(inches=4, dpi=100))
 
 
 def top_efficiency_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +136,11 @@ def player_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.player_proximity(read_samples(spark, data_dir))
 
 
+def map_control_timeline(spark: SparkSession, data_dir: str, match_id: int | None = None) -> DataFrame:
+    """Measure how much of the map each side holds in every minute, giving each cell to the nearest player's side."""
+    return territory.control_timeline(read_samples(spark, data_dir, match_id), read_map_bounds(spark, data_dir))
+
+
 def hero_movement_equilibrium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cells through which each hero's movement flows, as long-run shares of its moves."""
     return movement.movement_equilibrium(movement.cell_moves(*_samples_and_bounds(spark, data_dir)))

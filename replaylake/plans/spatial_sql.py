@@ -161,6 +161,33 @@ SELECT match_id, player_id, count(*) AS ticks, count(*) FILTER (ally <= 1200) AS
 FROM nearest GROUP BY ALL
 """
 
+MAP_CONTROL_TIMELINE = """
+WITH bounds AS (SELECT unnest(world_bounds) FROM map_constants),
+kept AS (
+    SELECT match_id, tick, game_time_seconds, is_radiant, x, y FROM player_timeseries, bounds
+    WHERE game_time_seconds >= 0 AND is_radiant NOTNULL AND x BETWEEN xmin AND xmax AND y BETWEEN ymin AND ymax
+    QUALIFY sample_index = max(sample_index) OVER (PARTITION BY match_id, player_id, tick)
+),
+centres AS (
+    SELECT 10 * j + i AS cell, xmin + (i + 0.5) * (xmax - xmin) / 10 AS cx, ymin + (j + 0.5) * (ymax - ymin) / 10 AS cy
+    FROM bounds, range(10) AS across(i), range(10) AS up(j)
+),
+distances AS (SELECT *, (x - cx) * (x - cx) + (y - cy) * (y - cy) AS distance FROM kept, centres),
+nearest AS (
+    SELECT match_id, tick, cell, floor(min(game_time_seconds) / 60)::INT AS minute,
+        min(distance) FILTER (is_radiant) AS radiant, min(distance) FILTER (NOT is_radiant) AS dire
+    FROM distances GROUP BY match_id, tick, cell HAVING radiant NOTNULL AND dire NOTNULL
+),
+cells AS (
+    SELECT match_id, minute, cell, count(*) AS moments, avg((radiant < dire)::INT) AS radiant_share,
+        avg((dire < radiant)::INT) AS dire_share
+    FROM nearest GROUP BY ALL
+)
+SELECT match_id, minute, max(moments) AS moments, avg(radiant_share) AS radiant_share, avg(dire_share) AS dire_share,
+    (count(*) FILTER (radiant_share > 0 AND dire_share > 0))::INT AS contested_cells
+FROM cells GROUP BY match_id, minute
+"""
+
 CELL_STEPS = f"""
 WITH {LOCATED},
 cells AS (

@@ -3,7 +3,6 @@
 import json
 from datetime import date
 from pathlib import Path
-from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,37 +84,6 @@ def test_a_grid_that_loses_samples_fails_the_heatmap_report(spark, odd_dir, monk
         spatial.heatmap_report(spark, odd_dir)
 
 
-def test_every_player_gets_three_well_formed_pictures(spark, tmp_path):
-    names = ["a/b c", "a/b c", "<&>\0", "ё" * 300, None]
-    samples = [
-        made_up.sample(7, seat, step, step, player_name=name, x=x, y=y, net_worth=10 * step)
-        for seat, name in enumerate(names)
-        for step, (x, y) in enumerate([(5, 5), (35, 95), (35, 95)])
-    ]
-    data_dir = made_up.land(tmp_path, player_timeseries=samples, map_constants=[made_up.SQUARE_MAP])
-    index = spatial.heatmap_images(spark, data_dir, data_dir, map_image="map.png?a=1&b=2").collect()
-
-    folder = tmp_path / "heatmap_images/pictures"
-    assert {folder / row.file for row in index} == set(folder.glob("*/*")) and len(index) == 15
-    pictures = {row.file: ElementTree.parse(folder / row.file) for row in index}
-    movement = pictures["7/0-movement_density.svg"]
-    assert movement.find("{*}text").text == "a/b c: time spent"
-    assert movement.find(".//{*}image").get("href") == "map.png?a=1&b=2"
-    squares = {(shape.get("x"), shape.get("y")): shape.get("fill") for shape in movement.findall(".//{*}g/{*}rect")}
-    assert set(squares) == {("0", "9"), ("3", "0")} and squares["3", "0"] == "#fde725"
-
-
-def test_the_folders_map_is_embedded_in_each_picture(spark, tmp_path):
-    # These bytes are made up in place of a PNG.
-    ground = [{"map_version": "test", "content": b"map"}]
-    samples = [made_up.sample(7, 0, 0, 0, player_name="<image/>", x=5, y=5)]
-    data_dir = made_up.land(tmp_path, player_timeseries=samples, map_constants=[made_up.SQUARE_MAP], map_picture=ground)
-    picture = ElementTree.parse(
-        tmp_path / "heatmap_images/pictures" / spatial.heatmap_images(spark, data_dir, data_dir).first().file
-    )
-    assert [image.get("href") for image in picture.findall(".//{*}image")] == ["data:image/png;base64,bWFw"]
-
-
 def test_the_schedule_is_written_in_order_of_start_time(spark, tmp_path):
     day = made_up.MATCH_DAY_START
     listing = [{"match_id": 1, "start_time": day + 9}, {"match_id": 2}, {"match_id": 3, "start_time": day}]

@@ -1,5 +1,6 @@
 """Jobs on a few made-up rows, with the expected rows worked out by hand."""
 
+import math
 from functools import partial
 
 import pytest
@@ -132,7 +133,43 @@ def test_hero_statistics(spark, land):
     assert_rows(strategy.team_hero_reliance(spark, data_dir), [(8, 1, 1, 2, 2, 0.5, None), (8, 2, 2, 2, 1, 1.0, 0.0)])
     lineups = [(1, True, 1, 0, 1, 1, 1 / 4), (1, False, 1, 0, 3, 1, 1 / 4), (2, True, 1, 0, 1, 1, 2 / 5)]
     lineups += [(2, False, 1, 1, 3, 2, 1 / 5), (3, False, 1, 1, 1, 3, 1 / 6)]
-    assert_rows(strategy.unusual_lineups(spark, data_dir).drop("surprise"), lineups)
+    surprises = [2.0, 2.0, math.log2(2.5), math.log2(5), math.log2(6)]
+    lineups = [(*row[:3], surprise, *row[3:]) for row, surprise in zip(lineups, surprises)]
+    assert_rows(strategy.unusual_lineups(spark, data_dir), lineups)
+
+
+def test_a_lineups_surprise_is_the_mean_over_its_picks(spark, land):
+    history = [(match_id, 1, 2) for match_id in range(1, 5)]
+    results = rows("match_id hero_id lane_role", *history, (5, 1, 3), (5, 2, 1), is_radiant=True)
+    latest = strategy.unusual_lineups(spark, land(player_match=results)).where("match_id = 5")
+    assert_rows(latest, [(5, True, 2, (3 + 2) / 2, 1, 1, 3, 1 / 8)])
+
+
+def test_lane_efficiency_lines_need_two_values_and_take_each_players_greatest_efficiency(spark, land):
+    efficiencies = [(0, 40.0), (0, 10.0), (1, 80.0), (1, 80.0), (2, 120.0), (3, None), (4, 80.0)]
+    worths = [(0, 0, 10, 5), (0, 1, 59, 100), (1, 0, 0, 300), (2, 0, 0, 500), (3, 0, 0, 1), (4, 0, -1, 1)]
+    worths += [(1, 1, 60, 10), (4, 1, 60, 20), (2, 1, 60, None)]
+    samples = [sample(1, *place, net_worth=worth, xp=7 if place[2] < 60 else None) for *place, worth in worths]
+    results = rows("player_id lane_efficiency_pct", *efficiencies, match_id=1, hero_id=1)
+    lines = [
+        ("net_worth", 0, 3, 0.2, 20.0, 1.0, 1, 120.0),
+        ("xp", 0, 3, None, None, None, 1, None),
+        ("net_worth", 1, 2, 0.0, 80.0, None, 0, None),
+    ]
+    assert_rows(quality.lane_efficiency_fit(spark, land(player_match=results, player_timeseries=samples)), lines)
+
+
+def test_cells_go_to_the_nearer_side_and_ties_to_neither(spark, land):
+    radiant = [(0, 100, 50), (0, 0, 50), (30, 70, 50), (40, 0, 0), (60, 50, 50)]
+    dire = [(0, 60, 50), (30, 0, 50), (40, 101, 0), (60, 50, 50)]
+    samples = [
+        sample(1, seat, index, seconds, x=x, y=y)
+        for seat, walk in ((0, radiant), (5, dire))
+        for index, (seconds, x, y) in enumerate(walk)
+    ]
+    # Radiant holds three columns and dire seven; then dire holds three, one is tied and radiant holds six.
+    expected = [(1, 0, 2, (0.3 + 0.6) / 2, (0.7 + 0.3) / 2, 90), (1, 1, 1, 0.0, 0.0, 0)]
+    assert_rows(spatial.map_control_timeline(spark, land(player_timeseries=samples)), expected)
 
 
 def test_drafts_objectives_and_rematches_come_from_each_matchs_first_usable_document(spark, land):
