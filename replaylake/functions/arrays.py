@@ -1,4 +1,4 @@
-"""Counts and sums over the elements of an array column, and dense arrays from sparse ones."""
+"""Counts, sums and searches over the elements of an array column, and dense arrays from sparse ones."""
 
 from collections.abc import Callable
 
@@ -25,6 +25,19 @@ def sum_of(values: Column, amount: Callable[[Column], Column] = lambda value: va
     return F.aggregate(values, zero, lambda total, value: total + F.coalesce(amount(value), zero))
 
 
+def last_at_most(ordered: Column, field: str, limit: Column) -> Column:
+    """In an array of structs sorted by a field, the last one whose field is not above the limit: a binary search.
+
+    ``ordered`` is read at every step, so it must be a plain column rather than a computation.
+    """
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(ordered, count + stride - 1)[field] <= limit, count + stride).otherwise(count)
+
+    strides = F.expr(f"array({', '.join(str(2**power) for power in range(30, -1, -1))})")
+    return F.get(ordered, F.aggregate(strides, F.lit(0), advance) - 1)
+
+
 def densify(places: Column, values: Column, size: int, filler: Column) -> Column:
     """An array of ``size`` elements with the values at their ascending places and the filler elsewhere.
 

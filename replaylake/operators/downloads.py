@@ -1,41 +1,51 @@
 """What requesting a replay comes to, by the landed answers of the replay hosts."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from replaylake.operators.lookup import joined_in_place
 from replaylake.workspace import checkpoint
 
 # The HTTP statuses that send a client elsewhere.
 REDIRECTS = (301, 302, 303, 307, 308)
 
 
-def request_outcomes(
+def final_answers(
     requests: DataFrame, answers: DataFrame, max_redirects: int = 30, timeout_seconds: float = 120.0
 ) -> DataFrame:
-    """Add ``final_url``, ``http_status``, ``outcome`` and a downloaded ``body`` to each ``replay_url``.
+    """Add ``final_url`` and ``http_status`` to each ``replay_url``, and the ``outcome`` unless the body decides it.
 
-    Redirects are followed on the narrow columns alone, so only the last answer's body meets a request.
+    No body is read for this.
     """
-    status, size = F.col("status"), F.zeroifnull(F.octet_length("body"))
+    status = F.col("status")
     answered = status.isNotNull() & ~(F.nanvl("wait_seconds", F.lit(0.0)) > timeout_seconds).eqNullSafe(True)
     outcome = (
         F.when(~answered, "no_answer")
         .when(_redirects(), "too_many_redirects")
         .when(status.between(400, 599), "http_error")
-        .when(size < F.col("content_length"), "cut_off")
-        .when(size == 0, "empty")
-        .otherwise("downloaded")
     )
     hops = answers.where(answered & _redirects()).select("url", F.col("location").alias("final_url"))
     arrived = _follow(requests.withColumn("final_url", F.col("replay_url")), hops, max_redirects)
     return arrived.join(answers, F.col("final_url") == F.col("url"), "left").select(
-        *arrived.columns,
-        F.when(answered, status).alias("http_status"),
-        outcome.alias("outcome"),
-        F.when(outcome == "downloaded", F.col("body")).alias("body"),
+        *arrived.columns, F.when(answered, status).alias("http_status"), outcome.alias("outcome")
     )
 
 
+def deliveries(arrived: DataFrame, answers: DataFrame) -> Iterator[DataFrame]:
+    """The ``outcome`` of each undecided match in the stored :func:`final_answers`, with the ``body`` if it is whole.
+
+    The addresses go to the scan of the answers, part by part, so a body stays in the task that reads it.
+    """
+    size = F.zeroifnull(F.octet_length("body"))
+    outcome = F.when(size < F.col("content_length"), "cut_off").when(size == 0, "empty").otherwise("downloaded")
+    body = F.when(outcome == "downloaded", F.col("body"))
+    wanted = arrived.where(F.isnull("outcome")).select("match_id", F.col("final_url").alias("url"))
+    for part in joined_in_place(answers, wanted, "url"):
+        yield part.select("match_id", outcome.alias("outcome"), body.alias("body"))
+
+
 def _redirects() -> Column:
     return F.col("status").isin(*REDIRECTS) & (F.col("location") != "")
 

@@ -1,11 +1,13 @@
-"""What decoded replays hold: match records, events, the fights that kills add up to, and what wards saw."""
+"""What decoded replays hold: match records, events, kills and the fights they add up to, and what wards saw."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from replaylake.functions.arrays import last_at_most
 from replaylake.functions.numbers import nan_as_null
+from replaylake.functions.roster import roster
 from replaylake.functions.slots import Slots
 from replaylake.schemas import ALIGNED_SERIES, MATCH_LOGS, PLAYER_RESULT, ROSTER_ENTRY, TICKS_PER_SECOND
 
@@ -15,7 +17,11 @@ _PLAYER_LOG_TYPES = {"kills_log": ["hero_kill"], "buyback_log": ["buyback"], "ru
 
 
 def match_records(replays: DataFrame) -> DataFrame:
-    """Each replay as the nested record that ingestion takes. Logs that a replay cannot fill are null."""
+    """Each replay as the nested record that ingestion takes, with all its ``events``.
+
+    Its ``status`` is ``parsed``, ``id_mismatch`` if it holds another match, or ``unreadable``, in which case the record
+    is null throughout. Logs that a replay cannot fill are null.
+    """
 
     def log(types: list[str], actor: Column | None = None) -> Column:
         def listed(event: Column) -> Column:
@@ -30,15 +36,36 @@ def match_records(replays: DataFrame) -> DataFrame:
         return F.struct(*[F.lit(known.get(name)).alias(name) for name in ROSTER_ENTRY.names]).cast(ROSTER_ENTRY)
 
     logs = {name: log(types) for name, types in _MATCH_LOG_TYPES.items()}
+    status = F.when(F.isnull("problem"), "parsed").when(F.col("problem") == "other_match", "id_mismatch")
     return replays.select(
         "requested_match_id",
+        status.otherwise("unreadable").alias("status"),
         "problem",
         "match.*",
         *[F.lit(logs.get(field.name)).cast(field.dataType).alias(field.name) for field in MATCH_LOGS],
+        "events",
         F.transform("players", roster_entry).alias("players"),
     )
 
 
+def record_samples(records: DataFrame) -> DataFrame:
+    """:func:`match_records` with a row per sample, and one for each record or roster entry that has none."""
+    match = ["status", "match_id", "leagueid", "duration_seconds", "radiant_win", "game_start_tick", "events"]
+    owner = ["player_id", "steam_id", "player_name", "hero_id"]
+    entries = F.posexplode_outer(roster(*owner, *ALIGNED_SERIES)).alias("roster_index", "entry")
+    in_step = F.posexplode_outer(F.arrays_zip(*ALIGNED_SERIES)).alias("sample_index", "sample")
+    return (
+        records.withColumn("events", F.array_size("events").cast("long"))
+        .select("requested_match_id", *match, entries)
+        .select("requested_match_id", "roster_index", *match, "entry.*")
+        .select("requested_match_id", "roster_index", *match, *owner, in_step)
+        .selectExpr(
+            *("requested_match_id", "roster_index", "bigint(sample_index) AS sample_index", *match, *owner),
+            *("sample.position_log.*", "sample.net_worth_t AS net_worth", "sample.xp_t AS xp"),
+        )
+    )
+
+
 def event_rows(replays: DataFrame) -> DataFrame:
     """One row per event, with the roster entries that it names."""
     return _events(replays).select(
@@ -54,6 +81,52 @@ def event_rows(replays: DataFrame) -> DataFrame:
     )
 
 
+def kill_context(replays: DataFrame, near_distance: float = 1200.0) -> DataFrame:
+    """For every hero kill: what the victim was worth, and how many allies and enemies stood near the spot.
+
+    A player's state at a kill is their sample with the greatest tick up to the kill's, and the file's last of equals.
+    Each track is sorted once and searched for every kill inside its own row, so no sample is exploded or shuffled.
+    """
+
+    def described(kill: Column) -> Column:
+        killer, victim = (F.get("players", kill[index].try_cast("int")) for index in ("actor", "target"))
+        return F.struct(
+            *[kill[name].alias(name) for name in ("tick", "x", "y", "target")],
+            killer["player_id"].alias("killer_player_id"),
+            victim["player_id"].alias("victim_player_id"),
+            victim["is_radiant"].alias("victim_side"),
+        )
+
+    def by_tick(track: Column) -> Column:
+        positions = track["position_log"]
+        places = F.slice(F.sequence(F.lit(0), F.size(positions)), 1, F.size(positions))
+        samples = F.arrays_zip(positions["tick"], places, positions["x"], positions["y"], track["net_worth_t"])
+        return F.sort_array(samples.cast("array<struct<tick: long, place: int, x: double, y: double, worth: long>>"))
+
+    def with_state(kill: Column) -> Column:
+        return F.struct(kill.alias("kill"), last_at_most(F.col("track"), "tick", kill["tick"]).alias("state"))
+
+    kills = F.transform(F.filter("events", lambda event: event["type"] == "hero_kill"), described)
+    tracks = F.posexplode_outer(F.transform("tracks", by_tick)).alias("entry", "track")
+    witnesses = (
+        replays.select("match.match_id", kills.alias("kills"), "players.is_radiant", "tracks")
+        .select("match_id", "kills", "is_radiant", tracks)
+        .withColumn("side", F.get("is_radiant", "entry"))
+        .select("match_id", "entry", "side", F.posexplode(F.transform("kills", with_state)))
+        .selectExpr("match_id", "pos + 1 AS kill_number", "entry", "side", "col.kill.*", "col.state")
+    )
+    dx, dy, is_victim = F.expr("state.x - x"), F.expr("state.y - y"), F.expr("entry = target")
+    distance = nan_as_null(F.sqrt(dx * dx + dy * dy))
+    to_ally = F.when(F.expr("side = victim_side") & ~is_victim, distance)
+    to_enemy, side_is_known = F.when(F.expr("side != victim_side"), distance), F.count("victim_side") > 0
+    return witnesses.groupBy("match_id", "kill_number", "tick", "killer_player_id", "victim_player_id").agg(
+        F.max(F.when(is_victim, F.col("state.worth"))).alias("victim_net_worth"),
+        F.when(side_is_known, F.count_if(to_ally <= near_distance)).alias("defenders"),
+        F.when(side_is_known, F.count_if(to_enemy <= near_distance)).alias("attackers"),
+        F.min(to_ally).alias("nearest_ally"),
+    )
+
+
 def teamfights(replays: DataFrame, max_ticks: int = 450, max_distance: float = 3000.0, min_kills: int = 3) -> DataFrame:
     """Groups of hero kills that are chained together by being close in both time and place.
 

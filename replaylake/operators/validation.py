@@ -145,6 +145,12 @@ def sample_findings(parses: DataFrame, expected_players: int = PLAYERS_PER_MATCH
     return _findings(_with_sample_counts(parses), rules)
 
 
+def all_findings(parses: DataFrame) -> DataFrame:
+    """The findings of both kinds, with ``match`` or ``samples`` as their ``scope``."""
+    on_match = match_findings(parses).withColumn("scope", F.lit("match"))
+    return on_match.union(sample_findings(parses).withColumn("scope", F.lit("samples")))
+
+
 def length_mismatches(parses: DataFrame) -> DataFrame:
     """The roster entries whose three series cannot be aligned, with each one's length."""
     entries = F.posexplode(roster("player_id", "player_name", *ALIGNED_SERIES)).alias("roster_index", "entry")

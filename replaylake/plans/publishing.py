@@ -42,9 +42,7 @@ def record_quality(lake: Lake, checked: DataFrame) -> None:
     """Log all findings, warnings included. Quarantine comes last, as it keeps a parse from being checked again."""
     if checked.isEmpty():
         return
-    on_match = validation.match_findings(checked).withColumn("scope", F.lit("match"))
-    on_samples = validation.sample_findings(checked).withColumn("scope", F.lit("samples"))
-    lake.findings().insert_missing(on_match.union(on_samples))
+    lake.findings().insert_missing(validation.all_findings(checked))
     lake.rejected_parses().insert_missing(checked.where(F.col("reason").isNotNull()))
 
 

@@ -1,12 +1,15 @@
 """The raw layer: archiving match documents, and listing and decompressing replays."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators import documents, downloads, storage
-from replaylake.operators.lookup import rows_with_ids
+from replaylake.operators.lookup import joined_in_place, rows_with_ids
 from replaylake.operators.ranking import first_per_group
 from replaylake.plans.discovery import ingested_match_ids
+from replaylake.schemas import TEXT, record
 from replaylake.sources.lake import Lake
 from replaylake.sources.reports import Report
 from replaylake.sources.staging import (
@@ -16,6 +19,7 @@ from replaylake.sources.staging import (
     stage_replays,
     store_downloads,
     with_leading_bytes,
+    with_presence,
 )
 from replaylake.sources.tables import MatchIds, id_table, read_replay_files, read_table
 from replaylake.workspace import Scratch, checkpoint
@@ -106,8 +110,11 @@ def replay_download(
         ]
         present = scratch.keep(first_per_group(DataFrame.union(*held), ["match_id"], "sha256"))
         work = report.write("work_list", urls.dropna().join(present, "match_id", "left_anti"))
-        answers = downloads.request_outcomes(work, read_table(spark, data_dir, "replay_answers"))
-        results = store_downloads(answers.drop("replay_url"), f"{lake.folder}/raw/replays")
+        answers, raw_dir = read_table(spark, data_dir, "replay_answers"), f"{lake.folder}/raw/replays"
+        arrived = scratch.keep(downloads.final_answers(work, answers).drop("replay_url"))
+        stored = [scratch.keep(store_downloads(part, raw_dir)) for part in downloads.deliveries(arrived, answers)]
+        delivered = arrived.drop("outcome").join(reduce(DataFrame.union, stored), "match_id")
+        results = delivered.unionByName(arrived.dropna(subset="outcome"), allowMissingColumns=True)
         results = results.unionByName(present.withColumn("outcome", F.lit("present")), allowMissingColumns=True)
         outcomes = urls.join(results, "match_id", "left").fillna({"outcome": "no_url"})
         return report.write(
@@ -156,16 +163,21 @@ def disposable_staged_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.disposable_files(staged, replay_digests(storage.finished_replays(originals)))
 
 
-def staging_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Copy the staging folder and free the copy of the replays that can go. The data folder is left as it is.
+def staging_cleanup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Copy the staging folder to the lake, and free that copy of the replays that can go.
 
-    Returns per staged file the reason that ``disposable_staged_replays`` gives, whether it is gone from the copy
-    afterwards, and the bytes freed. The written report, ``files``, also says where each remaining copy is.
+    The files keep their names, so the lake's ingestion reuses them. A later run copies only files that are new, and
+    deletes nothing that an earlier run has left. Returns per staged file the reason that ``disposable_staged_replays``
+    gives, whether it is gone from the lake's staging folder afterwards, and the bytes that this frees.
     """
-    copy = StagingCopy(storage.in_staging_folder(read_replay_files(spark, data_dir)))
-    removed = F.isnull("copy")
-    outcomes = copy.prune(disposable_staged_replays(spark, data_dir)).withColumns(
-        {"removed": removed, "freed_bytes": F.when(removed, F.col("size_bytes")).otherwise(0)}
+    lake, verdicts = Lake(spark, lake_dir), checkpoint(disposable_staged_replays(spark, data_dir))
+    handled = lake.table("logs/copied_staged_files", record(path=TEXT), "path", hash_blocks=16)
+    new = checkpoint(handled.missing(verdicts))
+    staged = read_replay_files(spark, data_dir, layer="staging")
+    for part in joined_in_place(staged, new.select("path", "disposable"), "path"):
+        StagingCopy(part, lake.staging_dir).settle()
+    handled.append(new)
+    files = with_presence(verdicts, lake.staging_dir).selectExpr(
+        "path", "match_id", "reason", "NOT present AS removed", "IF(present, 0, size_bytes) AS freed_bytes"
     )
-    files = Report(spark, "staging_cleanup", output_dir).write("files", outcomes)
-    return files.select("path", "match_id", "reason", "removed", "freed_bytes")
+    return lake.report("staging_cleanup").write("files", files)

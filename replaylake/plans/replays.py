@@ -1,25 +1,86 @@
-"""Inside the replays: parsing them, and extending Silver with their events, teamfights and wards."""
+"""Inside the replays: parsing and publishing them, and their events, kills, teamfights and wards."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.operators import events
+from replaylake.operators import events, parses, validation
+from replaylake.plans.publishing import accepted, with_contents
+from replaylake.schemas import MATCH_LOGS
 from replaylake.sources.lake import Lake
 from replaylake.sources.recordings import decode_recordings
 from replaylake.sources.reports import Report
-from replaylake.sources.tables import MatchIds, read_table
+from replaylake.sources.silver import ROW_COUNTS
+from replaylake.sources.tables import MatchIds, id_table, read_table
 from replaylake.workspace import Scratch, checkpoint
 
 
 def replay_parse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, match_ids: MatchIds = None
 ) -> DataFrame:
-    """Parse every recorded replay, whole, into a nested match record with its roster, series and logs.
+    """Parse every recorded replay, whole, into a nested match record with its events, roster and series.
 
-    Writes ``records``, one row per file. A file that is damaged or holds another match says so in ``problem``.
+    Writes the ``records``, one per file, and lists under ``problems`` each file that is ``unreadable`` or an
+    ``id_mismatch``, and each given match whose replay is ``not_found``. Returns the records as read back, with a row
+    per sample, and one row for whatever has no samples.
     """
+    report = Report(spark, "replay_parse", output_dir)
     replays = decode_recordings(read_table(spark, data_dir, "replay_recordings", match_ids))
-    return Report(spark, "replay_parse", output_dir).write("records", events.match_records(replays))
+    records = report.write("records", events.match_records(replays))
+    if match_ids is not None:
+        absent = id_table(spark, match_ids).toDF("requested_match_id").join(records, "requested_match_id", "left_anti")
+        records = records.unionByName(absent.withColumn("status", F.lit("not_found")), allowMissingColumns=True)
+    report.write("problems", records.where("status != 'parsed'").select("requested_match_id", "status", "problem"))
+    return events.record_samples(records)
+
+
+def replay_silver_ingest(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, match_ids: MatchIds = None
+) -> DataFrame:
+    """Take recorded replays to the lake's Silver tables, which start as a copy of those in ``data_dir``.
+
+    A match in all three tables is ``skipped`` and its replay is not read. A replay that is ``unreadable``, an
+    ``id_mismatch`` or ``rejected`` by validation changes nothing and is logged with its reason, like a given match
+    whose replay is ``not_found``. All others are ``published`` as they are, and their warnings are logged.
+
+    Returns each match's outcome, with its row counts and control totals as read back from the tables.
+    """
+    lake = Lake(spark, lake_dir)
+    silver, recorded = lake.silver(data_dir), read_table(spark, data_dir, "replay_recordings")
+    wanted = recorded.selectExpr("requested_match_id AS match_id") if match_ids is None else id_table(spark, match_ids)
+    outcome = (
+        F.when(F.col("complete"), "skipped")
+        .when(~F.col("status").eqNullSafe("parsed"), F.coalesce("status", F.lit("not_found")))
+        .when(F.isnotnull("detail"), "rejected")
+        .otherwise("published")
+    )
+    with Scratch(spark) as scratch:
+        before = scratch.keep(silver.presence(wanted))
+        pending = read_table(spark, data_dir, "replay_recordings", before.where("NOT complete"))
+        records = events.match_records(decode_recordings(pending)).drop("events", *MATCH_LOGS.names)
+        checked = scratch.keep(validation.with_verdict(records))
+        verdicts = checked.selectExpr("requested_match_id AS match_id", "status", "coalesce(problem, reason) AS detail")
+        outcomes = before.join(verdicts, "match_id", "left").select("match_id", outcome.alias("outcome"), "detail")
+
+        def log_quality() -> None:
+            readable = checked.where("status != 'unreadable'").withColumn("parse_id", F.lit(None).cast("long"))
+            lake.findings().insert_missing(validation.all_findings(readable))
+            lake.failed_matches().insert_missing(outcomes.where("outcome NOT IN ('skipped', 'published')"))
+
+        silver.publish(*parses.silver_rows(accepted(checked)), prerequisite=log_quality)
+        outcomes = lake.report("replay_silver_ingest").write("outcomes", outcomes)
+    _, players, samples = silver.read(around=outcomes)
+    return (
+        with_contents(outcomes, silver)
+        .join(players.groupBy("match_id").agg(F.sum("kills").alias("kills")), "match_id", "left")
+        .join(samples.groupBy("match_id").agg(F.max("game_time_seconds").alias("last_second")), "match_id", "left")
+        .select("match_id", "outcome", *ROW_COUNTS.values(), "kills", "sample_net_worth", "last_second")
+    )
+
+
+def kill_context(spark: SparkSession, data_dir: str, match_ids: MatchIds = None) -> DataFrame:
+    """Tell lone pick-offs from even fights: who stood within 1,200 units of each kill, and the victim's net worth."""
+    replays = decode_recordings(read_table(spark, data_dir, "replay_recordings", match_ids))
+    return events.kill_context(replays.where(F.isnull("problem")))
 
 
 def replay_event_table(

@@ -1,31 +1,30 @@
 """Reading replays in the ``REPLAY01`` layout. Tasks cut each file into its frames, and Spark decodes their JSON.
 
 A file is its tag, frames, and the CRC-32 of both. A frame is a kind, a tick and a sized payload: the match or a roster
-entry or an event as JSON, or a snapshot. A snapshot holds records of a roster index, flags and the values that the
-flags name; a value that is left out repeats that of the entry's previous record. Numbers are little-endian.
+entry or an event as JSON, or a snapshot (:mod:`replaylake.sources.snapshots`). Numbers are little-endian.
 """
 
-import math
 import struct
 import zlib
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from replaylake import schemas
 from replaylake.schemas import DOUBLE, LONG, TEXT, fields_of, record
-from replaylake.sources.task_files import for_each_file
+from replaylake.sources.snapshots import TRACK, decode_tracks, numbers_at
 
 EVENT = record(type=TEXT, key=TEXT, actor=LONG, target=LONG, handle=LONG, x=DOUBLE, y=DOUBLE)
 
-# The layout's tag, frame kinds and frame header, and the formats of x, y, net worth and experience in flag order.
+# The layout's tag and frame kinds, and where a frame's tick, size and payload begin.
 _TAG = b"REPLAY01"
 _MATCH, _PLAYER, _SNAPSHOT, _EVENT = 1, 2, 3, 4
-_FRAME_HEADER = "<BII"
-_VALUE_FORMATS = ("<f", "<f", "<i", "<i")
+_TICK_AT, _SIZE_AT, _PAYLOAD_AT = 1, 5, 9
 _CHECKSUM_BYTES = 4
 
 _MATCH_FRAME = record(**{schemas.PARSER_NAMES.get(name, name): kind for name, kind in fields_of(schemas.MATCH).items()})
@@ -35,7 +34,7 @@ _FRAMES = record(
     match=TEXT,
     players=ArrayType(TEXT),
     events=ArrayType(record(tick=LONG, text=TEXT)),
-    tracks=ArrayType(record(**fields_of(schemas.PLAYER_LOGS, *schemas.ALIGNED_SERIES))),
+    tracks=ArrayType(TRACK),
 )
 
 
@@ -44,23 +43,18 @@ def decode_recordings(recordings: DataFrame, *, with_tracks: bool = True) -> Dat
 
     ``problem`` is null for an intact file of the requested match, and otherwise ``too_short``, ``other_format``,
     ``bad_checksum`` or ``other_match``. Without ``with_tracks`` the snapshots are skipped and the tracks stay empty.
+
+    A task reads each file where Spark has put it and passes its row on at once, so it holds one replay at a time.
     """
+    schema = to_arrow_schema(_FRAMES)
+
+    def cut_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for match_id, content in zip(batch["requested_match_id"], batch["content"]):
+                found = {"requested_match_id": [match_id], **cut_into_frames(content.as_buffer(), with_tracks)}
+                yield pa.record_batch([found.get(name, [None]) for name in schema.names], schema=schema)
 
-    def cut(requested_match_id: int, content: bytes) -> dict:
-        if damage := _damage(content):
-            return {"requested_match_id": requested_match_id, "damage": damage}
-        frames = defaultdict(list)
-        for kind, tick, payload in _frames(memoryview(content)[:-_CHECKSUM_BYTES]):
-            frames[kind].append((tick, payload))
-        return {
-            "requested_match_id": requested_match_id,
-            "match": str(frames[_MATCH][0][1], "utf-8"),
-            "players": [str(payload, "utf-8") for _, payload in frames[_PLAYER]],
-            "events": [(tick, str(payload, "utf-8")) for tick, payload in frames[_EVENT]],
-            "tracks": _tracks(frames[_SNAPSHOT] if with_tracks else [], len(frames[_PLAYER])),
-        }
-
-    frames = for_each_file(recordings.select("requested_match_id", "content"), cut, _FRAMES, rows_per_batch=4)
+    frames = recordings.select("requested_match_id", "content").mapInArrow(cut_each, _FRAMES)
     decoded = {
         "match": F.from_json("match", _MATCH_FRAME),
         "players": F.transform("players", lambda text: F.from_json(text, schemas.PLAYER_RESULT)),
@@ -70,35 +64,39 @@ def decode_recordings(recordings: DataFrame, *, with_tracks: bool = True) -> Dat
     return frames.withColumns(decoded).withColumn("problem", F.coalesce("damage", foreign)).drop("damage")
 
 
-def _damage(content: bytes) -> str | None:
-    if len(content) < len(_TAG) + _CHECKSUM_BYTES:
+def cut_into_frames(content: bytes | pa.Buffer, with_tracks: bool = True) -> dict:
+    """One file as columns of a single row: its ``damage``, or else its JSON texts and its tracks."""
+    data = np.frombuffer(content, np.uint8)
+    if damage := _damage(data):
+        return {"damage": [damage]}
+    frames = np.fromiter(_frame_starts(data.data), np.int64)
+    kinds, ticks, starts = data[frames], numbers_at(data, frames + _TICK_AT, "<u4"), frames + _PAYLOAD_AT
+    ends = np.append(frames[1:], len(data) - _CHECKSUM_BYTES)
+
+    def texts(kind: int) -> list[str]:
+        return [str(data[starts[at] : ends[at]], "utf-8") for at in np.flatnonzero(kinds == kind)]
+
+    players, snapshots = texts(_PLAYER), np.flatnonzero((kinds == _SNAPSHOT) & with_tracks)
+    tracks = decode_tracks(data, starts[snapshots], ends[snapshots], ticks[snapshots], len(players))
+    return {
+        "match": texts(_MATCH)[:1] or [None],
+        "players": [players],
+        "events": [list(zip(ticks[kinds == _EVENT].tolist(), texts(_EVENT)))],
+        "tracks": pa.ListArray.from_arrays([0, len(tracks)], tracks),
+    }
+
+
+def _damage(data: np.ndarray) -> str | None:
+    if len(data) < len(_TAG) + _CHECKSUM_BYTES:
         return "too_short"
-    if not content.startswith(_TAG):
+    if data[: len(_TAG)].tobytes() != _TAG:
         return "other_format"
-    stated = int.from_bytes(content[-_CHECKSUM_BYTES:], "little")
-    return None if zlib.crc32(memoryview(content)[:-_CHECKSUM_BYTES]) == stated else "bad_checksum"
-
-
-def _frames(content: memoryview) -> Iterator[tuple[int, int, memoryview]]:
-    at = len(_TAG)
-    while at < len(content):
-        kind, tick, size = struct.unpack_from(_FRAME_HEADER, content, at)
-        at += struct.calcsize(_FRAME_HEADER) + size
-        yield kind, tick, content[at - size : at]
-
-
-def _tracks(snapshots: Iterable[tuple[int, memoryview]], entries: int) -> list[tuple[list, list, list]]:
-    tracks, latest = [([], [], []) for _ in range(entries)], [[None] * len(_VALUE_FORMATS) for _ in range(entries)]
-    for tick, payload in snapshots:
-        at = 0
-        while at < len(payload):
-            entry, flags, at = payload[at], payload[at + 1], at + 2
-            for place, layout in enumerate(_VALUE_FORMATS):
-                if flags >> place & 1:
-                    (value,), at = struct.unpack_from(layout, payload, at), at + 4
-                    is_null = value == -1 if isinstance(value, int) else math.isnan(value)
-                    latest[entry][place] = None if is_null else value
-            x, y, net_worth, xp = latest[entry]
-            for series, value in zip(tracks[entry], ((tick, x, y), net_worth, xp)):
-                series.append(value)
-    return tracks
+    stated = int.from_bytes(data[-_CHECKSUM_BYTES:].tobytes(), "little")
+    return None if zlib.crc32(data[:-_CHECKSUM_BYTES]) == stated else "bad_checksum"
+
+
+def _frame_starts(content: memoryview) -> Iterator[int]:
+    at, end, read_size = len(_TAG), len(content) - _CHECKSUM_BYTES, struct.Struct("<I").unpack_from
+    while at < end:
+        yield at
+        at += _PAYLOAD_AT + read_size(content, at + _SIZE_AT)[0]

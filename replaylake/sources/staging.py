@@ -3,20 +3,23 @@
 import hashlib
 import io
 import shutil
+import uuid
 from contextlib import suppress
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from replaylake.schemas import BYTES, LONG, TEXT, fields_of, record
+from replaylake.schemas import BYTES, FLAG, LONG, TEXT, fields_of, record
 from replaylake.sources import folders
 from replaylake.sources.compression import HEAD_BYTES, DamagedStream, decompressed_chunks, detect_codec
-from replaylake.sources.task_files import OutputFolder, for_each_file, open_input, resolve, spread
+from replaylake.sources.task_files import OutputFolder, for_each_file, open_input, resolve, run_for_effect, spread
 from replaylake.workspace import checkpoint, new_folder
 
 STAGING_RESULT = record(
     path=TEXT, match_id=LONG, codec=TEXT, status=TEXT, bytes_in=LONG, bytes_out=LONG, sha256=TEXT, error=TEXT
 )
 _FILE_FACTS = {"size_bytes": LONG, "sha256": TEXT}
+_MAX_NAME_BYTES = 255
 
 
 class EmptyReplay(ValueError):
@@ -84,38 +87,54 @@ def store_downloads(answers: DataFrame, raw_dir: str) -> DataFrame:
 
 
 class StagingCopy:
-    """This run's own copy of staged files, in a new folder under ``spark.checkpoint.dir``.
+    """This run's own copy of staged files, hidden in a staging folder until it is settled.
 
-    The copy chooses its folder and its file names itself, so it can delete nothing but what it has just written.
+    The copy chooses its file names itself, so it can delete nothing but what it has just written. Only the files that
+    stay get their own names back.
     """
 
-    def __init__(self, staged: DataFrame):
-        spark = staged.sparkSession
-        folder = OutputFolder(folders.qualified(spark, new_folder(spark, "staging")))
+    def __init__(self, staged: DataFrame, staging_dir: str):
+        self._folder = folder = OutputFolder(folders.qualified(staged.sparkSession, staging_dir))
+        run = uuid.uuid4().hex
 
-        def write(path: str, source: str | bytes) -> dict:
-            name = hashlib.sha256(path.encode()).hexdigest()
-            with _open(source) as original, folder.create(name) as output:
+        def write(path: str, disposable: bool, source: str | bytes) -> dict:
+            own_name = f".{run}-{hashlib.sha256(path.encode()).hexdigest()}"
+            with _open(source) as original, folder.create(own_name) as output:
                 shutil.copyfileobj(original, output)
-            return {"path": path, "copy": f"{folder.uri}/{name}"}
+            return {"path": path, "disposable": disposable, "own_name": own_name}
 
-        self._written = checkpoint(for_each_file(_with_source(staged, "path"), write, record(path=TEXT, copy=TEXT)))
+        work = _with_source(staged, "path", "disposable")
+        self._written = checkpoint(for_each_file(work, write, record(path=TEXT, disposable=FLAG, own_name=TEXT)))
 
-    def prune(self, verdicts: DataFrame) -> DataFrame:
-        """Delete the copy of each ``path`` that is ``disposable``, and add ``copy``: where it is, or null if gone.
+    def settle(self) -> None:
+        """Delete the ``disposable`` copies and name the others. A file that already has such a name stays."""
+        folder, (system, location) = self._folder, resolve(self._folder.uri)
 
-        Files are deleted whenever the result is computed; doing so again deletes nothing more.
-        """
+        def settle_file(path: str, disposable: bool, own_name: str) -> dict:
+            with suppress(FileNotFoundError):
+                if disposable or folder.holds(_staged_name(path)):
+                    system.delete_file(f"{location}/{own_name}")
+                else:
+                    system.move(f"{location}/{own_name}", f"{location}/{_staged_name(path)}")
+            return {"path": path}
 
-        def settle(copy: str, **verdict) -> dict:
-            system, location = resolve(copy)
-            if verdict["disposable"]:
-                with suppress(FileNotFoundError):
-                    system.delete_file(location)
-            return {**verdict, "copy": copy if system.get_file_info(location).is_file else None}
+        run_for_effect(for_each_file(spread(self._written), settle_file, record(path=TEXT)))
 
-        work = spread(verdicts.drop("copy").join(self._written, "path"))
-        return for_each_file(work, settle, record(**fields_of(work.schema)))
+
+def with_presence(staged: DataFrame, staging_dir: str) -> DataFrame:
+    """Add whether the file of each staged ``path`` is ``present`` in a staging folder."""
+    staging = OutputFolder(folders.qualified(staged.sparkSession, staging_dir))
+
+    def look_for(**file) -> dict:
+        return {**file, "present": staging.holds(_staged_name(file["path"]))}
+
+    return for_each_file(spread(staged), look_for, record(**fields_of(staged.schema), present=FLAG))
+
+
+def _staged_name(path: str) -> str:
+    """The name within the staging folder. One that leads elsewhere, or that storage cannot hold, is escaped."""
+    name = quote(path.removeprefix("staging/replays/"), safe=" ()")
+    return name if name.strip(".") and len(name) <= _MAX_NAME_BYTES else hashlib.sha256(path.encode()).hexdigest()
 
 
 def with_leading_bytes(files: DataFrame) -> DataFrame:

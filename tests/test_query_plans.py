@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from replaylake.operators import lookup
+from replaylake.operators import downloads, lookup, series
 from replaylake.plans import camps, camps_sql, economy, inspection, players, publishing, quality, spatial, strategy
 from replaylake.sources.tables import id_table, read_replay_files, read_samples, read_table
 from tests import made_up
@@ -96,6 +96,27 @@ def test_one_runaway_recording_leaves_the_others_on_a_single_shuffle(spark, odd_
     assert_matches_sql(visits, camps_sql.CAMP_VISITS, tmp_path)
 
 
+def test_a_long_careers_four_running_sums_share_one_join(spark, odd_dir, plan_of, monkeypatch):
+    plans, store = [], series.checkpoint
+    monkeypatch.setattr(series, "MAX_WINDOW_ROWS", 4)
+    monkeypatch.setattr(series, "checkpoint", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    strategy.unusual_lineups(spark, odd_dir)
+    assert "_chunk" in plans[-1] and len(re.findall(r"^\(\d+\) \w*Join", plans[-1], re.MULTILINE)) == 1
+
+
+@pytest.mark.parametrize("limit, parts, pushed", [(9, 1, "In(url"), (0, 2, "GreaterThanOrEqual(url")])
+def test_downloaded_bodies_pass_through_no_exchange(spark, tmp_path, plan_of, monkeypatch, limit, parts, pushed):
+    monkeypatch.setattr(lookup, "MAX_LITERAL_IDS", limit)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", limit + 5)
+    landed = [{"url": str(number), "status": 200, "body": b"made up"} for number in range(20)]
+    answers = read_table(spark, made_up.land(tmp_path, replay_answers=landed), "replay_answers")
+    arrived = spark.range(8).selectExpr("id AS match_id", "string(id) AS final_url", "string(NULL) AS outcome")
+    delivered = list(downloads.deliveries(arrived, answers))
+    assert len(delivered) == parts and sum(part.count() for part in delivered) == 8
+    for plan in map(plan_of, delivered):
+        assert pushed in plan and not re.search(r"Exchange.*\nInput.*body", plan)
+
+
 def test_the_replay_paths_of_given_matches_reach_the_scan(spark, odd_dir, plan_of):
     pushed = re.findall(r"PushedFilters: (.*)", plan_of(read_replay_files(spark, odd_dir, id_table(spark, [7, 8]))))
     assert "In(path, [raw/replays/7.dem.bz2,raw/replays/8.dem.bz2])" in pushed[0]

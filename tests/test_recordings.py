@@ -4,20 +4,27 @@ import bz2
 import hashlib
 import json
 import math
+import random
 import struct
+import tracemalloc
 import zlib
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from replaylake.operators import parses, validation
 from replaylake.plans import raw, replays
-from replaylake.sources.recordings import decode_recordings
-from replaylake.sources.staging import StagingCopy
+from replaylake.sources.keyed_table import KeyedTable
+from replaylake.sources.lake import Lake
+from replaylake.sources.recordings import cut_into_frames, decode_recordings
 from replaylake.sources.tables import read_table
-from replaylake.sources.task_files import resolve
 from tests import made_up
 from tests.compare import assert_rows
+from tests.stops import on_table, stopped_at
 
 ROSTER = [{"player_id": 7, "hero_id": 1, "is_radiant": True}, {"player_id": 3, "hero_id": 2, "is_radiant": False}, {}]
 
@@ -31,13 +38,149 @@ def event(tick: int, kind: str, **fields) -> bytes:
     return frame(4, tick, {"type": kind, **fields})
 
 
-def recording(requested: int, *frames: bytes, **match) -> dict:
+def recording(requested: int, *frames: bytes, roster=ROSTER, **match) -> dict:
     match = frame(1, 0, {"match_id": requested, "leagueid": 70, "game_start_tick": 60, **match})
-    body = b"".join([b"REPLAY01", *frames, *(frame(2, 0, entry) for entry in ROSTER), match])
+    body = b"".join([b"REPLAY01", *frames, *(frame(2, 0, entry) for entry in roster), match])
     content = body + struct.pack("<I", zlib.crc32(body))
     return {"requested_match_id": requested, "staged_at": made_up.LANDED, "content": content}
 
 
+def written_records(spark, data_dir: str, output_dir):
+    replays.replay_parse(spark, data_dir, str(output_dir))
+    return spark.read.parquet(f"{output_dir}/replay_parse/records")
+
+
+# A snapshot record: a roster index, and x, y, net worth and experience, each of which may be left out as None.
+RECORDS = st.tuples(st.integers(0, 2), *[st.none() | st.floats(width=32)] * 2, *[st.none() | st.integers(-2, 2)] * 2)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2**32 - 1), st.lists(RECORDS, max_size=5)), max_size=6))
+def test_tracks_equal_those_of_filling_in_value_by_value(snapshots):
+    frames, latest = [], [[None] * 4 for _ in ROSTER]
+    expected = [{"position_log": [], "net_worth_t": [], "xp_t": []} for _ in ROSTER]
+    for tick, records in snapshots:
+        payload = b""
+        for entry, *values in records:
+            stated = {place: value for place, value in enumerate(values) if value is not None}
+            payload += bytes([entry, sum(1 << place for place in stated)])
+            for place, value in stated.items():
+                payload += struct.pack("<f" if place < 2 else "<i", value)
+                latest[entry][place] = None if (math.isnan(value) if place < 2 else value == -1) else value
+            x, y, net_worth, xp = latest[entry]
+            for series, value in zip(expected[entry].values(), ({"tick": tick, "x": x, "y": y}, net_worth, xp)):
+                series.append(value)
+        frames.append(frame(3, tick, payload))
+    assert cut_into_frames(recording(1, *frames)["content"])["tracks"].to_pylist() == [expected]
+
+
+def test_a_replay_of_200_mb_of_snapshots_is_decoded_in_under_a_gigabyte():
+    snapshot = frame(3, 30, b"".join(struct.pack("<BBffii", entry % 3, 15, 1, 2, 3, entry) for entry in range(10)))
+    content = recording(1, snapshot * (snapshots := 200_000_000 // len(snapshot)))["content"]
+    tracemalloc.start()
+    try:
+        tracks = cut_into_frames(content)["tracks"].flatten()
+        assert tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() < 2**30
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(tracks.field("xp_t")[1].values, np.tile([1, 4, 7], snapshots))
+
+
+def test_a_replay_of_300_mb_is_downloaded_and_parsed(spark, tmp_path):
+    snapshots = [frame(3, tick, struct.pack("<BBi", 0, 4, tick)) for tick in range(50_000)]
+    large = recording(1, frame(9, 0, bytes(300 << 20)), *snapshots)
+    answers = [{"url": "large", "status": 200, "body": large["content"]}]
+    fetches = [made_up.fetch(1, 1, {"replay_url": "large"})]
+    data_dir = made_up.land(tmp_path, match_documents=fetches, replay_answers=answers, replay_recordings=[large])
+
+    assert raw.replay_download(spark, data_dir, f"{tmp_path}/lake").first().outcome == "downloaded"
+    assert (tmp_path / "lake/raw/replays/1.dem.bz2").read_bytes() == large["content"]
+    assert_rows(replays.replay_parse(spark, data_dir).selectExpr("sum(net_worth)"), [(sum(range(50_000)),)])
+
+
+def test_parsed_rows_show_every_sample_and_whatever_has_none(spark, tmp_path):
+    sampled = recording(1, frame(3, 30, struct.pack("<BBi", 1, 4, 9) * 2), event(5, "rune"), roster=ROSTER[:2])
+    files = [sampled, recording(2, roster=[], match_id=5), {**recording(3), "content": b""}, recording(9)]
+    found = replays.replay_parse(spark, made_up.land(tmp_path, replay_recordings=files), str(tmp_path), [1, 2, 3, 4])
+    expected = [
+        (1, 0, None, "parsed", 1, 1, 7, None),
+        *[(1, 1, index, "parsed", 1, 1, 3, 9) for index in (0, 1)],
+        (2, None, None, "id_mismatch", 5, 0, None, None),
+        (3, None, None, "unreadable", *[None] * 4),
+        (4, None, None, "not_found", *[None] * 4),
+    ]
+    assert_rows(found.select(*found.columns[:5], "events", "player_id", "net_worth"), expected)
+    problems = [(2, "id_mismatch", "other_match"), (3, "unreadable", "too_short"), (4, "not_found", None)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/replay_parse/problems"), problems)
+
+
+def whole_match(requested: int, sampled: int = 10, **match) -> dict:
+    roster = [{"player_id": 9 - at, "account_id": at, "hero_id": 1, "kills": 2} for at in range(10)]
+    first = b"".join(struct.pack("<BBii", at, 12, 5, 0) for at in range(sampled))
+    repeated = b"".join(struct.pack("<BB", at, 0) for at in range(sampled))
+    match = {"radiant_win": True, "duration_seconds": 60.0, **match}
+    return recording(requested, frame(3, 30, first), frame(3, 105, repeated), roster=roster, **match)
+
+
+def test_replays_are_published_once_and_a_stopped_run_is_finished(spark, tmp_path):
+    files = [whole_match(1, radiant_win=None), whole_match(2), whole_match(4, sampled=9), whole_match(5, match_id=1)]
+    files += [{**recording(match_id), "content": b"cut"} for match_id in (3, 6)]
+    data_dir = made_up.land(tmp_path, replay_recordings=files, **made_up.stale_rows([2, 3], [3], [2, 3, 4]))
+    lake, published, nothing = Lake(spark, tmp_path / "lake"), (1, 10, 20, 20, 100, 1.5), (0, 0, 0, None, None, None)
+    first = replays.replay_silver_ingest(spark, data_dir, lake.folder, [1, 7])
+    assert_rows(first, [(1, "published", *published), (7, "not_found", *nothing)])
+
+    with stopped_at(KeyedTable, "replace", on_table("player_timeseries.parquet")):
+        replays.replay_silver_ingest(spark, data_dir, lake.folder)
+    expected = [
+        (1, "skipped", *published),
+        (2, "published", *published),
+        (3, "skipped", 1, 1, 1, None, None, 0.0),
+        (4, "rejected", 0, 0, 1, None, None, 0.0),
+        (5, "id_mismatch", *nothing),
+        (6, "unreadable", *nothing),
+    ]
+    assert_rows(replays.replay_silver_ingest(spark, data_dir, lake.folder), expected)
+    reasons = [(4, "sampled_players"), (5, "other_match"), (6, "too_short"), (7, None)]
+    assert_rows(lake.failed_matches().read().select("match_id", "detail"), reasons)
+    findings = [(1, "null_radiant_win"), (4, "sampled_players"), (5, "match_id_mismatch")]
+    assert_rows(lake.findings().read().select("requested_match_id", "rule"), findings)
+
+
+def contexts_by_brute_force(replay) -> list[tuple]:
+    players, found = dict(enumerate(replay.players)), []
+    for number, kill in enumerate((one for one in replay.events if one.type == "hero_kill"), 1):
+        worths, allies, enemies = {}, [], []
+        side = players[kill.target].is_radiant if kill.target in players else None
+        for entry, track in enumerate(replay.tracks):
+            if earlier := [(tick, at) for at, (tick, _, _) in enumerate(track.position_log) if tick <= kill.tick]:
+                (_, x, y), worths[entry] = track.position_log[max(earlier)[1]], track.net_worth_t[max(earlier)[1]]
+                if entry != kill.target and None not in (x, y, kill.x, kill.y, players[entry].is_radiant):
+                    company = allies if players[entry].is_radiant == side else enemies
+                    company.append(math.dist((x, y), (kill.x, kill.y)))
+        seats = [players[index].player_id if index in players else None for index in (kill.actor, kill.target)]
+        near = [sum(distance <= 1200 for distance in company) for company in (allies, enemies)]
+        around = [None] * 3 if side is None else [*near, min(allies, default=None)]
+        found.append((replay.requested_match_id, number, kill.tick, *seats, worths.get(kill.target), *around))
+    return found
+
+
+def test_kill_contexts_agree_with_searching_all_samples(spark, test_data, tmp_path):
+    draw, spots, indexes = random.Random(2).choice, [0, 1200, 1201], [*range(-1, 8), None, 2**40]
+    roster = [{"player_id": 10 + at, "is_radiant": side} for at, side in enumerate([True, False] * 3 + [None])]
+    records = [struct.pack("<BBffi", draw([0, 1, 2, 3, 4, 6]), 7, draw([*spots, math.nan]), 0, at) for at in range(60)]
+    frames = [frame(3, draw([10, 20, 30]), record) for record in records]
+    for _ in range(200):
+        kill = {"actor": draw(indexes), "target": draw(indexes), "x": draw([*spots, None]), "y": 0}
+        frames.append(event(draw([9, 10, 25, 99]), "hero_kill", **kill))
+    files = [recording(1, *frames, roster=roster), recording(2, frames[-1], roster=[]), recording(3)]
+
+    for folder in (made_up.land(tmp_path, replay_recordings=files), f"{test_data}/sf0.01"):
+        usable = decode_recordings(read_table(spark, folder, "replay_recordings")).where("problem IS NULL").collect()
+        expected = [row for replay in usable for row in contexts_by_brute_force(replay)]
+        assert_rows(replays.kill_context(spark, folder), expected)
+
+
 def test_a_record_has_whole_series_with_left_out_values_filled_in(spark, tmp_path):
     snapshots = [
         frame(3, 30, struct.pack("<BBffi", 0, 7, -1, 2.5, 600) + struct.pack("<BB", 1, 0)),
@@ -46,7 +189,7 @@ def test_a_record_has_whole_series_with_left_out_values_filled_in(spark, tmp_pat
         frame(3, 90, struct.pack("<BB", 0, 0)),
     ]
     data_dir = made_up.land(tmp_path, replay_recordings=[recording(1, *snapshots, event(5, "rune", actor=1))])
-    (parsed,) = replays.replay_parse(spark, data_dir).collect()
+    (parsed,) = written_records(spark, data_dir, tmp_path).collect()
     first, second, third = parsed.players
     assert (parsed.problem, parsed.match_id, parsed.leagueid, parsed.objectives) == (None, 1, 70, [])
     assert first.position_log == [(30, -1.0, 2.5), (60, -1.0, None), (90, -1.0, None)]
@@ -55,8 +198,8 @@ def test_a_record_has_whole_series_with_left_out_values_filled_in(spark, tmp_pat
     assert list(map(json.loads, second.runes_log)) == [{"type": "rune", "actor": 1, "tick": 5}]
 
 
-def test_most_shared_replays_parse_into_records_that_ingestion_accepts(spark, test_data):
-    records = replays.replay_parse(spark, f"{test_data}/sf0.1")
+def test_most_shared_replays_parse_into_records_that_ingestion_accepts(spark, test_data, tmp_path):
+    records = written_records(spark, f"{test_data}/sf0.1", tmp_path)
     valid = validation.with_verdict(records).where("reason IS NULL")
     assert valid.count() > records.count() / 2 and valid.where("problem IS NOT NULL").isEmpty()
     assert parses.sample_rows(valid).select("match_id", "player_id").distinct().count() == 10 * valid.count()
@@ -220,20 +363,22 @@ def contents_of(folder: str | Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def test_the_cleanup_deletes_from_its_own_copy_only(spark, staged_dir, tmp_path):
-    given = contents_of(staged_dir)
+def test_the_cleanup_deletes_from_its_own_copy_only_and_a_second_run_nothing_more(spark, staged_dir, tmp_path):
+    before, lake_dir, copy = contents_of(staged_dir), f"{tmp_path}/lake", tmp_path / "lake/staging/replays"
     expected = [(f"staging/replays/{name}", *facts, len(body) * facts[-1]) for name, (body, *facts) in STAGED.items()]
-    assert_rows(raw.staging_cleanup(spark, staged_dir, f"{tmp_path}/out"), expected)
-    assert contents_of(staged_dir) == given
-
-    left = spark.read.parquet(f"{tmp_path}/out/staging_cleanup/files").where("NOT removed").collect()
-    copies = {Path(resolve(row["copy"])[1]): STAGED[row.path.removeprefix("staging/replays/")][0] for row in left}
-    assert contents_of(next(iter(copies)).parent) == copies
-
-
-def test_pruning_a_copy_again_deletes_nothing_more(spark, staged_dir):
-    copy = StagingCopy(read_table(spark, staged_dir, "replay_files"))
-    verdicts = raw.disposable_staged_replays(spark, staged_dir)
-    expected = [(f"staging/replays/{name}", facts[-1]) for name, facts in STAGED.items()]
-    for _ in range(2):
-        assert_rows(copy.prune(verdicts).selectExpr("path", "copy IS NULL"), expected)
+    kept = {copy / name.replace("/", "%2F"): body for name, (body, *facts) in STAGED.items() if not facts[-1]}
+    assert_rows(raw.staging_cleanup(spark, staged_dir, lake_dir), expected)
+    assert contents_of(copy) == kept
+
+    last_change = copy.stat().st_mtime_ns
+    assert_rows(raw.staging_cleanup(spark, staged_dir, lake_dir), expected)
+    assert copy.stat().st_mtime_ns == last_change and contents_of(staged_dir) == before
+
+
+def test_the_cleanup_leaves_the_files_that_the_lake_already_has(spark, staged_dir, tmp_path):
+    (copy := tmp_path / "lake/staging/replays").mkdir(parents=True)
+    for name in ("1.dem", "3.dem"):
+        (copy / name).write_bytes(b"earlier")
+    outcomes = raw.staging_cleanup(spark, staged_dir, f"{tmp_path}/lake").where("reason = 'recreatable'")
+    assert_rows(outcomes, [("staging/replays/1.dem", 1, "recreatable", False, 0)])
+    assert (copy / "1.dem").read_bytes() == (copy / "3.dem").read_bytes() == b"earlier"
