@@ -10,6 +10,7 @@ from replaylake.operators import validation
 from replaylake.operators.audit import differing_matches
 from replaylake.operators.lookup import rows_with_ids
 from replaylake.schemas import ALIGNED_SERIES, MATCH_LOGS, PLAYER_RESULT, STORED_ENTRY, STORED_PARSES
+from replaylake.session import run_together
 from replaylake.sources.lake import Lake
 from replaylake.sources.silver import ROW_COUNTS, Silver
 from replaylake.sources.tables import SILVER_VIEWS, MatchIds, read_silver, read_table
@@ -57,12 +58,21 @@ def publish_latest(
 
     Returns ``match_id`` and the ``reason`` for withholding it, null if it was published.
     """
+    return _publish(lake, silver, parses, scratch.keep(_newest_parses(lake, parses, matches)), scratch)
+
+
+def _newest_parses(lake: Lake, parses: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+    """Each match's highest ``parse_id``, and the ``reason`` if an earlier run has rejected that parse."""
     newest = parses.groupBy("requested_match_id").agg(F.max("parse_id").alias("parse_id"))
-    if matches is not None:
-        newest = newest.join(matches, F.col("requested_match_id") == F.col("match_id"), "left_semi")
-    rejected_before = lake.rejected_parses().around(newest).select(*newest.columns, "reason")
-    newest = scratch.keep(newest.join(rejected_before, newest.columns, "left"))
+    newest = newest if matches is None else _of_matches(newest, matches)
+    return newest.join(lake.rejected_parses().around(newest).select(*newest.columns, "reason"), newest.columns, "left")
+
+
+def _of_matches(parses: DataFrame, matches: DataFrame) -> DataFrame:
+    return parses.join(matches, F.col("requested_match_id") == F.col("match_id"), "left_semi")
+
 
+def _publish(lake: Lake, silver: Silver, parses: DataFrame, newest: DataFrame, scratch: Scratch) -> DataFrame:
     unchecked = rows_with_ids(parses.drop(*MATCH_LOGS.names), newest.where(F.isnull("reason")), "parse_id")
     checked = scratch.keep(validation.with_verdict(flatten.latest_parses(unchecked, *STORED_ENTRY.names)))
     new_rows = flatten.silver_rows(accepted(checked))
@@ -91,9 +101,12 @@ def silver_incremental_ingest(spark: SparkSession, data_dir: str, lake_dir: str
         .when(F.greatest(*silver.tables), "repaired")
         .otherwise("inserted")
     )
+    parsed = parses.select(F.col("requested_match_id").alias("match_id"))
     with Scratch(spark) as scratch:
-        before = scratch.keep(silver.presence(parses.select(F.col("requested_match_id").alias("match_id"))))
-        verdicts = publish_latest(lake, silver, parses, scratch, before.where(~F.col("complete")))
+        before, newest = run_together(
+            spark, [lambda: scratch.keep(silver.presence(parsed)), lambda: scratch.keep(_newest_parses(lake, parses))]
+        )
+        verdicts = _publish(lake, silver, parses, _of_matches(newest, before.where(~F.col("complete"))), scratch)
         outcomes = before.join(verdicts, "match_id", "left").select("match_id", outcome.alias("outcome"), "reason")
         outcomes = lake.report("silver_incremental_ingest").write("outcomes", outcomes)
     return with_contents(outcomes, silver).select("match_id", "outcome", *ROW_COUNTS.values(), "tower_damage")

@@ -11,7 +11,6 @@ from replaylake.operators.ranking import first_per_group
 from replaylake.plans.discovery import ingested_match_ids
 from replaylake.schemas import TEXT, record
 from replaylake.sources.lake import Lake
-from replaylake.sources.reports import Report
 from replaylake.sources.staging import (
     StagingCopy,
     file_digests,

@@ -3,6 +3,7 @@
 import re
 import secrets
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ READY_MARK = "_READY"
 MAX_FILES_PER_SCAN = 20_000
 
 
+@lru_cache(maxsize=256)
 def _resolve(spark: SparkSession, path: str):
+    """A path's file system and Hadoop object. Making them takes several calls into the JVM, so they are kept."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

@@ -20,7 +20,7 @@ from replaylake.workspace import checkpoint, shared_folder
 # Where the footer tables are kept from one session to the next. By default they are under ``spark.checkpoint.dir``.
 FOOTER_DIR_SETTING = "spark.replaylake.footerDir"
 
-# ``stored`` is the JSON of a file's column types. ``copy`` is the merged copy that has the rows of ``copy_files`` files.
+# ``stored`` is the JSON of a file's column types. ``copy`` names a merged copy of the rows of ``copy_files`` files.
 FOOTER = record(uri=TEXT, size_bytes=LONG, modified_at=UTC_TIME, stored=TEXT, copy=TEXT, copy_files=LONG)
 
 # A file that keeps these counts as unchanged.

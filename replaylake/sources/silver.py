@@ -11,7 +11,7 @@ from replaylake.operators.audit import combined_totals, match_contents, table_to
 from replaylake.schemas import LONG, TABLES, record
 from replaylake.session import run_together
 from replaylake.sources import folders
-from replaylake.sources.keyed_table import KeyedTable
+from replaylake.sources.keyed_table import IDS_PER_BLOCK, KeyedTable
 from replaylake.sources.tables import read_silver, read_table, table_path
 from replaylake.workspace import checkpoint
 
@@ -60,7 +60,8 @@ class Silver:
             name: KeyedTable(spark, table_path(lake_dir, name), TABLES[name], ["match_id"], **layout)
             for name, layout in layouts.items()
         }
-        self._ledger = KeyedTable(spark, table_path(lake_dir, LEDGER_TABLE), LEDGER, ["match_id"])
+        ledger_dir = table_path(lake_dir, LEDGER_TABLE)
+        self._ledger = KeyedTable(spark, ledger_dir, LEDGER, ["match_id"], ids_per_file=IDS_PER_BLOCK)
         self._install_first_tables()
 
     def read(self, around: DataFrame | None = None) -> list[DataFrame]:
