@@ -37,10 +37,13 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write rows and read them back: later steps see a frozen table whose size Spark knows."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        path = self.new_path()
+        rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":

@@ -95,7 +95,7 @@ def test_given_matches_are_ingested_without_listing_or_touching_any_other(spark,
     outcomes = match_ingest(spark, data_dir, f"{tmp_path}/lake", [7, 9])
     assert_rows(outcomes, [(7, "published", 1, 10, 30), (9, "no_url", 0, 0, 0)])
     assert_rows(read_table(spark, data_dir, "match_documents", [7, 9]).select("payload"), [(document.decode(),)])
-    assert touched(data_dir) == raw_paths(7, 9)
+    assert touched(data_dir) == {*raw_paths(7), "raw/api/matches/9.json"}
     assert read_replay_files(spark, data_dir).count() == 3 and "raw/replays/*" in touched(data_dir)
 
 
