@@ -13,30 +13,39 @@ from replaylake.workspace import Scratch, checkpoint
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled documents finds toxic. Null and empty texts stay, as do all without labels."""
+    """Drop every document, labelled or not, that a model of the labelled ones finds toxic.
+
+    A score of exactly 0.5 counts as toxic. Null and empty texts stay, and so does everything if there are no labels.
+    """
     model = toxicity.train_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, the one with the largest id. A null text equals the empty one."""
+    """Keep one row of each text: that with the largest id, or one of those that tie. A null text is the empty one."""
     return exact_dedup.drop_exact_duplicates(docs, **jobs.EXACT_COPY_RULE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near duplicates, the one with the smallest id. Texts without words stay."""
+    """Keep one row of each class of near duplicates: that with the smallest id, or one of those that tie.
+
+    A similarity of exactly 0.8 links two texts. Texts without words stay.
+    """
     return lsh_forest.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, up to three times, in training order. Texts without words go."""
+    """Each document as often as the mix takes it, up to three times, in training order.
+
+    Documents that tie for a position come in order of their ids. Texts without words go.
+    """
     return curriculum.training_order(jobs.mixing_plan(docs)).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece with its place in a sequence. Sequence ids rise with the order in which ``docs`` was written.
 
-    A document that was taken twice is packed twice.
+    A document that was taken twice is packed twice, and a null text is an empty document.
     """
     pieces = checkpoint(jobs.checksummed_pieces(with_place(docs), carried=["place"]))
     return packing.pack_pieces(pieces.orderBy("place", "piece").drop("place"))
