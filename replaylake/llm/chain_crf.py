@@ -1,6 +1,7 @@
 """A linear-chain conditional random field (Lafferty et al., 2001) with two labels and named features."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ class ChainCrf:
 
     @classmethod
     def fit(
-        cls, chains: Sequence[Chain], labels: Sequence[Sequence[bool]], *, penalty: float = 1.0, steps: int = 150
+        cls, chains: Sequence[Chain], labels: Sequence[Sequence[bool]], *, penalty: float = 0.3, steps: int = 150
     ) -> "ChainCrf":
         """Maximise the conditional likelihood of non-empty chains under a Gaussian prior, by resilient steps."""
         if not chains:
@@ -45,11 +46,11 @@ class ChainCrf:
             values += strides * np.sign(last_slope)
         return cls(dict(zip(numbers, values.tolist())), values[-4:].reshape(2, 2).tolist())
 
-    def decode(self, chain: Chain) -> list[bool]:
+    def decode(self, chain: Iterable[Sequence[str]]) -> list[bool]:
         """The likeliest labels, by the Viterbi algorithm. Ties go to true."""
-        if not chain:
+        if not (scores := [math.fsum([self.weights.get(name, 0.0) for name in names]) for names in chain]):
             return []
-        first, *scores = [sum([self.weights.get(name, 0.0) for name in names]) for names in chain]
+        first, *scores = scores
         (stay_false, to_true), (to_false, stay_true) = self.transitions
         if_false, if_true, origins = 0.0, first, []
         for score in scores:

@@ -2,13 +2,10 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-# What the markup says about a part of the page, from the least to the most likely place for the article.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
-
 # HTML elements by kind.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -18,8 +15,6 @@ _INLINE = frozenset(
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_WRAPPER_TAGS = frozenset("article div form section".split())
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -31,36 +26,25 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in classes, ids and roles that name a part of a page.
+# An inline element is no block of its own and cannot be labelled. With one of these names its text is left out.
 _ADVERT_NAMES = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
-_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disclaimer footer masthead menu modal nav navbar navigation newsletter notice pagination popup related "
-    "replies reply share sidebar signup social subscribe widget".split()
-)
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-_MAIN_NAMES = frozenset("content main".split())
 
 _STATE_NAME = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_MARKUP = re.compile(r"<[a-zA-Z/!?]")
-_MAX_ANCESTOR_TAGS = 8
+_NO_NAMES = frozenset()
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``tags`` are its own and its nearest ancestors'; it holds the blocks ``first:beyond``.
-
-    ``names`` are the words of its class, id and role.
-    """
+    """A block-level element that holds the blocks ``first:beyond``. Its ``names`` are those of class, id and role."""
 
-    tags: tuple[str, ...]
+    tag: str
     names: frozenset[str]
     parent: "Element | None"
     first: int
     beyond: int | None = None
-    zone: int = UNMARKED
 
     def lineage(self) -> Iterator["Element"]:
         """The element and all its ancestors."""
@@ -70,7 +54,7 @@ class Element:
             element = element.parent
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
     text: str
     linked_chars: int
@@ -84,69 +68,20 @@ def leaf_blocks(html: str) -> list[Block]:
     if not _CUT_OFF_MARKUP.match(parser.rawdata):
         parser.close()
     parser.end_block()
-    _mark_zones(parser.elements, parser.blocks)
-    if all(block.element.zone < MAIN for block in parser.blocks):
-        _mark_zones(parser.elements, parser.blocks, _wrappers(parser.blocks))
     return parser.blocks
 
 
 def _names(attributes: dict) -> frozenset[str]:
     named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop") if key in attributes)
-    return frozenset(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", named))) if named else ())
-
-
-def _mark_zones(elements: list[Element], blocks: list[Block], wrappers: Collection[Element] = ()) -> None:
-    teasers = _teasers(elements, blocks)
-    for element in elements:
-        element.zone = FURNITURE if element in teasers else _zone(element, element in wrappers)
-
-
-def _zone(element: Element, is_wrapper: bool) -> int:
-    tag, names, outer = element.tags[0], element.names, element.parent.zone
-    if tag in ("html", "body"):
-        return outer
-    if tag == "main":
-        return max(outer, MAIN)
-    page_header = (tag == "header" or "header" in names) and outer != ARTICLE and not names & _ARTICLE_NAMES
-    if outer == FURNITURE or (not is_wrapper and (tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES or page_header)):
-        return FURNITURE
-    if tag == "article" or names & _ARTICLE_NAMES:
-        return ARTICLE
-    return max(outer, MAIN) if names & _MAIN_NAMES else outer
-
-
-def _teasers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The articles that open with a mere link, on a page where another one opens with the headline."""
-    articles = [one for one in elements if one.tags[0] == "article" and one.first not in (one.beyond, len(blocks))]
-    lesser = {one: blocks[one.first] for one in articles if blocks[one.first].element.tags[0] != "h1"}
-    if len(lesser) == len(articles):
-        return set()
-    return {one for one, opening in lesser.items() if opening.linked_chars == len(opening.text)}
-
-
-def _wrappers(blocks: list[Block]) -> set[Element]:
-    """The elements that only frame the page, whatever they are called: a form around all of it, a sidebar layout.
-
-    They are looked for only if every headline lies in furniture: around the first article that has one, or else around
-    a headline and all other text.
-    """
-    headlines = [block.element for block in blocks if block.element.tags[0] == "h1"]
-    if {element.zone for element in headlines} != {FURNITURE}:
-        return set()
-    headline = max(headlines, key=lambda element: "article" in element.tags)
-    around = {element for element in headline.lineage() if element.tags[0] in _WRAPPER_TAGS}
-    if "article" in headline.tags:
-        return around
-    return {element for element in around if element.first == 0 and element.beyond in (None, len(blocks))}
+    return frozenset(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", named)))) if named else _NO_NAMES
 
 
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self.elements: list[Element] = []
         # Each open tag with the block-level element that it is or lies in, and whether its text is unseen.
-        self._open = [("", Element(("body",), frozenset(), None, 0), False)]
+        self._open = [("", Element("body", _NO_NAMES, None, 0), False)]
         self._open_tags, self._parts, self._linked_chars = Counter(), [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -158,9 +93,8 @@ class _BlockParser(HTMLParser):
             _, element, unseen = self._open[-1]
             if not unseen:
                 self.end_block()
-            tags = ("main" if attributes.get("role") == "main" else tag, *element.tags[: _MAX_ANCESTOR_TAGS - 1])
-            element = Element(tags, _names(attributes), element, len(self.blocks))
-            self.elements.append(element)
+            kind = "main" if attributes.get("role") == "main" else tag
+            element = Element(kind, _names(attributes), element, len(self.blocks))
         else:
             unseen = unseen or bool(_names(attributes) & _ADVERT_NAMES)
         if tag not in _VOID:
@@ -190,7 +124,7 @@ class _BlockParser(HTMLParser):
         self._parts, self._linked_chars = [], 0
 
     def _end_implied(self, tag: str) -> None:
-        while (inner := self._open[-1][1].tags[0]) == "p" or inner in _ENDS.get(tag, ()):
+        while (inner := self._open[-1][1].tag) == "p" or inner in _ENDS.get(tag, ()):
             if self._open[-1][0] in _UNSEEN:
                 return
             self.handle_endtag(inner)

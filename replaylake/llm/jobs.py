@@ -134,9 +134,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of each web page, by an extractor that learns from the pages' own markup."""
+    """The main text of each web page, by an extractor that learns from their words in many other layouts."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    texts = main_text.extract_main_text(pages, main_text.train_extractor(main_text.label_by_markup(pages)))
+    texts = main_text.extract_main_text(pages, main_text.train_extractor(main_text.compose_training_pages(pages)))
     return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 

@@ -1,6 +1,5 @@
 """Extracting the main text of web pages: a conditional random field labels each page's chain of leaf blocks."""
 
-from collections import Counter
 from functools import partial
 
 import pyarrow as pa
@@ -9,45 +8,43 @@ from pyspark.sql import functions as F
 
 from replaylake.llm.batches import map_slices, text_function
 from replaylake.llm.chain_crf import ChainCrf
-from replaylake.llm.html_blocks import FURNITURE, UNMARKED, Block, leaf_blocks
+from replaylake.llm.html_blocks import leaf_blocks
+from replaylake.llm.page_features import block_features
+from replaylake.llm.page_layouts import compose_page
 from replaylake.llm.rows import text_or_empty
 
-# Elements that say what a part of the page is for. Pages without them use ``div`` instead.
-_TELLING_TAGS = frozenset("article aside footer header main nav section".split())
 
-# The value of the feature for a block's standing. A high one is cheap to rely on, so that the model prefers it to
-# features that only happen to agree with it in the training pages.
-_STANDING_VALUE = 4
-
-_BLOCKS_PER_CHAIN = 32
-
-
-def label_by_markup(pages: DataFrame, *, max_pages: int = 2000) -> DataFrame:
+def compose_training_pages(pages: DataFrame, *, max_pages: int = 2000) -> DataFrame:
     """Labelled pages for corpora that come without any: about ``max_pages`` rows of ``html`` and ``main_text``.
 
-    The pages label themselves. Their main text is what they mark as their article, less what they mark as furniture.
-    On a page that marks no article it is the element with the most running text.
+    Each takes its words from one of the given pages, chosen by hash, and its layout from :func:`compose_page`. A small
+    corpus lends each page several times. A null page, or one without text, lends nothing.
     """
     rate = max_pages / max(pages.count(), 1)
-    sample = pages.where(F.xxhash64("page_id", "html") / 2.0**64 + 0.5 <= rate).select(_html().alias("html"))
+    lenders = pages.select(_html().alias("text"), F.xxhash64("page_id", "html").alias("draw"))
+    lenders, turns = lenders.where(F.col("draw") / 2.0**64 + 0.5 <= rate), max(int(rate), 1)
 
-    def label(html: pa.Array) -> list:
-        pages_blocks = map(leaf_blocks, html.to_pylist())
-        return [[_joined(blocks, _marked_as_main(blocks)) for blocks in pages_blocks]]
+    def compose(batch: pa.RecordBatch) -> list:
+        composed = []
+        for html, draw in zip(batch["text"].to_pylist(), batch["draw"].to_pylist()):
+            if words := [word for block in leaf_blocks(html) for word in block.text.split()]:
+                composed += [compose_page(words, draw * turns + turn) for turn in range(turns)]
+        return [[page[column] for page in composed] for column in range(2)]
 
-    return sample.withColumn("main_text", text_function(label, "text string")("html")["text"])
+    return map_slices(lenders, compose, "html string, main_text string")
 
 
 def train_extractor(labelled: DataFrame, *, max_chains: int = 4000) -> ChainCrf:
     """Learn from pages with ``html`` and ``main_text``, which has one line per block of the article.
 
-    Executors parse the pages into chains of up to 32 blocks, and at most ``max_chains`` of those, chosen by hash, are
-    fitted. Every page is also learned without its telling tags and names, for the sake of pages that have none.
+    Executors parse each page into its whole chain of blocks, and at most ``max_chains`` of those, chosen by hash, are
+    fitted. A null page teaches nothing, and a null ``main_text`` says that the page has no article.
     """
     pages = labelled.select(_html().alias("text"), text_or_empty("main_text").alias("main_text"))
-    chains = map_slices(pages, _labelled_chains, "features array<array<string>>, labels array<boolean>")
-    sample = chains.orderBy(F.xxhash64("features", "labels")).limit(max_chains).toArrow()
-    return ChainCrf.fit(sample["features"].to_pylist(), sample["labels"].to_pylist())
+    chains = map_slices(pages, _labelled_chains, "names array<string>, places array<array<int>>, labels array<boolean>")
+    sample = chains.orderBy(F.xxhash64("names", "labels")).limit(max_chains).toArrow().to_pydict()
+    features = [[[names[at] for at in place] for place in places] for names, places, _ in zip(*sample.values())]
+    return ChainCrf.fit(features, sample["labels"])
 
 
 def extract_main_text(pages: DataFrame, extractor: ChainCrf) -> DataFrame:
@@ -66,75 +63,22 @@ def _html() -> Column:
     return F.make_valid_utf8(text_or_empty("html"))
 
 
-def _joined(blocks: list[Block], keep: list[bool]) -> str:
-    return "\n".join(block.text for block, kept in zip(blocks, keep) if kept)
+def _extract(extractor: ChainCrf, html: pa.Array) -> list:
+    texts = []
+    for blocks in map(leaf_blocks, html.to_pylist()):
+        labels = extractor.decode(block_features(blocks, extractor.weights))
+        texts.append("\n".join(block.text for block, is_main in zip(blocks, labels) if is_main))
+    return [texts]
 
 
-def _extract(extractor: ChainCrf, html: pa.Array) -> list:
-    pages_blocks = map(leaf_blocks, html.to_pylist())
-    return [[_joined(blocks, extractor.decode(_features(blocks))) for blocks in pages_blocks]]
-
-
-def _standings(blocks: list[Block]) -> list[str]:
-    """How the markup ranks each block within its page."""
-    best = max((block.element.zone for block in blocks), default=UNMARKED)
-    leading = {FURNITURE: "sidelined", UNMARKED: "unmarked"}.get(best, "foremost")
-    return [leading if block.element.zone == best else "sidelined" for block in blocks]
-
-
-def _densest(blocks: list[Block], standings: list[str]) -> range:
-    """The blocks inside the element whose own paragraphs hold the most unlinked text."""
-    running_text = Counter()
-    for block, standing in zip(blocks, standings):
-        if standing != "sidelined":
-            running_text[block.element.parent or block.element] += len(block.text) - block.linked_chars
-    if not running_text:
-        return range(0)
-    element = max(running_text, key=running_text.get)
-    return range(len(blocks))[element.first : element.beyond]
-
-
-def _marked_as_main(blocks: list[Block]) -> list[bool]:
-    standings = _standings(blocks)
-    densest = _densest(blocks, standings)
-    return [
-        standing == "foremost"
-        or (standing == "unmarked" and at in densest and 2 * block.linked_chars < len(block.text))
-        for at, (block, standing) in enumerate(zip(blocks, standings))
-    ]
-
-
-def _features(blocks: list[Block], hide_markup: bool = False) -> list[list[str]]:
-    standings = ["unmarked"] * len(blocks) if hide_markup else _standings(blocks)
-    densest, features = _densest(blocks, standings), []
-    for at, (block, standing) in enumerate(zip(blocks, standings)):
-        text, tags = block.text, block.element.tags
-        if hide_markup:
-            tags = ["div" if tag in _TELLING_TAGS else tag for tag in tags]
-        # Where the markup is silent the other features must decide alone, so there they have weights of their own.
-        kind = "bare" if standing == "unmarked" else "marked"
-        features.append(
-            [
-                *[f"standing={standing}"] * _STANDING_VALUE,
-                *[f"{kind} ancestor={tag}" for tag in dict.fromkeys(tags[1:])],
-                f"{kind} tag={tags[0]}",
-                f"{kind} words={(text.count(' ') + 1).bit_length()}",
-                f"{kind} links={-(-3 * block.linked_chars // len(text))}",
-                f"{kind} sentence={text[-1] in '.!?…。'}",
-                f"{kind} copyright={'©' in text}",
-                f"{kind} densest={at in densest}",
-            ]
-        )
-    return features
-
-
-def _labelled_chains(batch: pa.RecordBatch) -> tuple[list, list]:
-    chains, labels = [], []
+def _labelled_chains(batch: pa.RecordBatch) -> tuple[list, list, list]:
+    """Per page: the names of its features, each block's features by their numbers, and each block's label."""
+    names, places, labels = [], [], []
     for html, main_text in zip(batch["text"].to_pylist(), batch["main_text"].to_pylist()):
-        blocks, lines = leaf_blocks(html), set(main_text.split("\n"))
-        wanted = [block.text in lines for block in blocks]
-        for features in (_features(blocks), _features(blocks, hide_markup=True)):
-            for first in range(0, len(blocks), _BLOCKS_PER_CHAIN):
-                chains.append(features[first : first + _BLOCKS_PER_CHAIN])
-                labels.append(wanted[first : first + _BLOCKS_PER_CHAIN])
-    return chains, labels
+        if blocks := leaf_blocks(html):
+            numbers, lines = {}, set(main_text.split("\n"))
+            chain = map(sorted, block_features(blocks))
+            places.append([[numbers.setdefault(name, len(numbers)) for name in features] for features in chain])
+            names.append(list(numbers))
+            labels.append([block.text in lines for block in blocks])
+    return names, places, labels

@@ -1,5 +1,6 @@
 import html
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from replaylake.llm import jobs
 from replaylake.llm.chain_crf import ChainCrf, marginals
 from replaylake.llm.html_blocks import leaf_blocks
-from replaylake.llm.main_text import extract_main_text, label_by_markup, train_extractor
+from replaylake.llm.main_text import compose_training_pages, extract_main_text, train_extractor
+from replaylake.llm.page_features import block_features
 from replaylake.llm.rows import read_corpus_table
 from tests.compare import assert_rows
 from tests.llm.corpus import prose, with_clashing_columns
@@ -32,6 +34,46 @@ LAYOUTS = [
     """<div role="main"><article><h1>{title}</h1><p>{a} <span class="ad">{y}</span><p>{b}<p>{c}</article>
        <article><h3><a href="/next">{x}</a></h3><p>{z}</p></article><article></article></div>""",
     """<div class="sidebar"><article><h1>{x}</h1><p>{y}</article></div><div><h1>{title}</h1><p>{a}<p>{b}<p>{c}</div>""",
+    """<div id="content"><h1 class="entry-title">{title}</h1><p>{a}</p><p>{b}</p><p>{c}</p></div>""",
+    """<main><h1>{title}</h1><div class="post-meta">{a}</div><div class="body"><p>{b}</p><p>{c}</p></div></main>""",
+    """<main><h1>{title}</h1><p>{a}</p><p>{b}</p><p>{c}</p></main><article><a href="/next">{x}</a></article>""",
+    """<header>{x}</header><article class="post social-media"><h2>{title}</h2><p>{a}<p>{b}<p>{c}</article>""",
+    """<article><h1>{title}</h1><p>{a}</p><section id="related-work"><p>{b}</p><p>{c}</p></section></article>""",
+    """<main><header><h1>{title}</h1></header><p>{a}</p><p>{b}</p><p>{c}</p></main>""",
+    """<article><h1>{title}</h1><p>{a}<p>{b}<p>{c}</article>
+       <section id="discussion"><article><p>{z}</p></article></section>""",
+    """<article><h1>{title}</h1><div><a href="/">{x}</a> <a href="/">{x}</a></div><p>{a}<p>{b}<p>{c}</article>""",
+]
+
+# Fuller layouts in the manner of a blog, a wiki, a news site, a manual and an old table design, also made up. Every
+# {a}, {b}, {c} and {title} is part of the article.
+SITE_LAYOUTS = [
+    """<body class="single single-post"><div id="page" class="site"><a class="skip-link" href="#c">{x}</a>
+       <header id="masthead"><p class="site-title"><a href="/">{x}</a></p><p class="site-description">{y}</p></header>
+       <div id="primary"><main id="main"><article class="post-7 type-post hentry"><header class="entry-header">
+       <h1>{title}</h1></header><div class="entry-content"><p>{a}</p><figure class="wp-block-image"><figcaption>{b}
+       </figcaption></figure><p>{c}</p></div><footer class="entry-footer">{x} <a href="/t">{x}</a></footer></article>
+       <div id="comments"><h2>{x}</h2><ol class="comment-list"><li class="comment"><article class="comment-body">
+       <footer>{x}</footer><div class="comment-content"><p>{z} {y}</p></div></article></ol></div></main></div>
+       <footer id="colophon"><div class="site-info">{y}</div></footer></div>""",
+    """<div id="content" role="main"><div id="siteNotice">{z}</div><h1 id="firstHeading">{title}</h1>
+       <div id="bodyContent"><div class="parser-output"><p>{a}</p><div id="toc"><ul><li><a href="#1">{x}</a></ul></div>
+       <table class="wikitable"><tr><td>{b}</table><p>{c}</p></div><div id="catlinks"><a href="/c">{x}</a></div></div>
+       </div><div id="navigation"><h2>{x}</h2><ul><li><a href="/">{y}</a></ul></div>
+       <div id="footer"><ul><li>{z}<li>{y}</ul></div>""",
+    """<div class="cmp-consent"><p>{z} {y}</p></div><header><nav><a href="/">{x}</a></nav></header><main>
+       <div class="grid"><article><div class="hero"><h1>{title}</h1><p class="standfirst">{b}</p></div>
+       <div class="share-tools"><a href="/s">{x}</a></div><div class="text-block"><p>{a}</p></div>
+       <div class="advert-wrapper"><span>{x}</span></div><div class="text-block"><p>{c}</p></div></article>
+       <section class="most-read"><h2>{x}</h2><ol><li><a href="/1">{y}</a><li><a href="/2">{z}</a></ol></section></div>
+       </main><footer><p>&copy; {y}</p></footer>""",
+    """<div class="related" role="navigation"><ul><li><a href="/i">{x}</a></ul></div><div class="document">
+       <div class="bodywrapper"><div class="body" role="main"><section id="usage"><h1>{title}</h1><p>{a}</p>
+       <div class="highlight"><pre>{b}</pre></div><section id="options"><dl><dd><p>{c}</p></dl></section></section>
+       </div></div><div class="sphinxsidebar" role="navigation"><h3>{x}</h3><p><a href="/n">{y}</a></p></div></div>
+       <div class="footer">&copy; {z}</div>""",
+    """<table><tr><td colspan="2"><b>{x}</b></td></tr><tr><td><a href="/1">{x}</a><br><a href="/2">{y}</a></td>
+       <td><h2>{title}</h2><p>{a}<p>{b}<p>{c}</td></tr></table><hr><center>&copy; {y}</center>""",
 ]
 
 
@@ -48,7 +90,7 @@ def extracted(spark, extractor: ChainCrf, rows: list[tuple]):
 
 @pytest.fixture(scope="module")
 def extractor(spark, test_data):
-    return train_extractor(label_by_markup(read_corpus_table(spark, f"{test_data}/sf0.01", "pages")))
+    return train_extractor(compose_training_pages(read_corpus_table(spark, f"{test_data}/sf0.01", "pages")))
 
 
 @pytest.mark.parametrize(
@@ -81,6 +123,15 @@ def test_layouts_that_training_never_saw(spark, extractor):
     assert_rows(extracted(spark, extractor, list(enumerate(pages))), list(enumerate(texts)))
 
 
+def test_block_precision_and_recall_on_whole_sites(extractor):
+    outcomes = Counter()
+    for page, text in (made_up_page(layout, seed) for layout in SITE_LAYOUTS for seed in range(10)):
+        blocks = leaf_blocks(page)
+        outcomes.update(zip(extractor.decode(block_features(blocks)), (one.text in text.split("\n") for one in blocks)))
+    right, wrongly_kept, lost = outcomes[True, True], outcomes[True, False], outcomes[False, True]
+    assert right / (right + wrongly_kept) >= 0.9 and right / (right + lost) >= 0.9
+
+
 def test_given_labels_outweigh_misleading_markup(spark):
     layout = "<article><div>{y}</div><div>{z}</div></article><aside><h1>{title}</h1><p>{a}<p>{b}<p>{c}</aside>{x}"
     labelled = [*(made_up_page(layout, seed) for seed in range(1, 40)), (None, None)]
@@ -100,7 +151,7 @@ def test_odd_pages(spark, extractor):
 
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, html string")
-    assert extract_main_text(pages, train_extractor(label_by_markup(pages))).collect() == []
+    assert extract_main_text(pages, train_extractor(compose_training_pages(pages))).collect() == []
 
 
 def test_the_job_returns_each_article(spark, test_data):
