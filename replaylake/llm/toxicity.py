@@ -1,9 +1,10 @@
 """Finding toxic passages as maximum-scoring segments of token log-odds.
 
-Training gives terms the log-odds of toxic against clean text, under Dirichlet priors. A linear-time scan (Ruzzo and
-Tompa, 1999) finds all maximal segments of a text. In clean text the best segment follows an extreme-value law (Karlin
-and Altschul, 1990), which tells which segments are significant for a text of that length. Their evidence is summed,
-and a Gumbel curve fitted to the labels turns the sum into a probability.
+Training gives every term of the labelled texts its log-odds of toxic against clean text, under Dirichlet priors, and
+the chance that the two differ at all. A linear-time scan (Ruzzo and Tompa, 1999) finds all maximal segments of a text.
+In clean text the best segment follows an extreme-value law (Karlin and Altschul, 1990), which tells which segments are
+significant for a text of that length. Their evidence is summed, and a Gumbel curve fitted to the labels turns the sum
+into a probability.
 """
 
 import math
@@ -25,32 +26,49 @@ from replaylake.workspace import Scratch
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 
-# A token is judged by the most specific of these that is known: its first 4 bytes, its first 6, or (0) all of it.
+# A token's terms, from the most general to the most specific: its first 4 bytes, its first 6, and (0) all of it.
 _STEM_BYTES = (4, 6, 0)
 
 # A passage is significant if clean text of the same length would hold one as strong less than once in twenty times.
 _SIGNIFICANT = math.log(20)
 
+# The prior: about one term in 20,000 tells toxic from clean text, and topic or language alone shift log-odds this much.
+_PRIOR_LOG_ODDS, _TOPIC_SPREAD = -10.0, 0.3
+
+# However often one text uses a term, it adds no more than this to the term's likelihood-ratio statistic.
+_SUPPORT_PER_TEXT = 8.0
+
 _VERDICT = "score double, passages array<struct<first_word: long, words: long, log_odds: double, p_value: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Toxic ``terms`` with their ``log_odds``, their ``share`` of toxic text, and the Gumbel curve."""
+    """All learned ``terms`` in ascending order, with their ``log_odds`` and the ``belief`` that those are no accident.
+
+    ``share`` is how much of toxic text the toxic terms make up. ``location`` and ``scale`` give the Gumbel curve.
+    """
 
     terms: np.ndarray
     log_odds: np.ndarray
+    belief: np.ndarray
     share: float
     location: float = _SIGNIFICANT
     scale: float = 1.0
 
+    def token_scores(self, words: Words) -> np.ndarray:
+        """Each of a token's terms moves its score from that of the more general ones as far as the term is believed."""
+        distinct, spelling = words.distinct()
+        scores = np.full(len(distinct.starts), math.log1p(-self.share))
+        for stem in _STEM_BYTES if len(self.terms) else ():
+            order = np.argsort(terms := _terms(distinct, stem))
+            places = np.minimum(np.searchsorted(self.terms, terms[order]), len(self.terms) - 1)
+            belief = self.belief[places] * (self.terms[places] == terms[order])
+            scores[order] += belief * (self.log_odds[places] - scores[order])
+        return scores[spelling]
+
     def scan(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple]]]:
         """Each text's evidence, and its significant passages."""
-        words = Words.of(pc.utf8_lower(texts), _SEPARATORS)
-        scores = np.full(len(words.starts), math.log1p(-self.share))
-        for stem in _STEM_BYTES:
-            term = pc.index_in(_terms(words, stem), pa.array(self.terms)).fill_null(-1).to_numpy()
-            scores[term >= 0] = self.log_odds[term[term >= 0]]
+        scores = self.token_scores(words := Words.of(pc.utf8_lower(texts), _SEPARATORS))
         evidence, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
         for text in np.unique(np.searchsorted(words.bounds, np.flatnonzero(scores > 0), "right") - 1):
             own = scores[words.bounds[text] : words.bounds[text + 1]]
@@ -95,17 +113,12 @@ def maximal_segments(scores: Sequence[float]) -> list[tuple[int, int, float]]:
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    max_labelled_rows: int = 100_000,
-    max_terms: int = 20_000,
-    prior_count: float = 0.5,
+    docs: DataFrame, labels: DataFrame, *, max_labelled_rows: int = 100_000, prior_count: float = 0.5
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1: at most ``max_labelled_rows``, by hash.
 
-    The model keeps the ``max_terms`` best supported terms, which bounds what is sent to the tasks. ``prior_count`` is
-    the Dirichlet prior's count for each word.
+    The model keeps every term of that sample, at 16 bytes each, so the sample also bounds what is sent to the tasks.
+    ``prior_count`` is the Dirichlet prior's count for each word.
 
     Null labels and ids teach nothing, and an id with both labels is toxic. Copies and most near copies count once.
     Without examples of both kinds the model finds nothing toxic.
@@ -118,10 +131,11 @@ def train_toxicity_model(
         families = map_slices(labelled, _with_family, "family long, toxic boolean, text string")
         sample = families.groupBy("family", "toxic").agg(F.make_valid_utf8(F.min("text")).alias("text"))
         sample = scratch.keep(sample)
-        lexicon = _toxic_terms(sample, prior_count, scratch).orderBy(F.desc("support"), "term").limit(max_terms)
-        lexicon = lexicon.toArrow()
-        share = np.bincount(lexicon["stem"].to_numpy(), lexicon["rate"].to_numpy(), 1).max()
-        model = ToxicityModel(lexicon["term"].to_numpy(), lexicon["log_odds"].to_numpy(), min(float(share), 0.5))
+        lexicon = _weighed_terms(sample, prior_count, scratch)
+        shares = lexicon.where("log_odds > 0").groupBy("stem").agg(F.sum(F.col("belief") * F.col("rate"))).collect()
+        table = lexicon.selectExpr("term", "float(log_odds)", "float(belief)").toArrow().sort_by("term")
+        share = min(max((total for _, total in shares), default=0.0), 0.5)
+        model = ToxicityModel(*[column.to_numpy() for column in table.columns], share)
         evidence = text_function(lambda texts: model.scan(texts)[:1], "evidence double")("text")["evidence"]
         histogram = sample.groupBy(F.round(F.least(evidence, F.lit(100)), 1), "toxic").count().collect()
     return _calibrated(model, *np.array(histogram, float).reshape(-1, 3).T)
@@ -131,14 +145,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """A row per input row: ``doc_id``, the ``score`` from 0 to 1 and every significant passage.
 
     Words lie between ASCII white space and punctuation, and their case does not matter. A null or empty text has no
-    passages and the lowest score. Null and repeated ids are passed on, other columns are ignored, texts may have any
-    length, and no rows give no rows.
+    passages and the lowest score. Of overlapping segments that tie, the shortest is the passage. Null and repeated ids
+    are passed on, other columns are ignored, texts may have any length, and no rows give no rows.
     """
     return docs.select("doc_id", model.verdict().alias("verdict")).select("doc_id", "verdict.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The unchanged rows that score below the threshold."""
+    """The unchanged rows that score below the threshold. One that ties with it goes."""
     return docs.where(model.verdict()["score"] < threshold)
 
 
@@ -155,11 +169,11 @@ def _with_family(batch: pa.RecordBatch) -> tuple:
 def _count_terms(batch: pa.RecordBatch) -> list:
     """Per term and label: its uses, and its *sightings*, which count each distinct word once per text."""
     words, toxic = Words.of(pc.utf8_lower(batch["text"]), _SEPARATORS), batch["toxic"].to_numpy(zero_copy_only=False)
-    _, example, spelling = np.unique(_terms(words, 0), return_index=True, return_inverse=True)
+    distinct, spelling = words.distinct()
     text, word, times = count_per_text(spelling, words.counts)
     counted = []
     for stem in _STEM_BYTES:
-        term, place = np.unique(_terms(words, stem)[example], return_inverse=True)
+        term, place = np.unique(_terms(distinct, stem), return_inverse=True)
         weights = toxic[text], ~toxic[text], times * toxic[text], times * ~toxic[text]
         sums = [np.bincount(place[word], weight).astype(np.int64) for weight in weights]
         in_toxic_texts = np.unique((place[word] * len(batch) + text)[toxic[text]]) // len(batch)
@@ -167,8 +181,12 @@ def _count_terms(batch: pa.RecordBatch) -> list:
     return list(map(np.concatenate, zip(*counted)))
 
 
-def _toxic_terms(sample: DataFrame, prior_count: float, scratch: Scratch) -> DataFrame:
-    """The terms that are much more frequent in toxic text, in too many sightings for that to be chance."""
+def _weighed_terms(sample: DataFrame, prior_count: float, scratch: Scratch) -> DataFrame:
+    """Every term's ``rate`` in toxic text and ``log_odds``, and the posterior ``belief`` in those.
+
+    A term's log-odds may come from a real difference, or from the luck of the sample and the topics in it. The belief
+    weighs their size against both kinds of noise.
+    """
     names = ["toxic_texts", "toxic_sightings", "clean_sightings", "toxic_uses", "clean_uses"]
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
     counts = map_slices(sample, _count_terms, ", ".join(f"{name} long" for name in ["term", "stem", *names]))
@@ -183,13 +201,13 @@ def _toxic_terms(sample: DataFrame, prior_count: float, scratch: Scratch) -> Dat
         expected = (F.col("toxic_sightings") + F.col("clean_sightings")) * share
         return F.zeroifnull(F.col(sightings) * F.log(F.col(sightings) / expected))
 
-    # A likelihood-ratio statistic of 20 arises by chance for about one term in 100,000.
-    measures = {
-        "rate": rate("toxic_uses"),
-        "log_odds": F.log(rate("toxic_uses") / rate("clean_uses")),
-        "support": 2 * (surprise("toxic_sightings") + surprise("clean_sightings")),
-    }
-    return counts.withColumns(measures).where("support >= 20 AND log_odds >= 2 AND toxic_texts >= 3")
+    log_odds, support = F.log(rate("toxic_uses") / rate("clean_uses")), F.col("support")
+    statistic = 2 * (surprise("toxic_sightings") + surprise("clean_sightings"))
+    most = F.when(log_odds > 0, _SUPPORT_PER_TEXT * F.col("toxic_texts"))
+    squared = F.col("log_odds") * F.col("log_odds")
+    clearness = F.zeroifnull(F.try_divide(support * squared, squared + support * _TOPIC_SPREAD**2))
+    measures = {"rate": rate("toxic_uses"), "log_odds": log_odds, "support": F.abs(F.least(statistic, most))}
+    return counts.withColumns(measures).withColumn("belief", 1 / (1 + F.exp(-_PRIOR_LOG_ODDS - clearness / 2)))
 
 
 def _chance(evidence, location, scale):

@@ -57,6 +57,13 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def distinct(self) -> tuple["Words", np.ndarray]:
+        """The distinct words as a single text, and which of them each word is."""
+        coded = pa.array(self.fingerprints()).dictionary_encode()
+        spelling, example = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+        example[spelling] = np.arange(len(spelling))
+        return Words(self.data, self.starts[example], self.ends[example], np.array([0, len(example)])), spelling
+
     def fingerprints(self, stem_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each whole word, or of its stem."""
         lengths = self.ends - self.starts

@@ -1,3 +1,6 @@
+import math
+
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -5,6 +8,7 @@ from hypothesis import strategies as st
 from replaylake.llm import jobs
 from replaylake.llm.rows import read_corpus_table
 from replaylake.llm.toxicity import drop_toxic, maximal_segments, score_toxicity, train_toxicity_model
+from replaylake.llm.words import Words
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -45,6 +49,39 @@ def test_every_passage_is_located_however_far_into_the_text(spark, model):
     assert found.score > 0.5 and all(passage.p_value < 0.05 for passage in found.passages)
 
 
+def test_every_term_is_kept_and_words_of_clean_text_count_against(spark):
+    rows = [(at, f"{prose(at, 400, ' '.join('abcdefghijklmnopqrstuvwxyz0123456789'))} ") for at in range(100)]
+    rows = [(at, text + (INSULT if at % 2 else "kindly")) for at, text in rows]
+    model = train_toxicity_model(documents(spark, rows), labels(spark, [(at, at % 2) for at in range(100)]))
+    assert len(model.terms) == 3 * len({word for _, text in rows for word in text.split()}) > 20_000
+    rude, kind, plain = model.token_scores(Words.of(pa.array(["grumph kindly a"])))
+    assert (rude, kind, plain) == pytest.approx((math.log(50.5 / 0.5), math.log(0.5 / 50.5), 0), abs=0.02)
+
+
+def test_scores_equal_those_of_weighing_words_and_segments_one_by_one(spark, model):
+    learned = dict(zip(model.terms.tolist(), zip(model.log_odds.tolist(), model.belief.tolist())))
+
+    def token_score(word: str) -> float:
+        score = math.log(1 - model.share)
+        for stem in (4, 6, 0):
+            term = int(Words.of(pa.array([word[: stem or None]])).fingerprints().view(int)[0]) + stem
+            log_odds, belief = learned.get(term, (0, 0))
+            score = belief * log_odds + (1 - belief) * score
+        return score
+
+    def plain_score(text: str) -> float:
+        scores = list(map(token_score, text.split()))
+        by_chance = math.log(1 + model.share * len(scores))
+        excess = [total - by_chance for _, _, total in by_brute_force(scores, 0, len(scores))]
+        evidence = sum(one for one in excess if one >= math.log(20)) or max([0, *excess])
+        gumbel = math.exp(-math.exp((model.location - evidence) / model.scale))
+        return 0.98 * gumbel + 0.02 * (evidence + 1) / (evidence + 2)
+
+    rows = list(enumerate(["", prose(1, 30), f"grumpy {prose(2, 20)}", f"{INSULT} {prose(3, 40)} snarfs"]))
+    found = score_toxicity(documents(spark, rows), model).select("doc_id", "score")
+    assert_rows(found, [(doc_id, plain_score(text)) for doc_id, text in rows])
+
+
 def test_clean_and_odd_rows_stay_unchanged(spark, model):
     clean = [(1, "harmless harmless harmless"), *odd_documents()]
     docs = documents(spark, [(2, f"ka {INSULT} lo"), *clean])
