@@ -4,6 +4,7 @@ Both decisions are votes of one-versus-one linear support vector machines over h
 separates two related languages sees only those two, so it spends all its weights on what tells them apart.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -14,12 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replaylake.llm.batches import flat_bytes, from_binaries, map_groups, text_function
+from replaylake.llm.batches import SLICE_BYTES, flat_bytes, from_binaries, map_groups, text_function
 from replaylake.llm.rows import text_or_empty
+from replaylake.workspace import checkpoint
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes by language family. All other learned labels form one more family.
+# ISO 639-1 codes by language family. All other learned labels are grouped by the likeness of their texts.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
@@ -34,10 +36,10 @@ FAMILIES = {
 _FEATURE_BITS = 14
 _LONGEST_NGRAM = 4
 _TEXTS_PER_MATRIX = 128
-_MAX_MACHINES = 2000
 
-# Training also sees excerpts of so many words, so that the machines know short texts.
+# Besides each whole text, training sees excerpts of so many words, so that the machines know short texts.
 _EXCERPT_WORDS = (1, 2, 4, 12)
+_EXCERPT_SPAN = 400
 
 # How fast confidence rises with a machine's margin: a margin of 1 gives 98%.
 _CONFIDENCE_SLOPE = 4.0
@@ -81,19 +83,19 @@ def train_language_classifier(
 ) -> LanguageClassifier:
     """Learn from ``text`` and ``lang`` of at most ``rows_per_language`` distinct texts per language, chosen by hash.
 
-    Each machine is fitted in a task of its own, on about that many texts per side. Rows with a null ``lang`` or
-    without a letter teach nothing.
+    Languages that ``families`` does not list are grouped by their n-gram profiles. Each machine is fitted on its own,
+    on about that many texts per side, and takes 64 KB: the model grows with the number of labels, never with the rows.
+    Rows with a null ``lang`` or without a letter teach nothing.
     """
     labelled = docs.select("lang", F.make_valid_utf8(text_or_empty()).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter())
     distinct = F.approx_count_distinct(F.xxhash64("text"))
-    sizes = dict(labelled.groupBy("lang").agg(distinct).limit(_MAX_MACHINES + 2).collect())
-    grouped = _by_family(sorted(sizes), families)
+    sizes = dict(labelled.groupBy("lang").agg(distinct).collect())
+    if len(sizes) < 2:
+        return LanguageClassifier([tuple(sizes)] * len(sizes), {})
+    examples = checkpoint(_examples(labelled, sizes, rows_per_language))
+    grouped = _by_family(sorted(sizes), families, examples)
     duels = [*combinations(grouped, 2), *(((a,), (b,)) for family in grouped for a, b in combinations(family, 2))]
-    if len(duels) > _MAX_MACHINES:
-        raise ValueError(f"more than {_MAX_MACHINES} machines are needed; divide the languages into more families")
-    if not duels:
-        return LanguageClassifier(grouped, {})
     roles = [
         {"machine": machine, "lang": lang, "sign": sign, "quota": -(-rows_per_language // len(side))}
         for machine, duel in enumerate(duels)
@@ -101,10 +103,9 @@ def train_language_classifier(
         for lang in side
     ]
     roles = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(roles)))
-    examples = _examples(labelled, sizes, rows_per_language).join(roles, "lang").where("rank <= quota")
-    fitted = map_groups(
-        examples.repartition(4 * len(duels), "machine").groupBy("machine"), _fit_machine, "machine long, weights binary"
-    )
+    tasks = 4 * min(len(duels), docs.sparkSession.sparkContext.defaultParallelism)
+    lessons = examples.join(roles, "lang").where("rank <= quota").repartition(tasks, "machine")
+    fitted = map_groups(lessons.groupBy("machine"), _fit_machine, "machine long, weights binary")
     machines = {duels[machine]: np.frombuffer(weights, np.float32) for machine, weights in fitted.collect()}
     return LanguageClassifier(grouped, machines)
 
@@ -130,24 +131,53 @@ def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")
 
 
-def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> list[Side]:
+def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]], examples: DataFrame) -> list[Side]:
     family_of, grouped = {code: name for name, codes in families.items() for code in codes}, {}
     for language in languages:
         grouped.setdefault(family_of.get(language), []).append(language)
-    return list(map(tuple, grouped.values()))
+    if not (unlisted := grouped.pop(None, [])):
+        return sorted(map(tuple, grouped.values()))
+    whole_texts = examples.where(F.col("lang").isin(unlisted) & (F.col("view") == 0)).groupBy("lang")
+    profiles = dict.fromkeys(unlisted, np.zeros(1 << _FEATURE_BITS, np.float32))
+    for language, profile in map_groups(whole_texts, _profile, "lang string, profile binary").collect():
+        profiles[language] = np.frombuffer(profile, np.float32)
+    # Families of about the square root of their number need few machines, both among and within them.
+    return sorted(map(tuple, [*grouped.values(), *_alike(unlisted, profiles, max(3, math.isqrt(len(unlisted))))]))
+
+
+def _profile(examples: pa.Table) -> tuple:
+    """The mean feature vector of one language's examples."""
+    examples = examples.sort_by("rank")
+    cells, values = from_binaries(examples["cells"], np.uint16)[0], from_binaries(examples["values"], np.float32)[0]
+    mean = np.bincount(cells, values, 1 << _FEATURE_BITS) / len(examples)
+    return examples["lang"][:1], [mean.astype(np.float32).tobytes()]
+
+
+def _alike(languages: list[str], profiles: Mapping[str, np.ndarray], largest: int) -> set[Side]:
+    """Unite the groups of two languages, the most similar pair first, unless the union would be too large."""
+    points = np.array([profiles[language] for language in languages])
+    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
+    group_of, pairs = {language: (language,) for language in languages}, np.triu_indices(len(languages), 1)
+    for pair in np.transpose(pairs)[np.argsort(-(points @ points.T)[pairs], kind="stable")]:
+        if len(union := {member for at in pair for member in group_of[languages[at]]}) <= largest:
+            group_of |= dict.fromkeys(union, tuple(sorted(union)))
+    return set(group_of.values())
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    """A unit vector per text: the square roots of its n-grams' shares."""
+    """A unit vector per text: the square roots of its n-grams' shares. Long texts are counted a stretch at a time."""
     data, offsets = flat_bytes(pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " "))
-    four_bytes = np.ndarray(len(data), "<u4", np.append(data, np.zeros(3, np.uint8)), strides=(1,)).copy()
-    size = len(texts) << _FEATURE_BITS
-    rows, counts = np.repeat(np.arange(len(texts)) << _FEATURE_BITS, np.diff(offsets)), np.zeros(size + 1, np.int32)
-    for length in range(1, _LONGEST_NGRAM + 1):
-        # Knuth's multiplicative hash.
-        cells = rows + ((four_bytes & (1 << 8 * length) - 1) * np.uint32(2654435761) >> 32 - _FEATURE_BITS)
-        cells[offsets[1:, None] - np.arange(1, length)] = size
-        np.add.at(counts, cells, np.int32(1))
+    all_four_bytes = np.ndarray(len(data), "<u4", np.append(data, np.zeros(3, np.uint8)), strides=(1,))
+    counts = np.zeros((size := len(texts) << _FEATURE_BITS) + 1, np.int32)
+    for first in range(0, len(data), SLICE_BYTES):
+        four_bytes = all_four_bytes[first : first + SLICE_BYTES].copy()
+        rows = np.repeat(np.arange(len(texts)) << _FEATURE_BITS, np.diff(np.clip(offsets - first, 0, len(four_bytes))))
+        for length in range(1, _LONGEST_NGRAM + 1):
+            # Knuth's multiplicative hash.
+            cells = rows + ((four_bytes & (1 << 8 * length) - 1) * np.uint32(2654435761) >> 32 - _FEATURE_BITS)
+            overhanging = offsets[1:, None] - np.arange(1, length) - first
+            cells[overhanging[(overhanging >= 0) & (overhanging < len(cells))]] = size
+            np.add.at(counts, cells, np.int32(1))
     counts = counts[:size].reshape(len(texts), -1).astype(np.float32)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
 
@@ -164,12 +194,14 @@ def _examples(labelled: DataFrame, sizes: Mapping[str, int], rows_per_language:
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5).where(F.col("draw") <= rates[F.col("lang")])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     sample = drawn.distinct().withColumn("rank", rank).where(F.col("rank") <= rows_per_language)
-    sample = sample.repartition("lang", "rank").withColumn("words", F.split("text", r"\s+"))
-    excerpts = [
-        F.array_join(F.slice("words", F.pmod(F.hash("draw", F.lit(size)), F.size("words")) + 1, size), " ")
-        for size in _EXCERPT_WORDS
-    ]
-    views = sample.select("lang", "rank", F.posexplode(F.array("text", *excerpts)).alias("view", "text"))
+
+    def excerpt(size: int) -> Column:
+        start = F.pmod(F.hash("draw", F.lit(size)), F.greatest(F.length("text") - _EXCERPT_SPAN, F.lit(1))) + 1
+        words = F.split(F.substring("text", start, _EXCERPT_SPAN), r"\s+")
+        return F.array_join(F.slice(words, F.pmod(F.hash(F.lit(size), "draw"), F.size(words)) + 1, size), " ")
+
+    views = F.posexplode(F.array("text", *map(excerpt, _EXCERPT_WORDS))).alias("view", "text")
+    views = sample.repartition("lang", "rank").select("lang", "rank", views)
     vector = text_function(_sparse_features, "cells binary, values binary", _TEXTS_PER_MATRIX)("text")
     return views.withColumn("vector", vector).select("lang", "rank", "view", "vector.*")
 

@@ -1,8 +1,13 @@
+from collections import Counter
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from replaylake.llm import jobs
-from replaylake.llm.language_id import identify_languages, train_language_classifier
+from replaylake.llm import jobs, language_id
+from replaylake.llm.language_id import LanguageClassifier, identify_languages, train_language_classifier
 from replaylake.llm.rows import read_corpus_table
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose
@@ -37,6 +42,47 @@ def test_close_relatives_are_told_apart_on_the_whole_text(spark, classifier):
     assert_rows(found.select("doc_id", "lang_pred"), [(at, lang) for at, (lang, _) in enumerate(texts)])
 
 
+def test_a_hundred_unlisted_languages_are_grouped_with_their_likes(spark):
+    scripts = [[chr(0x4E00 + 700 * family + 70 * at) for at in range(10)] for family in range(20)]
+    syllables = {
+        f"x{own}-{family}": " ".join([*letters[:5], letters[5 + own]])
+        for family, letters in enumerate(scripts)
+        for own in range(5)
+    }
+    rows = [(at, prose(at, 40, syllables[lang]), lang) for lang in syllables for at in range(8)]
+    learned = train_language_classifier(documents(spark, rows), rows_per_language=40)
+    assert all(len(family) == 5 * len({lang[3:] for lang in family}) <= 10 for family in learned.families)
+    found, _ = learned.predict(pa.array([prose(99, 40, own) for own in syllables.values()]))
+    assert found.tolist() == list(syllables)
+
+
+def test_votes_equal_those_of_counting_ngrams_and_duels_one_by_one(classifier, monkeypatch):
+    def winner(vector: np.ndarray, sides: list[tuple]) -> tuple[tuple, float]:
+        chances = {side: [] for side in sides}
+        for one, other in combinations(sides, 2):
+            chances[one].append(1 / (1 + np.exp(-4 * vector @ classifier.machines[one, other])))
+            chances[other].append(1 - chances[one][-1])
+        best = max(sides, key=lambda side: (sum(one > 0.5 for one in chances[side]), min(chances[side], default=1)))
+        return best, min(chances[best], default=1)
+
+    monkeypatch.setattr(language_id, "SLICE_BYTES", 7)
+    texts = [prose(at, 1 + at % 9, " ".join(pair)) for at, pair in enumerate(combinations(SYLLABLES.values(), 2))]
+    for text, lang, score in zip(texts, *classifier.predict(pa.array(texts))):
+        padded, vector = f" {text} ".encode(), np.zeros(1 << 14)
+        grams = Counter(padded[at : at + size] for size in range(1, 5) for at in range(len(padded) - size + 1))
+        for gram, count in grams.items():
+            vector[int.from_bytes(gram, "little") * 2654435761 % 2**32 >> 18] += count / grams.total()
+        family, sure = winner(np.sqrt(vector), classifier.families)
+        (expected,), sure_within = winner(np.sqrt(vector), [(one,) for one in family])
+        assert (lang, score) == (expected, pytest.approx(sure * sure_within, abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language():
+    duels = [(("da", "no"), ("it",)), (("da",), ("no",))]
+    undecided = LanguageClassifier([("da", "no"), ("it",)], dict.fromkeys(duels, np.zeros(1 << 14)))
+    assert [column.tolist() for column in undecided.predict(pa.array(["any"]))] == [["da"], [0.25]]
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, classifier):
     rows = [(1, "12 + 3 🙂"), (2, "ß"), *odd_documents()]
     found = identify_languages(documents(spark, rows), classifier)
