@@ -1,6 +1,7 @@
 """Running array code over texts inside tasks, a slice of bounded size at a time.
 
-A slice never splits a text, so a task's memory follows the slice size or the longest text, whichever is larger.
+A text that is longer than a slice gets one of its own, so a task's memory follows the slice size or the longest text,
+unless the caller cuts that text into pieces.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -45,14 +46,22 @@ def text_function(
     return F.arrow_udf(over_slices, StructType.fromDDL(columns))
 
 
-def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str) -> DataFrame:
-    """Turn each slice of rows with a non-null ``text`` into any number of rows, given as one array per column."""
+def map_slices(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Sequence],
+    columns: str,
+    cut: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda whole: [whole],
+) -> DataFrame:
+    """Turn each slice of rows with a non-null ``text`` into any number of rows, given as one array per column.
+
+    ``compute`` gets the pieces into which ``cut`` divides a slice one after another.
+    """
     build = _table_builder(columns)
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch["text"]):
-                yield from build(compute(batch[part])).to_batches()
+            for piece in (piece for part in _slices(batch["text"]) for piece in cut(batch[part])):
+                yield from build(compute(piece)).to_batches()
 
     return rows.mapInArrow(over_slices, columns)
 

@@ -31,11 +31,10 @@ def build_shard(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np
     return cells
 
 
-def read_counts(keys: np.ndarray, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The keys' approximate counts, from shards laid end to end at ``offsets``; 0 for an absent key."""
-    shard = shard_of(keys, len(offsets) - 1)
+def read_levels(keys: np.ndarray, shard: np.ndarray, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each key's quantised count in its ``shard``, of those laid end to end at ``offsets``; 0 for an absent key."""
     first, size = offsets[shard], np.diff(offsets).view(np.uint64)[shard]
-    levels, present = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     for level in range(_MAX_LEVEL):
         entries = extend(keys[present], np.uint64(level))
         bits = _bits(entries)
@@ -43,6 +42,10 @@ def read_counts(keys: np.ndarray, cells: np.ndarray, offsets: np.ndarray) -> np.
         if not len(present):
             break
         levels[present] = level + 1
+    return levels
+
+
+def counts_of(levels: np.ndarray) -> np.ndarray:
     return _EXPECTED_COUNT[levels]
 
 

@@ -3,12 +3,16 @@
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per text. They are told
 apart by 64-bit fingerprints. Every n-gram of the training texts is counted and none is pruned: the filter gets as
 many shards and bits as the corpus needs, so its error rate is the same at every size.
+
+Scoring works the same way at every size too. The shards are broadcast in groups of bounded size, and each *parcel* of
+texts sends every distinct n-gram to its group and gets one byte back. Long texts go through all of this in pieces.
 """
 
+import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +22,18 @@ from pyspark.sql import functions as F
 
 from replaylake.llm import bloom
 from replaylake.llm.batches import (
+    SLICE_BYTES,
     as_binaries,
     fold_groups,
     from_binaries,
     map_cogroups,
-    map_groups,
     map_slices,
     offsets_of,
     places_in_runs,
 )
 from replaylake.llm.rows import KEY_TYPE, keyed_texts, shuffle_partitions, text_or_empty
 from replaylake.llm.words import Words, count_per_text, extend
-from replaylake.operators.lookup import lookup_table
+from replaylake.session import run_together
 from replaylake.workspace import Scratch, checkpoint
 
 # The lowest bit of a key is set for single tokens and clear for longer n-grams.
@@ -40,11 +44,8 @@ _END = _SINGLE
 
 _MIN_SHARDS = 256
 _TEXT_BYTES_PER_SHARD = 8 << 20
-_ASKED_BYTES_PER_TASK = 16 << 20
-_NO_CELLS = "X'0000000000000000'"
-_SCORES = f"key {KEY_TYPE}, score double"
-
-CountReader = Callable[[np.ndarray], np.ndarray]
+_KEYS_PER_ROW = 1024
+_GROUPS_AT_ONCE = 2
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ class LanguageModel:
     order: int
     train_tokens: int
     vocabulary: int
-    filter_bytes: int
+    largest_shard_bytes: int
 
 
 def train_language_model(docs: DataFrame, *, order: int = 2, bits_per_entry: int = 10) -> LanguageModel:
@@ -67,12 +68,15 @@ def train_language_model(docs: DataFrame, *, order: int = 2, bits_per_entry: int
     texts = docs.select(text_or_empty().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = _MIN_SHARDS + order * text_bytes // _TEXT_BYTES_PER_SHARD
-    counted = map_slices(texts, partial(_count_ngrams, order, shards), "shard int, keys binary, counts binary")
+    count = partial(_count_ngrams, order, shards)
+    counted = map_slices(texts, count, "shard int, keys binary, counts binary", partial(_pieces, order))
     # Shards are equally large, so dealing them out in turn evens out the tasks better than hashing would.
     counted = counted.repartitionById(shuffle_partitions(docs), "shard")
     columns = "shard long, cells binary, tokens array<long>, counts array<long>, total long"
-    table = checkpoint(fold_groups(counted.groupBy("shard"), partial(_build_shard, bits_per_entry), columns))
-    totals = table.agg(F.sum("total"), F.sum(F.size("tokens")), F.sum(F.length("cells"))).first()
+    table = checkpoint(built := fold_groups(counted.groupBy("shard"), partial(_build_shard, bits_per_entry), columns))
+    # The shuffled counts take many times the room of the filter, and nothing needs them once that is stored.
+    built.rdd.cleanShuffleDependencies(blocking=True)
+    totals = table.agg(F.sum("total"), F.sum(F.size("tokens")), F.max(F.length("cells"))).first()
     return LanguageModel(table, shards, order, *[total or 0 for total in totals])
 
 
@@ -81,7 +85,7 @@ def score_documents(
     model: LanguageModel,
     *,
     prior_strength: float = 1000.0,
-    max_broadcast_bytes: int = 256 << 20,
+    max_broadcast_bytes: int = 32 << 20,
     common_tokens: int = 500_000,
 ) -> DataFrame:
     """The log10 probability of each whole text under the model, and under an exact add-one unigram baseline.
@@ -89,47 +93,75 @@ def score_documents(
     Returns a row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and
     ``score``. Each order is smoothed by a Dirichlet prior of ``prior_strength`` counts on the next lower one.
 
-    The filter is broadcast if it has at most ``max_broadcast_bytes``; otherwise the same probes travel to its shards.
+    A broadcast holds as many of the filter's shards as fit in ``max_broadcast_bytes``, and at least one.
     The baseline broadcasts the ``common_tokens`` most frequent ones and joins the rest. Neither limit affects a score.
 
     A null text is empty and scores as one end token. Null and repeated ids are passed on, other columns are ignored,
     texts may have any length, and no rows give no rows. A model of no texts scores everything 0.
     """
     texts = keyed_texts(docs)
-    score = partial(_log_probabilities, model.order, model.train_tokens + model.vocabulary + 1, prior_strength)
-    probe = _probe_broadcast if model.filter_bytes <= max_broadcast_bytes else _probe_shards
-    scored = probe(texts, model, score).join(_unigram_baseline(texts, model, common_tokens), "key")
+    score = partial(_score_parcel, model.order, model.train_tokens + model.vocabulary + 1, prior_strength)
+    with Scratch(docs.sparkSession) as scratch:
+        parcels = scratch.keep(map_slices(texts, _wrap, "parcel binary, text binary", partial(_pieces, model.order)))
+        answers = _probe(parcels, model, max(1, max_broadcast_bytes // max(model.largest_shard_bytes, 1)), scratch)
+        answered = parcels.groupBy("parcel").cogroup(answers.groupBy("parcel"))
+        pieces = checkpoint(map_cogroups(answered, score, f"key {KEY_TYPE}, is_last boolean, score double"))
+    # Repeated rows share their key, so the sum over a key's pieces is divided among them.
+    scores = pieces.groupBy("key").agg((F.sum("score") / F.count_if("is_last")).alias("score"))
+    per_key = scores.join(_unigram_baseline(texts, model, common_tokens), "key")
+    scored = pieces.where("is_last").select("key").join(per_key, "key")
     return scored.selectExpr("key.id AS doc_id", "n_tokens", "n_known", "base_score", "score")
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all texts' tokens end to end, and the number in each text."""
-    words = Words.of(pc.ascii_lower(texts))
-    return np.insert(words.fingerprints() | _SINGLE, words.bounds[1:], _END), words.counts + 1
+def _pieces(order: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A slice as it is, or its one long text cut between words.
+
+    Each piece repeats the ``lead`` words before it as context, and knows whether it ``is_last``.
+    """
+
+    def marked(rows: pa.RecordBatch, lead: int, is_last: bool) -> pa.RecordBatch:
+        rows = rows.append_column("lead", pa.repeat(lead, len(rows)))
+        return rows.append_column("is_last", pa.repeat(is_last, len(rows)))
+
+    text, start, context = memoryview(batch["text"][0].as_buffer()), 0, []
+    if len(batch) > 1 or len(text) <= SLICE_BYTES:
+        yield marked(batch, 0, True)
+        return
+    while start < len(text):
+        space = re.compile(rb"\s").search(text, start + SLICE_BYTES)
+        end = space.start() if space else len(text)
+        piece = b" ".join(context) + text[start:end]
+        alone = batch.drop_columns("text").append_column("text", pa.array([piece], pa.string()))
+        yield marked(alone, len(context), end == len(text))
+        start, context = end, piece.rsplit(None, order - 1)[1 - order :] if order > 1 else []
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per order and token: the key of the n-gram that ends there, and whether it lies within its text.
+def _tokens(pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of all pieces' tokens end to end, whether each counts for its piece, and the number in each piece."""
+    words = Words.of(pc.ascii_lower(pieces["text"]))
+    lengths = words.counts + 1
+    own = places_in_runs(lengths) >= pieces["lead"].to_numpy().repeat(lengths)
+    own[np.cumsum(lengths) - 1] = pieces["is_last"].to_numpy(zero_copy_only=False)
+    return np.insert(words.fingerprints() | _SINGLE, words.bounds[1:], _END), own, lengths
 
-    The end token of the text before serves as the start mark.
+
+def _ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per order and token: the key of the n-gram that ends there, and whether it lies within its piece.
+
+    The end token of the piece before serves as the start mark.
     """
-    tokens, lengths = _tokens(texts)
     keys = [tokens]
     while len(keys) < order:
         keys.append(extend(np.roll(keys[-1], 1), tokens) & ~_SINGLE)
-    return np.stack(keys), places_in_runs(lengths) >= np.arange(order)[:, None] - 1, lengths
+    return np.stack(keys), places_in_runs(lengths) >= np.arange(order)[:, None] - 1
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+def _count_ngrams(order: int, shards: int, pieces: pa.RecordBatch) -> tuple:
+    tokens, own, lengths = _tokens(pieces)
+    keys, inside = _ngrams(tokens, lengths, order)
+    keys, counts = np.unique(keys[inside & own], return_counts=True)
     present, sizes = np.unique(bloom.shard_of(keys, shards), return_counts=True)
-    return present, offsets_of(sizes)
-
-
-def _count_ngrams(order: int, shards: int, batch: pa.RecordBatch | pa.Table) -> tuple:
-    keys, inside, _ = _ngrams(batch["text"], order)
-    keys, counts = np.unique(keys[inside], return_counts=True)
-    present, offsets = _by_shard(keys, shards)
-    return present, as_binaries(keys, offsets), as_binaries(counts.astype(np.uint32), offsets)
+    return present, as_binaries(keys, offsets_of(sizes)), as_binaries(counts.astype(np.uint32), offsets_of(sizes))
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -166,68 +198,76 @@ def _without_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[first], place
 
 
-def _log_probabilities(order: int, outcomes: int, strength: float, texts: pa.Array, read: CountReader) -> np.ndarray:
-    keys, inside, lengths = _ngrams(texts, order)
-    (asked, answer), counts = _without_repeats(keys[inside]), np.zeros(keys.shape)
-    counts[inside] = read(asked)[answer]
+def _wrap(pieces: pa.RecordBatch) -> tuple:
+    """A parcel is a single row, so that asking and scoring see the same pieces in the same order."""
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, pieces.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(pieces)
+    return [uuid.uuid4().bytes], [packed.getvalue().to_pybytes()]
+
+
+def _unwrap(order: int, parcel: pa.RecordBatch | pa.Table) -> tuple:
+    pieces = pa.ipc.open_stream(parcel["text"][0].as_buffer()).read_next_batch()
+    tokens, own, lengths = _tokens(pieces)
+    return pieces, own, lengths, *_ngrams(tokens, lengths, order)
+
+
+def _questions(order: int, shards: int, group_shards: int, parcel: pa.RecordBatch) -> tuple:
+    """A parcel's distinct keys in short runs, each with its ``group`` and the place of its ``first`` key."""
+    *_, keys, inside = _unwrap(order, parcel)
+    asked, _ = _without_repeats(keys[inside])
+    groups = bloom.shard_of(asked, shards) // group_shards
+    firsts = np.union1d(np.flatnonzero(np.diff(groups)) + 1, np.arange(0, len(asked), _KEYS_PER_ROW))
+    runs = as_binaries(asked, np.append(firsts, len(asked)))
+    return pa.repeat(parcel["parcel"][0], len(firsts)), firsts, runs, groups[firsts]
+
+
+def _probe(parcels: DataFrame, model: LanguageModel, group_shards: int, scratch: Scratch) -> DataFrame:
+    """The ``levels`` for all runs of keys. Each group of shards is broadcast to the tasks that read its runs."""
+    spark, shards = parcels.sparkSession, model.shards
+    ask = partial(_questions, model.order, shards, group_shards)
+
+    def answer(group: int) -> DataFrame:
+        stored = dict(filters.where(F.col("group") == group).select("shard", "cells").collect())
+        own = range(shards)[group * group_shards :][:group_shards]
+        cells = pa.array([stored.get(shard, bytes(8)) for shard in own], pa.large_binary())
+        shared = spark.sparkContext.broadcast(from_binaries(cells, np.uint64))
+
+        def read(runs: pa.RecordBatch) -> tuple:
+            keys, offsets = from_binaries(runs["text"], np.uint64)
+            levels = bloom.read_levels(keys, bloom.shard_of(keys, shards) - own.start, *shared.value)
+            return runs["parcel"], runs["first"], as_binaries(levels, offsets)
+
+        runs = questions.where(F.col("group") == group).withColumnRenamed("keys", "text")
+        levels = scratch.keep(map_slices(runs, read, "parcel binary, first long, levels binary"))
+        shared.destroy()
+        return levels
+
+    def one_by_one(some: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return (some.slice(at, 1) for at in range(len(some)))
+
+    with Scratch(spark) as meanwhile:
+        questions = map_slices(parcels, ask, "parcel binary, first long, keys binary, group long", one_by_one)
+        filters = model.table.selectExpr("shard", "cells", f"shard DIV {group_shards} AS group")
+        questions, filters = meanwhile.keep(questions, "group"), meanwhile.keep(filters, "group")
+        turns, answers = [partial(answer, group) for group in range(-(-shards // group_shards))], []
+        for first in range(0, len(turns), _GROUPS_AT_ONCE):
+            answers += run_together(spark, turns[first : first + _GROUPS_AT_ONCE])
+    return reduce(DataFrame.union, answers)
+
+
+def _score_parcel(order: int, outcomes: int, strength: float, parcel: pa.Table, answers: pa.Table) -> tuple:
+    pieces, own, lengths, keys, inside = _unwrap(order, parcel)
+    levels, counts = from_binaries(answers.sort_by("first")["levels"], np.uint8)[0], np.zeros(keys.shape)
+    counts[inside] = bloom.counts_of(levels)[_without_repeats(keys[inside])[1]]
     probability = (counts[0] + 1) / outcomes
     for level in range(1, order):
         context = np.roll(counts[level - 1], 1) * inside[level]
         # An n-gram is no more frequent than its two shorter parts, which rules out many false positives.
         counts[level] = np.minimum(counts[level], np.minimum(context, counts[level - 1]))
         probability = (counts[level] + strength * probability) / (context + strength)
-    return np.add.reduceat(np.log10(np.minimum(probability, 1)), offsets_of(lengths)[:-1])
-
-
-def _probe_broadcast(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
-    sizes = np.ones(model.shards, np.int64)
-    for shard, size in model.table.selectExpr("shard", "length(cells) DIV 8").collect():
-        sizes[shard] = size
-    offsets = offsets_of(sizes)
-    cells = np.zeros(offsets[-1], np.uint64)
-    for shard, stored in model.table.select("shard", "cells").toLocalIterator(prefetchPartitions=True):
-        cells[offsets[shard] : offsets[shard + 1]] = np.frombuffer(stored, np.uint64)
-    shared = texts.sparkSession.sparkContext.broadcast((cells, offsets))
-
-    def score_slice(batch: pa.RecordBatch) -> tuple:
-        return batch["key"], score(batch["text"], lambda keys: bloom.read_counts(keys, *shared.value))
-
-    return map_slices(texts, score_slice, _SCORES)
-
-
-def _probe_shards(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
-    """Each parcel of texts sends its distinct n-grams to their shards, and is scored when the counts come back."""
-    order, shards = model.order, model.shards
-
-    def wrap(batch: pa.RecordBatch) -> tuple:
-        return [uuid.uuid4().bytes] * len(batch), batch["key"], batch["text"]
-
-    def ask(parcel: pa.Table) -> tuple:
-        present, keys, _ = _count_ngrams(order, shards, parcel)
-        return pa.repeat(parcel["parcel"][0], len(present)), present, keys
-
-    def answer(questions: pa.Table, shard: pa.Table) -> tuple:
-        keys, offsets = from_binaries(questions["keys"], np.uint64)
-        counts = bloom.read_counts(keys, *from_binaries(shard["cells"], np.uint64))
-        return questions["parcel"], questions["keys"], as_binaries(counts, offsets)
-
-    def finish(parcel: pa.Table, answers: pa.Table) -> tuple:
-        asked, counts = from_binaries(answers["keys"], np.uint64)[0], from_binaries(answers["counts"], float)[0]
-        return parcel["key"], score(parcel["text"], lambda keys: counts[pc.index_in(keys, pa.array(asked)).to_numpy()])
-
-    with Scratch(texts.sparkSession) as scratch:
-        parcels = scratch.keep(map_slices(texts, wrap, f"parcel binary, key {KEY_TYPE}, text string")).groupBy("parcel")
-        questions = scratch.keep(map_groups(parcels, ask, "parcel binary, shard long, keys binary"))
-        # Every parcel asks for the frequent n-grams, so a busy shard is copied to several tasks.
-        demand = questions.groupBy("shard").agg(F.ceil(F.sum(F.length("keys")) / _ASKED_BYTES_PER_TASK).alias("copies"))
-        demand = lookup_table(demand)
-        questions = questions.join(demand, "shard").withColumn("copy", F.pmod(F.xxhash64("parcel"), "copies"))
-        filters = demand.join(model.table, "shard", "left").selectExpr(
-            "shard + 0 AS shard", "explode(sequence(0L, copies - 1)) AS copy", f"coalesce(cells, {_NO_CELLS}) AS cells"
-        )
-        questions, filters = questions.groupBy("shard", "copy"), filters.groupBy("shard", "copy")
-        answers = map_cogroups(questions.cogroup(filters), answer, "parcel binary, keys binary, counts binary")
-        return checkpoint(map_cogroups(parcels.cogroup(scratch.keep(answers).groupBy("parcel")), finish, _SCORES))
+    scores = np.add.reduceat(np.log10(np.minimum(probability, 1)) * own, offsets_of(lengths)[:-1])
+    return pieces["key"], pieces["is_last"], scores
 
 
 def _unigram_baseline(texts: DataFrame, model: LanguageModel, common_tokens: int) -> DataFrame:
@@ -241,8 +281,8 @@ def _unigram_baseline(texts: DataFrame, model: LanguageModel, common_tokens: int
     common = exact.where(F.col("count") >= least).toArrow().sort_by("token")
     shared = texts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns])
     columns = f"key {KEY_TYPE}, token long, times long, known long, gain double, rows long"
-    parts = map_slices(texts, lambda batch: _baseline_parts(batch, *shared.value), columns)
-    rare = F.when(F.col("rows") == 0, F.col("count"))
+    parts = map_slices(texts, lambda batch: _baseline_parts(batch, *shared.value), columns, partial(_pieces, 1))
+    rare = F.when(F.isnull("rows"), F.col("count"))
     sums = (
         parts.join(exact.where(F.col("count") < least), "token", "left")
         .groupBy("key")
@@ -262,19 +302,20 @@ def _unigram_baseline(texts: DataFrame, model: LanguageModel, common_tokens: int
 
 
 def _baseline_parts(batch: pa.RecordBatch, common: np.ndarray, counts: np.ndarray) -> tuple:
-    """A row per text that sums up its common tokens, then a row for each of its other distinct tokens."""
-    tokens, lengths = _tokens(batch["text"])
+    """A row per piece that sums up its common tokens, then a row for each of its other distinct tokens."""
+    tokens, own, lengths = _tokens(batch)
     distinct, spelling = _without_repeats(tokens)
     distinct = distinct.view(np.int64)
     place = np.searchsorted(common, distinct)
     count = np.where(np.append(common, 0)[place] == distinct, np.append(counts, 0)[place], 0)
     starts, is_common = offsets_of(lengths)[:-1], (count > 0)[spelling]
-    known = np.add.reduceat(is_common, starts, dtype=np.int64)
-    gain = np.add.reduceat(np.log10(count + 1)[spelling], starts)
-    text, token, times = count_per_text(tokens[~is_common].view(np.int64), lengths - known)
+    known, unknown = (np.add.reduceat(kind & own, starts, dtype=np.int64) for kind in (is_common, ~is_common))
+    gain = np.add.reduceat(np.log10(count + 1)[spelling] * own, starts)
+    piece, token, times = count_per_text(tokens[~is_common & own].view(np.int64), unknown)
     # A summary row takes part in the join without using it, under a token that spreads such rows evenly.
     spread = batch["key"].field("content").to_numpy() + batch["key"].field("id").fill_null(0).to_numpy()
-    summaries = np.arange(len(batch)), spread, known, known, gain, np.ones_like(known)
-    others = text, token, times, *[np.zeros_like(times)] * 3
+    summaries = np.arange(len(batch)), spread, known, known, gain
+    others = piece, token, times, *[np.zeros_like(times)] * 2
     owner, *columns = map(np.concatenate, zip(summaries, others))
-    return batch["key"].take(owner), *columns
+    rows = pa.concat_arrays([batch["is_last"].cast(pa.int64()), pa.nulls(len(times), pa.int64())])
+    return batch["key"].take(owner), *columns, rows

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from replaylake.llm import bloom, jobs, jobs_sql
+from replaylake.llm import batches, bloom, jobs, jobs_sql, language_model
 from replaylake.llm.language_model import score_documents, train_language_model
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose, sql_rows
@@ -39,18 +39,34 @@ def test_the_filter_never_reads_too_little_and_seldom_too_much():
     draw = np.random.default_rng(0)
     keys, counts = draw.integers(0, 2**64, 40_000, np.uint64), draw.zipf(1.7, 20_000)
     cells = bloom.build_shard(keys[:20_000], counts, 10)
-    read = bloom.read_counts(keys, cells, np.array([0, len(cells)]))
+    read = bloom.counts_of(bloom.read_levels(keys, bloom.shard_of(keys, 1), cells, np.array([0, len(cells)])))
     quantised = np.append(0.75 * 2.0 ** np.frexp(counts)[1] - 0.5, np.zeros(20_000))
     assert (read >= quantised).all() and (read > quantised).mean() < 0.025
 
 
-@pytest.mark.parametrize("order, limits", [(2, {}), (3, {"max_broadcast_bytes": 0, "common_tokens": 20})])
-def test_a_roomy_filter_scores_like_quantised_counts_with_and_without_broadcasts(spark, order, limits):
+@pytest.mark.parametrize("order, limit, common_tokens", [(2, 1 << 30, 500_000), (3, 16 << 20, 20)])
+def test_a_roomy_filter_scores_like_quantised_counts_in_one_broadcast_or_several(
+    spark, monkeypatch, order, limit, common_tokens
+):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value[0].nbytes) or broadcast(value))
     training = [(seed, prose(seed, 80)) for seed in range(30)] + [(30, None), (31, "KA ka Ka")] * 2
     rows = training[:5] + odd_documents()
     model = train_language_model(documents(spark, training), order=order, bits_per_entry=40_000)
+    limits = {"max_broadcast_bytes": limit, "common_tokens": common_tokens}
     scored = score_documents(documents(spark, rows), model, prior_strength=5, **limits)
     assert_rows(scored, by_brute_force(training, rows, order, 5))
+    assert max(sent) <= limit and (len(sent) > 2) == (order == 3)
+
+
+@pytest.mark.parametrize("order", [1, 4])
+def test_texts_that_are_cut_into_pieces_count_and_score_like_whole_ones(spark, monkeypatch, order):
+    for module in (batches, language_model):
+        monkeypatch.setattr(module, "SLICE_BYTES", 20)
+    rows = [(1, prose(1, 40, "ka lo")), (2, f"{' ' * 50}{'é' * 30} ka\t\n{' ' * 50}lo ka "), (3, "ka lo")] * 2
+    model = train_language_model(documents(spark, rows), order=order, bits_per_entry=40_000)
+    scored = score_documents(documents(spark, rows), model, prior_strength=5, common_tokens=3)
+    assert_rows(scored, by_brute_force(rows, rows, order, 5))
 
 
 def test_the_job_has_an_exact_baseline_and_beats_it_on_held_out_text(spark, test_data):
