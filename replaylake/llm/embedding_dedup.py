@@ -1,18 +1,21 @@
 """Near-duplicate embeddings, through one small-world graph per shard.
 
-Distinct vectors are dealt into shards by hash, and each shard is indexed once. The shards then meet in pairs, turn by
-turn as in a round-robin tournament, and query each other with their vectors. Before a graph is searched, its beam is
-widened until an audit against brute force passes. Hits are verified in double precision and united into components.
+Distinct vectors are dealt into shards by hash, and stored with a row per shard. A task then indexes one shard, widens
+its beam until an audit against brute force passes, and keeps that graph while all stored shards stream past it as
+queries. So no graph is ever shuffled. Hits are verified in double precision and united into components.
 A beam holds only so many hits, so links are finally counted exactly within each component.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.dataset as ds
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.llm import tiles
@@ -20,13 +23,13 @@ from replaylake.llm.batches import map_groups
 from replaylake.llm.components import connected_components, spanning_links
 from replaylake.llm.rows import row_key
 from replaylake.llm.small_world import SmallWorld
+from replaylake.sources import folders
+from replaylake.sources.task_files import resolve
 from replaylake.workspace import Scratch, checkpoint
 
 _MIN_SHARDS = 4
-_MAX_TASKS = 100_000
 _BEAM_ENTRIES_AT_ONCE = 1 << 14
-_GRAPH = "shard long, dimensions int, items binary, vectors binary, layers array<binary>, hubs binary"
-_LINKS = "item long, other long"
+_SHARD = "shard int, dimensions int, items binary, vectors binary"
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class Search:
     """What makes two vectors near duplicates, and how the graphs are built, searched and audited.
 
     A shard has about ``shard_vectors`` vectors, or fewer if those would hold over ``shard_numbers`` numbers; that
-    bounds a task's memory. One job shuffles the graphs ``turns_per_job`` times, however many shards there are.
+    bounds a task's memory.
     """
 
     threshold: float = 0.95
@@ -42,7 +45,6 @@ class Search:
     audit_queries: int = 300
     shard_vectors: int = 32_768
     shard_numbers: int = 1 << 23
-    turns_per_job: int = 4
     degree: int = 16
     build_beam: int = 48
     first_beam: int = 16
@@ -54,9 +56,10 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search(), *, bl
     Returns a row per input row: ``vec_id``, ``n_links`` to other rows, ``component_id``, the smallest id in reach by
     links, and ``kept`` for the row that heads its component.
 
-    A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing. Vectors of
-    different lengths never link. A null id heads a component only if all its ids are null, and repeated rows link with
-    each other and share their result. Other columns are ignored, and no rows give no rows.
+    A cosine that ties with the threshold links. A vector that is null, empty or zero, or holds a null or non-finite
+    number, links with nothing. Vectors of different lengths never link. A null id heads a component only if all its ids
+    are null, and repeated rows link with each other and share their result. Other columns are ignored, and no rows give
+    no rows.
     """
     usable = F.expr("forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)")
     digest = F.when(usable, F.unhex(F.sha2(F.col("embedding").cast("string"), 256))).alias("digest")
@@ -68,7 +71,8 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search(), *, bl
         homes = components.selectExpr("explode(array(item, component)) AS item", "component AS home").distinct()
         members = homes.join(items.drop("digest", "key"), "item").withColumn("load", F.lit(1 / block_items))
         metric = tiles.Metric(_cosines, search.threshold, np.cos(np.arccos(search.threshold) / 2))
-        links = tiles.compare_in_tiles(members, homes.withColumnRenamed("home", "place"), metric, scratch)
+        meetings = homes.selectExpr("item", "home AS place", "true AS leads")
+        links = tiles.compare_in_tiles(members, meetings, metric, scratch)
         classes = checkpoint(tiles.duplicate_classes(rows, items, links, components))
     return classes.selectExpr("key.id AS vec_id", "n_links", "head.id AS component_id", "key = head AS kept")
 
@@ -80,31 +84,11 @@ def search_all_shards(items: DataFrame, search: Search, scratch: Scratch) -> Dat
     sharded = items.selectExpr(
         f"int(pmod(xxhash64(digest), {shards})) AS shard", "size(content) AS dimensions", "digest", "item", "content"
     )
-    graphs = scratch.keep(map_groups(_task_each(sharded, "shard", shards), partial(_index, search), _GRAPH))
-    found = []
-    for first in range(0, shards, search.turns_per_job):
-        turns = range(shards)[first : first + search.turns_per_job]
-        tasks = _task_each(meetings(graphs, shards, turns), "meeting", shards * len(turns))
-        found.append(scratch.keep(map_groups(tasks, partial(_meet, search), _LINKS)))
-    return reduce(DataFrame.union, found)
-
-
-def meetings(graphs: DataFrame, shards: int, turns: range) -> DataFrame:
-    """Each ``shard`` once per turn, with its ``partner`` and the number of their ``meeting``.
-
-    Two shards meet in the turn that their numbers add up to. So in as many turns as there are shards, each meets
-    every other and itself once.
-    """
-    return (
-        graphs.withColumn("turn", F.explode(F.lit(list(turns))))
-        .withColumn("partner", F.expr(f"pmod(turn - shard, {shards})"))
-        .withColumn("meeting", F.expr(f"int((turn - {turns.start}) * {shards} + least(shard, partner))"))
-    )
-
-
-def _task_each(rows: DataFrame, number: str, groups: int) -> GroupedData:
-    """Group rows that stand for more work than their bytes show, so that no two numbers share a task by chance."""
-    return rows.repartitionById(min(groups, _MAX_TASKS), number).groupBy(number, "dimensions")
+    stored_dir = folders.qualified(items.sparkSession, scratch.new_path())
+    by_shard = sharded.repartitionById(shards, "shard").groupBy("shard", "dimensions")
+    map_groups(by_shard, _pack, _SHARD).write.parquet(stored_dir)
+    tasks = items.sparkSession.range(shards, numPartitions=shards)
+    return scratch.keep(tasks.mapInArrow(partial(_serve_shards, search, stored_dir), "item long, other long"))
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -119,53 +103,52 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _index(search: Search, shard: pa.Table) -> tuple:
-    """A shard's graph as one row. It travels to every meeting, so its numbers are no wider than they must be."""
+def _pack(shard: pa.Table) -> tuple:
+    """A shard's vectors of one length as one row, in the random order of their digests."""
     shard = shard.sort_by("digest")
-    vectors, beam = _matrix(shard["content"]), max(search.build_beam, search.degree)
-    graph = SmallWorld.build(_unit(vectors).astype(np.float32), search.threshold, search.degree, beam)
-    *layers, hubs = [nodes.astype(np.min_scalar_type(len(shard))).tobytes() for nodes in (*graph.layers, graph.hubs)]
-    items = shard["item"].to_numpy().tobytes()
-    return shard["shard"][:1], shard["dimensions"][:1], [items], [vectors.tobytes()], [layers], [hubs]
+    items, vectors = shard["item"].to_numpy(), _matrix(shard["content"])
+    return shard["shard"][:1], shard["dimensions"][:1], [items.tobytes()], [vectors.tobytes()]
 
 
 @dataclass(frozen=True)
 class _Shard:
     items: np.ndarray
     vectors: np.ndarray
-    graph: SmallWorld
-
-    @classmethod
-    def unpack(cls, row: dict, search: Search) -> "_Shard":
-        items = np.frombuffer(row["items"], np.int64)
-        width, node = len(row["vectors"]) // len(items) // row["dimensions"], np.min_scalar_type(len(items))
-        vectors = _unit(np.frombuffer(row["vectors"], f"f{width}").reshape(len(items), -1))
-        layers = [np.frombuffer(links, node).astype(np.int32).reshape(-1, 2 * search.degree) for links in row["layers"]]
-        hubs = np.frombuffer(row["hubs"], node).astype(np.int64)
-        return cls(items, vectors, SmallWorld(vectors.astype(np.float32), layers, hubs, search.threshold))
-
-
-def _meet(search: Search, meeting: pa.Table) -> tuple:
-    """Each shard queries its partner, which is absent if it has no vectors of this length."""
-    present = {row["shard"].as_py(): _Shard.unpack(row.as_py(), search) for row in meeting.to_struct_array()}
-    visits = zip(meeting["shard"].to_pylist(), meeting["partner"].to_pylist())
-    links = [_query(present[partner], present[shard], search) for shard, partner in visits if partner in present]
-    if not links:
-        return [], []
-    ones, others = spanning_links(*map(np.concatenate, zip(*links)))
-    return ones[ones != others], others[ones != others]
-
-
-def _query(target: _Shard, asker: _Shard, search: Search) -> tuple[np.ndarray, np.ndarray]:
-    graph, queries = target.graph, asker.vectors
-    beam, _ = audited_beam(graph, queries, search)
+
+
+def _read_shards(stored: ds.Dataset, wanted: ds.Expression) -> Iterator[_Shard]:
+    """One at a time, so that a task holds no more than its own shard and one other."""
+    for file in stored.get_fragments():
+        for row in file.to_table(filter=wanted, use_threads=False).to_pylist():
+            items = np.frombuffer(row["items"], np.int64)
+            width = len(row["vectors"]) // len(items) // row["dimensions"]
+            yield _Shard(items, _unit(np.frombuffer(row["vectors"], f"f{width}").reshape(len(items), -1)))
+
+
+def _serve_shards(search: Search, stored_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, path = resolve(stored_dir)
+    stored, build_beam = ds.dataset(path, filesystem=system), max(search.build_beam, search.degree)
+    for number in (number for batch in batches for number in batch["id"].to_pylist()):
+        for own in _read_shards(stored, ds.field("shard") == number):
+            graph = SmallWorld.build(own.vectors.astype(np.float32), search.threshold, search.degree, build_beam)
+            foreign = (ds.field("shard") != number) & (ds.field("dimensions") == own.vectors.shape[1])
+            beam = None
+            for asker in chain(_read_shards(stored, foreign), [own]):
+                beam = beam or audited_beam(graph, asker.vectors, search)[0]
+                ones, others = _query(own, graph, beam, asker, search.threshold)
+                yield pa.record_batch({"item": ones[ones != others], "other": others[ones != others]})
+
+
+def _query(
+    target: _Shard, graph: SmallWorld, beam: int, asker: _Shard, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     # In its own shard a vector starts from its own node, and a satellite is also compared with its hub.
-    at_home, links = asker is target, []
+    at_home, queries, links = asker is target, asker.vectors, []
     for rows in _in_steps(len(queries), beam):
-        found = graph.search(asker.graph.vectors[rows], beam, rows if at_home else None)
+        found = graph.search(queries[rows].astype(np.float32), beam, rows if at_home else None)
         found = np.column_stack([found, graph.hubs[rows]]) if at_home else found
         cosines = (target.vectors.take(found, axis=0) @ queries[rows, :, None])[:, :, 0]
-        query, rank = np.nonzero((found >= 0) & (cosines >= search.threshold))
+        query, rank = np.nonzero((found >= 0) & (cosines >= threshold))
         links.append(spanning_links(asker.items[rows[query]], target.items[found[query, rank]]))
     return spanning_links(*map(np.concatenate, zip(*links)))
 

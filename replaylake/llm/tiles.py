@@ -24,8 +24,8 @@ from replaylake.llm.components import spanning_links
 from replaylake.operators.lookup import lookup_table
 from replaylake.workspace import Scratch, checkpoint
 
-# Keeps rounding errors from admitting an item to a core.
-_MARGIN = 1e-9
+# Keeps rounding errors on the safe side of an exact bound.
+MARGIN = 1e-9
 
 _COMPARED = ("item", "copies", "content")
 
@@ -56,15 +56,16 @@ def compare_in_tiles(members: DataFrame, meetings: DataFrame, metric: Metric, sc
     """Compare the blocks whose items meet, each pair of blocks once however often it meets.
 
     ``members`` has ``item``, ``copies``, ``content``, the ``home`` whose blocks it is dealt into, and the ``load``, its
-    share of a block. ``meetings`` has a row for each ``item`` that is present at a ``place``. The result has ``item``,
-    ``other`` and ``links``, which counts linked rows.
+    share of a block. ``meetings`` has a row for each ``item`` that is present at a ``place``; two items meet there if
+    at least one of them ``leads``. The result has ``item``, ``other`` and ``links``, which counts linked rows.
     """
     members = scratch.keep(members)
     home = F.struct(F.col("home").alias("number"), F.isnotnull("pivot").alias("is_core"))
     housed = checkpoint(members.drop("content").join(_cores(members, metric), "item", "left").withColumn("home", home))
     block = F.struct("home", F.pmod(F.xxhash64("item"), F.coalesce("blocks", F.lit(1))).alias("part"))
     dealt = housed.join(_crowded(housed), "home", "left").select("item", block.alias("block"))
-    tiles = _tiles(checkpoint(meetings.join(dealt, "item").select("place", "block.home", "block").distinct()))
+    present = meetings.join(dealt, "item").groupBy("place", "block").agg(F.bool_or("leads").alias("leads"))
+    tiles = _tiles(checkpoint(present.select("place", "block.home", "block", "leads")))
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
     rows = members.join(dealt, "item").join(sides, "block")
     rows = rows.selectExpr("low", "high", "block = low AS on_left", "block = high AS on_right", *_COMPARED)
@@ -86,7 +87,7 @@ def _cores(members: DataFrame, metric: Metric) -> DataFrame:
     def near_pivot(block: pa.Table) -> tuple:
         block = block.sort_by([("is_pivot", "descending")])
         items, contents = block["item"].to_numpy(), block["content"].combine_chunks()
-        near = metric.similarity(contents, np.arange(1), np.arange(1, len(block)))[0] >= metric.halfway + _MARGIN
+        near = metric.similarity(contents, np.arange(1), np.arange(1, len(block)))[0] >= metric.halfway + MARGIN
         return items[1:][near], items[:1].repeat(near.sum())
 
     crowds = members.join(_crowded(members), "home")
@@ -102,9 +103,9 @@ def _tiles(present: DataFrame) -> DataFrame:
         homes.toDF("place", "one")
         .join(homes.toDF("place", "another"), "place")
         .where("one < another OR (one = another AND NOT one.is_core)")
-        .join(present.toDF("place", "one", "low"), ["place", "one"])
-        .join(present.toDF("place", "another", "high"), ["place", "another"])
-        .where("low <= high")
+        .join(present.toDF("place", "one", "low", "low_leads"), ["place", "one"])
+        .join(present.toDF("place", "another", "high", "high_leads"), ["place", "another"])
+        .where("low <= high AND (low_leads OR high_leads)")
         .select("low", "high")
         .distinct()
     )

@@ -1,13 +1,11 @@
-from collections import defaultdict
-from itertools import combinations_with_replacement
-
 import numpy as np
 import pytest
 
-from replaylake.llm import jobs
-from replaylake.llm.embedding_dedup import Search, audited_beam, embedding_duplicates, meetings
+from replaylake.llm import embedding_dedup, jobs
+from replaylake.llm.embedding_dedup import Search, audited_beam, embedding_duplicates, search_all_shards
 from replaylake.llm.rows import read_corpus_table
 from replaylake.llm.small_world import SmallWorld
+from replaylake.workspace import Scratch
 from tests.compare import assert_rows
 from tests.llm.corpus import classes_by_brute_force, with_clashing_columns
 
@@ -66,21 +64,38 @@ def test_pairs_a_group_beyond_any_beam_a_chain_and_odd_rows(spark):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found.collect())
 
 
-@pytest.mark.parametrize("shards", [5, 6])
-def test_every_two_shards_meet_once_in_a_task_of_their_own(spark, shards):
-    graphs, met = spark.range(shards).toDF("shard"), defaultdict(set)
-    for turns in (range(4), range(4, shards)):
-        for row in meetings(graphs, shards, turns).collect():
-            met[turns, row.meeting].add(row.shard)
-    pairs = combinations_with_replacement(range(shards), 2)
-    assert sorted(map(sorted, met.values())) == sorted(sorted({*pair}) for pair in pairs)
+def test_every_shard_is_audited_once_and_meets_all_others_in_a_fixed_number_of_jobs(spark, monkeypatch):
+    context, audit = spark.sparkContext, embedding_dedup.audited_beam
+    audits, draw = context.accumulator(0), np.random.default_rng(5)
+    monkeypatch.setattr(embedding_dedup, "audited_beam", lambda *given: audits.add(1) or audit(*given))
+    vectors = draw.standard_normal((1000, 32)).repeat(2, axis=0) + 0.05 * draw.standard_normal((2000, 32))
+    items = embeddings(spark, list(enumerate(vectors.tolist())))
+    items = items.selectExpr("vec_id AS item", "md5(string(vec_id)) AS digest", "embedding AS content")
+
+    def jobs_with(shards: int) -> int:
+        audits.value = 0
+        context.setJobGroup(f"{shards} shards", "")
+        with Scratch(spark) as scratch:
+            links = search_all_shards(items, Search(shard_vectors=2000 // shards), scratch).distinct()
+            assert_rows(links, [(at + 1, at) for at in range(0, 2000, 2)])
+        assert audits.value == shards
+        return len(context.statusTracker().getJobIdsForGroup(f"{shards} shards"))
+
+    assert jobs_with(4) == jobs_with(16)
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    # The second vector has the length 20, so its cosine with the first is 19 / 20.
+    rows = [(1, [1.0, 0, 0, 0, 0]), (2, [19.0, 6, 1, 1, 1]), (3, [19.0, -6, -1, -1, -1.000001])]
+    rows = [(vec_id, list(map(float, vector))) for vec_id, vector in rows]
+    assert_rows(embedding_duplicates(embeddings(spark, rows)).select(*RESULT), [(1, 1, 1), (2, 1, 1), (3, 3, 0)])
 
 
-def test_long_vectors_in_many_shards_and_several_jobs(spark):
+def test_long_vectors_in_many_shards(spark):
     draw = np.random.default_rng(4)
     singles = draw.standard_normal((60, 512))
     rows = list(enumerate(np.vstack([singles, singles + 0.32 * draw.standard_normal(singles.shape)]).tolist()))
-    found = embedding_duplicates(embeddings(spark, rows), Search(shard_numbers=10_000, turns_per_job=3))
+    found = embedding_duplicates(embeddings(spark, rows), Search(shard_numbers=10_000))
     assert_rows(found.select(*RESULT), by_brute_force(rows))
 
 
