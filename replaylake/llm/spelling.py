@@ -53,8 +53,8 @@ def spelling_variants(
 
     Two words are *near* if one inserted, deleted or replaced code point turns one into the other. Returns each ``word``
     with its count ``n`` and its number of near words, ``n_near``. Its most frequent near word is its ``form``, with the
-    count ``form_n``, if that is at least ``dominance`` times as frequent; otherwise both are null. Its ``root`` is where
-    the chain of forms ends, or the word itself. ``shard_words`` sizes a task's trie and does not affect the result.
+    count ``form_n``, if that is at least ``dominance`` times as frequent; otherwise both are null. Its ``root`` is
+    where the chain of forms ends, or the word itself. ``shard_words`` sizes a task's trie and changes no result.
 
     Of equally frequent near words the smallest by code point is the form. Null words are ignored, as are other columns,
     and every repeated row counts. Words may have any length, and no rows give no rows.

@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from replaylake.llm import jobs
@@ -42,6 +43,19 @@ def test_the_mix_follows_the_schedules_through_training(spark):
     assert [row.epoch for row in order if row.document.source == "late"] == [0] * 200 + [1] * 200
 
 
+def test_positions_equal_those_of_integrating_the_schedule_in_small_steps(spark):
+    weights = {"rising": [1, 4, 9], "dipping": [3, 1, 2, 2]}
+    rows = [(at, prose(at, 1 + at % 13), None, "rising" if at < 30 else "dipping") for at in range(120)]
+    plan = plan_curriculum(documents(spark, rows), schedules(spark, **weights)).collect()
+    moments = np.linspace(0, 1, 60_001)
+    for source, schedule in weights.items():
+        own = [row for row in plan if row.document.source == source]
+        demand = np.cumsum(np.interp(moments, np.linspace(0, 1, len(schedule)), schedule))
+        positions, sizes = np.array(sorted((position, row.size) for row in own for position in row.positions)).T
+        middles = (np.cumsum(sizes) - sizes / 2) / own[0].target
+        assert positions == pytest.approx(np.interp(middles, demand / demand[-1], moments), abs=1e-4)
+
+
 def test_odd_rows_are_planned_alike_under_any_partitioning(spark):
     rows = [*odd_documents(), *((at, prose(at, 7), None, None) for at in range(40))]
     one, other = (jobs.mixing_plan(documents(spark, rows, parts)).drop("document").collect() for parts in (1, 5))

@@ -87,4 +87,5 @@ def test_the_job_digests_what_is_kept(spark, test_data):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in expected
     ]
-    assert_rows(jobs.repeated_span_removal(spark, folder), digests)
+    texts = [(bool(spans), bytes(kept).decode(errors="replace")) for _, _, spans, kept in expected]
+    assert_rows(jobs.repeated_span_removal(spark, folder), [digest + text for digest, text in zip(digests, texts)])

@@ -46,7 +46,10 @@ def by_brute_force(counts: Counter, min_letters: int = 7) -> list[tuple]:
     def root(word: str) -> str:
         return root(forms[word]) if word in forms else word
 
-    return [(one, forms.get(one), root(one), n, len(near[one]), counts.get(forms.get(one))) for one, n in counts.items()]
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]
 
 
 def runs_of(text: str | None) -> list[str]:
@@ -103,7 +106,8 @@ def test_chains_ties_and_limits_worked_by_hand(spark):
 
 def test_a_dense_vocabulary_a_long_chain_and_long_words_over_many_shards(spark):
     draw = random.Random(3)
-    counts = Counter({"".join(draw.choices("abcé", k=draw.randint(5, 7))): draw.choice([2, 3, 25]) for _ in range(4000)})
+    dense = ["".join(draw.choices("abcé", k=draw.randint(5, 7))) for _ in range(4000)]
+    counts = Counter({word: draw.choice([2, 3, 25]) for word in dense})
     counts.update({"chain" + "x" * steps: 2 * 10**steps for steps in range(6)})
     long_word = "".join(draw.choices("defghijklmnopqrstuvwxyz", k=3000))
     counts.update({long_word: 20, long_word[1:]: 2, long_word[:2000] + "a" + long_word[2001:]: 3})
