@@ -4,6 +4,9 @@ Each distinct shingle set has a path of MinHash labels in every tree. A tree is
 range-sorted paths: the leaves under a node are consecutive, and a leaf's longest match is with a neighbour. The
 prefix that candidates must match is shortened until the recall reaches its target on the similarities that this
 corpus has. Candidates are then verified on their whole shingle sets.
+
+Texts that merely share a template crowd into the same nodes without being near duplicates. The leaves of a crowded
+node therefore meet only if they also share one of their rarest shingles, a filter that loses no link.
 """
 
 import math
@@ -15,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylake.llm import tiles
@@ -27,6 +30,7 @@ from replaylake.operators.lookup import lookup_table
 from replaylake.workspace import Scratch, checkpoint
 
 _LABEL_BYTES = 2
+_CROWD_LEAVES = 32
 _SHINGLES_PER_BLOCK = 1 << 19
 _SHINGLES_PER_PRODUCT = 2048
 
@@ -71,8 +75,11 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), *, block_items:
         rows = scratch.keep(map_slices(texts, partial(_sketch, forest), columns))
         items = scratch.keep(tiles.distinct_items(rows, "shingles", "signature"))
         leaves = scratch.keep(_matched_leaves(items, forest))
-        candidates = scratch.keep(_shared_nodes(leaves, prefix_length(leaves, items, forest)))
-        homes = candidates.groupBy("item").agg(F.min("first").alias("home")).join(items, "item")
+        nodes = scratch.keep(_shared_nodes(leaves, prefix_length(leaves, items, forest)))
+        candidates = _meetings(nodes, items, texts, forest, scratch)
+        # Items that lead nowhere get homes of their own, since they need no comparing with each other.
+        home = F.when(F.bool_or("leads"), F.min("first")).otherwise(F.bitwise_not(F.min("first")))
+        homes = candidates.groupBy("item").agg(home.alias("home")).join(items, "item")
         load = F.greatest(F.col("shingles") / _SHINGLES_PER_BLOCK, F.lit(1 / block_items)).alias("load")
         homes = lookup_table(homes.select("item", "home", "key", "copies", load))
         members = texts.withColumnRenamed("text", "content").join(homes, "key").dropDuplicates(["key"]).drop("key")
@@ -169,7 +176,47 @@ def _shared_nodes(leaves: DataFrame, depth: int) -> DataFrame:
     place = F.xxhash64("tree", F.substring("path", 1, depth * _LABEL_BYTES)).alias("place")
     below = leaves.where(F.col("matched") >= depth).select(place, "item")
     nodes = below.groupBy("place").agg(F.min("item").alias("first"), F.count("*").alias("leaves"))
-    return below.join(lookup_table(nodes.where("leaves > 1").drop("leaves")), "place")
+    nodes = nodes.where("leaves > 1").select("place", "first", (F.col("leaves") > _CROWD_LEAVES).alias("is_crowded"))
+    return below.join(lookup_table(nodes), "place")
+
+
+def _meetings(nodes: DataFrame, items: DataFrame, texts: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+    """Each ``item`` at each ``place`` where it meets another, whether it ``leads`` there, and the ``first`` item there.
+
+    Two items that are both in some crowd meet at their rare shingles only, and all others at their nodes.
+    """
+    if (crowded := nodes.where("is_crowded")).isEmpty():
+        return nodes.withColumn("leads", F.lit(True))
+    crowd = lookup_table(items.join(crowded, "item", "left_semi").select("item", "key"))
+    at_nodes = nodes.where("NOT is_crowded").join(crowd, "item", "left").select("place", "item", F.isnull("key"))
+    at_shingles = _rare_shingles(texts.join(crowd, "key").dropDuplicates(["item"]), forest, scratch)
+    present = scratch.keep(at_shingles.union(at_nodes))
+    first = F.when(F.bool_or("leads") & (F.count("*") > 1), F.min("item")).alias("first")
+    return scratch.keep(present.join(lookup_table(present.groupBy("place").agg(first).dropna()), "place"))
+
+
+def _rare_shingles(crowd: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+    """Meeting places for texts by prefix filtering (Xiao et al., 2008): each ``place`` is a shingle.
+
+    With all sets ordered from rare to common, everything that two texts share lies at or after the first shingle they
+    share. For a link that must be the threshold's share ``t`` of either set, and ``2t / (1 + t)`` of the smaller one.
+    So a text is present only at shingles with the first share still to come, and ``leads`` at those with the second.
+    """
+
+    def spell_out(batch: pa.RecordBatch) -> tuple:
+        sets = shingle_sets(batch["text"], forest.shingle_words)
+        sizes = np.array(list(map(len, sets)))
+        return batch["item"].to_numpy().repeat(sizes), sizes.repeat(sizes), np.concatenate(sets).view(np.int64)
+
+    def has_left(share: float) -> Column:
+        return F.col("rest") >= share * F.col("size") - tiles.MARGIN
+
+    shingles = scratch.keep(map_slices(crowd, spell_out, "item long, size long, place long"))
+    shared = lookup_table(shingles.groupBy("place").count().where("count > 1"))
+    rest = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "place"))
+    prefixes = shingles.join(shared, "place").withColumn("rest", rest).where(has_left(forest.threshold))
+    leads = has_left(2 * forest.threshold / (1 + forest.threshold)).alias("leads")
+    return prefixes.select("place", "item", leads)
 
 
 def _jaccard(shingle_words: int, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -51,6 +51,34 @@ def test_a_tight_group_is_counted_without_any_tile(spark, monkeypatch):
     assert paired[0].isEmpty()
 
 
+def test_comparisons_among_texts_of_one_template_grow_in_proportion(spark, monkeypatch):
+    compared, jaccard = spark.sparkContext.accumulator(0), lsh_forest._jaccard
+
+    def counting(shingle_words, texts, left, right):
+        compared.add(len(left) * len(right))
+        return jaccard(shingle_words, texts, left, right)
+
+    def comparisons(pages: int) -> int:
+        template, compared.value = numbered_words("template", 0, 150), 0
+        texts = [f"{template} {numbered_words(str(at), 0, (50, 25)[at % 2])}" for at in range(pages)]
+        copies = [(pages + at, f"{texts[at]} more") for at in range(0, pages, 25)]
+        found = near_duplicates(documents(spark, [*enumerate(texts), *copies])).where("n_links > 0")
+        assert_rows(found.select(*RESULT), [(one, at, 1) for at in range(0, pages, 25) for one in (at, pages + at)])
+        return compared.value
+
+    monkeypatch.setattr(lsh_forest, "_jaccard", counting)
+    few, many = comparisons(2000), comparisons(4000)
+    assert 0 < many <= 2.2 * few < 20 * 4000
+
+
+def test_crowds_on_both_sides_of_the_threshold_lose_no_link(spark):
+    draw = random.Random(5).randrange
+    templates = [numbered_words("t", draw(6), 104 - draw(6)) for _ in range(300)]
+    texts = [f"{template} {numbered_words(str(at), 0, draw(30))}" for at, template in enumerate(templates)]
+    rows = list(enumerate([*texts, *(numbered_words("t", 0, size) for size in (84, 104, 129))]))
+    assert_rows(near_duplicates(documents(spark, rows), block_items=16).select(*RESULT), by_brute_force(rows))
+
+
 def test_the_job_finds_every_link(spark, test_data):
     folder = f"{test_data}/sf0.01"
     rows = read_corpus_table(spark, folder).select("doc_id", "text").collect()
