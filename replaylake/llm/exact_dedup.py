@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from replaylake.llm.batches import map_groups, map_slices
-from replaylake.llm.rows import KEY_TYPE, keyed_texts, one_row_per_key, shuffle_partitions
+from replaylake.llm.rows import KEY_TYPE, kept_rows, keyed_texts, shuffle_partitions
 from replaylake.operators.lookup import lookup_table
 from replaylake.workspace import checkpoint
 
@@ -78,8 +78,9 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One unchanged row of each group that :func:`exact_duplicates` finds, even if several tie."""
-    winners = exact_duplicates(docs, **options).where("kept")
-    return one_row_per_key(docs, winners.groupBy("digest", "doc_id").agg(F.min("key").alias("key")))
+    copies = exact_duplicates(docs, **options).where("group_size > 1")
+    winners = copies.where("kept").groupBy("digest", "doc_id", "kept").agg(F.min("key").alias("key"))
+    return kept_rows(docs, copies.select("key").join(winners, "key", "left").fillna({"kept": False}))
 
 
 def _digests(digest: Callable[[bytes], bytes], fold_case: bool, batch: pa.RecordBatch) -> tuple:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from replaylake.llm import tiles
 from replaylake.llm.batches import as_binaries, from_binaries, map_slices, offsets_of
 from replaylake.llm.components import connected_components
-from replaylake.llm.rows import KEY_TYPE, keyed_texts, one_row_per_key
+from replaylake.llm.rows import KEY_TYPE, kept_rows, keyed_texts
 from replaylake.llm.words import Words, extend, scramble
 from replaylake.operators.lookup import lookup_table
 from replaylake.workspace import Scratch, checkpoint
@@ -91,7 +91,7 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), *, block_items:
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One unchanged row of each class that :func:`near_duplicates` finds: the one with the smallest id."""
-    return one_row_per_key(docs, near_duplicates(docs, forest).where("kept"))
+    return kept_rows(docs, near_duplicates(docs, forest))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from replaylake.operators.lookup import lookup_table
 from replaylake.sources.tables import table_path
 from replaylake.workspace import checkpoint
 
@@ -38,10 +39,19 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), text_or_empty().alias("text"))
 
 
-def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """For each ``key`` one whole, unchanged row of the documents."""
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents without the rows whose ``key`` is not ``kept``, and with one row of each repeated key.
+
+    ``verdicts`` has a row for at least every row that goes or is repeated. Only the keys that lose a row are joined to
+    the documents, and only the rows of repeated keys are grouped.
+    """
+    by_key = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    losing = checkpoint(by_key.where("rows > 1 OR NOT kept"))
     packed = docs.select(row_key(), F.struct("*").alias("row"))
-    return packed.join(keys.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    staying = packed.join(lookup_table(losing.select("key")), "key", "left_anti")
+    if not (repeated := losing.where("kept").select("key")).isEmpty():
+        staying = staying.union(packed.join(lookup_table(repeated), "key", "left_semi").dropDuplicates(["key"]))
+    return staying.select("row.*")
 
 
 def in_fold(folds: int, fold: int) -> Column:
