@@ -85,7 +85,7 @@ def score_documents(
     model: LanguageModel,
     *,
     prior_strength: float = 1000.0,
-    max_broadcast_bytes: int = 32 << 20,
+    max_broadcast_bytes: int = 16 << 20,
     common_tokens: int = 500_000,
 ) -> DataFrame:
     """The log10 probability of each whole text under the model, and under an exact add-one unigram baseline.
@@ -218,10 +218,19 @@ def _questions(order: int, shards: int, group_shards: int, parcel: pa.RecordBatc
     asked, _ = _without_repeats(keys[inside])
     groups = bloom.shard_of(asked, shards) // group_shards
     firsts = np.union1d(np.flatnonzero(np.diff(groups)) + 1, np.arange(0, len(asked), _KEYS_PER_ROW))
-    runs = as_binaries(asked, np.append(firsts, len(asked)))
+    runs = list(map(_packed, np.split(asked, firsts[1:])))
     return pa.repeat(parcel["parcel"][0], len(firsts)), firsts, runs, groups[firsts]
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """The steps between sorted keys, laid out byte by byte. Their high bytes are zero and compress to nothing."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(run: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(run, np.uint8).reshape(8, -1).T.copy().view(np.uint64))
+
+
 def _probe(parcels: DataFrame, model: LanguageModel, group_shards: int, scratch: Scratch) -> DataFrame:
     """The ``levels`` for all runs of keys. Each group of shards is broadcast to the tasks that read its runs."""
     spark, shards = parcels.sparkSession, model.shards
@@ -234,7 +243,8 @@ def _probe(parcels: DataFrame, model: LanguageModel, group_shards: int, scratch:
         shared = spark.sparkContext.broadcast(from_binaries(cells, np.uint64))
 
         def read(runs: pa.RecordBatch) -> tuple:
-            keys, offsets = from_binaries(runs["text"], np.uint64)
+            asked = list(map(_unpacked, runs["text"].to_pylist()))
+            keys, offsets = np.concatenate(asked), offsets_of(list(map(len, asked)))
             levels = bloom.read_levels(keys, bloom.shard_of(keys, shards) - own.start, *shared.value)
             return runs["parcel"], runs["first"], as_binaries(levels, offsets)
 
