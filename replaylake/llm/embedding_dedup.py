@@ -3,7 +3,10 @@
 Distinct vectors are dealt into shards by hash, and stored with a row per shard. A task then indexes one shard, widens
 its beam until an audit against brute force passes, and keeps that graph while all stored shards stream past it as
 queries. So no graph is ever shuffled. Hits are verified in double precision and united into components.
-A beam holds only so many hits, so links are finally counted exactly within each component.
+
+A vector with few links lists them. One with more, which a beam may be too narrow to hold, only ties itself to a
+*crowd*, and the links within each crowd are counted exactly in tiles. So a chain costs no more than its links, however
+long it is, and the pairs of a large group are never listed.
 """
 
 from collections.abc import Iterator
@@ -23,6 +26,7 @@ from replaylake.llm.batches import map_groups
 from replaylake.llm.components import connected_components, spanning_links
 from replaylake.llm.rows import row_key
 from replaylake.llm.small_world import SmallWorld
+from replaylake.operators.lookup import lookup_table
 from replaylake.sources import folders
 from replaylake.sources.task_files import resolve
 from replaylake.workspace import Scratch, checkpoint
@@ -30,6 +34,7 @@ from replaylake.workspace import Scratch, checkpoint
 _MIN_SHARDS = 4
 _BEAM_ENTRIES_AT_ONCE = 1 << 14
 _SHARD = "shard int, dimensions int, items binary, vectors binary"
+_FOUND = "item long, other long, in_crowd boolean"
 
 
 @dataclass(frozen=True)
@@ -37,7 +42,8 @@ class Search:
     """What makes two vectors near duplicates, and how the graphs are built, searched and audited.
 
     A shard has about ``shard_vectors`` vectors, or fewer if those would hold over ``shard_numbers`` numbers; that
-    bounds a task's memory.
+    bounds a task's memory. A vector lists at most its share of ``listed_links`` in each shard, or one link if that
+    share is less. Where it has more, they are counted in tiles.
     """
 
     threshold: float = 0.95
@@ -48,6 +54,7 @@ class Search:
     degree: int = 16
     build_beam: int = 48
     first_beam: int = 16
+    listed_links: int = 32
 
 
 def embedding_duplicates(embeddings: DataFrame, search: Search = Search(), *, block_items: int = 1024) -> DataFrame:
@@ -67,18 +74,42 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search(), *, bl
         content = F.col("embedding").alias("content")
         rows = scratch.keep(embeddings.select(row_key("vec_id", "embedding"), digest, content))
         items = scratch.keep(tiles.distinct_items(rows, "content"))
-        components = connected_components(search_all_shards(items, search, scratch))
-        homes = components.selectExpr("explode(array(item, component)) AS item", "component AS home").distinct()
+        found = search_all_shards(items, search, scratch)
+        homes = _homes_in_crowds(found)
         members = homes.join(items.drop("digest", "key"), "item").withColumn("load", F.lit(1 / block_items))
         metric = tiles.Metric(_cosines, search.threshold, np.cos(np.arccos(search.threshold) / 2))
         meetings = homes.selectExpr("item", "home AS place", "true AS leads")
-        links = tiles.compare_in_tiles(members, meetings, metric, scratch)
-        classes = checkpoint(tiles.duplicate_classes(rows, items, links, components))
+        in_crowds = tiles.compare_in_tiles(members, meetings, metric, scratch)
+        links = in_crowds.union(scratch.keep(_listed_links(found, homes, items)))
+        classes = checkpoint(tiles.duplicate_classes(rows, items, links, connected_components(links)))
     return classes.selectExpr("key.id AS vec_id", "n_links", "head.id AS component_id", "key = head AS kept")
 
 
+def _homes_in_crowds(found: DataFrame) -> DataFrame:
+    """Each ``item`` of a crowd, with the crowd's smallest item as its ``home``."""
+    crowds = connected_components(found.where("in_crowd"))
+    return checkpoint(crowds.selectExpr("explode(array(item, component)) AS item", "component AS home").distinct())
+
+
+def _listed_links(found: DataFrame, homes: DataFrame, items: DataFrame) -> DataFrame:
+    """Both ends of each listed link that no crowd counts, with the rows at the other end as ``links``."""
+    return (
+        found.where("NOT in_crowd")
+        .selectExpr("stack(2, item, other, other, item) AS (item, other)")
+        .distinct()
+        .join(homes, "item", "left")
+        .join(homes.toDF("other", "other_home"), "other", "left")
+        .where("(home = other_home) IS NOT TRUE")
+        .join(lookup_table(items.where("copies > 1").selectExpr("item AS other", "copies")), "other", "left")
+        .selectExpr("item", "other", "coalesce(copies, 1L) AS links")
+    )
+
+
 def search_all_shards(items: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
-    """Links of ``item`` and ``other`` that connect whatever the searches found and verified."""
+    """What the searches found and verified, as an ``item`` and a smaller ``other``, perhaps more than once.
+
+    The two link directly, unless ``in_crowd`` is set. Then they are only known to belong to the same crowd.
+    """
     count, numbers = items.agg(F.count("*"), F.zeroifnull(F.sum(F.size("content")))).first()
     shards = max(_MIN_SHARDS, -(-count // search.shard_vectors), -(-numbers // search.shard_numbers))
     sharded = items.selectExpr(
@@ -88,7 +119,7 @@ def search_all_shards(items: DataFrame, search: Search, scratch: Scratch) -> Dat
     by_shard = sharded.repartitionById(shards, "shard").groupBy("shard", "dimensions")
     map_groups(by_shard, _pack, _SHARD).write.parquet(stored_dir)
     tasks = items.sparkSession.range(shards, numPartitions=shards)
-    return scratch.keep(tasks.mapInArrow(partial(_serve_shards, search, stored_dir), "item long, other long"))
+    return scratch.keep(tasks.mapInArrow(partial(_serve_shards, search, stored_dir, shards), _FOUND))
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -125,7 +156,9 @@ def _read_shards(stored: ds.Dataset, wanted: ds.Expression) -> Iterator[_Shard]:
             yield _Shard(items, _unit(np.frombuffer(row["vectors"], f"f{width}").reshape(len(items), -1)))
 
 
-def _serve_shards(search: Search, stored_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _serve_shards(
+    search: Search, stored_dir: str, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     system, path = resolve(stored_dir)
     stored, build_beam = ds.dataset(path, filesystem=system), max(search.build_beam, search.degree)
     for number in (number for batch in batches for number in batch["id"].to_pylist()):
@@ -135,22 +168,51 @@ def _serve_shards(search: Search, stored_dir: str, batches: Iterator[pa.RecordBa
             beam = None
             for asker in chain(_read_shards(stored, foreign), [own]):
                 beam = beam or audited_beam(graph, asker.vectors, search)[0]
-                ones, others = _query(own, graph, beam, asker, search.threshold)
-                yield pa.record_batch({"item": ones[ones != others], "other": others[ones != others]})
-
-
-def _query(
-    target: _Shard, graph: SmallWorld, beam: int, asker: _Shard, threshold: float
+                # A beam that is full of links may hide more, so its links are never taken for the whole list.
+                most_listed = min(max(search.listed_links // shards, 1), beam - 1)
+                yield from _query(own, graph, beam, asker, most_listed)
+
+
+def _query(target: _Shard, graph: SmallWorld, beam: int, asker: _Shard, most_listed: int) -> Iterator[pa.RecordBatch]:
+    """The links of the askers that have few in this shard, and as few ties as connect the others with theirs."""
+    is_in_large_family, ties = np.bincount(graph.hubs)[graph.hubs] > most_listed + 1, []
+    for rows in _in_steps(len(asker.items), beam):
+        asking, nodes = _verified_hits(target, graph, beam, asker, rows, is_in_large_family)
+        ones, others = asker.items[asking], target.items[nodes]
+        weights = np.where(is_in_large_family[nodes], most_listed + 1, ones != others)
+        in_crowd = np.bincount(asking, weights)[asking] > most_listed
+        ties.append(spanning_links(ones[in_crowd], others[in_crowd]))
+        yield _as_found(ones[~in_crowd], others[~in_crowd], in_crowd=False)
+    yield _as_found(*spanning_links(*map(np.concatenate, zip(*ties))), in_crowd=True)
+
+
+def _verified_hits(
+    target: _Shard, graph: SmallWorld, beam: int, asker: _Shard, rows: np.ndarray, is_in_large_family: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of one of the asker's ``rows`` and a vector of the target that link in double precision.
+
+    A search names only the nearest member of a *family*, which is a hub with its satellites. That member stands for a
+    large family, and a small one is compared in full.
+    """
     # In its own shard a vector starts from its own node, and a satellite is also compared with its hub.
-    at_home, queries, links = asker is target, asker.vectors, []
-    for rows in _in_steps(len(queries), beam):
-        found = graph.search(queries[rows].astype(np.float32), beam, rows if at_home else None)
-        found = np.column_stack([found, graph.hubs[rows]]) if at_home else found
-        cosines = (target.vectors.take(found, axis=0) @ queries[rows, :, None])[:, :, 0]
-        query, rank = np.nonzero((found >= 0) & (cosines >= threshold))
-        links.append(spanning_links(asker.items[rows[query]], target.items[found[query, rank]]))
-    return spanning_links(*map(np.concatenate, zip(*links)))
+    at_home, queries = asker is target, asker.vectors
+    found = graph.search(queries[rows].astype(np.float32), beam, rows if at_home else None)
+    found = np.column_stack([found, graph.hubs[rows]]) if at_home else found
+    cosines = (target.vectors.take(found, axis=0) @ queries[rows, :, None])[:, :, 0]
+    query, rank = np.nonzero((found >= 0) & (cosines >= graph.threshold))
+    asking, nodes = rows[query], found[query, rank]
+    hit, relatives = graph.relatives(nodes[~is_in_large_family[nodes]])
+    further = np.stack([asking[~is_in_large_family[nodes]][hit], relatives])
+    pairs = [np.stack([asking, nodes])]
+    for some in np.array_split(further, len(hit) // _BEAM_ENTRIES_AT_ONCE + 1, axis=1):
+        pairs.append(some[:, (queries[some[0]] * target.vectors[some[1]]).sum(axis=1) >= graph.threshold])
+    asking, nodes = np.hstack(pairs)
+    return np.divmod(np.unique(asking * len(target.items) + nodes), len(target.items))
+
+
+def _as_found(ones: np.ndarray, others: np.ndarray, *, in_crowd: bool) -> pa.RecordBatch:
+    ends = np.sort(np.stack([ones, others])[:, ones != others], axis=0)
+    return pa.record_batch({"item": ends[1], "other": ends[0], "in_crowd": np.full(ends.shape[1], in_crowd)})
 
 
 def _in_steps(queries: int, beam: int) -> list[np.ndarray]:

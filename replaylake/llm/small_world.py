@@ -8,10 +8,11 @@ search that comes close to the node looks through its satellites.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from replaylake.llm.batches import places_in_runs
+from replaylake.llm.batches import offsets_of, places_in_runs
 
 _MAX_WAVE = 512
 
@@ -67,6 +68,19 @@ class SmallWorld:
             found[query[near], rank[near]] = members[(queries[query[near]] @ self.vectors[members].T).argmax(axis=1)]
         return found
 
+    def relatives(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every other vector that shares its hub with one of the nodes, after that node's position among them."""
+        by_hub, starts = self._families
+        sizes = starts[self.hubs[nodes] + 1] - starts[self.hubs[nodes]]
+        positions = np.arange(len(nodes)).repeat(sizes)
+        members = by_hub[starts[self.hubs[nodes[positions]]] + places_in_runs(sizes)]
+        return positions[members != nodes[positions]], members[members != nodes[positions]]
+
+    @cached_property
+    def _families(self) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of the finished graph in the order of their hubs, and where each hub's vectors start."""
+        return np.argsort(self.hubs, kind="stable"), offsets_of(np.bincount(self.hubs, minlength=len(self.hubs)))
+
     def _descend(self, queries: np.ndarray, beam: int, entries: np.ndarray | None = None) -> np.ndarray:
         if entries is None:
             entries = np.zeros(len(queries), np.int64)

@@ -77,13 +77,57 @@ def test_every_shard_is_audited_once_and_meets_all_others_in_a_fixed_number_of_j
         context.setJobGroup(f"{shards} shards", "")
         with Scratch(spark) as scratch:
             links = search_all_shards(items, Search(shard_vectors=2000 // shards), scratch).distinct()
-            assert_rows(links, [(at + 1, at) for at in range(0, 2000, 2)])
+            assert_rows(links, [(at + 1, at, False) for at in range(0, 2000, 2)])
         assert audits.value == shards
         return len(context.statusTracker().getJobIdsForGroup(f"{shards} shards"))
 
     assert jobs_with(4) == jobs_with(16)
 
 
+def random_walk(length: int, step: float, seed: int) -> np.ndarray:
+    """Unit vectors, each at the angle ``step`` from the one before."""
+    walk = [unit(np.ones(32))]
+    for turn in np.random.default_rng(seed).standard_normal((length - 1, 32)):
+        walk.append(np.cos(step) * walk[-1] + np.sin(step) * unit(turn - walk[-1] * (turn @ walk[-1])))
+    return np.array(walk)
+
+
+def assert_all_links_are_found(spark, vectors: np.ndarray, *settings) -> None:
+    found = embedding_duplicates(embeddings(spark, list(enumerate(vectors.tolist()))), *settings)
+    linked = (unit(vectors) @ unit(vectors).T >= 0.95).tolist()
+    expected = classes_by_brute_force(list(range(len(vectors))), lambda one, other: linked[one][other])
+    assert_rows(found.select(*RESULT), expected)
+
+
+def test_a_long_chain_is_not_compared_pair_by_pair_even_if_it_passes_through_a_crowd(spark, monkeypatch):
+    compared, cosines = spark.sparkContext.accumulator(0), embedding_dedup._cosines
+
+    def counted(contents, left, right):
+        compared.add(len(left) * len(right))
+        return cosines(contents, left, right)
+
+    monkeypatch.setattr(embedding_dedup, "_cosines", counted)
+    chain = random_walk(3000, 0.28, seed=6)
+    crowd = chain[1500] + 0.03 * np.random.default_rng(7).standard_normal((100, 32))
+    assert_all_links_are_found(spark, np.vstack([chain, crowd, chain[::100], crowd[:5]]))
+    assert 100**2 <= compared.value < 120**2
+
+
+@pytest.mark.parametrize("search", [Search(), Search(listed_links=0), Search(shard_vectors=100, listed_links=1000)])
+def test_links_are_the_same_whether_they_are_listed_or_counted_in_crowds(spark, search):
+    walks = [random_walk(300, step, seed) for seed, step in enumerate((0.3, 0.2, 0.1, 0.06))]
+    assert_all_links_are_found(spark, np.vstack(walks), search)
+
+
+def test_the_pairs_of_a_large_group_are_not_listed(spark):
+    group = unit(np.ones(32)) + 0.02 * np.random.default_rng(8).standard_normal((2000, 32))
+    items = embeddings(spark, list(enumerate(group.tolist())))
+    items = items.selectExpr("vec_id AS item", "md5(string(vec_id)) AS digest", "embedding AS content")
+    with Scratch(spark) as scratch:
+        found = search_all_shards(items, Search(), scratch).collect()
+    assert all(row.in_crowd for row in found) and len(found) < 8 * len(group)
+
+
 def test_a_cosine_of_exactly_the_threshold_links(spark):
     # The second vector has the length 20, so its cosine with the first is 19 / 20.
     rows = [(1, [1.0, 0, 0, 0, 0]), (2, [19.0, 6, 1, 1, 1]), (3, [19.0, -6, -1, -1, -1.000001])]
