@@ -3,6 +3,8 @@
 A source's *schedule* lists its weight at evenly spaced moments from the start of training (0) to its end (1), with
 straight lines between them. The area under it decides how many words the source gives. The area up to a moment is
 its demand so far, and a document is placed at the moment when that demand reaches it.
+
+The plan is made from the documents' sizes alone, and the texts are joined to it once at the end.
 """
 
 from collections.abc import Sequence
@@ -24,7 +26,13 @@ def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) ->
 
 
 def plan_curriculum(
-    docs: DataFrame, schedules: DataFrame, *, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    schedules: DataFrame,
+    *,
+    share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+    with_documents: bool = True,
 ) -> DataFrame:
     """Decide how often, and when, training sees each document.
 
@@ -35,6 +43,7 @@ def plan_curriculum(
 
     Returns a row per input row: ``doc_id``, the unchanged ``document`` as a struct, its ``size`` in words,
     ``source_size``, ``target``, and one training ``positions`` entry from 0 to 1 for each time it is taken.
+    Without ``with_documents`` there is no ``document``, and the texts are read only once.
 
     Null is a source like any other, and one without a schedule has weight 0. A null or blank text has size 0 and is
     never taken. Rows with null or repeated ids are documents like any other, and ties fall the same way on every run.
@@ -45,15 +54,17 @@ def plan_curriculum(
     slot_bits = (8 * shuffle_partitions(docs)).bit_length()
     sized = docs.select(
         "doc_id",
-        F.struct("*").alias("document"),
+        _fingerprint(),
         F.struct("source").alias("origin"),
         F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long").alias("size"),
         turn.alias("turn"),
         F.shiftright(turn, 64 - slot_bits).alias("slot"),
     )
+    sized = checkpoint(sized)
     slots = checkpoint(sized.groupBy("origin", "slot").agg(F.sum("size").alias("words")))
     earlier = F.sum("words").over(Window.partitionBy("origin").orderBy("slot")) - F.col("words")
-    in_slot = Window.partitionBy("origin", "slot").orderBy("turn", "size").rowsBetween(Window.unboundedPreceding, 0)
+    in_turn = Window.partitionBy("origin", "slot").orderBy("turn", "size", "fingerprint")
+    in_slot = in_turn.rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         sized.withColumn("within", F.sum("size").over(in_slot) - F.col("size") / 2)
         .join(lookup_table(slots.select("origin", "slot", earlier.alias("earlier"))), ["origin", "slot"])
@@ -62,7 +73,25 @@ def plan_curriculum(
     middles = F.array(*[F.expr(f"{epoch} * source_size + earlier + within") for epoch in range(max_epochs)])
     taken = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(taken, lambda middle: _moment_of(middle / F.col("target")))
-    return placed.select("doc_id", "document", "size", "source_size", "target", positions.alias("positions"))
+    plan = placed.select("doc_id", "fingerprint", "size", "source_size", "target", positions.alias("positions"))
+    return _with_documents(plan, docs) if with_documents else plan.drop("fingerprint")
+
+
+def _fingerprint() -> Column:
+    """Tells apart rows that share an id, unless their texts are equal and all their other columns print alike."""
+    return F.xxhash64("text", F.struct("*").dropFields("text").cast("string")).alias("fingerprint")
+
+
+def _with_documents(plan: DataFrame, docs: DataFrame) -> DataFrame:
+    """Give each row of the plan its ``document``. Only repeated rows are grouped, so that each is joined once."""
+    plan = lookup_table(plan.withColumnsRenamed({"doc_id": "planned_id", "fingerprint": "planned"}))
+    rows = docs.select("doc_id", _fingerprint(), F.struct("*").alias("document"))
+    repeated = lookup_table(plan.groupBy("planned").count().where("count > 1").selectExpr("planned AS fingerprint"))
+    if not repeated.isEmpty():
+        copies = rows.join(repeated, "fingerprint", "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+        rows = rows.join(repeated, "fingerprint", "left_anti").union(copies)
+    is_planned = F.expr("doc_id <=> planned_id AND fingerprint = planned")
+    return rows.join(plan, is_planned).select("doc_id", "document", "size", "source_size", "target", "positions")
 
 
 def training_order(plan: DataFrame, *, with_unused: bool = False) -> DataFrame:

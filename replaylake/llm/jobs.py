@@ -120,14 +120,16 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
 
 
-def mixing_plan(docs: DataFrame) -> DataFrame:
+def mixing_plan(docs: DataFrame, *, with_documents: bool = True) -> DataFrame:
     """The curriculum in which the sources take turns at :data:`SOURCE_SCHEDULES`."""
-    return curriculum.plan_curriculum(docs, curriculum.rotating_schedules(docs, SOURCE_SCHEDULES))
+    schedules = curriculum.rotating_schedules(docs, SOURCE_SCHEDULES)
+    return curriculum.plan_curriculum(docs, schedules, with_documents=with_documents)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, in the order in which training first sees them."""
-    ordered = curriculum.training_order(mixing_plan(read_corpus_table(spark, data_dir)), with_unused=True)
+    plan = mixing_plan(read_corpus_table(spark, data_dir), with_documents=False)
+    ordered = curriculum.training_order(plan, with_unused=True)
     return ordered.where("coalesce(epoch, 0) = 0").selectExpr(
         "doc_id", "size", "source_size", "target", "size * size(positions) AS taken", "position AS first_position"
     )

@@ -6,6 +6,7 @@ import pytest
 from replaylake.llm import jobs
 from replaylake.llm.curriculum import plan_curriculum, rotating_schedules, training_order
 from replaylake.llm.rows import read_corpus_table
+from replaylake.operators import lookup
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -64,6 +65,26 @@ def test_odd_rows_are_planned_alike_under_any_partitioning(spark):
     assert not any(row.positions for row in one if row.size == 0)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_every_row_gets_its_own_document_back_whatever_it_shares_with_others(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = [
+        *[(1, "a b", "en", "web")] * 3,
+        *[(1, "a b", "de", "web"), (1, "a b", None, "en"), (1, "a b", "en", None), (1, "a b c", "en", "web")],
+        *[(None, "a b", "en", "web"), (None, None, None, None), (None, None, None, None), (None, "", None, None)],
+    ]
+    plan = jobs.mixing_plan(documents(spark, rows)).collect()
+    assert_rows([row.document[:4] for row in plan], rows)
+    assert all((row.doc_id, row.size) == (row.document.doc_id, len((row.document.text or "").split())) for row in plan)
+
+
+def test_texts_are_shuffled_only_to_be_sorted_and_their_words_are_not_counted_again(spark, test_data):
+    order = training_order(jobs.mixing_plan(read_corpus_table(spark, f"{test_data}/sf0.001"))).select("document.*")
+    plan = order._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert "Exchange hashpartitioning" not in plan and "regexp" not in plan
+
+
 def test_the_job_comes_within_half_a_document_of_every_target(spark, test_data):
     folder, by_source = f"{test_data}/sf0.01", defaultdict(list)
     for row in jobs.source_mix(spark, folder).join(read_corpus_table(spark, folder), "doc_id").collect():
