@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.llm.batches import as_binaries, map_groups, map_slices, offsets_of, places_in_runs
-from replaylake.llm.rows import numbered, text_or_empty
+from replaylake.llm.rows import numbered, shuffle_partitions, text_or_empty
 from replaylake.llm.tokenization import Encoder
 
 SEQUENCE_TOKENS = 4096
@@ -55,8 +55,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, *, window: i
     rows, total = numbered(pieces)
     runs = max(-(-total // window), 1)
     run_size = max(-(-total // runs), 1)
-    lengths = rows.selectExpr(f"number DIV {run_size} AS run", "number", "row.length").groupBy("run")
-    places = map_groups(lengths, partial(_pack_run, capacity), "number long, sequence_id long, offset long")
+    lengths = rows.selectExpr(f"number DIV {run_size} AS run", "number", "row.length")
+    # Runs are small but slow to pack, and Spark would merge their tasks by size.
+    by_run = lengths.repartition(min(runs, shuffle_partitions(pieces)), "run").groupBy("run")
+    places = map_groups(by_run, partial(_pack_run, capacity), "number long, sequence_id long, offset long")
     passed_on = [F.col("row")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns]
     return rows.join(places, "number").select(*passed_on, "sequence_id", "offset")
 
