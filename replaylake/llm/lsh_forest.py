@@ -151,16 +151,11 @@ def prefix_length(leaves: DataFrame, items: DataFrame, forest: Forest) -> int:
     needed to see one such match, and one link on the threshold is always assumed.
     """
     labels, safe_depth = forest.trees * forest.height, forest.safe_depth
-    neighbours = (
-        leaves.where("tree = 0")
-        .join(items.select("item", "signature"), "item")
-        .join(items.selectExpr("item AS previous", "signature AS beside"), "previous")
-    )
     places = F.sequence(F.lit(1), F.lit(labels * _LABEL_BYTES), F.lit(_LABEL_BYTES))
     agreeing = F.filter(
         places, lambda at: F.substring("signature", at, _LABEL_BYTES) == F.substring("beside", at, _LABEL_BYTES)
     )
-    histogram = neighbours.groupBy(F.size(agreeing) / labels).count().collect()
+    histogram = _neighbours(leaves, items).groupBy(F.size(agreeing) / labels).count().collect()
     doubt = 2 * math.sqrt(forest.threshold * (1 - forest.threshold) / labels)
     seen = [(max(share, forest.threshold), count) for share, count in histogram if share >= forest.threshold - doubt]
     similarity, count = np.array([(forest.threshold, 1), *seen]).T
@@ -171,6 +166,17 @@ def prefix_length(leaves: DataFrame, items: DataFrame, forest: Forest) -> int:
     return safe_depth
 
 
+def _neighbours(leaves: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``signature`` of each leaf in the first tree that matches the one before, with that one's ``beside`` it.
+
+    Both ends of a pair are fetched in one join, as a leaf is in two pairs at most and most leaves are in none.
+    """
+    pairs = leaves.where("tree = 0 AND previous IS NOT NULL")
+    ends = lookup_table(pairs.selectExpr("item AS pair", "explode(array(item, previous)) AS item"))
+    own, beside = (F.max(F.when(F.expr(side), F.col("signature"))) for side in ("item = pair", "item != pair"))
+    return items.join(ends, "item").groupBy("pair").agg(own.alias("signature"), beside.alias("beside"))
+
+
 def _shared_nodes(leaves: DataFrame, depth: int) -> DataFrame:
     """Each ``item`` under a trie node of that depth with several leaves: the node's ``place`` and ``first`` item."""
     place = F.xxhash64("tree", F.substring("path", 1, depth * _LABEL_BYTES)).alias("place")

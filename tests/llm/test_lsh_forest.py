@@ -96,6 +96,13 @@ def test_prefixes_are_shortened_only_as_far_as_the_links_need(spark, monkeypatch
     assert_rows(kept.select("doc_id"), [(2 * pair,) for pair in range(150)])
 
 
+def test_only_neighbours_in_the_first_tree_are_paired_with_their_signatures(spark):
+    items = spark.createDataFrame([(item, bytes([9 - item])) for item in range(6)], "item long, signature binary")
+    leaves = [(0, 2, None), (0, 0, 2), (0, 3, 0), (0, 4, None), (1, 5, 4)]
+    found = lsh_forest._neighbours(spark.createDataFrame(leaves, "tree int, item long, previous long"), items)
+    assert sorted(map(tuple, found.collect())) == [(0, bytes([9]), bytes([7])), (3, bytes([6]), bytes([9]))]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_no_words_at_all(spark, rows):
     assert_rows(near_duplicates(documents(spark, rows)).select(*RESULT), by_brute_force(rows))
