@@ -49,6 +49,7 @@ OPTIONS = {
     "statement": {"help": "the SQL to run"},
     "inches": {"type": float, "help": "the side of each picture"},
     "dpi": {"type": int, "help": "pixels per inch"},
+    "full_colour": {"action": "store_true", "help": "store exact colours instead of a palette, in larger files"},
     "file_bytes": {"type": int, "help": "the size to aim for in each file"},
     "api_url": {"help": "base URL of the match API"},
     "parser": {"help": "the replay parser as module:function, installed on the executors"},
