map_control_timeline: shuffle the samples once

Symptom: map_control_timeline shuffled 376 MB for 88 MB of input (7.2 M samples).
Evidence: Keeping each player's last sample moved 181 MB by match, tick and player. That scattered the players of a tick, so gathering them moved another 180 MB.
Fix: One shuffle by match and tick, into twice the session's partitions, serves both steps. Samples past the first 26,214 of a recording are still cut down before they move, so a stuck clock cannot flood a task; row groups that hold such samples are read twice.
Effect: at 1 GB of input CPU 707 -> 530 s, shuffle 4.44 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.82 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3357 -> 2073 s, shuffle 27.63 -> 10.65 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.93 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 736 -> 624 s, shuffle 4.43 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.83 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.numbers import sum_or_zero
 from replaylake.operators.lookup import lookup_table
-from replaylake.operators.ranking import top_per_group
-from replaylake.operators.series import SeriesSet
-from replaylake.schemas import PLAYER
+from replaylake.operators.ranking import first_per_group, top_per_group
+from replaylake.operators.series import MAX_WINDOW_ROWS, SeriesSet
+from replaylake.schemas import PLAYER, PLAYERS_PER_MATCH
+from replaylake.session import shuffle_partitions
+
+MOMENT = ("match_id", "tick")
 
 _REQUEST_KEY = ["match_id", "player_name"]
 
@@ -27,6 +30,24 @@ def recordings(samples: DataFrame) -> SeriesSet:
     return SeriesSet.by_range(samples, PLAYER, "sample_index")
 
 
+def last_per_tick(samples: DataFrame) -> DataFrame:
+    """Each player's last sample at every tick, partitioned so that grouping by ``MOMENT`` needs no further shuffle.
+
+    A stuck clock can pile any number of samples on one tick. A player's sample indexes are unique, so the low ones
+    always fit into a window. All others, which only runaway recordings have, are cut down before they move. Parquet
+    statistics let the scan for those skip ordinary row groups.
+    """
+
+    def last(rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, [*MOMENT, "player_id"], F.desc("sample_index"))
+
+    ordinary = F.col("sample_index").between(0, MAX_WINDOW_ROWS // PLAYERS_PER_MATCH - 1)
+    runaway = samples.where(~ordinary | F.isnull("sample_index"))
+    # The receiving tasks both sort and aggregate. Half the usual rows each leaves them the memory for that.
+    tasks = 2 * shuffle_partitions(samples.sparkSession)
+    return last(last(runaway).unionByName(samples.where(ordinary)).repartition(tasks, *MOMENT))
+
+
 def delta_columns() -> dict[str, Column]:
     """``net_worth_delta`` against ``previous_net_worth``, and ``gain``: the delta if positive, else 0."""
     delta = F.col("net_worth") - F.col("previous_net_worth")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.grid import GRID_SIZE, MapBounds
 from replaylake.operators.economy import game_minute
-from replaylake.operators.ranking import first_per_group
-from replaylake.operators.samples import gameplay
+from replaylake.operators.samples import MOMENT, gameplay, last_per_tick
 
 _CELLS_PER_WORD = 64
 _MOMENTS_PER_STEP = 256
@@ -28,8 +27,8 @@ def control_timeline(samples: DataFrame, bounds: MapBounds, grid_size: int = GRI
     on_map = F.col("x").between(bounds.xmin, bounds.xmax) & F.col("y").between(bounds.ymin, bounds.ymax)
     placed = gameplay(samples, "tick", "game_time_seconds", "is_radiant", "x", "y").where(on_map).dropna()
     moments = (
-        first_per_group(placed, ["match_id", "tick", "player_id"], F.desc("sample_index"))
-        .groupBy("match_id", "tick")
+        last_per_tick(placed)
+        .groupBy(*MOMENT)
         .agg(
             F.min("game_time_seconds").alias("game_time_seconds"),
             F.collect_list(F.when(F.col("is_radiant"), F.struct("x", "y"))).alias("radiant"),
