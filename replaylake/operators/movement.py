player_proximity: shuffle the samples once

Symptom: player_proximity shuffled 341 MB for 88 MB of input (7.2 M samples).
Evidence: Dropping repeated ticks moved 168 MB by match, tick and player. Bringing the players of each tick together then moved another 159 MB.
Fix: Use last_per_tick, whose one shuffle by match and tick serves both steps. Runaway recordings are still cut down before they move; row groups that hold one are read twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 709 -> 552 s, shuffle 4.03 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.66 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3144 -> 2093 s, shuffle 26.58 -> 13.37 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.96 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 738 -> 582 s, shuffle 4.03 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.67 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.grid import CELL, GRID_SIZE, MapBounds, cell_coordinates, cell_number
 from replaylake.functions.numbers import sum_or_zero
-from replaylake.operators.ranking import first_per_group
-from replaylake.operators.samples import gameplay, recordings
+from replaylake.operators.samples import MOMENT, gameplay, last_per_tick, recordings
 from replaylake.schemas import PLAYER, TICKS_PER_SECOND
 
 
@@ -38,7 +37,7 @@ def movement_profile(samples: DataFrame, jump_speed: float = 1000.0) -> DataFram
 def player_proximity(samples: DataFrame, near_distance: float = 1200.0) -> DataFrame:
     """On how many ticks each player was near an ally, near an enemy or alone.
 
-    Repeated ticks are dropped before any shuffle. That leaves one row per seat in a moment, and validation admits ten.
+    One shuffle drops repeated ticks and gathers the moments. Each has one row per seat, and validation admits ten.
     A sweep along the x axis then finds everyone's nearest ally and enemy, so no pairs of samples are produced.
     """
 
@@ -49,12 +48,11 @@ def player_proximity(samples: DataFrame, near_distance: float = 1200.0) -> DataF
             nearest = [pa.array(found, mask=np.isinf(found)) for found in _sweep(moment, x, y, side, near_distance)]
             yield pa.record_batch([batch["match_id"].take(moment), seat, *nearest], [*PLAYER, "ally", "enemy"])
 
-    moment_key = ["match_id", "tick"]
     placed = gameplay(samples, "tick", "is_radiant", "x", "y").dropna()
     ally, enemy = F.col("ally"), F.col("enemy")
     return (
-        first_per_group(placed, [*moment_key, "player_id"], F.desc("sample_index"))
-        .groupBy(*moment_key)
+        last_per_tick(placed)
+        .groupBy(*MOMENT)
         .agg(F.sort_array(F.collect_list(F.struct("x", "y", "is_radiant", "player_id"))).alias("seats"))
         .mapInArrow(measure, "match_id bigint, player_id bigint, ally double, enemy double")
         .groupBy(*PLAYER)

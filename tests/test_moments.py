@@ -13,6 +13,7 @@ from tests.made_up import sample
 
 JOBS = [
     pytest.param(spatial.map_control_timeline, spatial_sql.MAP_CONTROL_TIMELINE, id="map_control"),
+    pytest.param(spatial.player_proximity, spatial_sql.PLAYER_PROXIMITY, id="proximity"),
 ]
 
 
@@ -68,3 +69,13 @@ def test_a_sample_without_an_index_is_the_last_only_if_it_has_no_rival(spark, la
 
 def test_map_control_skips_copies_and_incomplete_samples_whatever_their_ids(spark, land, odd_samples):
     assert_rows(spatial.map_control_timeline(spark, land(odd_samples)), [(1, 0, 1, 0.3, 0.7, 0)])
+
+
+def test_proximity_skips_copies_and_incomplete_samples_whatever_their_ids(spark, land, odd_samples):
+    expected = [(1, seat, 1, 0, 1, 0, None) for seat in (-7, 133)]
+    assert_rows(spatial.player_proximity(spark, land(odd_samples)), expected)
+
+
+@pytest.mark.parametrize("job", [spatial.map_control_timeline, spatial.player_proximity])
+def test_no_samples_give_no_rows(spark, land, job):
+    assert_rows(job(spark, land([])), [])
