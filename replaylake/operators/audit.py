@@ -1,6 +1,6 @@
 """Checks on what the Silver tables already hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.numbers import content_checksum, sum_or_zero
@@ -153,13 +153,17 @@ def differing_matches(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
-def sample_file_layout(samples: DataFrame) -> DataFrame:
-    """Per match of a sample table read from files: its control totals and the number of files it is in."""
+def sample_file_layout(samples: DataFrame, **sums: Column) -> DataFrame:
+    """Per match of a sample table read from files: its control totals and the number of files it is in.
+
+    ``sums`` are further aggregates to take in the same scan. They must add up across any grouping of the samples.
+    """
     per_file = samples.groupBy(*PLAYER, F.col("_metadata.file_path").alias("file")).agg(
         F.count("*").alias("rows"),
         F.min("tick").alias("first_tick"),
         F.max("tick").alias("last_tick"),
         F.sum("net_worth").alias("net_worth"),
+        *[total.alias(name) for name, total in sums.items()],
     )
     return per_file.groupBy("match_id").agg(
         F.sum("rows").alias("sample_rows"),
@@ -168,4 +172,5 @@ def sample_file_layout(samples: DataFrame) -> DataFrame:
         F.max("last_tick").alias("last_tick"),
         F.sum("net_worth").alias("net_worth_sum"),
         F.count_distinct("file").alias("files"),
+        *[F.sum(name).alias(name) for name in sums],
     )

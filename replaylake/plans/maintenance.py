@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from replaylake.operators.audit import match_contents, sample_file_layout
-from replaylake.schemas import PLAYER_TIMESERIES
+from replaylake.operators.audit import match_contents
 from replaylake.sources.compaction import DEFAULT_FILE_BYTES, compact_samples
 from replaylake.sources.loose_files import write_match_folders
 from replaylake.sources.mixed_types import read_mixed_parquet
@@ -21,11 +20,11 @@ def compact_silver(
     Writes a ``summary`` with the file counts before and after. Returns each match's control totals and
     number of files, read back from the compacted table.
     """
-    table_dir = table_path(data_dir, "player_timeseries")
-    totals = compact_samples(spark, table_dir, file_bytes).asDict()
+    counts, layout = compact_samples(spark, table_path(data_dir, "player_timeseries"), file_bytes)
+    totals = counts.asDict()
     summary = spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in totals.items()])
     Report(spark, "compact_silver", output_dir).write("summary", summary)
-    return sample_file_layout(spark.read.schema(PLAYER_TIMESERIES).parquet(table_dir))
+    return layout
 
 
 def expose_mixed_folder(spark: SparkSession, folder: str, schema: StructType, view: str) -> DataFrame:

@@ -3,26 +3,32 @@
 import math
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.functions.numbers import content_checksum
-from replaylake.schemas import PLAYER, PLAYER_TIMESERIES
-from replaylake.session import run_together
+from replaylake.functions.numbers import content_checksum, sum_or_zero
+from replaylake.operators.audit import sample_file_layout
+from replaylake.schemas import LONG, PLAYER, PLAYER_TIMESERIES, record
 from replaylake.sources import folders
 from replaylake.sources.file_swap import REDO_FOLDER
 from replaylake.sources.listing import list_files
+from replaylake.sources.task_files import for_each_file, resolve, spread
+from replaylake.workspace import checkpoint
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
 
-def compact_samples(spark: SparkSession, table_dir: str, file_bytes: int = DEFAULT_FILE_BYTES) -> Row:
-    """Compact a sample table in place and return its row count and its file counts before and after.
+def compact_samples(spark: SparkSession, table_dir: str, file_bytes: int = DEFAULT_FILE_BYTES) -> tuple[Row, DataFrame]:
+    """Compact a sample table in place.
+
+    Returns its row count and its file counts before and after, and the :func:`sample_file_layout` of the new files.
 
     The new files are written beside the table, sorted by match, player and sample. They take over by two
-    renames, and only if their row count and checksum equal the table's. The old files are never deleted:
-    they stay in the returned ``retired_dir`` until someone clears it. After a stop between the renames,
-    readers use the new files and the next writer installs them. Nothing else may write to the table meanwhile.
+    renames, and only if, read back, they have the row count of the old files and the checksum of the rows
+    that were handed to the writer. The old files are never deleted: they stay in the returned ``retired_dir``
+    until someone clears it. After a stop between the renames, readers use the new files and the next writer
+    installs them. Nothing else may write to the table meanwhile.
     """
     table_dir = table_dir.rstrip("/")
     candidate_dir, retired_dir = folders.successor_of(table_dir), f"{table_dir}.retired-{uuid.uuid4().hex}"
@@ -30,27 +36,36 @@ def compact_samples(spark: SparkSession, table_dir: str, file_bytes: int = DEFAU
     if folders.is_ready(spark, f"{table_dir}/{REDO_FOLDER}"):
         raise RuntimeError(f"a write to {table_dir} was stopped; run that job again before compacting")
 
-    files_before, stored_bytes = _file_totals(spark, table_dir)
+    old_files = _data_files(spark, table_dir)
+    files_before, stored_bytes = _file_totals(old_files)
     samples = spark.read.schema(PLAYER_TIMESERIES).parquet(table_dir)
-    files = max(1, math.ceil(stored_bytes / file_bytes))
-    original, _ = run_together(spark, [lambda: _fingerprint(samples), lambda: _rewrite(samples, files, candidate_dir)])
-    rewritten = _fingerprint(spark.read.schema(PLAYER_TIMESERIES).parquet(candidate_dir))
-    if rewritten != original or _file_totals(spark, table_dir) != (files_before, stored_bytes):
+    by_match = samples.repartitionByRange(max(1, math.ceil(stored_bytes / file_bytes)), "match_id")
+    original, checksum = Observation(), content_checksum(PLAYER_TIMESERIES.names)
+    # Observed after the shuffle: before it, Spark's pass for the range bounds would count every row again.
+    _rewrite(by_match.observe(original, F.count("*").alias("rows"), checksum.alias("checksum")), candidate_dir)
+
+    candidate = spark.read.schema(PLAYER_TIMESERIES).parquet(candidate_dir)
+    layout = checkpoint(sample_file_layout(candidate, checksum=checksum))
+    rewritten = _fingerprint(layout)
+    # Where stray files make the listing differ from what Spark reads as the table, Spark's count decides.
+    is_whole = rewritten.rows == _stored_rows(old_files) or rewritten.rows == samples.count()
+    is_current = _file_totals(_data_files(spark, table_dir)) == (files_before, stored_bytes)
+    if not (is_whole and is_current and rewritten.asDict() == original.get):
         raise RuntimeError(f"the compacted copy differs from {table_dir}, which is left as it is")
 
     folders.mark_ready(spark, candidate_dir)
     folders.rename(spark, table_dir, retired_dir)
     folders.install_successor(spark, table_dir)
-    files_after, _ = _file_totals(spark, table_dir)
-    return Row(rows=original.rows, files_before=files_before, files_after=files_after, retired_dir=retired_dir)
+    files_after, _ = _file_totals(_data_files(spark, table_dir))
+    counts = Row(rows=rewritten.rows, files_before=files_before, files_after=files_after, retired_dir=retired_dir)
+    return counts, layout.drop("checksum")
 
 
-def _rewrite(samples: DataFrame, files: int, target_dir: str) -> None:
-    """A match is never split. Partition folders that the table already has, such as a lake's blocks, are kept."""
+def _rewrite(samples: DataFrame, target_dir: str) -> None:
+    """Each task writes its rows in order. Partition folders that the table has, such as a lake's blocks, are kept."""
     partitions = [name for name in samples.columns if name not in PLAYER_TIMESERIES.names]
     (
-        samples.repartitionByRange(files, "match_id")
-        .sortWithinPartitions(*partitions, *PLAYER, "sample_index")
+        samples.sortWithinPartitions(*partitions, *PLAYER, "sample_index")
         .select(*PLAYER_TIMESERIES.names, *partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -58,11 +73,24 @@ def _rewrite(samples: DataFrame, files: int, target_dir: str) -> None:
     )
 
 
-def _fingerprint(samples: DataFrame) -> Row:
-    checksum = content_checksum(PLAYER_TIMESERIES.names)
-    return samples.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()
+def _fingerprint(layout: DataFrame) -> Row:
+    return layout.agg(sum_or_zero("sample_rows").alias("rows"), F.sum("checksum").alias("checksum")).first()
+
+
+def _data_files(spark: SparkSession, folder: str) -> DataFrame:
+    return list_files(spark, folder, "*.parquet")
 
 
-def _file_totals(spark: SparkSession, folder: str) -> tuple[int, int]:
-    files = list_files(spark, folder, "*.parquet")
+def _file_totals(files: DataFrame) -> tuple[int, int]:
     return tuple(files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first())
+
+
+def _stored_rows(files: DataFrame) -> int:
+    """The number of rows in the listed files, which tasks take from the footers without reading a row."""
+
+    def read_footer(uri: str) -> dict:
+        system, path = resolve(uri)
+        return {"rows": pq.read_metadata(path, filesystem=system).num_rows}
+
+    footers = for_each_file(spread(files.where("size_bytes > 0").select("uri"), 1), read_footer, record(rows=LONG))
+    return footers.agg(sum_or_zero("rows")).first()[0]

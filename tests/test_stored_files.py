@@ -9,6 +9,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from replaylake.plans import camps, camps_sql, discovery, maintenance_sql, raw, spatial, spatial_sql
 from replaylake.plans.maintenance import compact_silver, export_matches, expose_mixed_folder
@@ -179,6 +181,44 @@ def test_a_copy_that_differs_never_takes_over(spark, scattered, monkeypatch):
     assert made_up.data_files(f"{scattered}/player_timeseries.parquet") == before
 
 
+def test_compaction_reads_the_old_rows_twice_and_the_new_rows_once(spark, odd_rows, scattered, monkeypatch):
+    rows_read, read = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, path: read(reader, path).where(counted()))
+    compact_silver(spark, scattered, file_bytes=60_000).collect()
+    assert rows_read.value == 3 * len(odd_rows["player_timeseries"])
+
+
+def test_a_copy_that_lost_rows_in_the_shuffle_never_takes_over(spark, scattered, monkeypatch):
+    before, frame = made_up.data_files(f"{scattered}/player_timeseries.parquet"), type(spark.range(0))
+    shuffle = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda *arguments: shuffle(*arguments).where("sample_index > 0"))
+    with pytest.raises(RuntimeError, match="differs"):
+        compact_silver(spark, scattered)
+    assert made_up.data_files(f"{scattered}/player_timeseries.parquet") == before
+
+
+@pytest.mark.parametrize(
+    "samples, expected",
+    [
+        ([], []),
+        ([made_up.sample(1, 0, 0, 0, net_worth=5), {}] * 2, [(1, 2, 1, 900, 900, 10, 1), (None, 2, 0, *[None] * 3, 1)]),
+    ],
+)
+def test_compaction_keeps_empty_tables_copies_and_null_keys(spark, tmp_path, samples, expected):
+    data_dir = made_up.land(tmp_path, player_timeseries=samples)
+    assert_rows(compact_silver(spark, data_dir, data_dir, file_bytes=1_000), expected)
+    assert spark.read.parquet(f"{data_dir}/compact_silver/summary").first().rows == len(samples)
+
+
+def test_compaction_takes_the_files_that_a_reader_of_the_table_sees(spark, tmp_path):
+    table_dir = tmp_path / "player_timeseries.parquet"
+    write_file(table_dir / "without_suffix", match_id=[1])
+    write_file(table_dir / "backup" / "old.parquet", match_id=[2, 2])
+    (table_dir / "empty.parquet").touch()
+    assert_rows(compact_silver(spark, str(tmp_path)).select("match_id", "sample_rows"), [(1, 1)])
+
+
 def test_ingestion_goes_on_after_a_compaction_that_was_stopped_between_its_renames(spark, tmp_path):
     lake_dir = made_up.land(tmp_path, parsed_matches=[made_up.parse(1, 1), made_up.parse(2, 5_000_000)])
     silver_incremental_ingest(spark, lake_dir, lake_dir)
